@@ -11,10 +11,9 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def defined_queries(package: str) -> list[str]:
-    """Names of the queries of a package that have a SQL statement."""
-    in_package = (name for name, path in _FILES.items() if path.parents[1].name == package)
-    return sorted(name for name in in_package if not name.startswith("_"))
+def defined_queries() -> list[str]:
+    """Names of the queries that have a SQL statement."""
+    return sorted(name for name in _FILES if not name.startswith("_"))
 
 
 def sql_definition(name: str) -> str:

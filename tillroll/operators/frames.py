@@ -28,6 +28,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
+    """Place rows by a unique key alone, so that a seeded algorithm draws the same ones each run."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` on its columns. Null equals null."""
     return _match_keys(rows, keys, "left_semi")

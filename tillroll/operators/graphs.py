@@ -43,7 +43,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     `edges` has one row per pair of different nodes `a` and `b`, with a positive `weight`. The
     power iteration runs until the errors of all scores add up to at most `tolerance`.
     """
-    arcs = _both_ways(edges)
+    arcs = both_ways(edges)
     degrees = [F.count("*").alias("neighbors"), F.sum("weight").alias("strength")]
     nodes = materialize(arcs.groupBy("node").agg(*degrees))
     node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
@@ -76,7 +76,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     return nodes.join(scores.select("node", "score"), "node")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge from `a` to `b` twice, as `node` and `neighbour`, with its other columns."""
+
     def arc(start: str, end: str) -> Column:
         return F.struct(F.col(start).alias("node"), F.col(end).alias("neighbour"))
 
@@ -94,7 +96,7 @@ def _least_neighbour(edges: DataFrame, seed: int) -> DataFrame:
         for end in ("node", "neighbour")
     )
     least = F.min(F.least(node, neighbour))["id"].alias("component")
-    return _both_ways(edges).groupBy("node").agg(least)
+    return both_ways(edges).groupBy("node").agg(least)
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:

@@ -13,15 +13,16 @@ from tillroll.operators.frames import union_all
 from tillroll.storage.scratch import materialize
 
 
+def sets_per_owner(rows: DataFrame, owner: str, item: str) -> DataFrame:
+    """Each non-null owner with the sorted, distinct, non-null `items` of its rows."""
+    items = F.sort_array(F.collect_set(item)).alias("items")
+    return rows.dropna(subset=[owner, item]).groupBy(owner).agg(items)
+
+
 def weighted_sets(rows: DataFrame, owner: str, item: str) -> DataFrame:
-    """The distinct sets of non-null items that non-null owners have, computed once."""
-    return materialize(
-        rows.dropna(subset=[owner, item])
-        .groupBy(owner)
-        .agg(F.sort_array(F.collect_set(item)).alias("items"))
-        .groupBy("items")
-        .agg(F.count("*").alias("weight"))
-    )
+    """The distinct sets that the owners have, computed once."""
+    sets = sets_per_owner(rows, owner, item)
+    return materialize(sets.groupBy("items").agg(F.count("*").alias("weight")))
 
 
 def total_weight(sets: DataFrame) -> int:

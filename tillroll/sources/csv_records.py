@@ -49,11 +49,11 @@ def type_records(records: DataFrame, schema: StructType) -> DataFrame:
     )
     typed = split.withColumns(texts).withColumns(values).withColumn("status", status)
     is_loaded = F.col("status") == LOADED
-    return typed.select(
-        *records.drop("header").columns,
-        "status",
-        *[F.when(is_loaded, F.col(name)).alias(name) for name in schema.names],
-    )
+    loaded_values = [F.when(is_loaded, F.col(name)).alias(name) for name in schema.names]
+    # Through a plain select, a filter on the status would be pushed down with a copy of the
+    # regular expressions for every use of a field. It cannot pass a generator.
+    outcome = F.inline(F.array(F.struct("status", *loaded_values)))
+    return typed.select(*records.drop("header").columns, outcome)
 
 
 def _matches(text: Column, pattern: str) -> Column:
