@@ -31,8 +31,8 @@ AWKWARD_NAMES = [
     "lone\rreturn",
     "tab\tinside",
     "#hash",
-    "Zoë Decomposed",
-    "Zoë Decomposed",
+    "Zoe\N{COMBINING DIAERESIS} Accent",
+    "Zo\N{LATIN SMALL LETTER E WITH DIAERESIS} Accent",
     "\U0001f33f herb lover",
     "～ herb lover",
     "long " * 300,

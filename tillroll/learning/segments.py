@@ -20,13 +20,13 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
     over the weighted cells, whose number hardly grows with the number of customers.
     """
     measures = rfm_measures(orders)
-    if measures.isEmpty():
-        return measures.withColumn("segment", F.lit(0))
     points = measures.withColumn("point", _standardised_point(measures))
 
     cells = _pooled(points, F.transform("point", lambda x: F.floor(x / _CELL_SIZE)))
     if cells.count() < segments:
         cells = _pooled(points, F.col("point"))
+        if cells.count() < 2:
+            return measures.withColumn("segment", F.lit(0))
     k_means = KMeans(k=segments, seed=seed, weightCol="customers", tol=0.01)
     model = k_means.fit(_with_features(in_fixed_layout(cells, "cell")))
 

@@ -4,14 +4,14 @@ A substitute is of the same type, appeals to the same people and costs about the
 bought instead of the product and not with it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.analytics.baskets import product_pairs
 from tillroll.functions.money import ratio
 from tillroll.models.order_items import sales
 from tillroll.operators import itemsets
 from tillroll.operators.graphs import both_ways
-from tillroll.storage.scratch import materialize
 
 # Added to both the observed and the expected count, so that little evidence gives a lift near 1.
 _SMOOTHING = 10
@@ -26,53 +26,42 @@ def find_substitutes(
     a basket. The `score` is the buyer lift, lowered where the basket lift exceeds it, which marks
     a side order, and where the prices differ.
     """
-    purchases = sales(items, orders, "customer_id")
-    shared = materialize(
-        _shared(purchases, "customer_id", "shared_buyers")
-        .join(_shared(items, "order_id", "shared_baskets"), ["a", "b"], "left")
-        .fillna(0)
+    histories = itemsets.weighted_sets(
+        sales(items, orders, "customer_id"), "customer_id", "product_id"
     )
+    by_chance = F.col("pair_count") / F.col("lift")
+    together = product_pairs(items).select(
+        F.col("product_a").alias("a"),
+        F.col("product_b").alias("b"),
+        _lift(F.col("pair_count"), by_chance).alias("basket_lift"),
+    )
+    pairs = itemsets.pair_weights(histories).join(together, ["a", "b"], "left").fillna(1.0)
     menu = products.groupBy("product_id").agg(F.min("product_type"), F.min("product_price"))
     alike = (
-        both_ways(shared)
-        .withColumnsRenamed({"node": "product_id", "neighbour": "substitute_id"})
+        both_ways(pairs)
+        .toDF("product_id", "substitute_id", "shared_buyers", "basket_lift")
         .join(menu.toDF("product_id", "product_type", "price"), "product_id")
         .join(menu.toDF("substitute_id", "other_type", "other_price"), "substitute_id")
         .where(F.col("product_type").eqNullSafe(F.col("other_type")))
     )
-    lifted = _with_lift(alike, "shared_buyers", "buyer_lift")
-    lifted = _with_lift(lifted, "shared_baskets", "basket_lift")
 
+    own, other, overall = (
+        F.sum("shared_buyers").over(Window.partitionBy(column))
+        for column in ("product_id", "substitute_id", "product_type")
+    )
     bought_apart = F.least(F.col("buyer_lift") / F.col("basket_lift"), F.lit(1.0))
     price_distance = F.abs(F.ln(ratio("other_price", "price")))
     price_fit = F.coalesce(F.exp(-price_distance / 2), F.lit(1.0))
     best_first = Window.partitionBy("product_id").orderBy(F.desc("score"), "substitute_id")
+    evidence = ["shared_buyers", "buyer_lift", "basket_lift"]
     return (
-        lifted.withColumn("score", F.col("buyer_lift") * bought_apart * price_fit)
+        alike.withColumn("buyer_lift", _lift(F.col("shared_buyers"), own / overall * other))
+        .withColumn("score", F.col("buyer_lift") * bought_apart * price_fit)
         .withColumn("pick_rank", F.row_number().over(best_first))
         .where(F.col("pick_rank") <= picks)
-        .select(
-            "product_id",
-            "pick_rank",
-            "substitute_id",
-            "score",
-            "shared_buyers",
-            "buyer_lift",
-            "basket_lift",
-        )
+        .select("product_id", "pick_rank", "substitute_id", "score", *evidence)
     )
 
 
-def _shared(rows: DataFrame, owner: str, count: str) -> DataFrame:
-    sets = itemsets.weighted_sets(rows, owner, "product_id")
-    return itemsets.pair_weights(sets).withColumnRenamed("weight", count)
-
-
-def _with_lift(pairs: DataFrame, count: str, lift: str) -> DataFrame:
-    """Compare each count with what the two products' totals within their type would predict."""
-    own, other, overall = (
-        F.sum(count).over(Window.partitionBy(column))
-        for column in ("product_id", "substitute_id", "product_type")
-    )
-    expected = own * F.coalesce(ratio(other, overall), F.lit(0.0))
-    return pairs.withColumn(lift, (F.col(count) + _SMOOTHING) / (expected + _SMOOTHING))
+def _lift(observed: Column, expected: Column) -> Column:
+    return (observed + _SMOOTHING) / (expected + _SMOOTHING)

@@ -49,11 +49,13 @@ def with_taste_group(histories: DataFrame, max_groups: int = 8, seed: int = 0) -
     Rare products weigh more, principal components keep what many customers have in common, and
     scaling to unit length keeps how much someone buys from deciding their group.
     """
-    groups = min(max_groups, histories.count() // _MIN_CUSTOMERS_PER_GROUP)
-    if groups < 2:
-        return histories.withColumn("taste_group", F.lit(0))
+    customers = histories.count()
+    groups = min(max_groups, customers // _MIN_CUSTOMERS_PER_GROUP)
     buyers = histories.select(F.explode("items").alias("item")).groupBy("item").count()
-    telling = [row.item for row in buyers.orderBy(F.desc("count"), "item").take(_TELLING_PRODUCTS)]
+    dividing = buyers.where(F.col("count") < customers).orderBy(F.desc("count"), "item")
+    telling = [row.item for row in dividing.take(_TELLING_PRODUCTS)]
+    if groups < 2 or not telling:
+        return histories.withColumn("taste_group", F.lit(0))
     stages = [
         CountVectorizerModel.from_vocabulary(telling, inputCol="items", outputCol="bought"),
         IDF(inputCol="bought", outputCol="weighted"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import DOLLAR_TOTAL, dollar_sum
 from tillroll.models.catalog import CONTROL_AMOUNTS, MARTS, Mart
-from tillroll.models.staging import STAGING_VIEWS, Staging
+from tillroll.models.staging import STAGING_VIEWS, Staging, StagingRules
 from tillroll.operators.frames import stack
 from tillroll.quality.suite import REPORT_TABLE, WAREHOUSE_CHECKS, Check, run_checks
 from tillroll.storage.files import Journal
@@ -27,7 +27,7 @@ class BuildRun:
         self.warehouse = warehouse
         self.models = {view: staging.publish(view) for view in STAGING_VIEWS}
 
-        runs = Journal(warehouse.spark, f"{warehouse.location}/runs")
+        runs = _runs(warehouse)
         last = runs.latest()
         inputs = {"source": staging.source, "rules": asdict(staging.rules)}
         self.number = last["run"] + 1 if last else 1
@@ -87,3 +87,16 @@ def mart_status(warehouse: Warehouse) -> DataFrame:
     built_in_run = F.create_map(*runs)[F.col("model")].alias("built_in_run")
     figures = control_figures({name: table.read() for name, table in tables.items()})
     return figures.select("model", built_in_run, "row_count", "control_total")
+
+
+def staging_of(warehouse: Warehouse) -> Staging:
+    """The source and rules with which a warehouse was last built."""
+    last = _runs(warehouse).latest()
+    if last is None:
+        raise FileNotFoundError(f"no warehouse has been built at {warehouse.location}")
+    inputs = last["inputs"]
+    return Staging(warehouse.spark, inputs["source"], StagingRules(**inputs["rules"]))
+
+
+def _runs(warehouse: Warehouse) -> Journal:
+    return Journal(warehouse.spark, f"{warehouse.location}/runs")

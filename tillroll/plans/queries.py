@@ -66,6 +66,16 @@ def merge_order_changes(spark: SparkSession, source: str, target: str | None = N
     return changes.merge_changes(orders, read_raw(spark, source, "raw_order_changes")).read()
 
 
+def refresh_order_items_mart(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Store the item mart, then redate the units of the orders in the change log."""
+    staging = Staging(spark, source)
+    mart = open_warehouse(spark, target).table("order_items")
+    mart.overwrite(unstored_order_items(staging))
+    return refresh.refresh_order_items(mart, staging, staging.raw("raw_order_changes")).read()
+
+
 def refresh_orders_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the order mart, then refresh it from the change log."""
     staging = Staging(spark, source)

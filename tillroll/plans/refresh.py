@@ -6,6 +6,7 @@ commits them in place of their stored rows. Running it again writes the same row
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.models.customers import build_customers
 from tillroll.models.daily_sales import build_daily_sales
@@ -14,9 +15,26 @@ from tillroll.models.orders import build_orders
 from tillroll.models.staging import Staging, stage_orders
 from tillroll.operators.frames import rows_with_keys
 from tillroll.operators.skew import balanced_join
-from tillroll.plans.changes import changed_orders, touched_orders
+from tillroll.plans.changes import changed_orders, rows_written, touched_orders, winning_changes
 from tillroll.storage.scratch import materialize
-from tillroll.storage.tables import StoredTable
+from tillroll.storage.tables import StoredTable, Warehouse
+
+
+def refresh_warehouse(warehouse: Warehouse, staging: Staging, changes: DataFrame) -> None:
+    """Refresh every mart that depends on orders."""
+    refresh_order_items(warehouse.table("order_items"), staging, changes)
+    refresh_orders(warehouse.table("orders"), staging, changes)
+    refresh_customers(warehouse.table("customers"), staging, changes)
+    refresh_leaderboard(warehouse.table("daily_sales"), staging, changes)
+
+
+def refresh_order_items(mart: StoredTable, staging: Staging, changes: DataFrame) -> StoredTable:
+    """Recompute the units of the changed orders, whose day may have moved, come or gone."""
+    order_ids = changes.select(F.col("id").alias("order_id"))
+    items = balanced_join(staging.order_items, order_ids, "order_id", "left_semi")
+    orders = stage_orders(rows_written(winning_changes(changes)))
+    units = build_order_items(items, orders, staging.products, staging.supplies)
+    return mart.upsert(units.select(*mart.read().columns), ["order_id"])
 
 
 def refresh_orders(mart: StoredTable, staging: Staging, changes: DataFrame) -> StoredTable:

@@ -9,10 +9,14 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     """Start a local session with one shuffle partition per core; `settings` take precedence."""
     defaults = {
         "spark.driver.memory": "8g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # On small data most time goes to building and compiling plans, which these cut down.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tillroll")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

@@ -26,6 +26,10 @@ class SharedPath:
         """Whether anything is stored here."""
         return self._system.exists(self._path)
 
+    def url(self) -> str:
+        """The location in full, as it is understood from any working folder."""
+        return self._system.makeQualified(self._path).toString()
+
     def depth(self) -> int:
         """How many folders lie between the root of the file system and what this one holds."""
         return self._system.makeQualified(self._path).depth()

@@ -1,104 +1,61 @@
 """The streaming jobs, fed by a replay of the raw tables of a source.
 
 Each starts from nothing in the scratch space, is stopped and restarted along the way, and returns
-the table as it stands when all rows have arrived.
+its table as it stands when all rows have arrived.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.staging import Staging
-from tillroll.operators.skew import find_hot_keys
-from tillroll.storage.scratch import scratch_folder
 from tillroll.storage.tables import StoredTable
-from tillroll.streaming import customers, items, orders
+from tillroll.streaming.catalog import LIVE_TABLES
 from tillroll.streaming.replay import replay
 
 
 def stream_stage_orders(spark: SparkSession, source: str) -> DataFrame:
     """Orders staged as they arrive, each exactly once."""
-    folder = scratch_folder(spark, "staged_orders")
-    job = partial(orders.stage_continuously, folder=folder)
-    replay(Staging(spark, source), ["raw_orders"], job)
-    return spark.read.parquet(folder)
+    return spark.read.parquet(_replayed(spark, source, "staged_orders").location)
 
 
 def stream_hourly_sales(spark: SparkSession, source: str) -> DataFrame:
     """Each store's order count and takings per hour, late orders included."""
-    table = _new_table(spark, "hourly_sales")
-    replay(Staging(spark, source), ["raw_orders"], partial(orders.total_hourly_sales, table=table))
-    return table.read()
+    return _replayed(spark, source, "hourly_sales").read()
 
 
 def stream_order_changes(spark: SparkSession, source: str) -> DataFrame:
     """A copy of the order table, kept in step with the stream of its changes."""
-    staging = Staging(spark, source)
-    table = _new_table(spark, "current_orders").overwrite(staging.raw("raw_orders"))
-    replay(staging, ["raw_order_changes"], partial(orders.apply_changes, orders=table))
-    return table.read()
+    return _replayed(spark, source, "live_orders").read()
 
 
 def stream_quality_monitor(spark: SparkSession, source: str) -> DataFrame:
     """Daily counts of faulty orders, which are quarantined as they arrive."""
-    staging = Staging(spark, source)
-    counts = _new_table(spark, "fault_counts")
-    job = partial(
-        orders.monitor_quality,
-        raw_customers=staging.raw("raw_customers"),
-        counts=counts,
-        quarantine=_new_table(spark, "faulty_orders"),
-    )
-    replay(staging, ["raw_orders"], job)
-    return counts.read()
+    return _replayed(spark, source, "order_faults").read()
 
 
 def stream_customer_lifetime(spark: SparkSession, source: str) -> DataFrame:
-    """Each customer's lifetime value and new or returning label."""
-    table = _new_table(spark, "customer_lifetime")
-    job = partial(customers.track_lifetime_value, table=table)
-    replay(Staging(spark, source), ["raw_orders"], job)
-    return table.read()
+    """Each customer's lifetime value and new or returning label, kept as orders arrive."""
+    return _replayed(spark, source, "customer_lifetime").read()
 
 
 def stream_customer_visits(spark: SparkSession, source: str) -> DataFrame:
-    """Orders grouped into visits, so that ordering again at the table is not a return."""
-    table = _new_table(spark, "customer_visits")
-    replay(Staging(spark, source), ["raw_orders"], partial(customers.track_visits, table=table))
-    return table.read()
+    """Arriving orders grouped into visits, so that ordering again at the table is not a return."""
+    return _replayed(spark, source, "customer_visits").read()
 
 
 def stream_dedupe_items(spark: SparkSession, source: str) -> DataFrame:
-    """The items without their redelivered copies."""
-    table = _new_table(spark, "unique_items")
-    replay(Staging(spark, source), ["raw_items"], partial(items.drop_redeliveries, table=table))
-    return table.read()
+    """Arriving items without their redelivered copies."""
+    return _replayed(spark, source, "unique_items").read()
 
 
 def stream_order_items(spark: SparkSession, source: str) -> DataFrame:
     """Items matched with their orders and priced, whichever of the two arrives first."""
-    staging = Staging(spark, source)
-    folder = scratch_folder(spark, "matched_items")
-    job = partial(
-        items.match_with_orders,
-        products=staging.products,
-        folder=folder,
-        hot_order_ids=find_hot_keys(staging.order_items, "order_id"),
-    )
-    replay(staging, ["raw_items", "raw_orders"], job)
-    return spark.read.parquet(folder)
+    return spark.read.parquet(_replayed(spark, source, "matched_items").location)
 
 
 def stream_daily_leaderboard(spark: SparkSession, source: str) -> DataFrame:
     """The daily product leaderboard, kept current as items arrive."""
-    staging = Staging(spark, source)
-    table = _new_table(spark, "daily_sales")
-    job = partial(
-        items.keep_leaderboard, orders=staging.orders, products=staging.products, table=table
-    )
-    replay(staging, ["raw_items"], job)
-    return table.read()
+    return _replayed(spark, source, "live_daily_sales").read()
 
 
-def _new_table(spark: SparkSession, name: str) -> StoredTable:
-    return StoredTable(spark, scratch_folder(spark, name))
+def _replayed(spark: SparkSession, source: str, name: str) -> StoredTable:
+    return replay(Staging(spark, source), LIVE_TABLES[name])

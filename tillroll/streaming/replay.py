@@ -1,48 +1,45 @@
-"""Feeding stored raw tables through a streaming job, to load its history or to rehearse it."""
-
-from collections.abc import Callable, Sequence
+"""Feeding stored raw tables through a streaming job, to rehearse it before it goes live."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.models.staging import Staging
 from tillroll.storage.files import SharedPath
 from tillroll.storage.scratch import scratch_folder
-from tillroll.streaming.runner import catch_up, read_raw_stream
+from tillroll.storage.tables import StoredTable, Warehouse
+from tillroll.streaming.catalog import LiveTable
+from tillroll.streaming.runner import catch_up
 
 
-def replay(
-    staging: Staging,
-    names: Sequence[str],
-    job: Callable[..., DataStreamWriter],
-    deliveries: int = 3,
-) -> None:
-    """Send all rows of the named raw tables through a job that takes one stream for each.
+def replay(staging: Staging, live: LiveTable, deliveries: int = 3) -> StoredTable:
+    """Fill a live table, from nothing and in the scratch space, with all rows of a source.
 
     The rows arrive in their stored order, in `deliveries` batches of about equal size. The job is
     stopped after each and restarted from its checkpoint, as a scheduled one would be.
     """
     spark = staging.spark
     folder = SharedPath(spark, scratch_folder(spark, "replay"))
-    for name in names:
-        (folder / "inbox" / name).make_folder()
-        _write_deliveries(staging.raw(name), folder / "waiting" / name, deliveries)
+    waiting, inbox = folder / "waiting", folder / "inbox"
+    warehouse = Warehouse(spark, f"{folder}/warehouse")
+    for name in live.reads:
+        (inbox / name).make_folder()
+        _write_deliveries(staging.raw(name), waiting / name, deliveries)
 
     for number in range(deliveries):
-        for name in names:
-            delivery = folder / f"waiting/{name}/delivery={number}"
-            if not delivery.exists():
-                staging.raw(name).where(F.lit(False)).write.parquet(str(delivery))
-            delivery.move_to(folder / f"inbox/{name}/{number}")
-        streams = [read_raw_stream(spark, f"{folder}/inbox/{name}", name) for name in names]
-        catch_up(spark, job(*streams))
+        for name in live.reads:
+            (waiting / f"{name}/delivery={number}").move_to(inbox / f"{name}/{number}")
+        catch_up(spark, live.writer(str(inbox), staging, warehouse))
+    return warehouse.table(live.name)
 
 
 def _write_deliveries(rows: DataFrame, folder: SharedPath, deliveries: int) -> None:
+    """Write a folder for every delivery, even for those that a very small table leaves empty."""
     placed = rows.withColumn("position", F.monotonically_increasing_id())
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = placed.approxQuantile("position", shares, relativeError=0.01)
     delivery = sum(((F.col("position") > cut).cast("int") for cut in cuts), F.lit(0))
     numbered = placed.withColumn("delivery", delivery).drop("position")
     numbered.write.partitionBy("delivery").parquet(str(folder))
+    for number in range(deliveries):
+        if not (files := folder / f"delivery={number}").exists():
+            rows.where(F.lit(False)).write.parquet(str(files))
