@@ -14,7 +14,7 @@ from tillroll.storage.scratch import materialize
 
 
 def product_pairs(items: DataFrame, min_baskets: int = 2) -> DataFrame:
-    """Products that share baskets, with the confidence of a → b and the lift over chance."""
+    """Products that share baskets, with how often a brings b along and the lift over chance."""
     baskets = _baskets(items)
     singles = itemsets.item_weights(baskets)
     pairs = itemsets.pair_weights(baskets).toDF("product_a", "product_b", "pair_count")

@@ -101,7 +101,8 @@ def store_overlap(orders: DataFrame) -> DataFrame:
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_SIZE_LOG2))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (
-        firsts.join(seconds, "group")
+        firsts.repartitionById(_STORE_GROUPS, "group")
+        .join(seconds, "group")
         .where(F.col("location_a") < F.col("location_b"))
         .select(
             "location_a",

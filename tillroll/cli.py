@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import JOBS
-from tillroll.models.catalog import unstored_order_items
+from tillroll.models import unstored
 from tillroll.models.staging import DEFAULT_RULES, Staging, StagingRules
 from tillroll.plans import backfill, build, gate, publish, refresh
 from tillroll.sources import csv_delivery
@@ -68,7 +68,7 @@ def _backfill(options: argparse.Namespace) -> None:
     """Rebuild a range of months of the monthly item mart."""
     table = backfill.monthly_item_table(_warehouse(options))
     months = backfill.Months(options.first, options.stop)
-    backfill.backfill(table, unstored_order_items(_staging(options)), months)
+    backfill.backfill(table, unstored.order_items(_staging(options)), months)
     _deliver(backfill.month_summary(table).orderBy("order_month"))
 
 
@@ -76,7 +76,7 @@ def _stream(options: argparse.Namespace) -> None:
     """Bring a live table up to date with the files in an inbox."""
     job = LIVE_TABLES[options.table].writer(options.inbox, _staging(options), _warehouse(options))
     if options.keep_running:
-        runner.start(_spark(), job).awaitTermination()
+        runner.keep_running(_spark(), job).awaitTermination()
     else:
         runner.catch_up(_spark(), job)
 

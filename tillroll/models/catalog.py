@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from tillroll.models.customers import build_customers
 from tillroll.models.daily_sales import build_daily_sales
 from tillroll.models.order_items import build_order_items
-from tillroll.models.orders import build_orders
-from tillroll.models.staging import STAGING_VIEWS, Staging
+from tillroll.models.orders import build_orders, item_summary
 
 
 @dataclass(frozen=True)
@@ -25,20 +24,29 @@ class Mart:
         return self.build(*[models[name] for name in self.reads])
 
 
-# Every mart stands after those that it reads.
-MARTS = (
-    Mart("locations", ("stg_locations",)),
-    Mart("products", ("stg_products",)),
-    Mart("supplies", ("stg_supplies",)),
-    Mart(
-        "order_items",
-        ("stg_order_items", "stg_orders", "stg_products", "stg_supplies"),
-        build_order_items,
+# A mart reads only staging views and marts of earlier waves, so a wave can be built all at once.
+WAVES = (
+    (
+        Mart("locations", ("stg_locations",)),
+        Mart("products", ("stg_products",)),
+        Mart("supplies", ("stg_supplies",)),
+        Mart(
+            "order_items",
+            ("stg_order_items", "stg_orders", "stg_products", "stg_supplies"),
+            build_order_items,
+        ),
     ),
-    Mart("orders", ("stg_orders", "order_items"), build_orders),
-    Mart("customers", ("stg_customers", "orders"), build_customers),
-    Mart("daily_sales", ("order_items",), build_daily_sales),
+    (
+        Mart(
+            "orders",
+            ("stg_orders", "order_items"),
+            lambda orders, order_items: build_orders(orders, item_summary(order_items)),
+        ),
+        Mart("daily_sales", ("order_items",), build_daily_sales),
+    ),
+    (Mart("customers", ("stg_customers", "orders"), build_customers),),
 )
+MARTS = tuple(mart for wave in WAVES for mart in wave)
 
 # The amount that is summed to reconcile a model with its neighbours and with earlier builds.
 CONTROL_AMOUNTS = {
@@ -52,18 +60,3 @@ CONTROL_AMOUNTS = {
     "customers": "lifetime_spend",
     "daily_sales": "daily_revenue",
 }
-
-
-def unstored_models(staging: Staging) -> dict[str, DataFrame]:
-    """All models as plans over the raw tables; Spark computes only the columns that are used."""
-    models = {view: staging.model(view) for view in STAGING_VIEWS}
-    for mart in MARTS:
-        models[mart.name] = mart.rows(models)
-    return models
-
-
-def unstored_order_items(staging: Staging) -> DataFrame:
-    """The item mart as a plan over the four raw tables that it reads."""
-    return build_order_items(
-        staging.order_items, staging.orders, staging.products, staging.supplies
-    )

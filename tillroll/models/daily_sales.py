@@ -11,7 +11,9 @@ LEADERBOARD_KEY = ("order_date", "product_id", "product_name")
 
 def dated_priced_units(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The part of the item mart that the leaderboard reads; it needs no supplies."""
-    dated = with_order_columns(items, orders, "order_date")
+    # Item ids are only counted, so emptying them halves what the join has to shuffle.
+    emptied = F.when(F.col("order_item_id").isNotNull(), "")
+    dated = with_order_columns(items.withColumn("order_item_id", emptied), orders, "order_date")
     return with_product_columns(dated, products, "product_name", "product_price")
 
 

@@ -32,6 +32,11 @@ def with_supply_cost(items: DataFrame, supplies: DataFrame) -> DataFrame:
     return with_product_columns(items, supply_cost_per_product(supplies), "supply_cost")
 
 
+def with_product_details(items: DataFrame, products: DataFrame, supplies: DataFrame) -> DataFrame:
+    """Give each unit all that the item mart knows about its product."""
+    return with_supply_cost(with_product_columns(items, products, *PRODUCT_DETAILS), supplies)
+
+
 def sales(items: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:
     """The `product_id` of each unit that has an order, with some columns of that order."""
     units = items.select("order_id", "product_id")
@@ -42,8 +47,7 @@ def build_order_items(
     items: DataFrame, orders: DataFrame, products: DataFrame, supplies: DataFrame
 ) -> DataFrame:
     """The item mart, from four staging tables."""
-    dated = with_order_columns(items, orders, "order_date")
-    return with_supply_cost(with_product_columns(dated, products, *PRODUCT_DETAILS), supplies)
+    return with_product_details(with_order_columns(items, orders, "order_date"), products, supplies)
 
 
 def _look_up(items: DataFrame, table: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:

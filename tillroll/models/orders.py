@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import dollar_sum
+from tillroll.models.order_items import with_product_details
 from tillroll.operators import windows
 from tillroll.operators.skew import balanced_join, find_hot_keys
 
@@ -22,9 +23,26 @@ def item_summary(order_items: DataFrame) -> DataFrame:
     )
 
 
-def with_item_summary(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+def item_summary_from_staging(
+    items: DataFrame, orders: DataFrame, products: DataFrame, supplies: DataFrame
+) -> DataFrame:
+    """The same summary without the item mart, so that single units are never shuffled."""
+    return for_each_order_row(item_summary(with_product_details(items, products, supplies)), orders)
+
+
+def for_each_order_row(summary: DataFrame, orders: DataFrame) -> DataFrame:
+    """Scale up sums over the units of a repeated order id, as the item mart repeats its units."""
+    repeated = orders.groupBy("order_id").count().where(F.col("count") > 1)
+    scaled = {
+        name: F.coalesce((F.col(name) * F.col("count")).cast(data_type), name)
+        for name, data_type in summary.drop("order_id").dtypes
+    }
+    return summary.join(repeated, "order_id", "left").withColumns(scaled).drop("count")
+
+
+def with_item_summary(orders: DataFrame, summary: DataFrame) -> DataFrame:
     """Add the item summary and the food and drink flags; all are null for an empty order."""
-    return balanced_join(orders, item_summary(order_items), "order_id", "left").withColumns(
+    return balanced_join(orders, summary, "order_id", "left").withColumns(
         {
             "is_food_order": F.col("count_food_items") > 0,
             "is_drink_order": F.col("count_drink_items") > 0,
@@ -50,8 +68,8 @@ def with_customer_order_number(
     )
 
 
-def build_orders(orders: DataFrame, order_items: DataFrame, newest_first: bool = True) -> DataFrame:
-    """The order mart, from the staged orders and the item mart."""
-    summarised = with_item_summary(orders, order_items)
+def build_orders(orders: DataFrame, summary: DataFrame, newest_first: bool = True) -> DataFrame:
+    """The order mart, from the staged orders and the summary of their items."""
+    summarised = with_item_summary(orders, summary)
     hot_customers = find_hot_keys(orders, "customer_id")
     return with_customer_order_number(summarised, newest_first, hot_customers)

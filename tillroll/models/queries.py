@@ -6,10 +6,8 @@ stored. To build them all, use `tillroll.plans.build`, which computes shared inp
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.models.catalog import unstored_order_items
-from tillroll.models.customers import build_customers
-from tillroll.models.daily_sales import build_daily_sales, dated_priced_units, in_leaderboard_order
-from tillroll.models.orders import build_orders
+from tillroll.models import unstored
+from tillroll.models.daily_sales import in_leaderboard_order
 from tillroll.models.staging import DEFAULT_RULES, Staging, StagingRules
 from tillroll.storage.scratch import open_warehouse
 
@@ -71,28 +69,25 @@ def mart_order_items(
     spark: SparkSession, source: str, target: str | None = None, rules: StagingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every unit sold, with its order date, product details and supply cost."""
-    return _stored(unstored_order_items(Staging(spark, source, rules)), target, "order_items")
+    return _stored(unstored.order_items(Staging(spark, source, rules)), target, "order_items")
 
 
 def mart_orders(
     spark: SparkSession, source: str, target: str | None = None, rules: StagingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each order with its cost, item counts, flags and number in its customer's history."""
-    staging = Staging(spark, source, rules)
-    return _stored(build_orders(staging.orders, unstored_order_items(staging)), target, "orders")
+    return _stored(unstored.orders(Staging(spark, source, rules)), target, "orders")
 
 
 def mart_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each customer's lifetime orders, dates and spend, labelled new or returning."""
-    staging = Staging(spark, source)
-    return _stored(build_customers(staging.customers, staging.orders), target, "customers")
+    return _stored(unstored.customers(Staging(spark, source)), target, "customers")
 
 
 def mart_daily_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The daily product leaderboard, sorted by day and rank."""
-    staging = Staging(spark, source)
-    units = dated_priced_units(staging.order_items, staging.orders, staging.products)
-    return in_leaderboard_order(_stored(build_daily_sales(units), target, "daily_sales"))
+    leaderboard = unstored.daily_sales(Staging(spark, source))
+    return in_leaderboard_order(_stored(leaderboard, target, "daily_sales"))
 
 
 def _stored(rows: DataFrame, target: str | None, name: str) -> DataFrame:

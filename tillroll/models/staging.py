@@ -4,6 +4,7 @@ Every raw row stays and no text is trimmed. Finding faults is the job of the che
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,34 +138,34 @@ class Staging:
         self.model(view).createOrReplaceTempView(view)
         return self.spark.table(view)
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
         return stage_customers(self.raw("raw_customers"))
 
-    @property
+    @cached_property
     def locations(self) -> DataFrame:
         return stage_locations(self.raw("raw_stores"))
 
-    @property
+    @cached_property
     def order_items(self) -> DataFrame:
         return stage_order_items(self.raw("raw_items"))
 
-    @property
+    @cached_property
     def orders(self) -> DataFrame:
         return stage_orders(self.raw("raw_orders"))
 
-    @property
+    @cached_property
     def timed_orders(self) -> DataFrame:
         return stage_timed_orders(self.raw("raw_orders"))
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
         return stage_products(self.raw("raw_products"), self.rules)
 
-    @property
+    @cached_property
     def supplies(self) -> DataFrame:
         return stage_supplies(self.raw("raw_supplies"), self.rules)
 
-    @property
+    @cached_property
     def product_saves(self) -> DataFrame:
         return stage_product_saves(self.raw("raw_product_versions"))

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import keys, labels
 from tillroll.functions.dates import day_of
-from tillroll.models import customers, daily_sales, order_items, orders
-from tillroll.models.catalog import unstored_order_items
+from tillroll.models import customers, daily_sales, order_items, orders, unstored
 from tillroll.models.staging import Staging
 from tillroll.storage.scratch import open_warehouse
 
 
 def materialize_view(spark: SparkSession, source: str) -> DataFrame:
     """The item mart as the view `live_order_items`, which stores nothing and needs no build."""
-    unstored_order_items(Staging(spark, source)).createOrReplaceTempView("live_order_items")
+    unstored.order_items(Staging(spark, source)).createOrReplaceTempView("live_order_items")
     return spark.table("live_order_items")
 
 
@@ -102,7 +101,7 @@ def order_category_counts(spark: SparkSession, source: str) -> DataFrame:
 def join_orders_item_summary(spark: SparkSession, source: str) -> DataFrame:
     """The order mart before its orders are numbered."""
     staging = Staging(spark, source)
-    return orders.with_item_summary(staging.orders, unstored_order_items(staging))
+    return orders.with_item_summary(staging.orders, unstored.item_summary(staging))
 
 
 def count_threshold_flags(spark: SparkSession, source: str) -> DataFrame:
@@ -153,8 +152,7 @@ def constant_column(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_type_label(spark: SparkSession, source: str) -> DataFrame:
     """Each account's label, beside the order count that decides it."""
-    staging = Staging(spark, source)
-    mart = customers.build_customers(staging.customers, staging.orders)
+    mart = unstored.customers(Staging(spark, source))
     return mart.select("customer_id", "count_lifetime_orders", "customer_type")
 
 
@@ -176,7 +174,7 @@ def sort_leaderboard(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _item_summary(spark: SparkSession, source: str) -> DataFrame:
-    return orders.item_summary(unstored_order_items(Staging(spark, source)))
+    return unstored.item_summary(Staging(spark, source))
 
 
 def _order_summary(spark: SparkSession, source: str) -> DataFrame:

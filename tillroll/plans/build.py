@@ -2,12 +2,14 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.money import DOLLAR_TOTAL, dollar_sum
-from tillroll.models.catalog import CONTROL_AMOUNTS, MARTS, Mart
+from tillroll.models.catalog import CONTROL_AMOUNTS, MARTS, WAVES, Mart
 from tillroll.models.staging import STAGING_VIEWS, Staging, StagingRules
 from tillroll.operators.frames import stack
 from tillroll.quality.suite import REPORT_TABLE, WAREHOUSE_CHECKS, Check, run_checks
@@ -36,8 +38,11 @@ class BuildRun:
         entry = {"run": self.number, "first_run": self._first_run, "inputs": inputs}
         runs.record(self.number, entry)
 
-    def complete(self, mart: Mart) -> None:
-        """Store a mart unless this build has done so; later marts then read the stored rows."""
+    def complete(self, marts: Iterable[Mart]) -> None:
+        """Store the marts of a wave, unless this build has; later waves read the stored rows."""
+        side_by_side(self.warehouse.spark, [partial(self._complete, mart) for mart in marts])
+
+    def _complete(self, mart: Mart) -> None:
         table = self.warehouse.table(mart.name)
         if table.notes().get("run", 0) < self._first_run:
             table.overwrite(mart.rows(self.models), {"run": self.number})
@@ -49,8 +54,8 @@ def build_marts(
 ) -> dict[str, DataFrame]:
     """Publish the views and store the marts; return all of these models by name."""
     run = BuildRun(staging, warehouse, resume)
-    for mart in MARTS:
-        run.complete(mart)
+    for wave in WAVES:
+        run.complete(wave)
     return run.models
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.models.catalog import MARTS
+from tillroll.models.catalog import WAVES
 from tillroll.models.staging import STAGING_VIEWS, Staging
 from tillroll.operators.frames import small_table, stack
 from tillroll.plans.build import BuildRun
@@ -70,12 +70,12 @@ def build_gated(
     """
     run = BuildRun(staging, warehouse)
     outcomes = _check(STAGING_VIEWS, run.models, checks, failure_limit)
-    for mart in MARTS:
-        if any(outcomes[name].status in (FAILED, SKIPPED) for name in mart.reads):
-            outcomes[mart.name] = Outcome(SKIPPED)
-        else:
-            run.complete(mart)
-            outcomes |= _check([mart.name], run.models, checks, failure_limit)
+    for wave in WAVES:
+        usable = {name for name, outcome in outcomes.items() if outcome.status in (PASSED, WARNED)}
+        outcomes |= {mart.name: Outcome(SKIPPED) for mart in wave}
+        if cleared := [mart for mart in wave if usable.issuperset(mart.reads)]:
+            run.complete(cleared)
+            outcomes |= _check([mart.name for mart in cleared], run.models, checks, failure_limit)
     return GatedBuild(outcomes)
 
 

@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import wall_clock
-from tillroll.models.catalog import MARTS, unstored_order_items
-from tillroll.models.customers import build_customers
-from tillroll.models.daily_sales import build_daily_sales, dated_priced_units
+from tillroll.models import unstored
+from tillroll.models.catalog import WAVES
 from tillroll.models.history import order_versions, product_versions
-from tillroll.models.orders import build_orders
 from tillroll.models.staging import Staging
 from tillroll.plans import backfill, build, changes, gate, history, refresh
 from tillroll.sources.raw import read_raw
@@ -47,15 +45,11 @@ def resume_build(spark: SparkSession, source: str, target: str | None = None) ->
     without a commit. Returns each mart's control figures and the run that wrote it.
     """
     warehouse = open_warehouse(spark, target)
-    first_run = build.BuildRun(Staging(spark, source), warehouse)
-    for mart in MARTS:
-        if mart.name == "orders":
-            partial = mart.rows(first_run.models).where("is_drink_order")
-            warehouse.table(mart.name).write_files(partial)
-            break
-        first_run.complete(mart)
-
-    build.build_marts(Staging(spark, source), warehouse, resume=True)
+    staging = Staging(spark, source)
+    build.BuildRun(staging, warehouse).complete(WAVES[0])
+    warehouse.table("orders").write_files(unstored.orders(staging).where("is_drink_order"))
+
+    build.build_marts(staging, warehouse, resume=True)
     return build.mart_status(warehouse)
 
 
@@ -72,7 +66,7 @@ def refresh_order_items_mart(
     """Store the item mart, then redate the units of the orders in the change log."""
     staging = Staging(spark, source)
     mart = open_warehouse(spark, target).table("order_items")
-    mart.overwrite(unstored_order_items(staging))
+    mart.overwrite(unstored.order_items(staging))
     return refresh.refresh_order_items(mart, staging, staging.raw("raw_order_changes")).read()
 
 
@@ -80,7 +74,7 @@ def refresh_orders_mart(spark: SparkSession, source: str, target: str | None = N
     """Store the order mart, then refresh it from the change log."""
     staging = Staging(spark, source)
     mart = open_warehouse(spark, target).table("orders")
-    mart.overwrite(build_orders(staging.orders, unstored_order_items(staging)))
+    mart.overwrite(unstored.orders(staging))
     return refresh.refresh_orders(mart, staging, staging.raw("raw_order_changes")).read()
 
 
@@ -90,7 +84,7 @@ def refresh_customers_mart(
     """Store the customer mart, then refresh it from the change log."""
     staging = Staging(spark, source)
     mart = open_warehouse(spark, target).table("customers")
-    mart.overwrite(build_customers(staging.customers, staging.orders))
+    mart.overwrite(unstored.customers(staging))
     return refresh.refresh_customers(mart, staging, staging.raw("raw_order_changes")).read()
 
 
@@ -98,8 +92,7 @@ def refresh_daily_sales(spark: SparkSession, source: str, target: str | None = N
     """Store the daily leaderboard, then restate the days that the change log touches."""
     staging = Staging(spark, source)
     mart = open_warehouse(spark, target).table("daily_sales")
-    units = dated_priced_units(staging.order_items, staging.orders, staging.products)
-    mart.overwrite(build_daily_sales(units))
+    mart.overwrite(unstored.daily_sales(staging))
     return refresh.refresh_leaderboard(mart, staging, staging.raw("raw_order_changes")).read()
 
 
@@ -111,7 +104,7 @@ def backfill_order_items(
 ) -> DataFrame:
     """Fill the monthly item mart with one run per range of months; return its months."""
     table = backfill.monthly_item_table(open_warehouse(spark, target))
-    order_items = unstored_order_items(Staging(spark, source))
+    order_items = unstored.order_items(Staging(spark, source))
     for months in ranges:
         backfill.backfill(table, order_items, months)
     return backfill.month_summary(table)

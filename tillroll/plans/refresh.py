@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.models.customers import build_customers
-from tillroll.models.daily_sales import build_daily_sales
-from tillroll.models.order_items import build_order_items, with_order_columns, with_product_columns
-from tillroll.models.orders import build_orders
+from tillroll.models.daily_sales import build_daily_sales, dated_priced_units
+from tillroll.models.order_items import build_order_items
+from tillroll.models.orders import (
+    item_summary_from_staging,
+    with_customer_order_number,
+    with_item_summary,
+)
 from tillroll.models.staging import Staging, stage_orders
-from tillroll.operators.frames import rows_with_keys
-from tillroll.operators.skew import balanced_join
+from tillroll.operators.frames import rows_with_keys, rows_without_keys
+from tillroll.operators.skew import balanced_join, find_hot_keys
 from tillroll.plans.changes import changed_orders, rows_written, touched_orders, winning_changes
 from tillroll.storage.scratch import materialize
 from tillroll.storage.tables import StoredTable, Warehouse
@@ -30,25 +34,19 @@ def refresh_warehouse(warehouse: Warehouse, staging: Staging, changes: DataFrame
 
 def refresh_order_items(mart: StoredTable, staging: Staging, changes: DataFrame) -> StoredTable:
     """Recompute the units of the changed orders, whose day may have moved, come or gone."""
-    order_ids = changes.select(F.col("id").alias("order_id"))
-    items = balanced_join(staging.order_items, order_ids, "order_id", "left_semi")
-    orders = stage_orders(rows_written(winning_changes(changes)))
-    units = build_order_items(items, orders, staging.products, staging.supplies)
-    return mart.upsert(units.select(*mart.read().columns), ["order_id"])
+    return mart.upsert(build_order_items(*_changed_inputs(staging, changes)), ["order_id"])
 
 
 def refresh_orders(mart: StoredTable, staging: Staging, changes: DataFrame) -> StoredTable:
-    """Recompute all orders of the affected customers, since one change can renumber the rest."""
+    """Recompute the changed orders, and renumber all orders of their old and new customers."""
+    summary = item_summary_from_staging(*_changed_inputs(staging, changes))
+    changed = with_item_summary(_new_orders(changes), summary)
     customer_ids = _affected(staging, changes, "customer_id")
-    all_orders = _orders_now(staging, changes)
-    orders = materialize(rows_with_keys(all_orders, customer_ids))
-    # A row of another customer under the same order id repeats the order's units too.
-    items, rows_of_ids = (
-        balanced_join(rows, orders.select("order_id"), "order_id", "left_semi")
-        for rows in (staging.order_items, all_orders)
-    )
-    order_items = build_order_items(items, rows_of_ids, staging.products, staging.supplies)
-    return mart.replace_keys(customer_ids, build_orders(orders, order_items))
+    stored = mart.read().drop("customer_order_number")
+    unchanged = rows_without_keys(rows_with_keys(stored, customer_ids), _changed_ids(changes))
+    hot_customers = find_hot_keys(staging.orders, "customer_id")
+    orders = with_customer_order_number(unchanged.unionByName(changed), hot_customers=hot_customers)
+    return mart.replace_keys(customer_ids, orders)
 
 
 def refresh_customers(mart: StoredTable, staging: Staging, changes: DataFrame) -> StoredTable:
@@ -69,11 +67,23 @@ def refresh_leaderboard(mart: StoredTable, staging: Staging, changes: DataFrame)
     """
     no_day = staging.spark.sql("SELECT CAST(NULL AS DATE) AS order_date")
     days = _affected(staging, changes, "order_date").unionByName(no_day)
-    dated = with_order_columns(staging.order_items, _orders_now(staging, changes), "order_date")
-    units = with_product_columns(
-        rows_with_keys(dated, days), staging.products, "product_name", "product_price"
-    )
-    return mart.replace_keys(days, build_daily_sales(units))
+    units = dated_priced_units(staging.order_items, _orders_now(staging, changes), staging.products)
+    return mart.replace_keys(days, build_daily_sales(rows_with_keys(units, days)))
+
+
+def _changed_ids(changes: DataFrame) -> DataFrame:
+    return changes.select(F.col("id").alias("order_id"))
+
+
+def _new_orders(changes: DataFrame) -> DataFrame:
+    return stage_orders(rows_written(winning_changes(changes)))
+
+
+def _changed_inputs(staging: Staging, changes: DataFrame) -> tuple[DataFrame, ...]:
+    """The staged items and rows of the changed orders, and all products and supplies."""
+    items = staging.order_items
+    changed = balanced_join(items, _changed_ids(changes), "order_id", "left_semi")
+    return changed.select(*items.columns), _new_orders(changes), staging.products, staging.supplies
 
 
 def _orders_now(staging: Staging, changes: DataFrame) -> DataFrame:

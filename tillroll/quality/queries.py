@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.labels import NEW_CUSTOMER, RETURNING_CUSTOMER
 from tillroll.functions.money import DOLLAR_TOTAL, dollar_sum
-from tillroll.models.catalog import unstored_models
-from tillroll.models.customers import build_customers
+from tillroll.models import unstored
 from tillroll.models.order_items import with_order_columns, with_product_columns
+from tillroll.models.orders import for_each_order_row
 from tillroll.models.staging import STAGING_VIEWS, Staging
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import balanced_join
@@ -36,7 +36,7 @@ _RELATIONS = {
 
 def quality_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run every declared check without building the marts, and store the failure counts."""
-    report = suite.run_checks(unstored_models(Staging(spark, source)))
+    report = suite.run_checks(unstored.all_models(Staging(spark, source)))
     return open_warehouse(spark, target).table(suite.REPORT_TABLE).overwrite(report).read()
 
 
@@ -79,8 +79,10 @@ def check_relationships(spark: SparkSession, source: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, source: str) -> DataFrame:
     """Customer types besides new and returning, and sold product types besides food and drink."""
     staging = Staging(spark, source)
-    customers = build_customers(staging.customers, staging.orders)
-    units = _units(staging, "product_type")
+    customers = unstored.customers(staging)
+    # The product comes first, so that only units of an unexpected type go on to meet the orders.
+    typed = with_product_columns(staging.order_items, staging.products, "product_type")
+    units = with_order_columns(typed.select("order_id", "product_type"), staging.orders)
     allowed = {
         "customer_type": (customers, [NEW_CUSTOMER, RETURNING_CUSTOMER]),
         "product_type": (units, [staging.rules.food_type, staging.rules.drink_type]),
@@ -97,12 +99,13 @@ def check_expression(spark: SparkSession, source: str) -> DataFrame:
     staging = Staging(spark, source)
     orders = staging.orders
     list_values = (
-        _units(staging, "product_price")
+        with_product_columns(staging.order_items, staging.products, "product_price")
         .groupBy("order_id")
         .agg(dollar_sum("product_price").alias("order_items_subtotal"))
+        .transform(for_each_order_row, orders)
     )
     listed = balanced_join(orders.select("order_id", "subtotal"), list_values, "order_id")
-    customers = build_customers(staging.customers, orders)
+    customers = unstored.customers(staging)
     broken = {
         "net": _unequal(orders, "order_id", "order_total - tax_paid", "subtotal"),
         "gross": _unequal(orders, "order_id", "order_total", "subtotal + tax_paid"),
@@ -144,25 +147,25 @@ def quarantine_orders(spark: SparkSession, source: str, target: str | None = Non
     raw = Staging(spark, source).raw
     judged = materialize(cleaning.with_reasons(raw("raw_orders"), raw("raw_customers")))
     is_clean = F.isnull("reasons")
-    warehouse = open_warehouse(spark, target)
-    clean = warehouse.table("clean_orders").overwrite(judged.where(is_clean).drop("reasons"))
-    quarantine = warehouse.table("quarantined_orders").overwrite(judged.where(~is_clean))
+    clean, quarantine = open_warehouse(spark, target).overwrite(
+        {
+            "clean_orders": judged.where(is_clean).drop("reasons"),
+            "quarantined_orders": judged.where(~is_clean),
+        }
+    )
     return clean.read().unionByName(quarantine.read(), allowMissingColumns=True)
 
 
 def dedupe_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store one row per order as `deduplicated_orders`; rows without an id are set aside."""
     raw_orders = read_raw(spark, source, "raw_orders")
-    warehouse = open_warehouse(spark, target)
-    warehouse.table("orders_without_id").overwrite(raw_orders.where(F.isnull("id")))
-    deduplicated = cleaning.one_row_per_order(raw_orders)
-    return warehouse.table("deduplicated_orders").overwrite(deduplicated).read()
-
-
-def _units(staging: Staging, product_column: str) -> DataFrame:
-    """The rows of the item mart, with just one of the product's columns."""
-    ordered = with_order_columns(staging.order_items.drop("order_item_id"), staging.orders)
-    return with_product_columns(ordered, staging.products, product_column)
+    deduplicated, _ = open_warehouse(spark, target).overwrite(
+        {
+            "deduplicated_orders": cleaning.one_row_per_order(raw_orders),
+            "orders_without_id": raw_orders.where(F.isnull("id")),
+        }
+    )
+    return deduplicated.read()
 
 
 def _unequal(table: DataFrame, row_id: str, left: str, right: str) -> DataFrame:

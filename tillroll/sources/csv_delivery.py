@@ -4,7 +4,7 @@ A delivery is a folder of files or a table with one row per line. Either way it
 *records*: rows of `table_name`, `file_name`, `line` and the file's `header`.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -95,21 +95,20 @@ def load_records(
     records: DataFrame,
     raw_area: Warehouse,
     table_names: Iterable[str] = tuple(SHOP_SCHEMAS),
-    keep: Iterable[str] = (),
+    keep: Sequence[str] = (),
 ) -> None:
     """Replace the typed tables of a raw area, and set the rejected records aside with a reason.
 
     `keep` names columns of the records, such as `line_id`, to store beside the typed ones.
     """
-    keep = list(keep)
-    rejected = []
+    is_loaded = F.col("status") == LOADED
+    loaded, rejected = {}, []
     for name in table_names:
         schema = SHOP_SCHEMAS[name]
         typed = type_records(records.where(F.col("table_name") == name), schema)
-        is_loaded = F.col("status") == LOADED
-        raw_area.table(name).overwrite(typed.where(is_loaded).select(*keep, *schema.names))
+        loaded[name] = typed.where(is_loaded).select(*keep, *schema.names)
         rejected.append(typed.where(~is_loaded).drop(*schema.names))
-    raw_area.table(REJECTS_TABLE).overwrite(union_all(rejected))
+    raw_area.overwrite({**loaded, REJECTS_TABLE: union_all(rejected)})
 
 
 def load_summary(raw_area: Warehouse) -> DataFrame:

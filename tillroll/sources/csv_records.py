@@ -33,17 +33,14 @@ def type_records(records: DataFrame, schema: StructType) -> DataFrame:
     The status is the first that applies of bad_header, malformed, bad_value and loaded. The new
     columns are null unless the record is loaded. Empty fields are null and nothing is trimmed.
     """
-    record_format = rf"{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}"
-    fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({_FIELD}),"))
-    split = records.withColumn("_fields", F.when(_matches(F.col("line"), record_format), fields))
-
-    texts = {f"_text_{name}": _text(F.col("_fields")[i]) for i, name in enumerate(schema.names)}
+    split = records.withColumn("_fields", _fields(F.col("line")))
+    texts = {f"_text_{name}": _text(F.get("_fields", i)) for i, name in enumerate(schema.names)}
     values = {field.name: _value(F.col(f"_text_{field.name}"), field.dataType) for field in schema}
     unreadable = [F.col(f"_text_{name}").isNotNull() & F.isnull(name) for name in schema.names]
     header_format = f"(?i:{','.join(schema.names)})"
     status = (
         F.when(~_matches(F.col("header"), header_format).eqNullSafe(True), BAD_HEADER)
-        .when(F.isnull("_fields"), MALFORMED)
+        .when(~F.array_size("_fields").eqNullSafe(len(schema)), MALFORMED)
         .when(F.array_contains(F.array(*unreadable), True), BAD_VALUE)
         .otherwise(LOADED)
     )
@@ -60,6 +57,13 @@ def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
+def _fields(line: Column) -> Column:
+    """The fields of a line, still in their quotes, or null if its quoting is broken."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    is_well_quoted = _matches(line, f"{_FIELD}(?:,{_FIELD})*+")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, quoted)
+
+
 def _text(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     text = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -6,7 +6,7 @@ Each job stores its tables under `target`, or in the scratch space if none is gi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.models.customers import build_customers
+from tillroll.models import unstored
 from tillroll.models.staging import Staging
 from tillroll.sources import csv_delivery, exports
 from tillroll.sources.csv_records import LOADED
@@ -61,9 +61,8 @@ def load_customers_csv(spark: SparkSession, source: str, target: str | None = No
 
 def export_customers_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Export the customer mart as CSV and return it as read back. Only empty text is lost."""
-    staging = Staging(spark, source)
     export = open_warehouse(spark, target).table("customers_csv", file_format=exports.LOSSLESS_CSV)
-    return export.overwrite(build_customers(staging.customers, staging.orders)).read()
+    return export.overwrite(unstored.customers(Staging(spark, source))).read()
 
 
 def export_receipts_json(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

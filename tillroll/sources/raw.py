@@ -1,7 +1,6 @@
 """Reading the raw tables with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
 from tillroll.sources.schemas import RAW_SCHEMAS
@@ -24,7 +23,6 @@ def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
     """
     table = _open(spark, str(source), name)
     stored = {field.name.lower(): field for field in table.schema}
-    columns = []
     for declared in RAW_SCHEMAS[name]:
         found = stored.get(declared.name)
         if found is None:
@@ -34,8 +32,7 @@ def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
                 f"{name}.{declared.name} in {source} is {found.dataType.simpleString()}, "
                 f"not {declared.dataType.simpleString()}"
             )
-        columns.append(F.col(found.name).cast(declared.dataType).alias(declared.name))
-    return table.select(*columns)
+    return table.to(RAW_SCHEMAS[name])
 
 
 def _open(spark: SparkSession, source: str, name: str) -> DataFrame:

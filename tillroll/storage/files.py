@@ -43,13 +43,6 @@ class SharedPath:
         """Create this folder and any missing parents."""
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> "SharedPath":
-        """Create a new folder in this one, to be removed when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.make_folder()
-        self._system.deleteOnExit(folder._path)
-        return folder
-
     def move_to(self, target: "SharedPath") -> None:
         """Rename to a name that is still free."""
         if target.exists():
@@ -76,6 +69,20 @@ class SharedPath:
         draft.move_to(self)
 
 
+class TemporaryFolder(SharedPath):
+    """A newly made folder with a unique name, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
+
+
 class Journal:
     """A folder of numbered JSON entries, of which the last is the current one."""
 

@@ -1,21 +1,23 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.storage.files import SharedPath
+from tillroll.storage.files import TemporaryFolder
 from tillroll.storage.tables import Warehouse
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"file://{tempfile.gettempdir()}"
-    return str(SharedPath(spark, root).make_temporary_folder(f"tillroll-{purpose}"))
+    return TemporaryFolder(spark, root, f"tillroll-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,12 +26,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the files survive the loss of an executor, and they tell the optimizer the
     true size of the rows, so it broadcasts them only if they are small.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _through_files(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for one block of code, so that a job that never ends does not fill the disk."""
+    folder = scratch_folder(rows.sparkSession, "step")
+    try:
+        yield _through_files(rows, folder)
+    finally:
+        folder.remove()
 
 
 def open_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
     """The warehouse at `target`, or an empty one in the scratch space if there is no target."""
-    return Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+    return Warehouse(spark, str(target or scratch_folder(spark, "warehouse")))
+
+
+def _through_files(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

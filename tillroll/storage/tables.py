@@ -10,6 +10,7 @@ so its cost follows the size of the change. One job at a time may write to a tab
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.concurrency import side_by_side
 from tillroll.operators.frames import rows_without_keys, union_all
 from tillroll.storage.files import Journal
 
@@ -212,3 +214,8 @@ class Warehouse:
     def table(self, name: str, **layout: Any) -> StoredTable:
         """The table of that name, stored yet or not; `layout` is passed to `StoredTable`."""
         return StoredTable(self.spark, f"{self.location}/{name}", **layout)
+
+    def overwrite(self, tables: Mapping[str, DataFrame]) -> list[StoredTable]:
+        """Replace several tables at the same time. Each is committed on its own."""
+        writes = [partial(self.table(name).overwrite, rows) for name, rows in tables.items()]
+        return side_by_side(self.spark, writes)

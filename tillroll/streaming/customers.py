@@ -10,7 +10,7 @@ from tillroll.functions.dates import seconds_between, wall_clock
 from tillroll.functions.labels import customer_type
 from tillroll.functions.money import dollar_sum, dollar_sum_or_zero
 from tillroll.models.staging import stage_orders, stage_timed_orders
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialized
 from tillroll.storage.tables import Notes, StoredTable
 from tillroll.streaming import sinks
 
@@ -52,8 +52,8 @@ def track_visits(
     """
 
     def commit(batch: DataFrame, notes: Notes) -> None:
-        pieces = materialize(_visit_pieces(batch, gap))
-        table.upsert(_fuse(sinks.with_stored_rows(pieces, table, *_GUEST), gap), _GUEST, notes)
+        with materialized(_visit_pieces(batch, gap)) as pieces:
+            table.upsert(_fuse(sinks.with_stored_rows(pieces, table, *_GUEST), gap), _GUEST, notes)
 
     orders = stage_timed_orders(raw_orders).select(*_GUEST, "ordered_at", "order_total")
     return sinks.to_table(orders.dropna(subset=[*_GUEST, "ordered_at"]), table, commit)

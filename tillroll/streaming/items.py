@@ -11,7 +11,7 @@ from tillroll.models import daily_sales
 from tillroll.models.staging import stage_order_items, stage_timed_orders
 from tillroll.operators.skew import salt_count, salted_join
 from tillroll.storage.files import SharedPath
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialized
 from tillroll.storage.tables import Notes, StoredTable
 from tillroll.streaming import sinks
 
@@ -69,15 +69,15 @@ def keep_leaderboard(
 
     def commit(items: DataFrame, notes: Notes) -> None:
         units = daily_sales.dated_priced_units(items, orders, products)
-        added = materialize(daily_sales.daily_totals(units))
-        totals = (
-            sinks.with_stored_rows(added, table, "order_date")
-            .groupBy(*daily_sales.LEADERBOARD_KEY)
-            .agg(
-                dollar_sum("daily_revenue").alias("daily_revenue"),
-                F.sum("items_sold").alias("items_sold"),
+        with materialized(daily_sales.daily_totals(units)) as added:
+            totals = (
+                sinks.with_stored_rows(added, table, "order_date")
+                .groupBy(*daily_sales.LEADERBOARD_KEY)
+                .agg(
+                    dollar_sum("daily_revenue").alias("daily_revenue"),
+                    F.sum("items_sold").alias("items_sold"),
+                )
             )
-        )
-        table.upsert(daily_sales.with_daily_rank(totals), ["order_date"], notes)
+            table.upsert(daily_sales.with_daily_rank(totals), ["order_date"], notes)
 
     return sinks.to_table(stage_order_items(raw_items), table, commit)

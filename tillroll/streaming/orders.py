@@ -9,7 +9,7 @@ from tillroll.functions.money import dollar_sum_or_zero
 from tillroll.models.staging import stage_orders, stage_timed_orders
 from tillroll.plans.changes import apply_winners, winning_changes
 from tillroll.quality.cleaning import ROW_FAULTS, reasons, with_row_faults
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialized
 from tillroll.storage.tables import Notes, StoredTable
 from tillroll.streaming import sinks
 
@@ -37,8 +37,9 @@ def apply_changes(changes: DataFrame, orders: StoredTable) -> DataStreamWriter:
     arrives later can neither overwrite a newer row nor bring back a deleted order.
     """
 
-    def commit(winners: DataFrame, notes: Notes) -> None:
-        apply_winners(orders, materialize(winners), notes)
+    def commit(batch: DataFrame, notes: Notes) -> None:
+        with materialized(batch) as winners:
+            apply_winners(orders, winners, notes)
 
     return sinks.to_table(winning_changes(changes), orders, commit)
 
@@ -47,21 +48,23 @@ def monitor_quality(
     raw_orders: DataFrame, raw_customers: DataFrame, counts: StoredTable, quarantine: StoredTable
 ) -> DataStreamWriter:
     """Quarantine faulty orders with their reasons, and count rows and faults per order day."""
-    tallies = {
-        "row_count": F.count("*"),
-        **{f"{fault}s": F.count_if(fault) for fault in ROW_FAULTS},
-        "faulty_rows": F.count("reasons"),
-    }
 
     def commit(batch: DataFrame, notes: Notes) -> None:
-        judged = materialize(with_row_faults(batch, raw_customers)).select("*", reasons(ROW_FAULTS))
-        if not sinks.has_batch(quarantine, notes):
-            quarantine.append(judged.dropna(subset="reasons").drop(*ROW_FAULTS), notes)
-        daily = judged.groupBy(day_of("ordered_at").alias("order_date")).agg(
-            *[tally.alias(name) for name, tally in tallies.items()]
-        )
-        sums = [F.sum(name).alias(name) for name in tallies]
-        so_far = sinks.with_stored_rows(daily, counts, "order_date")
-        counts.upsert(so_far.groupBy("order_date").agg(*sums), ["order_date"], notes)
+        judged = with_row_faults(batch, raw_customers).select("*", reasons(ROW_FAULTS))
+        with materialized(judged.dropna(subset="reasons")) as faulty:
+            if not sinks.has_batch(quarantine, notes):
+                quarantine.append(faulty.drop(*ROW_FAULTS), notes)
+            tallies = sinks.with_stored_rows(_fault_tallies(batch, faulty), counts, "order_date")
+            sums = [F.sum(name).alias(name) for name in tallies.drop("order_date").columns]
+            counts.upsert(tallies.groupBy("order_date").agg(*sums), ["order_date"], notes)
 
     return sinks.to_table(raw_orders, counts, commit)
+
+
+def _fault_tallies(batch: DataFrame, faulty: DataFrame) -> DataFrame:
+    """What each row of a batch, and each faulty one besides, adds to the counts of its day."""
+    day = day_of("ordered_at").alias("order_date")
+    faults = [F.col(fault).cast("int").alias(f"{fault}s") for fault in ROW_FAULTS]
+    of_rows = batch.select(day, F.lit(1).alias("row_count"))
+    of_faults = faulty.select(day, *faults, F.lit(1).alias("faulty_rows"))
+    return of_rows.unionByName(of_faults, allowMissingColumns=True).fillna(0)

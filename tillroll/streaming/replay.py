@@ -18,7 +18,7 @@ def replay(staging: Staging, live: LiveTable, deliveries: int = 3) -> StoredTabl
     stopped after each and restarted from its checkpoint, as a scheduled one would be.
     """
     spark = staging.spark
-    folder = SharedPath(spark, scratch_folder(spark, "replay"))
+    folder = scratch_folder(spark, "replay")
     waiting, inbox = folder / "waiting", folder / "inbox"
     warehouse = Warehouse(spark, f"{folder}/warehouse")
     for name in live.reads:

@@ -1,7 +1,6 @@
-"""Reading raw tables as streams, and starting the jobs on them."""
+"""Reading raw tables as streams, and running the jobs on them."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,12 +9,14 @@ from tillroll.sources.schemas import RAW_SCHEMAS
 
 # Without a watermark, state grows with the data, so it is kept on disk and not on the heap.
 _STATE_SETTINGS = {
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A change log makes each batch cheaper to commit, but has to be replayed at every restart.
+_CHANGE_LOG = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
 
 def read_raw_stream(
@@ -28,25 +29,25 @@ def read_raw_stream(
     return reader.parquet(str(inbox))
 
 
-def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
-    """Start a job, or restart it from its checkpoint, and leave it running."""
-    with _unless_set(spark, _STATE_SETTINGS):
-        return job.start()
+def keep_running(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
+    """Start a job, or restart it from its checkpoint, and leave it waiting for more input."""
+    return _start(spark, job, _STATE_SETTINGS | _CHANGE_LOG)
 
 
 def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
     """Run a job until it has processed everything that has arrived, then stop it."""
-    start(spark, job.trigger(availableNow=True)).awaitTermination()
+    _start(spark, job.trigger(availableNow=True), _STATE_SETTINGS).awaitTermination()
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not made. A starting query takes its own copy."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
+def _start(
+    spark: SparkSession, job: DataStreamWriter, defaults: Mapping[str, str]
+) -> StreamingQuery:
+    """Start with defaults for what the user has not set. The query takes its own copy of them."""
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in missing:
-        spark.conf.set(name, settings[name])
+        spark.conf.set(name, defaults[name])
     try:
-        yield
+        return job.start()
     finally:
         for name in missing:
             spark.conf.unset(name)
