@@ -53,6 +53,7 @@ def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             skew.MIN_INPUT_BYTES: "0",
             skew.MIN_HOT_ROWS: "8",
+            skew.MIN_TASK_PERCENT: "0",
         }
     )
 

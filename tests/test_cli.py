@@ -1,5 +1,6 @@
 """The command line, from a folder of CSV files to answers in SQL."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -34,6 +35,7 @@ def test_load_build_query_and_publish(spark, tmp_path):
     assert main(["sql", query, "--target", str(target), "--output", str(answer)]) == 0
     assert tuples(spark.read.parquet(str(answer))) == [("Ann Example", 2)]
 
+    assert main(f"check --target {target}".split()) == 0
     assert main(f"publish shop --target {target}".split()) == 0
     published = spark.newSession().table("shop.customers")
     assert tuples(published, "lifetime_spend") == [(Decimal("18.90"),)]
@@ -45,6 +47,45 @@ def test_a_failed_gate_is_a_failed_command(make_shop, tmp_path):
     assert main(f"build --gate --source {source} --target {tmp_path / 'target'}".split()) == 1
 
 
+def test_a_refreshed_warehouse_can_be_checked_and_compacted(make_shop, warehouse, capsys):
+    stray_order = {"id": "o", "customer": "stranger"}
+    change = {"change_id": 1, "op": "insert", "changed_at": datetime(2025, 1, 1)} | stray_order
+    target = f"--target {warehouse.location}"
+    assert main(f"build --source {make_shop(raw_order_changes=[change])} {target}".split()) == 0
+    assert main(f"refresh {target}".split()) == 0
+
+    assert main(f"check --store-failures {target}".split()) == 1
+    failures = warehouse.table("check_failures").read()
+    assert tuples(failures, "model", "check_name") == [("orders", "relationships")]
+
+    before = warehouse.table("orders").folders()
+    capsys.readouterr()
+    assert main(f"compact orders {target}".split()) == 0
+    assert capsys.readouterr().out.splitlines() == sorted(before)
+    assert tuples(warehouse.table("orders").read(), "order_id") == [("o",)]
+
+
+def test_a_job_keeps_its_table_in_the_target(make_shop, warehouse):
+    source = make_shop(raw_stores=[{"id": "quay"}])
+    assert main(f"run mart_locations --source {source} --target {warehouse.location}".split()) == 0
+    assert tuples(warehouse.table("locations").read(), "location_id") == [("quay",)]
+
+
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("run stg_orders --source {0}", "no table raw_orders"),
+        ("run stg_orders --source {0} --target {0}", "stores no tables"),
+        ("check --target {0}", "no warehouse has been built"),
+    ],
+)
+def test_a_mistake_is_explained_in_one_line(tmp_path, capsys, command, complaint):
+    assert main(command.format(tmp_path).split()) == 2
+    (line,) = capsys.readouterr().err.splitlines()
+    assert complaint in line
+
+
 def test_every_job_is_listed_with_what_it_does(capsys):
     main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.shops import SKIPPED_HOUR
 from tillroll.functions import dates, labels
 from tillroll.functions.keys import surrogate_key
-from tillroll.functions.money import cents_to_dollars, ratio
+from tillroll.functions.money import cents_sum, cents_to_dollars, ratio
 from tillroll.functions.text import normalize_name
+from tillroll.operators.frames import small_table
 
 
 @pytest.fixture
@@ -39,6 +40,17 @@ def test_an_amount_that_does_not_fit_is_an_error(spark, configure, ansi, cents):
         spark.range(cents, cents + 1).select(cents_to_dollars("id")).collect()
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize(
+    "amounts", [[7, -199, None], [2**63 - 1] * 3 + [-1_999_999_999], [-(2**63)] * 2, [None]]
+)
+def test_cents_add_up_exactly_beyond_64_bits(spark, configure, ansi, amounts):
+    configure({"spark.sql.ansi.enabled": ansi})
+    table = small_table(spark, [(cents,) for cents in amounts], "cents bigint")
+    known = [Decimal(cents) / 100 for cents in amounts if cents is not None]
+    assert table.agg(cents_sum("cents")).first()[0] == (sum(known) if known else None)
+
+
 def test_a_ratio_to_zero_is_null(evaluate):
     assert evaluate(ratio(F.lit(1), F.lit(0)), ratio(F.lit(1), F.lit(3))) == (None, 1 / 3)
 

@@ -42,6 +42,11 @@ class TestHotKeys:
     def test_are_found_with_null_among_them(self, skewed):
         assert skew.find_hot_keys(skewed, "key") == [0, None]
 
+    def test_must_fill_a_good_part_of_a_task(self, skewed, configure):
+        configure({skew.MIN_TASK_PERCENT: "100"})
+        hot = skew.find_hot_keys_by_column(skewed, ["amount", "key"])
+        assert hot == {"amount": [], "key": [0]}
+
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_join_equals_the_plain_one(self, spark, skewed, how):
         entries = [(0, "a"), (0, "b"), (2, "c"), (None, "d")]
@@ -59,6 +64,22 @@ class TestHotKeys:
         assert largest_task_share(skewed.join(totals, "key")) > 1 / 3
         assert largest_task_share(skew.balanced_join(skewed, totals, "key")) < 1 / 10
 
+    @pytest.mark.usefixtures("many_tasks")
+    @pytest.mark.parametrize("how", ["inner", "left"])
+    def test_join_of_facts_spreads_those_of_the_right_side_too(self, spark, skewed, how):
+        entries = [(0, "a"), (0, "b"), (2, "c"), (None, "d"), (-1, "e"), *[(4, "hot")] * 20]
+        left = small_table(spark, entries, "key bigint, label string")
+        balanced = skew.balanced_fact_join(left, skewed, "key", how)
+        assert tuples(balanced) == tuples(left.join(skewed, "key", how))
+        assert largest_task_share(balanced) < 1 / 5
+
+    @pytest.mark.usefixtures("many_tasks")
+    def test_folded_copies_are_unfolded_by_many_tasks(self, skewed):
+        unfolded = skew.unfold_copies(skew.fold_copies(skewed.select("key")))
+        copy = F.row_number().over(Window.partitionBy("key").orderBy("id")) - 1
+        assert tuples(unfolded) == tuples(skewed.select("key", copy))
+        assert largest_task_share(unfolded) < 1 / 10
+
     @pytest.mark.usefixtures("many_tasks")
     def test_window_spreads_them_over_tasks(self, skewed):
         numbered = windows.balanced_window(

@@ -11,7 +11,7 @@ from tillroll.models.catalog import MARTS
 from tillroll.models.history import product_versions
 from tillroll.models.staging import Staging
 from tillroll.plans import backfill, build, changes, gate, history, refresh
-from tillroll.quality.suite import REPORT_TABLE
+from tillroll.quality.declared import REPORT_TABLE
 from tillroll.sources.raw import SourceError
 from tillroll.storage.tables import StoredTable
 
@@ -169,7 +169,24 @@ def test_a_range_must_hold_whole_months(bounds):
 
 def test_a_history_merged_month_by_month_equals_one_loaded_at_once(spark, messy_shop, warehouse):
     saves = Staging(spark, messy_shop).product_saves
-    table = warehouse.table("history")
-    for month in (12, 1, 2, 2, 3):
-        history.merge_product_saves(table, saves.where(f"month(valid_from) = {month}"))
+    table = warehouse.table("history").overwrite(product_versions(saves.limit(0)))
+    for year, month in [(2023, 12), (2024, 1), (2024, 2), (2024, 2), (2024, 3)]:
+        arrived = saves.where(f"month(valid_from) = {month}")
+        history.merge_product_saves(table, arrived, since=datetime(year, month, 1))
     assert tuples(table.read()) == tuples(product_versions(saves))
+
+
+def test_a_late_save_moves_the_start_of_a_version(shop, warehouse):
+    prices = {1: 500, 3: 600, 2: 600}
+    saves = shop(
+        raw_product_versions=[
+            {"version_id": n, "sku": "melt", "price": price, "updated_at": datetime(2024, month, 1)}
+            for n, (month, price) in enumerate(prices.items())
+        ]
+    ).product_saves
+    table = warehouse.table("history").overwrite(product_versions(saves.where("version_id < 2")))
+    history.merge_product_saves(table, saves, since=datetime(2024, 2, 1))
+    assert tuples(table.read(), "valid_from", "valid_to", "product_price") == [
+        (datetime(2024, 1, 1), datetime(2024, 2, 1), 5),
+        (datetime(2024, 2, 1), None, 6),
+    ]

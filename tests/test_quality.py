@@ -1,10 +1,10 @@
-"""The checks, on tables that have nothing to do with the shop."""
+"""The checks, mostly on tables that have nothing to do with the shop."""
 
 import pytest
 
 from tests.shops import tuples
 from tillroll.operators.frames import small_table
-from tillroll.quality import checks, suite
+from tillroll.quality import checks, queries, suite
 
 
 @pytest.fixture
@@ -44,3 +44,36 @@ def test_any_list_of_checks_can_be_reported(pets):
         ("relationships", 4),
         ("unique", 1),
     ]
+
+
+def test_keys_of_one_name_are_counted_apart_for_each_model(spark, pets):
+    models = {
+        "pets": pets,
+        "vets": small_table(spark, [(1,), (3,), (3,), (None,)], "id int"),
+        "toys": small_table(spark, [("ball",), ("01",), ("1",)], "id string"),
+    }
+    declared = [kind(name, "id") for name in models for kind in (suite.NotNull, suite.Unique)]
+    declared.append(suite.References("vets", "id", parent="pets"))
+    report = suite.run_checks(models, declared).where("failures > 0")
+    assert tuples(report, "model", "check_name", "failures") == [
+        ("pets", "not_null", 2),
+        ("pets", "unique", 1),
+        ("vets", "not_null", 1),
+        ("vets", "relationships", 2),
+        ("vets", "unique", 1),
+    ]
+
+
+def test_a_failure_is_listed_with_its_row_or_value(pets):
+    declared = [suite.Unique("pets", "id"), suite.Holds("pets", "legs", "legs = 4")]
+    assert tuples(suite.list_failures({"pets": pets}, declared), "check_name", "failure") == [
+        ("expression", '{"id":2,"kind":"","legs":3}'),
+        ("unique", '{"value":1,"n_records":2}'),
+    ]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_shop_has_as_many_listed_failures_as_reported_ones(spark, messy_shop):
+    listed = queries.check_failures(spark, messy_shop).groupBy("model", "check_name", "target")
+    reported = queries.quality_report(spark, messy_shop).where("failures > 0")
+    assert tuples(listed.count()) == tuples(reported)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.shops import AWKWARD_NAMES, tuples
-from tillroll.sources import csv_delivery, exports, queries
+from tillroll.sources import csv_delivery, queries
 from tillroll.sources.raw import SourceError, read_raw
 
 
@@ -73,7 +73,7 @@ def test_a_file_that_many_tasks_read_loses_only_its_header(spark, configure, tmp
     configure({"spark.sql.files.maxPartitionBytes": "500"})
     lines = [f"c{number},name" for number in range(300)]
     write_lines(tmp_path / "raw_customers.csv", "id,name", *lines)
-    records = csv_delivery.records_from_folder(spark, str(tmp_path))
+    records = csv_delivery.records_from_folder(spark, str(tmp_path))["raw_customers"]
     assert tuples(records, "header", "line") == [("id,name", line) for line in sorted(lines)]
 
 
@@ -90,7 +90,7 @@ def test_another_csv_reader_understands_the_latest_export(spark, make_shop, ware
     for names in (["from an earlier export"], AWKWARD_NAMES):
         source = make_shop(raw_customers=[{"name": name} for name in names])
         queries.export_customers_csv(spark, source, warehouse.location)
-    (folder,) = warehouse.table("customers_csv", file_format=exports.LOSSLESS_CSV).folders()
+    (folder,) = warehouse.table("customers_csv").folders()
     exported = []
     for path in Path(folder).glob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:

@@ -60,15 +60,39 @@ def test_a_change_writes_only_its_own_rows(spark, table, rows):
     before = set(table.folders())
     (added,) = set(table.upsert(rows(("b", 5)), ["key"]).folders()) - before
     assert before < set(table.folders())
-    assert tuples(spark.read.parquet(added)) == [("b", 5)]
+    assert tuples(spark.read.parquet(added), "key", "value") == [("b", 5)]
 
 
-def test_layers_are_compacted_before_they_pile_up(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
+def test_upserts_are_combined_without_rewriting_the_table(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UPSERTS", 2)
+    (first_folder,) = table.folders()
+    table.replace_keys(rows(("b", 0)).select("key"), rows())
     for value in range(5):
         table.upsert(rows(("a", value)), ["key"])
         assert len(table.folders()) <= 3
-    assert tuples(table.read()) == [(None, 4), ("a", 4), ("b", 3)]
+    assert tuples(table.read()) == [(None, 4), ("a", 4)]
+    assert first_folder in table.folders()
+
+
+def test_an_upsert_on_another_key_sees_the_earlier_ones(table, rows):
+    table.upsert(rows(("a", 5)), ["key"]).upsert(rows(("z", 5)), ["value"])
+    assert tuples(table.read()) == [(None, 4), ("b", 3), ("z", 5)]
+
+
+def test_compacting_leaves_a_plain_folder_in_the_same_layout(spark, warehouse, rows):
+    table = warehouse.table("t", tables.Layout(partition_by=["key"]))
+    before = table.overwrite(rows(("a", 1), ("b", 2))).upsert(rows(("a", 3)), ["key"]).folders()
+    (folder,) = warehouse.table("t").compact().folders()
+    assert tuples(spark.read.parquet(f"{folder}/key=a")) == [(3,)]
+    assert table.unused_folders() == sorted(before)
+    assert warehouse.table_names() == ["t"]
+
+
+def test_a_partitioned_table_takes_several_appends_and_upserts(warehouse, rows):
+    table = warehouse.table("t", tables.Layout(partition_by=["key"]))
+    table.append(rows(("a", 1))).append(rows(("b", 2), (None, 3)))
+    table.upsert(rows(("a", 4)), ["key"]).upsert(rows(("c", 5)), ["key"])
+    assert tuples(table.read()) == [(None, 3), ("a", 4), ("b", 2), ("c", 5)]
 
 
 def test_a_change_with_other_columns_is_refused(table, rows):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import dollar_sum_or_zero
+from tillroll.functions.money import cents_sum, dollar_sum_or_zero
 from tillroll.functions.text import normalize_name
 from tillroll.operators.frames import union_all
 from tillroll.operators.fuzzy import one_edit_pairs
@@ -23,12 +23,12 @@ def linked_groups(customers: DataFrame, links: DataFrame, orders: DataFrame) ->
     listed = union_all(ids.toDF("customer_id") for ids in named).withColumn("listed", F.lit(True))
     accounts = materialize(
         listed.unionByName(components, allowMissingColumns=True)
-        .unionByName(orders.select("customer_id", "order_total"), allowMissingColumns=True)
+        .unionByName(orders.select("customer_id", "order_total_cents"), allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
             F.bool_or("listed").alias("listed"),
             F.coalesce(F.max("component"), "customer_id").alias("component"),
-            F.sum("order_total").alias("spend"),
+            cents_sum("order_total_cents").alias("spend"),
         )
         .where(F.col("customer_id").isNotNull() & F.col("listed"))
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import or_zero
 from tillroll.functions.dates import month_of
-from tillroll.functions.money import dollar_sum_or_zero
+from tillroll.functions.money import DOLLAR_TOTAL, dollar_sum_or_zero, ratio
 from tillroll.models.history import product_versions
 from tillroll.models.order_items import sales
 from tillroll.operators.versions import as_of_join
@@ -24,6 +25,44 @@ def revenue_as_sold(items: DataFrame, timed_orders: DataFrame, saves: DataFrame)
     )
 
 
+def revenue_bridge(monthly: DataFrame) -> DataFrame:
+    """Why revenue changed from each month to the next, given the rows of `revenue_as_sold`.
+
+    `volume_effect` values the change in units at the earlier month's average price. `price_effect`
+    is what the month's units earned beyond their own earlier prices. The rest, `mix_effect`, comes
+    from a shift to dearer or cheaper products. Unpriced units are left out throughout.
+    """
+    units = (F.col("units") - F.col("unpriced_units")).alias("units")
+    is_now = F.col("months_later") == 0
+    product_months = (
+        monthly.select("order_month", "product_id", units, "revenue")
+        # Each row serves its own month, and the next one as the base.
+        .withColumn("months_later", F.explode(F.lit([0, 1])))
+        .groupBy(F.add_months("order_month", "months_later").alias("order_month"), "product_id")
+        .agg(
+            F.sum(F.when(is_now, F.col("units"))).alias("units"),
+            F.sum(F.when(is_now, F.col("revenue"))).alias("revenue"),
+            F.sum(F.when(~is_now, F.col("units"))).alias("base_units"),
+            F.sum(F.when(~is_now, F.col("revenue"))).alias("base_revenue"),
+        )
+    )
+    change = F.sum("revenue") - F.sum("base_revenue")
+    average_price = ratio(F.sum("base_revenue"), F.sum("base_units"))
+    volume = (F.sum("units") - F.sum("base_units")) * average_price
+    price = or_zero(F.sum(F.col("revenue") - F.col("units") * ratio("base_revenue", "base_units")))
+    return (
+        product_months.groupBy("order_month")
+        .agg(
+            dollar_sum_or_zero("revenue").alias("revenue"),
+            change.cast(DOLLAR_TOTAL).alias("revenue_change"),
+            volume.alias("volume_effect"),
+            price.alias("price_effect"),
+            (change - volume - price).alias("mix_effect"),
+        )
+        .where(F.col("mix_effect").isNotNull())
+    )
+
+
 def elasticities(items: DataFrame, orders: DataFrame, saves: DataFrame) -> DataFrame:
     """For each repriced product, the least-squares line of ln(daily share) on ln(price).
 

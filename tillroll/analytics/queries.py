@@ -115,6 +115,11 @@ def revenue_at_sale_price(spark: SparkSession, source: str) -> DataFrame:
     return pricing.revenue_as_sold(staging.order_items, staging.timed_orders, staging.product_saves)
 
 
+def revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Each month's change in revenue, split into the effects of volume, prices and product mix."""
+    return pricing.revenue_bridge(revenue_at_sale_price(spark, source))
+
+
 def price_elasticity(spark: SparkSession, source: str) -> DataFrame:
     """How each repriced product's share of daily sales responds to its price."""
     staging = Staging(spark, source)

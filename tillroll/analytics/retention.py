@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.customers import customer_orders
 from tillroll.functions.dates import month_number, month_of
-from tillroll.functions.money import dollar_sum_or_zero, ratio
+from tillroll.functions.money import cents_sum, dollar_sum_or_zero, ratio
 
 
 def cohorts(orders: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def cohorts(orders: DataFrame) -> DataFrame:
     return (
         customer_orders(orders)
         .groupBy("customer_id", month_of("order_date").alias("order_month"))
-        .agg(F.sum("order_total").alias("spend"))
+        .agg(cents_sum("order_total_cents").alias("spend"))
         .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", offset.alias("month_offset"))
         .agg(F.count("*").alias("active_customers"), dollar_sum_or_zero("spend").alias("spend"))

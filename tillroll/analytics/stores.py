@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import iso_weekday, month_number, month_of, week_of
-from tillroll.functions.money import DOLLAR_TOTAL, dollar_sum_or_zero, ratio
+from tillroll.functions.money import DOLLAR_TOTAL, cents_sum_or_zero, dollar_sum_or_zero, ratio
 from tillroll.models.order_items import sales, with_product_columns, with_supply_cost
 from tillroll.operators.skew import balanced_join
 from tillroll.operators.windows import accumulate
@@ -46,11 +46,13 @@ def monthly_profit(
         .groupBy("order_id")
         .agg(F.sum("supply_cost").alias("cost"))
     )
-    amounts = orders.select("order_id", "location_id", "order_date", "subtotal", "tax_paid")
+    amounts = orders.select(
+        "order_id", "location_id", "order_date", "subtotal_cents", "tax_paid_cents"
+    )
     figures = {
         "order_count": F.count("*"),
-        "revenue": dollar_sum_or_zero("subtotal"),
-        "tax": dollar_sum_or_zero("tax_paid"),
+        "revenue": cents_sum_or_zero("subtotal_cents"),
+        "tax": cents_sum_or_zero("tax_paid_cents"),
         "cost": dollar_sum_or_zero("cost"),
     }
     names = locations.groupBy("location_id").agg(F.min("location_name").alias("location_name"))
@@ -104,7 +106,9 @@ def revenue_growth(orders: DataFrame) -> DataFrame:
 
 def ramp_up(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """Orders, customers and revenue by week since opening; negative weeks come before it."""
-    visits = store_orders(orders).select("location_id", "order_date", "customer_id", "subtotal")
+    visits = store_orders(orders).select(
+        "location_id", "order_date", "customer_id", "subtotal_cents"
+    )
     week_number = F.floor(F.datediff("order_date", "opened_date") / 7).cast("int")
     return (
         balanced_join(visits, opening_days(locations), "location_id")
@@ -231,4 +235,4 @@ def unusual_days(orders: DataFrame, min_score: float = 5.0) -> DataFrame:
 
 
 def _revenue() -> Column:
-    return dollar_sum_or_zero("subtotal").alias("revenue")
+    return cents_sum_or_zero("subtotal_cents").alias("revenue")

@@ -1,16 +1,21 @@
 """The command line. Spark's own settings come from spark-submit or spark-defaults.conf."""
 
 import argparse
+import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillroll.jobs import JOBS
 from tillroll.models import unstored
 from tillroll.models.staging import DEFAULT_RULES, Staging, StagingRules
 from tillroll.plans import backfill, build, gate, publish, refresh
+from tillroll.quality import declared, suite
+from tillroll.session import job_session
 from tillroll.sources import csv_delivery
+from tillroll.sources.raw import SourceError
 from tillroll.storage.tables import Warehouse
 from tillroll.streaming import runner
 from tillroll.streaming.catalog import LIVE_TABLES
@@ -22,7 +27,11 @@ _LINE_ENDINGS = {"crlf": "\r\n", "lf": "\n"}
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
     options = _parser().parse_args(arguments)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except (SourceError, FileNotFoundError, argparse.ArgumentError) as error:
+        print(f"tillroll: {error}", file=sys.stderr)
+        return 2
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -33,14 +42,19 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run one job, and show its first rows or write them all to a new Parquet folder."""
-    _deliver(JOBS[options.job](_spark(), options.source), options.output)
+    job = JOBS[options.job]
+    if options.target and "target" not in inspect.signature(job).parameters:
+        raise argparse.ArgumentError(None, f"{options.job} stores no tables; use --output")
+    stored_in = {"target": options.target} if options.target else {}
+    _deliver(job(job_session(), options.source, **stored_in), options.output)
 
 
 def _load_csv(options: argparse.Namespace) -> None:
     """Load a folder of CSV files into a raw area, which can then serve as a source."""
     raw_area = _warehouse(options)
-    line_ending = _LINE_ENDINGS[options.line_ending]
-    records = csv_delivery.records_from_folder(raw_area.spark, options.folder, line_ending)
+    records = csv_delivery.records_from_folder(
+        raw_area.spark, options.folder, line_ending=_LINE_ENDINGS[options.line_ending]
+    )
     csv_delivery.load_records(records, raw_area)
     _deliver(csv_delivery.load_summary(raw_area))
 
@@ -56,6 +70,19 @@ def _build(options: argparse.Namespace) -> int:
     return int(result.failed)
 
 
+def _check(options: argparse.Namespace) -> int:
+    """Check a built warehouse as it is now, and store the report. Any failure fails the command."""
+    warehouse = _warehouse(options)
+    models = build.stored_models(warehouse)
+    results = {declared.REPORT_TABLE: suite.run_checks(models, declared.WAREHOUSE_CHECKS)}
+    if options.store_failures:
+        results[declared.FAILURES_TABLE] = suite.list_failures(models, declared.WAREHOUSE_CHECKS)
+    report, *_ = warehouse.overwrite(results)
+    failed = report.read().where("failures > 0")
+    _deliver(failed)
+    return int(not failed.isEmpty())
+
+
 def _refresh(options: argparse.Namespace) -> None:
     """Apply the order changes in a built warehouse's source to its marts."""
     warehouse = _warehouse(options)
@@ -76,15 +103,15 @@ def _stream(options: argparse.Namespace) -> None:
     """Bring a live table up to date with the files in an inbox."""
     job = LIVE_TABLES[options.table].writer(options.inbox, _staging(options), _warehouse(options))
     if options.keep_running:
-        runner.keep_running(_spark(), job).awaitTermination()
+        runner.keep_running(job_session(), job).awaitTermination()
     else:
-        runner.catch_up(_spark(), job)
+        runner.catch_up(job_session(), job)
 
 
 def _sql(options: argparse.Namespace) -> None:
     """Run a SQL query on the views and marts of a built warehouse."""
     publish.attach(_warehouse(options))
-    _deliver(_spark().sql(options.query), options.output)
+    _deliver(job_session().sql(options.query), options.output)
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -92,6 +119,14 @@ def _publish(options: argparse.Namespace) -> None:
     publish.publish_marts(_warehouse(options), options.database)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite changed tables as plain folders, and print the folders that are no longer in use."""
+    warehouse = _warehouse(options)
+    for name in options.tables or warehouse.table_names():
+        for folder in warehouse.table(name).compact().unused_folders():
+            print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     source, target, output, rules = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--source", required=True, help="folder of raw tables, or catalog:DATABASE")
@@ -112,10 +147,17 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("list", _list)
-    add("run", _run, source, output).add_argument("job", choices=JOBS, metavar="job")
     add("refresh", _refresh, target)
     add("sql", _sql, target, output).add_argument("query")
     add("publish", _publish, target).add_argument("database")
+    add("compact", _compact, target).add_argument("tables", nargs="*", help="by default all")
+
+    running = add("run", _run, source, output)
+    running.add_argument("job", choices=JOBS, metavar="job")
+    running.add_argument("--target", help="folder in which to keep the tables that the job stores")
+
+    checking = add("check", _check, target)
+    checking.add_argument("--store-failures", action="store_true", help="keep the offending rows")
 
     loading = add("load-csv", _load_csv, target)
     loading.add_argument("folder")
@@ -143,17 +185,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _spark() -> SparkSession:
-    return SparkSession.builder.getOrCreate()
-
-
 def _staging(options: argparse.Namespace) -> Staging:
     rules = StagingRules(options.food_type, options.drink_type, options.null_marker)
-    return Staging(_spark(), options.source, rules)
+    return Staging(job_session(), options.source, rules)
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(_spark(), options.target)
+    return Warehouse(job_session(), options.target)
 
 
 def _deliver(result: DataFrame, output: str | None = None) -> None:

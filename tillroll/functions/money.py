@@ -11,24 +11,43 @@ from tillroll.functions.columns import ColumnOrName, as_column, or_zero
 DOLLARS = DecimalType(16, 2)
 DOLLAR_TOTAL = DecimalType(26, 2)
 
+_CENT = Decimal("0.01")
 _MAX_CENTS = 10**DOLLARS.precision - 1
+_BILLION = 10**9
 
 
 def cents_to_dollars(cents: ColumnOrName) -> Column:
     """Integer cents as dollars. An amount that does not fit is an error, in ANSI mode or not."""
     cents = as_column(cents)
     overflow = F.raise_error(F.format_string("%d cents is too large for a dollar amount", cents))
-    dollars = (cents * F.lit(Decimal("0.01"))).cast(DOLLARS)
+    dollars = (cents * F.lit(_CENT)).cast(DOLLARS)
     return F.when(~cents.between(-_MAX_CENTS, _MAX_CENTS), overflow).otherwise(dollars)
 
 
+def cents_sum(cents: ColumnOrName) -> Column:
+    """Aggregate: the exact total of integer cents in dollars, null if there is no amount.
+
+    Integers add up about twice as fast as decimals, so this is the sum to use on a fact table.
+    Whole billions are added apart from the rest, which keeps huge amounts from overflowing it.
+    """
+    cents = as_column(cents)
+    billions = F.sum(F.call_function("div", cents, F.lit(_BILLION))).cast("decimal(19,0)")
+    total = billions * _BILLION + F.sum(cents % _BILLION)
+    return (total * F.lit(_CENT)).cast(DOLLAR_TOTAL)
+
+
+def cents_sum_or_zero(cents: ColumnOrName) -> Column:
+    """Aggregate: the exact total of integer cents in dollars, zero if there is no amount."""
+    return or_zero(cents_sum(cents))
+
+
 def dollar_sum(dollars: ColumnOrName) -> Column:
-    """Aggregate: the exact total, null if there is no amount."""
+    """Aggregate: the exact total of dollars, null if there is no amount."""
     return F.sum(dollars).cast(DOLLAR_TOTAL)
 
 
 def dollar_sum_or_zero(dollars: ColumnOrName) -> Column:
-    """Aggregate: the exact total, zero if there is no amount."""
+    """Aggregate: the exact total of dollars, zero if there is no amount."""
     return or_zero(dollar_sum(dollars))
 
 

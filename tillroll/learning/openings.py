@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.analytics.stores import opening_days, store_orders
-from tillroll.functions.money import DOLLAR_TOTAL, dollar_sum_or_zero, ratio
+from tillroll.functions.money import DOLLAR_TOTAL, cents_sum_or_zero, dollar_sum_or_zero, ratio
 from tillroll.operators.skew import balanced_join
 from tillroll.storage.scratch import materialize
 
@@ -75,16 +75,16 @@ def _spend_around_openings(orders: DataFrame, locations: DataFrame, days: int) -
     )
     is_after = F.col("order_date") >= F.col("opened_date")
     is_new_store = F.col("location_id") == F.col("new_store")
-    visits = orders.select("order_date", "ordered_at", "location_id", "customer_id", "subtotal")
-    subtotal = F.col("subtotal")
+    subtotal = F.col("subtotal_cents")
+    visits = orders.select("order_date", "ordered_at", "location_id", "customer_id", subtotal)
     return (
         balanced_join(visits, opening_windows, "order_date")
         .groupBy("new_store", "opened_date", "customer_id")
         .agg(
             F.count("*").alias("orders"),
-            dollar_sum_or_zero(F.when(~is_after, subtotal)).alias("before"),
-            dollar_sum_or_zero(F.when(is_after, subtotal)).alias("after"),
-            dollar_sum_or_zero(F.when(is_after & is_new_store, subtotal)).alias("at_new_store"),
+            cents_sum_or_zero(F.when(~is_after, subtotal)).alias("before"),
+            cents_sum_or_zero(F.when(is_after, subtotal)).alias("after"),
+            cents_sum_or_zero(F.when(is_after & is_new_store, subtotal)).alias("at_new_store"),
             F.min_by(is_new_store, F.when(is_after, F.col("ordered_at"))).alias("went_first"),
         )
     )

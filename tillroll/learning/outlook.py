@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.analytics.customers import customer_orders
-from tillroll.functions.money import dollar_sum
+from tillroll.functions.money import cents_sum
 from tillroll.storage.scratch import materialize
 
 PERIOD_DAYS = 90
@@ -112,4 +112,4 @@ def _features() -> dict[str, Column]:
 
 def _spend_where(condition: Column) -> Column:
     """Aggregate: the total of the orders that meet a condition, at least zero."""
-    return F.greatest(dollar_sum(F.when(condition, F.col("order_total"))), F.lit(0))
+    return F.greatest(cents_sum(F.when(condition, F.col("order_total_cents"))), F.lit(0))

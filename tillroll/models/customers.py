@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import customer_type
-from tillroll.functions.money import dollar_sum
+from tillroll.functions.money import cents_sum
 from tillroll.operators.skew import balanced_join
 
 
@@ -14,9 +14,9 @@ def order_summary(orders: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("count_lifetime_orders"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        dollar_sum("subtotal").alias("lifetime_spend_pretax"),
-        dollar_sum("tax_paid").alias("lifetime_tax_paid"),
-        dollar_sum("order_total").alias("lifetime_spend"),
+        cents_sum("subtotal_cents").alias("lifetime_spend_pretax"),
+        cents_sum("tax_paid_cents").alias("lifetime_tax_paid"),
+        cents_sum("order_total_cents").alias("lifetime_spend"),
     )
 
 

@@ -7,7 +7,7 @@ order or product row repeats its units; the uniqueness checks report such rows.
 from pyspark.sql import DataFrame
 
 from tillroll.functions.money import dollar_sum
-from tillroll.operators.skew import balanced_join
+from tillroll.operators.skew import balanced_fact_join, balanced_join
 
 PRODUCT_DETAILS = ("product_name", "product_price", "is_food_item", "is_drink_item", "product_type")
 
@@ -19,12 +19,14 @@ def supply_cost_per_product(supplies: DataFrame) -> DataFrame:
 
 def with_order_columns(items: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:
     """Give each unit some columns of its order."""
-    return _look_up(items, orders, "order_id", columns)
+    joined = balanced_fact_join(items, orders.select("order_id", *columns), "order_id", "left")
+    return joined.select(*items.columns, *columns)
 
 
 def with_product_columns(items: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     """Give each unit some columns of its product."""
-    return _look_up(items, products, "product_id", columns)
+    joined = balanced_join(items, products.select("product_id", *columns), "product_id", "left")
+    return joined.select(*items.columns, *columns)
 
 
 def with_supply_cost(items: DataFrame, supplies: DataFrame) -> DataFrame:
@@ -39,8 +41,8 @@ def with_product_details(items: DataFrame, products: DataFrame, supplies: DataFr
 
 def sales(items: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:
     """The `product_id` of each unit that has an order, with some columns of that order."""
-    units = items.select("order_id", "product_id")
-    return balanced_join(units, orders.select("order_id", *columns), "order_id").drop("order_id")
+    units, details = items.select("order_id", "product_id"), orders.select("order_id", *columns)
+    return balanced_fact_join(units, details, "order_id", "inner").drop("order_id")
 
 
 def build_order_items(
@@ -48,8 +50,3 @@ def build_order_items(
 ) -> DataFrame:
     """The item mart, from four staging tables."""
     return with_product_details(with_order_columns(items, orders, "order_date"), products, supplies)
-
-
-def _look_up(items: DataFrame, table: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
-    joined = balanced_join(items, table.select(key, *columns), key, "left")
-    return joined.select(*items.columns, *columns)

@@ -1,17 +1,42 @@
 """The order mart: each order with what was in it and its place in the customer's history."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import dollar_sum
 from tillroll.models.order_items import with_product_details
 from tillroll.operators import windows
-from tillroll.operators.skew import balanced_join, find_hot_keys
+from tillroll.operators.skew import (
+    HotKeys,
+    balanced_join,
+    find_hot_keys_by_column,
+    fold_copies,
+    unfold_copies,
+)
+
+ORDER_NUMBER = "customer_order_number"
 
 # With the customer and the day, these tell any two staged orders apart unless they are copies.
 _TIE_BREAKERS = ("order_id", "location_id", "subtotal_cents", "tax_paid_cents", "order_total_cents")
 
 
+class OrderSkew(NamedTuple):
+    """What has too many order rows for one task."""
+
+    customers: HotKeys
+    order_ids: HotKeys
+    has_mass_of_copies: bool
+
+
+def find_order_skew(orders: DataFrame) -> OrderSkew:
+    """Probe the staged orders, which is cheaper than probing anything that is built from them."""
+    keyed = orders.withColumn("copies", F.xxhash64("order_id", "customer_id", "order_date"))
+    hot = find_hot_keys_by_column(keyed, ["customer_id", "order_id", "copies"])
+    return OrderSkew(hot["customer_id"], hot["order_id"], bool(hot["copies"]))
+
+
 def item_summary(order_items: DataFrame) -> DataFrame:
     """Per order id of the item mart: cost, list value and counts of its units."""
     return order_items.groupBy("order_id").agg(
@@ -40,9 +65,11 @@ def for_each_order_row(summary: DataFrame, orders: DataFrame) -> DataFrame:
     return summary.join(repeated, "order_id", "left").withColumns(scaled).drop("count")
 
 
-def with_item_summary(orders: DataFrame, summary: DataFrame) -> DataFrame:
+def with_item_summary(
+    orders: DataFrame, summary: DataFrame, hot_order_ids: HotKeys | None = None
+) -> DataFrame:
     """Add the item summary and the food and drink flags; all are null for an empty order."""
-    return balanced_join(orders, summary, "order_id", "left").withColumns(
+    return balanced_join(orders, summary, "order_id", "left", hot_order_ids).withColumns(
         {
             "is_food_order": F.col("count_food_items") > 0,
             "is_drink_order": F.col("count_drink_items") > 0,
@@ -51,25 +78,33 @@ def with_item_summary(orders: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def with_customer_order_number(
-    orders: DataFrame, newest_first: bool = True, hot_customers: list[str] | None = None
+    orders: DataFrame, skew: OrderSkew, newest_first: bool = True
 ) -> DataFrame:
     """Number each customer's rows from 1 by day, undated rows last and ties by order id."""
     day = F.unix_date("order_date")
     by_day = [F.isnull("order_date"), -day if newest_first else day]
     # Ids are random, so their leading digits cut even one day of a hot customer into many blocks.
     id_range = F.substring("order_id", 1, 2)
-    return windows.balanced_window(
-        orders,
-        "customer_id",
-        order=[*by_day, *_TIE_BREAKERS],
-        blocks=[*by_day, id_range],
-        functions={"customer_order_number": windows.row_number()},
-        hot_keys=hot_customers,
-    )
+
+    def numbered(rows: DataFrame, function: windows.BlockFunction) -> DataFrame:
+        return windows.balanced_window(
+            rows,
+            "customer_id",
+            order=[*by_day, *_TIE_BREAKERS],
+            blocks=[*by_day, id_range],
+            functions={ORDER_NUMBER: function},
+            hot_keys=skew.customers,
+        )
+
+    if not skew.has_mass_of_copies:
+        return numbered(orders, windows.row_number())
+    # No sort order parts a mass of copies, so they pass the window as one row.
+    counted = unfold_copies(numbered(fold_copies(orders), windows.running_sum("copies")))
+    return counted.withColumn(ORDER_NUMBER, F.col(ORDER_NUMBER) - F.col("copy")).drop("copy")
 
 
 def build_orders(orders: DataFrame, summary: DataFrame, newest_first: bool = True) -> DataFrame:
     """The order mart, from the staged orders and the summary of their items."""
-    summarised = with_item_summary(orders, summary)
-    hot_customers = find_hot_keys(orders, "customer_id")
-    return with_customer_order_number(summarised, newest_first, hot_customers)
+    skew = find_order_skew(orders)
+    summarised = with_item_summary(orders, summary, skew.order_ids)
+    return with_customer_order_number(summarised, skew, newest_first)

@@ -113,7 +113,9 @@ def count_threshold_flags(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_order_number(spark: SparkSession, source: str, newest_first: bool = True) -> DataFrame:
     """Each order's number in its customer's history."""
-    numbered = orders.with_customer_order_number(Staging(spark, source).orders, newest_first)
+    staged = Staging(spark, source).orders
+    skew = orders.find_order_skew(staged)
+    numbered = orders.with_customer_order_number(staged, skew, newest_first)
     return numbered.select("order_id", "customer_id", "order_date", "customer_order_number")
 
 

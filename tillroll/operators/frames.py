@@ -28,10 +28,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session shares out a large shuffle."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
     """Place rows by a unique key alone, so that a seeded algorithm draws the same ones each run."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, key).sortWithinPartitions(key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key)
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

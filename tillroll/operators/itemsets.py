@@ -38,9 +38,13 @@ def item_weights(sets: DataFrame) -> DataFrame:
 
 def pair_weights(sets: DataFrame) -> DataFrame:
     """The `weight` of the sets that hold both `a` and a greater `b`, where there are any."""
-    pairs = _extend(_extend(_start(sets)))
-    first, second = F.col("chosen")[0].alias("a"), F.col("chosen")[1].alias("b")
-    return pairs.groupBy(first, second).agg(F.sum("weight").alias("weight"))
+    greater = F.slice("items", F.col("position") + 2, F.size("items"))
+    return (
+        sets.select("*", F.posexplode("items").alias("position", "a"))
+        .select("a", F.explode(greater).alias("b"), "weight")
+        .groupBy("a", "b")
+        .agg(F.sum("weight").alias("weight"))
+    )
 
 
 def frequent_combinations(sets: DataFrame, min_weight: int) -> DataFrame:

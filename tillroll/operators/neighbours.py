@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.frames import shuffle_partitions
+
 # Sends this module's functions along with the tasks, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -32,7 +34,7 @@ def nearest_sets(
     `sets` has one row per text `id`, with an array of distinct `items`. It is read several times.
     More `orders` find better neighbours, in proportionally more time.
     """
-    most_tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_tasks = shuffle_partitions(sets.sparkSession)
     tasks = min(most_tasks, 1 + sets.count() * orders // (stretch * _STRETCHES_PER_TASK))
     hashes = F.transform("items", lambda item: F.hash("order", item))
     sort_key = ["order", "signature", "id"]

@@ -1,7 +1,7 @@
-"""Finding the keys that would overload a task, and joining around them.
+"""Finding the keys that would overload a task, and spreading their rows.
 
-Adaptive execution splits a skewed join only where both sides come straight from a shuffle. That
-leaves out the commonest join of a warehouse, a fact table against a per-key summary, so hot keys
+Adaptive execution splits a skewed join only where both sides come straight from a shuffle, and
+never the right side of a left join. That leaves out the commonest joins of a warehouse, so hot keys
 are salted here. Which keys count as hot changes only where rows are processed, never the result.
 """
 
@@ -11,11 +11,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Session settings and their defaults. Inputs below the first size are not searched for hot keys;
-# a key is hot from the second number of rows.
+from tillroll.operators.frames import shuffle_partitions
+
+# Session settings. Smaller inputs than this are not searched for hot keys.
 MIN_INPUT_BYTES = "spark.tillroll.skew.minInputBytes"
+# A key is hot if it has this many rows, and this percentage of the rows of an average task.
 MIN_HOT_ROWS = "spark.tillroll.skew.minHotRows"
-_DEFAULTS = {MIN_INPUT_BYTES: 8 * 2**20, MIN_HOT_ROWS: 50_000}
+MIN_TASK_PERCENT = "spark.tillroll.skew.minTaskPercent"
+_DEFAULTS = {MIN_INPUT_BYTES: 8 * 2**20, MIN_HOT_ROWS: 50_000, MIN_TASK_PERCENT: 50}
 
 # A key outside the thousand commonest holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
@@ -23,30 +26,42 @@ _MAX_HOT_KEYS = 1_000
 _PROBE_HITS = 100
 _SALTS_PER_PARTITION = 4
 
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of a DataFrame. No job is run."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+HotKeys = Sequence[Any]
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The values of a column, null included, that hold too many rows for one task.
+    """The values of a column, null included, that hold too many rows for one task."""
+    return find_hot_keys_by_column(rows, [key])[key]
 
-    This runs one job, which reads the column and counts a random share of it.
-    """
-    if estimated_bytes(rows) < _setting(rows, MIN_INPUT_BYTES):
-        return []
+
+def find_hot_keys_by_column(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[Any]]:
+    """The hot keys of several columns. One job reads them and counts a random share of the rows."""
+    if _estimated_bytes(rows) < _setting(rows, MIN_INPUT_BYTES):
+        return {key: [] for key in keys}
     min_rows = _setting(rows, MIN_HOT_ROWS)
     share = min(1.0, _PROBE_HITS / min_rows)
-    counts = rows.select(key).sample(share, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
-    hot = counts.where(F.col("_rows") >= min_rows * share).orderBy(F.desc("_rows"), key)
-    return [row[key] for row in hot.take(_MAX_HOT_KEYS)]
-
-
-def is_hot(key: str, hot_keys: Sequence[Any]) -> Column:
+    grouped_by = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys])
+    commonest = (
+        rows.select(*keys)
+        .sample(share, seed=0)
+        .groupingSets([[], *[[key] for key in keys]], *keys)
+        .agg(grouped_by.alias("_column"), F.count("*").alias("_hits"))
+        .where(F.col("_hits") >= min_rows * share)
+        .orderBy(F.desc("_hits"), *keys)
+        .take(1 + _MAX_HOT_KEYS * len(keys))
+    )
+    # The empty grouping set, which counts the whole sample, comes first.
+    task_hits = commonest[0]["_hits"] / shuffle_partitions(rows.sparkSession) if commonest else 0
+    min_hits = task_hits * _setting(rows, MIN_TASK_PERCENT) / 100
+    hot = [row for row in commonest if row["_hits"] >= min_hits]
+    return {key: [row[key] for row in hot if row["_column"] == key] for key in keys}
+
+
+def is_hot(key: str, hot_keys: HotKeys) -> Column:
     """Whether a row has one of the keys, which may include None."""
-    values = [value for value in hot_keys if value is not None]
-    return F.when(F.col(key).isNull(), None in hot_keys).otherwise(F.col(key).isin(values))
+    return F.when(F.col(key).isNull(), None in hot_keys).otherwise(
+        F.col(key).isin(_not_null(hot_keys))
+    )
 
 
 def balanced_join(
@@ -54,45 +69,110 @@ def balanced_join(
     lookup: DataFrame,
     key: str,
     how: str = "inner",
-    hot_keys: Sequence[Any] | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, key, how)`, with the hot keys of `rows` spread over all tasks.
 
     A lookup within the session's broadcast threshold is left for Spark to broadcast, and beyond it
     the hot keys are salted. Pass `hot_keys` where finding them would repeat costly work.
     """
+    if _fits_broadcast(lookup):
+        return rows.join(lookup, key, how)
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(key).distinct()
     if hot_keys is None:
-        hot_keys = [] if _is_broadcast(lookup) else find_hot_keys(rows, key)
-    return salted_join(rows, lookup, key, how, hot_keys, salt_count(rows.sparkSession))
+        hot_keys = find_hot_keys(rows, key)
+    return salted_join(rows, lookup, key, how, salt_count(rows.sparkSession), hot_keys)
+
+
+def balanced_fact_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    """An inner or left `balanced_join` of two fact tables, either of which may have hot keys."""
+    if _fits_broadcast(right):
+        return left.join(right, key, how)
+    hot_left, hot_right = find_hot_keys(left, key), find_hot_keys(right, key)
+    if _fits_broadcast(left):
+        # A left join cannot broadcast its left side, but its keys can spare the right a shuffle.
+        right = right.join(left, key, "left_semi")
+    return salted_join(left, right, key, how, salt_count(left.sparkSession), hot_left, hot_right)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot_keys: Sequence[Any], salts: int
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str,
+    salts: int,
+    hot_left: HotKeys,
+    hot_right: HotKeys = (),
 ) -> DataFrame:
-    """Join with a salt on each row of a hot key, and that key's lookup rows under every salt."""
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
-    if not hot_keys:
-        return rows.join(lookup, key, how)
+    """Join with one salt on each row of a hot key, and the other side's rows under every salt.
 
-    hot = is_hot(key, hot_keys)
-    # The partition number parts exact copies. Unlike a random number or a row position, it is
-    # the same when a lost task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
-    last_salt = F.when(hot & F.col(key).isNotNull(), salts - 1).otherwise(0)
-    salted = rows.withColumn("_salt", F.when(hot, salt).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    In a left join, every key of `hot_right` has to occur in `right`.
+    """
+    hot_right = [value for value in _not_null(hot_right) if value not in hot_left]
+    if how not in ("inner", "left") and (hot_right or how not in ("left_semi", "left_anti")):
+        raise ValueError(f"a {how} join would return the copies that salting makes")
+    if not hot_left and not hot_right:
+        return left.join(right, key, how)
+
+    left = _salted(left, key, salts, spread=hot_left, copied=hot_right)
+    right = _salted(right, key, salts, spread=hot_right, copied=_not_null(hot_left))
+    joined = left.join(right.withColumn("_matched", F.lit(True)), [key, "_salt"], how)
+    if hot_right:
+        # A copy may find nothing under its salt, but the row has its partners under the others.
+        joined = joined.where(F.col("_matched") | ~is_hot(key, hot_right))
+    return joined.drop("_salt", "_matched")
 
 
 def salt_count(spark: SparkSession) -> int:
     """Enough salts to spread a key evenly over the session's shuffle partitions."""
-    return _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _SALTS_PER_PARTITION * shuffle_partitions(spark)
+
+
+def fold_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of `copies`, for work that cannot part equal rows."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def unfold_copies(folded: DataFrame) -> DataFrame:
+    """Each row `copies` times again, numbered by `copy` from 0. Many tasks share a large number."""
+    run_length = _setting(folded, MIN_HOT_ROWS)
+    starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(run_length))
+    end = F.least(F.col("_start") + run_length, "copies")
+    return (
+        folded.withColumn("_start", F.explode(starts))
+        .repartition(shuffle_partitions(folded.sparkSession), "_start", *folded.columns)
+        .withColumn("copy", F.explode(F.sequence("_start", end - 1)))
+        .drop("_start", "copies")
+    )
+
+
+def _salted(rows: DataFrame, key: str, salts: int, spread: HotKeys, copied: HotKeys) -> DataFrame:
+    salt = F.lit(0)
+    if spread:
+        # The partition number parts exact copies. Unlike a random number or a row position, it is
+        # the same when a lost task is run again.
+        scattered = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+        salt = F.when(is_hot(key, spread), scattered).otherwise(salt)
+    rows = rows.withColumn("_salt", salt)
+    if copied:
+        last_salt = F.when(is_hot(key, copied), salts - 1).otherwise(F.col("_salt"))
+        rows = rows.withColumn("_salt", F.explode(F.sequence("_salt", last_salt)))
+    return rows
+
+
+def _not_null(keys: HotKeys) -> list[Any]:
+    return [value for value in keys if value is not None]
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of a DataFrame. No job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _is_broadcast(lookup: DataFrame) -> bool:
+def _fits_broadcast(lookup: DataFrame) -> bool:
     settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
 
 
 def _setting(rows: DataFrame, name: str) -> int:

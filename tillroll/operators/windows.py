@@ -8,13 +8,12 @@ others, and a window inside each block finishes the job. The result equals the p
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, as_column, or_zero
-from tillroll.operators.skew import find_hot_keys, is_hot
+from tillroll.operators.skew import HotKeys, find_hot_keys, is_hot
 
 
 @dataclass(frozen=True)
@@ -79,7 +78,7 @@ def balanced_window(
     order: Sequence[ColumnOrName],
     blocks: Sequence[Column],
     functions: Mapping[str, BlockFunction],
-    hot_keys: Sequence[Any] | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Add a column for each function, over the rows of a key in ascending order, nulls first.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
 from tillroll.functions.money import dollar_sum
-from tillroll.storage.tables import StoredTable, Warehouse
+from tillroll.storage.tables import Layout, StoredTable, Warehouse
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Months:
 
 def monthly_item_table(warehouse: Warehouse) -> StoredTable:
     """The partitioned item mart of a warehouse."""
-    return warehouse.table("order_items_by_month", partition_by=["order_month"])
+    return warehouse.table("order_items_by_month", Layout(partition_by=["order_month"]))
 
 
 def backfill(table: StoredTable, order_items: DataFrame, months: Months) -> StoredTable:

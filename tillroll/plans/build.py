@@ -1,6 +1,6 @@
 """Building the whole warehouse, from scratch or from where an earlier run stopped."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -12,7 +12,8 @@ from tillroll.functions.money import DOLLAR_TOTAL, dollar_sum
 from tillroll.models.catalog import CONTROL_AMOUNTS, MARTS, WAVES, Mart
 from tillroll.models.staging import STAGING_VIEWS, Staging, StagingRules
 from tillroll.operators.frames import stack
-from tillroll.quality.suite import REPORT_TABLE, WAREHOUSE_CHECKS, Check, run_checks
+from tillroll.quality.declared import REPORT_TABLE, WAREHOUSE_CHECKS
+from tillroll.quality.suite import Check, run_checks
 from tillroll.storage.files import Journal
 from tillroll.storage.tables import Warehouse
 
@@ -63,7 +64,7 @@ def build_warehouse(
     staging: Staging,
     warehouse: Warehouse,
     resume: bool = False,
-    checks: Iterable[Check] = WAREHOUSE_CHECKS,
+    checks: Sequence[Check] = WAREHOUSE_CHECKS,
 ) -> DataFrame:
     """Build all models, store the check report and return each model's control figures.
 
@@ -94,6 +95,14 @@ def mart_status(warehouse: Warehouse) -> DataFrame:
     return figures.select("model", built_in_run, "row_count", "control_total")
 
 
+def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The staging views and stored marts of a warehouse that any session has built."""
+    staging = staging_of(warehouse)
+    tables = {mart.name: warehouse.table(mart.name) for mart in MARTS}
+    marts = {name: table.read() for name, table in tables.items() if table.exists()}
+    return {view: staging.model(view) for view in STAGING_VIEWS} | marts
+
+
 def staging_of(warehouse: Warehouse) -> Staging:
     """The source and rules with which a warehouse was last built."""
     last = _runs(warehouse).latest()

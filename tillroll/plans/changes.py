@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.skew import balanced_join
 from tillroll.operators.versions import greatest_per_key
 from tillroll.sources.schemas import DELETE, ORDER_COLUMNS
-from tillroll.storage.tables import Notes, StoredTable
+from tillroll.storage.tables import IS_DELETION, Notes, StoredTable
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
@@ -30,20 +30,27 @@ def changed_orders(raw_orders: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(rows_written(winning_changes(changes)))
 
 
+def replaced_and_written(raw_orders: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The raw order rows that the changes remove, and those that they leave in their place."""
+    replaced = balanced_join(raw_orders, changes.select("id"), "id", "left_semi")
+    return replaced, rows_written(winning_changes(changes))
+
+
 def touched_orders(raw_orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Every row that a changed order has ever had.
 
     Superseded changes are included, since a mart may have been refreshed while they were current.
     """
-    before = balanced_join(raw_orders, changes.select("id"), "id", "left_semi")
-    return before.unionByName(rows_written(changes))
+    replaced, _ = replaced_and_written(raw_orders, changes)
+    return replaced.unionByName(rows_written(changes))
 
 
 def apply_winners(
     orders: StoredTable, winners: DataFrame, notes: Notes | None = None
 ) -> StoredTable:
     """Commit at most one change per id to a stored order table; only these rows are written."""
-    return orders.replace_keys(winners.select("id"), rows_written(winners), notes)
+    rows = winners.select(*ORDER_COLUMNS, (F.col("op") == DELETE).alias(IS_DELETION))
+    return orders.upsert(rows, ["id"], notes)
 
 
 def merge_changes(orders: StoredTable, changes: DataFrame) -> StoredTable:

@@ -12,7 +12,8 @@ from tillroll.models.catalog import WAVES
 from tillroll.models.staging import STAGING_VIEWS, Staging
 from tillroll.operators.frames import small_table, stack
 from tillroll.plans.build import BuildRun
-from tillroll.quality.suite import WAREHOUSE_CHECKS, Check, References, run_checks
+from tillroll.quality.declared import WAREHOUSE_CHECKS
+from tillroll.quality.suite import Check, References, run_checks
 from tillroll.storage.tables import Warehouse
 
 PASSED = "passed"

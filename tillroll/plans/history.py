@@ -1,22 +1,29 @@
 """Keeping the stored product history up to date."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import wall_clock
 from tillroll.models.history import product_versions
-from tillroll.operators.frames import rows_with_keys
 from tillroll.storage.tables import StoredTable
 
 
-def merge_product_saves(history: StoredTable, saves: DataFrame) -> StoredTable:
-    """Extend a stored history by saves that are later than all it has seen.
+def merge_product_saves(history: StoredTable, saves: DataFrame, since: datetime) -> StoredTable:
+    """Merge the saves from `since` on into a history that has seen all earlier ones.
 
-    The open version of each saved product is taken as one more save, so it is closed or left open
-    by the same rules as in a first load. Closed versions are not rewritten.
+    The version that a product had just before then is taken as one more save, so it is closed or
+    left open by the same rules as in a first load. Versions that ended earlier are not rewritten.
+    To take in a save that arrived late, merge again from its time.
     """
-    if not history.exists():
-        return history.overwrite(product_versions(saves))
-    still_open = history.read().where(F.isnull("valid_to"))
-    continued = rows_with_keys(still_open, saves.select("product_id"))
-    versions = product_versions(saves.unionByName(continued, allowMissingColumns=True))
-    return history.upsert(versions, ["product_id", "valid_from"])
+    start = wall_clock(since)
+    recent = saves.where(F.col("valid_from") >= start)
+    unsettled = (
+        history.read()
+        .where(F.isnull("valid_to") | (F.col("valid_to") >= start))
+        .join(recent.select("product_id").distinct(), "product_id", "left_semi")
+    )
+    carried_over = unsettled.where(F.col("valid_from") < start)
+    versions = product_versions(recent.unionByName(carried_over, allowMissingColumns=True))
+    return history.replace_keys(unsettled.select("product_id", "valid_from"), versions)

@@ -1,20 +1,15 @@
 """Making a built warehouse available to people who write SQL."""
 
 from tillroll.models.catalog import MARTS
-from tillroll.models.staging import STAGING_VIEWS
-from tillroll.plans.build import staging_of
+from tillroll.plans.build import stored_models
 from tillroll.storage.files import SharedPath
 from tillroll.storage.tables import Warehouse
 
 
 def attach(warehouse: Warehouse) -> None:
     """Give this session the staging views and stored marts of a warehouse built by any session."""
-    staging = staging_of(warehouse)
-    for view in STAGING_VIEWS:
-        staging.publish(view)
-    for mart in MARTS:
-        if (table := warehouse.table(mart.name)).exists():
-            table.read().createOrReplaceTempView(mart.name)
+    for name, model in stored_models(warehouse).items():
+        model.createOrReplaceTempView(name)
 
 
 def publish_marts(warehouse: Warehouse, database: str) -> None:
@@ -25,8 +20,6 @@ def publish_marts(warehouse: Warehouse, database: str) -> None:
     spark = warehouse.spark
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
     for mart in MARTS:
-        table = warehouse.table(mart.name)
-        if len(table.folders()) != 1:
-            table.compact()
-        folder = SharedPath(spark, table.folders()[0]).url()
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{mart.name} AS TABLE parquet.`{folder}`")
+        (folder,) = warehouse.table(mart.name).compact().folders()
+        url = SharedPath(spark, folder).url()
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{mart.name} AS TABLE parquet.`{url}`")

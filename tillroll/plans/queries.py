@@ -20,6 +20,7 @@ from tillroll.storage.scratch import open_warehouse
 _FIRST_LOAD = backfill.Months(stop=date(2024, 12, 1))
 _BACKFILL = backfill.Months(first=date(2024, 10, 1))
 _FIRST_HISTORY_LOAD_END = datetime(2024, 1, 1)
+_AUDIT_TIME = datetime(2025, 1, 3, 3)
 
 
 def full_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -116,6 +117,13 @@ def order_history(spark: SparkSession, source: str, target: str | None = None) -
     return open_warehouse(spark, target).table("order_history").overwrite(versions).read()
 
 
+def orders_as_of(spark: SparkSession, source: str, as_of: datetime = _AUDIT_TIME) -> DataFrame:
+    """The order table as it stood at an earlier moment, to retrace a report that was run then."""
+    log = read_raw(spark, source, "raw_order_changes")
+    known_then = log.where(F.col("changed_at") <= wall_clock(as_of))
+    return changes.changed_orders(read_raw(spark, source, "raw_orders"), known_then)
+
+
 def product_history(
     spark: SparkSession,
     source: str,
@@ -127,4 +135,4 @@ def product_history(
     is_early = F.col("valid_from") < wall_clock(first_load_end)
     table = open_warehouse(spark, target).table("product_history")
     table.overwrite(product_versions(saves.where(is_early)))
-    return history.merge_product_saves(table, saves.where(~is_early)).read()
+    return history.merge_product_saves(table, saves, since=first_load_end).read()

@@ -12,13 +12,15 @@ from tillroll.models.customers import build_customers
 from tillroll.models.daily_sales import build_daily_sales, dated_priced_units
 from tillroll.models.order_items import build_order_items
 from tillroll.models.orders import (
+    ORDER_NUMBER,
+    find_order_skew,
     item_summary_from_staging,
     with_customer_order_number,
     with_item_summary,
 )
 from tillroll.models.staging import Staging, stage_orders
 from tillroll.operators.frames import rows_with_keys, rows_without_keys
-from tillroll.operators.skew import balanced_join, find_hot_keys
+from tillroll.operators.skew import balanced_join
 from tillroll.plans.changes import changed_orders, rows_written, touched_orders, winning_changes
 from tillroll.storage.scratch import materialize
 from tillroll.storage.tables import StoredTable, Warehouse
@@ -40,12 +42,12 @@ def refresh_order_items(mart: StoredTable, staging: Staging, changes: DataFrame)
 def refresh_orders(mart: StoredTable, staging: Staging, changes: DataFrame) -> StoredTable:
     """Recompute the changed orders, and renumber all orders of their old and new customers."""
     summary = item_summary_from_staging(*_changed_inputs(staging, changes))
-    changed = with_item_summary(_new_orders(changes), summary)
+    changed = materialize(with_item_summary(_new_orders(changes), summary, hot_order_ids=()))
     customer_ids = _affected(staging, changes, "customer_id")
-    stored = mart.read().drop("customer_order_number")
+    stored = mart.read().drop(ORDER_NUMBER)
     unchanged = rows_without_keys(rows_with_keys(stored, customer_ids), _changed_ids(changes))
-    hot_customers = find_hot_keys(staging.orders, "customer_id")
-    orders = with_customer_order_number(unchanged.unionByName(changed), hot_customers=hot_customers)
+    skew = find_order_skew(staging.orders.unionByName(stage_orders(rows_written(changes))))
+    orders = with_customer_order_number(unchanged.unionByName(changed), skew)
     return mart.replace_keys(customer_ids, orders)
 
 

@@ -1,13 +1,21 @@
-"""Audits of the money on orders."""
+"""Audits of the money on orders and items."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import or_zero
 from tillroll.functions.dates import month_of
-from tillroll.functions.money import DOLLARS, dollar_sum, dollar_sum_or_zero
+from tillroll.functions.money import (
+    DOLLAR_TOTAL,
+    DOLLARS,
+    cents_sum_or_zero,
+    dollar_sum,
+    dollar_sum_or_zero,
+)
+from tillroll.functions.text import normalize_name
 from tillroll.models.order_items import with_product_columns
 from tillroll.operators.skew import balanced_join
+from tillroll.quality.checks import orphan_rows
 
 
 def wrongly_taxed_orders(orders: DataFrame, locations: DataFrame) -> DataFrame:
@@ -57,3 +65,55 @@ def reconcile_revenue(orders: DataFrame, items: DataFrame, products: DataFrame)
         .groupBy("order_month", "status")
         .agg(F.count("*").alias("order_count"), *amounts)
     )
+
+
+def restatements(replaced: DataFrame, written: DataFrame) -> DataFrame:
+    """What replacing some staged orders by others does to each store's monthly figures.
+
+    An order that moves shows in both months. Months that end up as they were are left out.
+    """
+    is_written = F.col("is_written")
+    entries = written.withColumn("is_written", F.lit(True)).unionByName(
+        replaced.withColumn("is_written", F.lit(False))
+    )
+
+    def net(cents: str) -> Column:
+        added = cents_sum_or_zero(F.when(is_written, F.col(cents)))
+        removed = cents_sum_or_zero(F.when(~is_written, F.col(cents)))
+        return (added - removed).cast(DOLLAR_TOTAL)
+
+    return (
+        entries.groupBy("location_id", month_of("order_date").alias("order_month"))
+        .agg(
+            (F.count_if(is_written) - F.count_if(~is_written)).alias("order_change"),
+            net("subtotal_cents").alias("revenue_change"),
+            net("tax_paid_cents").alias("tax_change"),
+        )
+        .where("order_change != 0 OR revenue_change != 0 OR tax_change != 0")
+    )
+
+
+def unlisted_products(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sold `product_id` that the menu lacks, and that the marts therefore leave unpriced.
+
+    If exactly one menu product differs from it only in case and white space, that is the
+    `likely_product_id`, and `missed_revenue` values the units at its lowest listed price.
+    """
+    spelling = normalize_name("product_id").alias("spelling")
+    unambiguous = (
+        products.groupBy(spelling)
+        .agg(
+            F.count_distinct("product_id").alias("products"),
+            F.min("product_id").alias("likely_product_id"),
+            F.min("product_price").alias("price"),
+        )
+        .where(F.col("products") == 1)
+    )
+    sold = items.groupBy("product_id").agg(F.count("*").alias("units"))
+    missed_revenue = (F.col("units") * F.col("price")).cast(DOLLAR_TOTAL)
+    return (
+        orphan_rows(sold, "product_id", products, "product_id")
+        .select("*", spelling)
+        .join(unambiguous, "spelling", "left")
+        .select("product_id", "units", "likely_product_id", missed_revenue.alias("missed_revenue"))
+    )

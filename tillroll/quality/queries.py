@@ -13,11 +13,11 @@ from tillroll.functions.money import DOLLAR_TOTAL, dollar_sum
 from tillroll.models import unstored
 from tillroll.models.order_items import with_order_columns, with_product_columns
 from tillroll.models.orders import for_each_order_row
-from tillroll.models.staging import STAGING_VIEWS, Staging
+from tillroll.models.staging import STAGING_VIEWS, Staging, stage_orders
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import balanced_join
-from tillroll.plans.changes import changed_orders
-from tillroll.quality import audits, checks, cleaning, suite
+from tillroll.plans.changes import changed_orders, replaced_and_written
+from tillroll.quality import audits, checks, cleaning, declared, suite
 from tillroll.quality.profile import profile_columns
 from tillroll.sources.raw import read_raw
 from tillroll.sources.schemas import LOAD_TIME_COLUMNS, SHOP_SCHEMAS
@@ -36,8 +36,16 @@ _RELATIONS = {
 
 def quality_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run every declared check without building the marts, and store the failure counts."""
-    report = suite.run_checks(unstored.all_models(Staging(spark, source)))
-    return open_warehouse(spark, target).table(suite.REPORT_TABLE).overwrite(report).read()
+    models = unstored.all_models(Staging(spark, source))
+    report = suite.run_checks(models, declared.WAREHOUSE_CHECKS)
+    return open_warehouse(spark, target).table(declared.REPORT_TABLE).overwrite(report).read()
+
+
+def check_failures(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the row or value behind every failure in the check report, for whoever mends them."""
+    models = unstored.all_models(Staging(spark, source))
+    failures = suite.list_failures(models, declared.WAREHOUSE_CHECKS)
+    return open_warehouse(spark, target).table(declared.FAILURES_TABLE).overwrite(failures).read()
 
 
 def source_freshness(
@@ -60,7 +68,7 @@ def check_unique(spark: SparkSession, source: str) -> DataFrame:
     """The key values that occur more than once in each staging view."""
     staging = Staging(spark, source)
     repeats = {
-        view: checks.repeated_values(staging.model(view), suite.PRIMARY_KEYS[view])
+        view: checks.repeated_values(staging.model(view), declared.PRIMARY_KEYS[view])
         for view in STAGING_VIEWS
     }
     return stack(repeats, "model").withColumnRenamed("value", "key_value")
@@ -142,6 +150,19 @@ def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return audits.reconcile_revenue(staging.orders, staging.order_items, staging.products)
 
 
+def revenue_restatements(spark: SparkSession, source: str) -> DataFrame:
+    """By how much the order changes move each store's reported orders, revenue and tax per month."""
+    raw = Staging(spark, source).raw
+    replaced, written = replaced_and_written(raw("raw_orders"), raw("raw_order_changes"))
+    return audits.restatements(stage_orders(replaced), stage_orders(written))
+
+
+def unmatched_skus(spark: SparkSession, source: str) -> DataFrame:
+    """Sold skus that are not on the menu, with the product probably meant and its lost revenue."""
+    staging = Staging(spark, source)
+    return audits.unlisted_products(staging.order_items, staging.products)
+
+
 def quarantine_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Split the orders into `clean_orders` and `quarantined_orders`; return both, with reasons."""
     raw = Staging(spark, source).raw

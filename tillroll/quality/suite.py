@@ -1,20 +1,21 @@
-"""The checks that are declared on the warehouse's models, and the report on them."""
+"""Declaring checks on named models, and counting or listing their failures."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.labels import NEW_CUSTOMER, RETURNING_CUSTOMER
+from tillroll.functions.columns import or_zero
 from tillroll.operators.frames import union_all
 from tillroll.quality import checks
 
-REPORT_TABLE = "quality_report"
-
 Models = Mapping[str, DataFrame]
+# The name of a model and of one of its columns.
+ModelColumn = tuple[str, str]
 
 
 @dataclass(frozen=True)
@@ -25,23 +26,43 @@ class Check(ABC):
     model: str
     target: str
 
+    @property
+    def column(self) -> ModelColumn:
+        """The column that is checked."""
+        return self.model, self.target
+
     @abstractmethod
     def violations(self, models: Models) -> DataFrame:
         """One row for each failure."""
 
 
+class KeyCheck(Check):
+    """A check that can also be answered from how many rows hold each value."""
+
+    def counted_columns(self) -> list[ModelColumn]:
+        """The columns whose values are counted."""
+        return [self.column]
+
+    @abstractmethod
+    def failures(self, value: Column, rows: Mapping[ModelColumn, Column]) -> Column:
+        """Aggregate over the distinct values, given the rows that hold each in those columns."""
+
+
 @dataclass(frozen=True)
-class NotNull(Check):
+class NotNull(KeyCheck):
     """Every row has a value. A failure is a row without one."""
 
     name = "not_null"
 
     def violations(self, models: Models) -> DataFrame:
-        return checks.null_rows(models[self.model], [self.target])
+        return checks.null_rows(models[self.model], [self.target]).drop("column_name")
+
+    def failures(self, value: Column, rows: Mapping[ModelColumn, Column]) -> Column:
+        return F.sum(F.when(value.isNull(), rows[self.column]))
 
 
 @dataclass(frozen=True)
-class Unique(Check):
+class Unique(KeyCheck):
     """No two rows share a value. A failure is a value that repeats."""
 
     name = "unique"
@@ -49,19 +70,32 @@ class Unique(Check):
     def violations(self, models: Models) -> DataFrame:
         return checks.repeated_values(models[self.model], self.target)
 
+    def failures(self, value: Column, rows: Mapping[ModelColumn, Column]) -> Column:
+        return F.count_if(value.isNotNull() & (rows[self.column] > 1))
+
 
 @dataclass(frozen=True)
-class References(Check):
-    """Every value occurs in a column of `parent`, by default the one with the same name."""
+class References(KeyCheck):
+    """Every value occurs in a column of `parent`, by default the one with the same name.
+
+    A failure is a row whose value does not.
+    """
 
     name = "relationships"
     parent: str
     field: str | None = None
 
+    def counted_columns(self) -> list[ModelColumn]:
+        return [self.column, (self.parent, self.field or self.target)]
+
     def violations(self, models: Models) -> DataFrame:
-        child, parent = models[self.model].select(self.target), models[self.parent]
+        child, parent = models[self.model], models[self.parent]
         return checks.orphan_rows(child, self.target, parent, self.field or self.target)
 
+    def failures(self, value: Column, rows: Mapping[ModelColumn, Column]) -> Column:
+        children, parents = (rows[column] for column in self.counted_columns())
+        return F.sum(F.when(value.isNotNull() & (parents == 0), children))
+
 
 @dataclass(frozen=True)
 class OneOf(Check):
@@ -85,42 +119,46 @@ class Holds(Check):
         return checks.failing_rows(models[self.model], self.condition)
 
 
-PRIMARY_KEYS = {
-    "stg_customers": "customer_id",
-    "stg_locations": "location_id",
-    "stg_order_items": "order_item_id",
-    "stg_orders": "order_id",
-    "stg_products": "product_id",
-    "stg_supplies": "supply_uuid",
-    "order_items": "order_item_id",
-    "orders": "order_id",
-    "customers": "customer_id",
-}
-
-WAREHOUSE_CHECKS: tuple[Check, ...] = (
-    *[kind(model, key) for model, key in PRIMARY_KEYS.items() for kind in (NotNull, Unique)],
-    NotNull("stg_order_items", "order_id"),
-    References("stg_order_items", "order_id", parent="stg_orders"),
-    References("order_items", "order_id", parent="orders"),
-    References("orders", "customer_id", parent="stg_customers"),
-    OneOf("customers", "customer_type", (NEW_CUSTOMER, RETURNING_CUSTOMER)),
-    Holds("stg_orders", "order_total", "order_total - tax_paid = subtotal"),
-    Holds("orders", "order_items_subtotal", "order_items_subtotal = subtotal"),
-    Holds("orders", "order_total", "order_total = subtotal + tax_paid"),
-    Holds(
-        "customers", "lifetime_spend", "lifetime_spend = lifetime_spend_pretax + lifetime_tax_paid"
-    ),
-)
-
-
-def run_checks(models: Models, declared: Iterable[Check] = WAREHOUSE_CHECKS) -> DataFrame:
-    """The number of `failures` of every check, as one query whose checks run side by side."""
-    return union_all(
-        check.violations(models).select(
-            F.lit(check.model).alias("model"),
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.target).alias("target"),
-            F.count("*").alias("failures"),
-        )
-        for check in declared
+def run_checks(models: Models, declared: Sequence[Check]) -> DataFrame:
+    """The number of `failures` of every check, as one query.
+
+    Uniqueness and references need a shuffle, so all such checks on one key share it: the values
+    are counted once, in every model that has the key. No join is left that a hot key could skew.
+    """
+    shuffled = {check.column for check in declared if isinstance(check, Unique | References)}
+    by_key, reports = defaultdict(list), []
+    for check in declared:
+        if isinstance(check, KeyCheck) and check.column in shuffled:
+            by_key[check.target, models[check.model].schema[check.target].dataType].append(check)
+        else:
+            failures = F.count("*").alias("failures")
+            reports.append(check.violations(models).select(*_labels(check), failures))
+    return union_all([*reports, *(_run_key_checks(models, group) for group in by_key.values())])
+
+
+def list_failures(models: Models, declared: Sequence[Check]) -> DataFrame:
+    """One row for each failure of every check, with the offending row or value as JSON."""
+    failure = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("failure")
+    return union_all(check.violations(models).select(*_labels(check), failure) for check in declared)
+
+
+def _run_key_checks(models: Models, declared: Sequence[KeyCheck]) -> DataFrame:
+    columns = sorted({column for check in declared for column in check.counted_columns()})
+    values = union_all(
+        models[model].select(F.col(name).alias("value"), F.lit(origin).alias("origin"))
+        for origin, (model, name) in enumerate(columns)
+    )
+    counts = values.groupBy("value").agg(
+        *[F.count_if(F.col("origin") == n).alias(f"rows_{n}") for n in range(len(columns))]
     )
+    rows = {column: F.col(f"rows_{n}") for n, column in enumerate(columns)}
+    results = [
+        F.struct(*_labels(check), or_zero(check.failures(F.col("value"), rows)).alias("failures"))
+        for check in declared
+    ]
+    return counts.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
+def _labels(check: Check) -> list[Column]:
+    labels = {"model": check.model, "check_name": check.name, "target": check.target}
+    return [F.lit(value).alias(name) for name, value in labels.items()]

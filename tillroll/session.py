@@ -1,22 +1,33 @@
-"""A Spark session for one machine. On a cluster, spark-submit supplies the settings instead."""
+"""Spark sessions for the command line, for tests and for trying things out."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 
+def job_session() -> SparkSession:
+    """The running session, the one that spark-submit has set up, or else a local one."""
+    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return local_session(os.cpu_count() or 1)
+
+
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a local session with one shuffle partition per core; `settings` take precedence."""
     defaults = {
+        "spark.app.name": "tillroll",
         "spark.driver.memory": "8g",
+        "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Joins skip their sorts where every partition turns out small enough for a hash table.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
         # On small data most time goes to building and compiling plans, which these cut down.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.explainMode": "simple",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("tillroll")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()

@@ -1,14 +1,16 @@
 """Loading a delivery of CSV files into the typed raw tables.
 
-A delivery is a folder of files or a table with one row per line. Either way it first becomes
-*records*: rows of `table_name`, `file_name`, `line` and the file's `header`.
+A delivery is a folder of files or a table with one row per line. Either way it first becomes the
+*records* of each raw table: rows of `table_name`, `file_name`, `line` and the file's `header`.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.operators.frames import union_all
 from tillroll.operators.skew import balanced_join
 from tillroll.sources.csv_records import LOADED, type_records
@@ -19,19 +21,27 @@ from tillroll.storage.tables import Warehouse
 
 CRLF = "\r\n"
 REJECTS_TABLE = "rejected_records"
-
-
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """The records of a line table. A file without one clear first line has a null header."""
-    keyed = lines.withColumn("_file", F.concat_ws("/", "table_name", "file_name"))
-    is_header = F.col("line_no") == 1
-    unanimous = F.min(F.lower("line")) == F.max(F.lower("line"))
-    header = F.when(unanimous, F.min("line")).alias("header")
-    headers = materialize(keyed.where(is_header).groupBy("_file").agg(header))
-    return balanced_join(keyed.where(~is_header), headers, "_file", "left").drop("_file")
-
-
-def records_from_folder(spark: SparkSession, folder: str, line_ending: str = CRLF) -> DataFrame:
+SHOP_TABLES = tuple(SHOP_SCHEMAS)
+
+
+def records_from_lines(
+    lines: DataFrame, table_names: Sequence[str] = SHOP_TABLES
+) -> dict[str, DataFrame]:
+    """The records in a line table. A file without one clear first line has a null header."""
+    wanted = lines.where(F.col("table_name").isin(*table_names))
+    headers = _headers(wanted)
+    return {
+        name: _with_header(wanted.where(F.col("table_name") == name), headers)
+        for name in table_names
+    }
+
+
+def records_from_folder(
+    spark: SparkSession,
+    folder: str,
+    table_names: Sequence[str] = SHOP_TABLES,
+    line_ending: str = CRLF,
+) -> dict[str, DataFrame]:
     """The records of all files in and below a folder. Large files are read by many tasks.
 
     A file belongs to the first table named in its path within the folder, as in
@@ -43,30 +53,15 @@ def records_from_folder(spark: SparkSession, folder: str, line_ending: str = CRL
         F.col("_metadata.file_block_start").alias("_offset"),
         F.col("value").alias("line"),
     )
+    files = _described_files(lines, SharedPath(spark, folder))
 
-    first_line = F.min_by("line", "_position").alias("header")
-    folder_url = rf"\A[^:]+:(//[^/]*)?(/[^/]+){{{SharedPath(spark, folder).depth()}}}/"
-    path = F.regexp_replace("_file", folder_url, "")
-    files = (
-        lines.where(F.col("_offset") == 0)
-        .withColumn("_position", F.monotonically_increasing_id())
-        .groupBy("_file")
-        .agg(first_line)
-        .withColumn("file_name", F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))))
-        .withColumn("table_name", F.regexp_extract("file_name", "|".join(SHOP_SCHEMAS), 0))
-    )
-    described = balanced_join(lines.drop("_offset"), materialize(files), "_file")
+    def records(name: str) -> DataFrame:
+        # Spark applies this filter to the list of files, so other tables' files are not opened.
+        own_lines = lines.where(F.col("_file").contains(name)).drop("_offset")
+        own_files = files.where(F.col("table_name") == name)
+        return _without_header_lines(balanced_join(own_lines, own_files, "_file")).drop("_file")
 
-    # Text files have no line numbers. A record may read like its header, so of the lines that do,
-    # exactly one per file is dropped.
-    like_header = F.col("line") == F.col("header")
-    repeats = (
-        described.where(like_header)
-        .withColumn("_copy", F.row_number().over(Window.partitionBy("_file").orderBy("line")))
-        .where(F.col("_copy") > 1)
-        .drop("_copy")
-    )
-    return described.where(~like_header).unionByName(repeats).drop("_file")
+    return {name: records(name) for name in table_names}
 
 
 def land_files(lines: DataFrame, folder: str, lines_per_file: int = 1_000_000) -> None:
@@ -76,9 +71,8 @@ def land_files(lines: DataFrame, folder: str, lines_per_file: int = 1_000_000) -
     has to write all of it.
     """
     place = ["table_name", "file_name", "part"]
-    records = records_from_lines(lines).withColumn(
-        "part", F.floor(F.col("line_no") / lines_per_file)
-    )
+    part = F.floor(F.col("line_no") / lines_per_file)
+    records = _with_header(lines, _headers(lines)).withColumn("part", part)
     headers = records.select(*place, F.coalesce("header", F.lit("")).alias("line")).distinct()
     (
         records.select(*place, "line", "line_no")
@@ -92,23 +86,24 @@ def land_files(lines: DataFrame, folder: str, lines_per_file: int = 1_000_000) -
 
 
 def load_records(
-    records: DataFrame,
-    raw_area: Warehouse,
-    table_names: Iterable[str] = tuple(SHOP_SCHEMAS),
-    keep: Sequence[str] = (),
+    records: Mapping[str, DataFrame], raw_area: Warehouse, keep: Sequence[str] = ()
 ) -> None:
     """Replace the typed tables of a raw area, and set the rejected records aside with a reason.
 
     `keep` names columns of the records, such as `line_id`, to store beside the typed ones.
     """
     is_loaded = F.col("status") == LOADED
-    loaded, rejected = {}, []
-    for name in table_names:
+
+    def load(name: str) -> DataFrame:
         schema = SHOP_SCHEMAS[name]
-        typed = type_records(records.where(F.col("table_name") == name), schema)
-        loaded[name] = typed.where(is_loaded).select(*keep, *schema.names)
-        rejected.append(typed.where(~is_loaded).drop(*schema.names))
-    raw_area.overwrite({**loaded, REJECTS_TABLE: union_all(rejected)})
+        rejected_line = F.when(~is_loaded, F.col("line"))
+        # Parsing costs the most, so it is done once for both the table and the rejects.
+        typed = materialize(type_records(records[name], schema).withColumn("line", rejected_line))
+        raw_area.table(name).overwrite(typed.where(is_loaded).select(*keep, *schema.names))
+        return typed.where(~is_loaded).drop(*schema.names)
+
+    rejected = side_by_side(raw_area.spark, [partial(load, name) for name in records])
+    raw_area.table(REJECTS_TABLE).overwrite(union_all(rejected))
 
 
 def load_summary(raw_area: Warehouse) -> DataFrame:
@@ -128,3 +123,41 @@ def load_summary(raw_area: Warehouse) -> DataFrame:
     rejects = raw_area.table(REJECTS_TABLE).read().select("table_name").withColumns(one_reject)
     totals = [F.sum(count).alias(count) for count in one_reject]
     return union_all([*tallies, rejects]).groupBy("table_name").agg(*totals)
+
+
+def _by_file(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_file", F.concat_ws("/", "table_name", "file_name"))
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    unanimous = F.min(F.lower("line")) == F.max(F.lower("line"))
+    header = F.when(unanimous, F.min("line")).alias("header")
+    return materialize(_by_file(lines).where(F.col("line_no") == 1).groupBy("_file").agg(header))
+
+
+def _with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    records = _by_file(lines).where(F.col("line_no") != 1)
+    return balanced_join(records, headers, "_file", "left").drop("_file")
+
+
+def _described_files(lines: DataFrame, folder: SharedPath) -> DataFrame:
+    """The `header`, `file_name` and `table_name` of each file, from its first block alone."""
+    first_line = F.min_by("line", "_position").alias("header")
+    folder_url = rf"\A[^:]+:(//[^/]*)?(/[^/]+){{{folder.depth()}}}/"
+    path = F.regexp_replace("_file", folder_url, "")
+    return materialize(
+        lines.where(F.col("_offset") == 0)
+        .withColumn("_position", F.monotonically_increasing_id())
+        .groupBy("_file")
+        .agg(first_line)
+        .withColumn("file_name", F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))))
+        .withColumn("table_name", F.regexp_extract("file_name", "|".join(SHOP_SCHEMAS), 0))
+    )
+
+
+def _without_header_lines(lines: DataFrame) -> DataFrame:
+    """Text files have no line numbers, so one of the lines that read like the header is dropped."""
+    like_header = F.col("line") == F.col("header")
+    copy = F.row_number().over(Window.partitionBy("_file").orderBy("line"))
+    repeats = lines.where(like_header).withColumn("_copy", copy).where(F.col("_copy") > 1)
+    return lines.where(~like_header).unionByName(repeats.drop("_copy"))

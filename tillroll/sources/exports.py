@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import balanced_join
-from tillroll.storage.tables import FileFormat
+from tillroll.storage.tables import Layout
 
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # Spark's defaults trim text, escape with backslashes and rewrite line breaks inside quotes.
-LOSSLESS_CSV = FileFormat(
+LOSSLESS_CSV = Layout(
     "csv",
     {
         "encoding": "UTF-8",
@@ -29,7 +29,7 @@ LOSSLESS_CSV = FileFormat(
     },
 )
 
-JSON_LINES = FileFormat("json", {"ignoreNullFields": False, "mode": "FAILFAST", **_TIME_FORMAT})
+JSON_LINES = Layout("json", {"ignoreNullFields": False, "mode": "FAILFAST", **_TIME_FORMAT})
 
 
 def receipts(timed_orders: DataFrame, items: DataFrame) -> DataFrame:

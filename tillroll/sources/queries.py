@@ -23,8 +23,7 @@ def scan_source_table(spark: SparkSession, source: str, name: str = "raw_orders"
 def load_raw_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load all delivered lines into the six raw tables; return the counts per table."""
     raw_area = open_warehouse(spark, target)
-    records = csv_delivery.records_from_lines(read_raw(spark, source, "raw_csv_lines"))
-    csv_delivery.load_records(records, raw_area)
+    csv_delivery.load_records(csv_delivery.records_from_lines(_lines(spark, source)), raw_area)
     return csv_delivery.load_summary(raw_area)
 
 
@@ -33,16 +32,16 @@ def load_csv_seed(
 ) -> DataFrame:
     """Load the delivered lines of a single raw table, leaving the others; return its rows."""
     raw_area = open_warehouse(spark, target)
-    records = csv_delivery.records_from_lines(_lines_of(spark, source, name))
-    csv_delivery.load_records(records, raw_area, [name])
+    records = csv_delivery.records_from_lines(_lines(spark, source), [name])
+    csv_delivery.load_records(records, raw_area)
     return read_raw(spark, raw_area.location, name)
 
 
 def load_orders_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the delivered order lines; return what became of each, with its values if loaded."""
     raw_area = open_warehouse(spark, target)
-    records = csv_delivery.records_from_lines(_lines_of(spark, source, "raw_orders"))
-    csv_delivery.load_records(records, raw_area, ["raw_orders"], keep=["line_id"])
+    records = csv_delivery.records_from_lines(_lines(spark, source), ["raw_orders"])
+    csv_delivery.load_records(records, raw_area, keep=["line_id"])
     loaded = raw_area.table("raw_orders").read().withColumn("status", F.lit(LOADED))
     rejected = raw_area.table(csv_delivery.REJECTS_TABLE).read()
     accounted = loaded.unionByName(rejected, allowMissingColumns=True)
@@ -52,25 +51,26 @@ def load_orders_csv(spark: SparkSession, source: str, target: str | None = None)
 def load_customers_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Land the delivered customer lines as CSV files, load that folder and return the table."""
     folder = f"{scratch_folder(spark, 'landing')}/files"
-    csv_delivery.land_files(_lines_of(spark, source, "raw_customers"), folder)
+    lines = _lines(spark, source).where(F.col("table_name") == "raw_customers")
+    csv_delivery.land_files(lines, folder)
     raw_area = open_warehouse(spark, target)
-    records = csv_delivery.records_from_folder(spark, folder)
-    csv_delivery.load_records(records, raw_area, ["raw_customers"])
+    records = csv_delivery.records_from_folder(spark, folder, ["raw_customers"])
+    csv_delivery.load_records(records, raw_area)
     return raw_area.table("raw_customers").read()
 
 
 def export_customers_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Export the customer mart as CSV and return it as read back. Only empty text is lost."""
-    export = open_warehouse(spark, target).table("customers_csv", file_format=exports.LOSSLESS_CSV)
+    export = open_warehouse(spark, target).table("customers_csv", exports.LOSSLESS_CSV)
     return export.overwrite(unstored.customers(Staging(spark, source))).read()
 
 
 def export_receipts_json(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Export each order with its lines as one JSON document, and return them as read back."""
     staging = Staging(spark, source)
-    export = open_warehouse(spark, target).table("receipts_json", file_format=exports.JSON_LINES)
+    export = open_warehouse(spark, target).table("receipts_json", exports.JSON_LINES)
     return export.overwrite(exports.receipts(staging.timed_orders, staging.order_items)).read()
 
 
-def _lines_of(spark: SparkSession, source: str, table_name: str) -> DataFrame:
-    return read_raw(spark, source, "raw_csv_lines").where(F.col("table_name") == table_name)
+def _lines(spark: SparkSession, source: str) -> DataFrame:
+    return read_raw(spark, source, "raw_csv_lines")

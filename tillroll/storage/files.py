@@ -34,6 +34,11 @@ class SharedPath:
         """How many folders lie between the root of the file system and what this one holds."""
         return self._system.makeQualified(self._path).depth()
 
+    def names(self) -> list[str]:
+        """The names of what this folder holds, in order; none if it does not exist."""
+        matches = self._system.globStatus((self / "*")._path)
+        return [match.getPath().getName() for match in matches or ()]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
         matches = self._system.globStatus((self / pattern)._path)

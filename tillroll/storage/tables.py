@@ -1,17 +1,17 @@
-"""Stored tables that change all at once or not at all.
+"""Output tables that change all at once or not at all.
 
 Spark's overwrite mode deletes the old files before it writes the new ones, so a job that stops
-midway leaves nothing readable. Here every write goes to a new folder, and becomes part of the
-table only when a small commit file names it. Files are never changed or removed.
+midway leaves nothing readable. Here every write goes to a new folder, and counts only once a small
+version file names it. Files are never changed or removed. One job at a time may write to a table.
 
-A change to part of a table writes only the new rows and says which older rows they supersede,
-so its cost follows the size of the change. One job at a time may write to a table.
+An upsert writes just its own rows. Readers join them with the older ones until `compact` is run.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from typing import Any
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,188 +19,189 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.concurrency import side_by_side
-from tillroll.operators.frames import rows_without_keys, union_all
-from tillroll.storage.files import Journal
+from tillroll.operators.frames import rows_with_keys, rows_without_keys, union_all
+from tillroll.storage.files import Journal, SharedPath
 
-# Readers pay for every keyed change, so a table is rewritten once it has this many layers.
-MAX_LAYERS = 12
+# An optional column of upserted rows. Where it is true, the row only removes those with its key.
+IS_DELETION = "_is_deletion"
+# This many upserts are combined into one, so that a stream does not pile up small folders.
+MAX_UPSERTS = 32
 
 Notes = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
-class FileFormat:
-    """A Spark file format with the options to write and read it."""
+class Layout:
+    """A Spark file format, the options to write and read it, and the partition columns."""
 
-    name: str
-    options: Mapping[str, Any] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
-
-
-@dataclass(frozen=True)
-class _Layer:
-    """Folders of rows, and the keys or the condition of the older rows that they supersede."""
-
-    folders: list[str]
-    key_columns: list[str] | None = None
-    key_folder: str | None = None
-    condition: str | None = None
+    file_format: str = "parquet"
+    options: dict[str, Any] = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
-class _Commit:
-    version: int = 0
+class _Version:
+    number: int = 0
     schema: dict[str, Any] | None = None
-    layers: list[_Layer] = field(default_factory=list)
+    layout: dict[str, Any] = field(default_factory=dict)
+    # Each folder of rows, with the SQL conditions under which its rows have since been replaced.
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    upserts: list[str] = field(default_factory=list)
+    upsert_key: list[str] = field(default_factory=list)
     notes: Notes = field(default_factory=dict)
 
 
 class StoredTable:
-    """A table in a folder. Each write can carry `notes`, which are committed with its rows."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        partition_by: Sequence[str] = (),
-        file_format: FileFormat = PARQUET,
-    ):
+    """A table in a folder. It keeps the `layout` of its first write, by default plain Parquet.
+
+    Each write can carry `notes`, such as a batch number, which are committed with its rows.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self._partition_by = list(partition_by)
-        self._format = file_format
-        self._commits = Journal(spark, f"{self.location}/commits")
+        self._versions = Journal(spark, f"{self.location}/versions")
+        self._data = f"{self.location}/data"
+        self._first_layout = layout or Layout()
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
-        return self._current().version > 0
+        return self._current().number > 0
 
     def notes(self) -> Notes:
         """The notes of all writes so far, the latest value of each."""
         return self._current().notes
 
     def folders(self) -> list[str]:
-        """The folders in use. Any other under `data/` is superseded or was never finished."""
-        layers = self._current().layers
-        names = {name for layer in layers for name in (*layer.folders, layer.key_folder) if name}
-        return [self._data_folder(name) for name in sorted(names)]
+        """The folders that hold the table's rows."""
+        version = self._current()
+        return [f"{self._data}/{name}" for name in (*version.folders, *version.upserts)]
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and of unfinished writes, a running one included."""
+        present = {f"{self._data}/{name}" for name in SharedPath(self.spark, self._data).names()}
+        return sorted(present.difference(self.folders()))
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
-        commit = self._current()
-        if not commit.version:
+        version = self._current()
+        if not version.number:
             raise FileNotFoundError(f"no table has been stored at {self.location}")
-        schema = StructType.fromJson(commit.schema)
-        return union_all(
-            self._live_rows(layer, commit.layers[position + 1 :], schema)
-            for position, layer in enumerate(commit.layers)
-        ).select(*schema.names)
-
-    def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> "StoredTable":
+        by_filter = defaultdict(list)
+        for name, replaced in version.folders.items():
+            by_filter[" AND ".join(f"({c}) IS NOT TRUE" for c in replaced) or "true"].append(name)
+        schema = StructType.fromJson(version.schema)
+        rows = union_all(
+            self._scan(version, names, schema).where(kept) for kept, names in by_filter.items()
+        )
+        if not version.upserts:
+            return rows
+        keys, upserted = self._latest_upserts(version)
+        written = upserted.where(~F.col(IS_DELETION)).select(*schema.names)
+        return rows_without_keys(rows, keys).unionByName(written)
+
+    def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> Self:
         """Replace all rows, and the schema with them."""
-        return self._commit(self._current(), rows, [_Layer([self.write_files(rows)])], notes)
+        current, folder = self._current(), self.write_files(rows)
+        schema = rows.schema.jsonValue()
+        return self._commit(current, notes, schema=schema, folders={folder: []}, upserts=[])
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> "StoredTable":
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> Self:
         """Add rows."""
-        current = self._current_for(rows)
-        *older, top = current.layers or [_Layer([])]
-        top = replace(top, folders=[*top.folders, self.write_files(rows)])
-        return self._commit(current, rows, [*older, top], notes)
-
-    def upsert(
-        self, rows: DataFrame, key_columns: Sequence[str], notes: Notes | None = None
-    ) -> "StoredTable":
-        """Add rows in place of the stored rows with the same key. Null equals null."""
-        current = self._current_for_keyed_change(rows)
-        folder = self.write_files(rows)
-        layer = _Layer([folder], list(key_columns), folder)
-        return self._commit(current, rows, [*current.layers, layer], notes)
-
-    def replace_keys(
-        self, keys: DataFrame, rows: DataFrame, notes: Notes | None = None
-    ) -> "StoredTable":
-        """Drop the stored rows that match a row of `keys`, and add rows. Null equals null."""
-        current = self._current_for_keyed_change(rows)
-        layer = _Layer([self.write_files(rows)], keys.columns, self._write(keys, []))
-        return self._commit(current, rows, [*current.layers, layer], notes)
-
-    def replace_where(
-        self, condition: str, rows: DataFrame, notes: Notes | None = None
-    ) -> "StoredTable":
+        return self._add(rows, [], notes)
+
+    def replace_where(self, condition: str, rows: DataFrame, notes: Notes | None = None) -> Self:
         """Replace the stored rows that meet a SQL condition by the given rows that meet it.
 
-        With a condition on partition columns, readers skip the superseded files altogether.
+        With a condition on partition columns, readers skip the replaced files altogether.
         """
-        current = self._current_for(rows)
-        layer = _Layer([self.write_files(rows.where(condition))], condition=condition)
-        return self._commit(current, rows, [*current.layers, layer], notes)
+        return self._add(rows.where(condition), [condition], notes)
 
-    def compact(self) -> "StoredTable":
-        """Rewrite the table as one plain folder, which any tool can read."""
-        return self.overwrite(self.read())
+    def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> Self:
+        """Add rows in place of the stored rows with the same key. Null equals null."""
+        if IS_DELETION not in rows.columns:
+            rows = rows.withColumn(IS_DELETION, F.lit(False))
+        current = self._current_for(rows.drop(IS_DELETION), list(key))
+        if not current.number:
+            return self.overwrite(rows.where(~F.col(IS_DELETION)).drop(IS_DELETION), notes)
+        earlier = current.upserts
+        if len(earlier) >= MAX_UPSERTS:
+            _, combined = self._latest_upserts(current)
+            earlier = [self.write_files(combined)]
+        folder = self.write_files(rows.withColumn("_version", F.lit(current.number + 1)))
+        return self._commit(current, notes, upserts=[*earlier, folder], upsert_key=list(key))
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, notes: Notes | None = None) -> Self:
+        """Upsert on the columns of `keys`, and remove those keys that have no rows any more."""
+        marked = rows.withColumn(IS_DELETION, F.lit(False)).unionByName(
+            keys.withColumn(IS_DELETION, F.lit(True)), allowMissingColumns=True
+        )
+        return self.upsert(marked, keys.columns, notes)
+
+    def compact(self) -> Self:
+        """Make the table one plain folder, which is the fastest to read and needs no library."""
+        return self if len(self.folders()) == 1 else self.overwrite(self.read())
 
     def write_files(self, rows: DataFrame) -> str:
         """Write rows to a new folder, which readers do not see, and return its name."""
-        return self._write(rows, self._partition_by)
-
-    def _write(self, rows: DataFrame, partition_by: list[str]) -> str:
-        if partition_by:
+        layout = self._layout(self._current())
+        if layout.partition_by:
             # Gives each partition few files, and still splits a large one over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
+            rows = rows.hint("rebalance", *layout.partition_by)
         name = uuid4().hex
-        writer = rows.write.format(self._format.name).options(**self._format.options)
-        writer.save(self._data_folder(name), partitionBy=partition_by or None)
+        writer = rows.write.format(layout.file_format).options(**layout.options)
+        writer.save(f"{self._data}/{name}", partitionBy=layout.partition_by or None)
         return name
 
-    def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.format(self._format.name).options(**self._format.options)
-        return reader.schema(schema).load([self._data_folder(name) for name in names])
-
-    def _live_rows(self, layer: _Layer, later: list[_Layer], schema: StructType) -> DataFrame:
-        rows = self._scan(layer.folders, schema)
-        key_folders: dict[tuple[str, ...], list[str]] = {}
-        for change in later:
-            if change.condition:
-                rows = rows.where(~F.expr(change.condition).eqNullSafe(True))
-            else:
-                key_folders.setdefault(tuple(change.key_columns), []).append(change.key_folder)
-        for columns, folders in key_folders.items():
-            key_schema = StructType([schema[column] for column in columns])
-            rows = rows_without_keys(rows, self._scan(folders, key_schema))
-        return rows
-
-    def _data_folder(self, name: str) -> str:
-        return f"{self.location}/data/{name}"
-
-    def _current(self) -> _Commit:
-        entry = self._commits.latest()
-        if entry is None:
-            return _Commit()
-        return _Commit(**{**entry, "layers": [_Layer(**layer) for layer in entry["layers"]]})
-
-    def _current_for(self, rows: DataFrame) -> _Commit:
-        """The current commit, after making sure that the rows fit its schema."""
+    def _add(self, rows: DataFrame, replacing: list[str], notes: Notes | None) -> Self:
+        current = self._current_for(rows, upsert_key=None)
+        folders = {name: sorted({*gone, *replacing}) for name, gone in current.folders.items()}
+        folders[self.write_files(rows)] = []
+        return self._commit(current, notes, schema=rows.schema.jsonValue(), folders=folders)
+
+    def _latest_upserts(self, version: _Version) -> tuple[DataFrame, DataFrame]:
+        """The distinct upserted keys, and the rows that the latest upsert of each has left."""
+        schema = StructType.fromJson(version.schema).add(IS_DELETION, "boolean")
+        rows = self._scan(version, version.upserts, schema.add("_version", "integer"))
+        latest = rows.groupBy(*version.upsert_key).agg(F.max("_version").alias("_version"))
+        if len(version.upserts) > 1:
+            rows = rows_with_keys(rows, latest)
+        return latest.drop("_version"), rows
+
+    def _scan(self, version: _Version, names: Sequence[str], schema: StructType) -> DataFrame:
+        layout = self._layout(version)
+        reader = self.spark.read.format(layout.file_format).options(**layout.options)
+        paths = [f"{self._data}/{name}" for name in names]
+        # Spark finds partitions under one root folder at a time.
+        scans = paths if layout.partition_by else [paths]
+        return union_all(map(reader.schema(schema).load, scans)).select(*schema.names)
+
+    def _layout(self, version: _Version) -> Layout:
+        return Layout(**version.layout) if version.number else self._first_layout
+
+    def _current(self) -> _Version:
+        return _Version(**self._versions.latest() or {})
+
+    def _current_for(self, rows: DataFrame, upsert_key: list[str] | None) -> _Version:
+        """The version to add rows to. It has their schema, and no upserts on any other key."""
         current = self._current()
-        if current.version:
-            stored = StructType.fromJson(current.schema).simpleString()
-            if rows.schema.simpleString() != stored:
-                raise ValueError(
-                    f"{self.location} holds {stored}, not {rows.schema.simpleString()}"
-                )
+        offered = rows.schema.simpleString()
+        stored = StructType.fromJson(current.schema).simpleString() if current.number else offered
+        if offered != stored:
+            raise ValueError(f"{self.location} holds {stored}, not {offered}")
+        if current.upserts and current.upsert_key != upsert_key:
+            return self.compact()._current()
         return current
 
-    def _current_for_keyed_change(self, rows: DataFrame) -> _Commit:
-        current = self._current_for(rows)
-        return current if len(current.layers) < MAX_LAYERS else self.compact()._current()
-
-    def _commit(
-        self, previous: _Commit, rows: DataFrame, layers: list[_Layer], notes: Notes | None
-    ) -> "StoredTable":
-        all_notes = {**previous.notes, **(notes or {})}
-        commit = _Commit(previous.version + 1, rows.schema.jsonValue(), layers, all_notes)
-        self._commits.record(commit.version, asdict(commit))
+    def _commit(self, previous: _Version, notes: Notes | None, **contents: Any) -> Self:
+        version = replace(
+            previous,
+            number=previous.number + 1,
+            layout=asdict(self._layout(previous)),
+            notes={**previous.notes, **(notes or {})},
+            **contents,
+        )
+        self._versions.record(version.number, asdict(version))
         return self
 
 
@@ -211,9 +212,14 @@ class Warehouse:
         self.spark = spark
         self.location = str(location).rstrip("/")
 
-    def table(self, name: str, **layout: Any) -> StoredTable:
-        """The table of that name, stored yet or not; `layout` is passed to `StoredTable`."""
-        return StoredTable(self.spark, f"{self.location}/{name}", **layout)
+    def table(self, name: str, layout: Layout | None = None) -> StoredTable:
+        """The table of that name, stored yet or not."""
+        return StoredTable(self.spark, f"{self.location}/{name}", layout)
+
+    def table_names(self) -> list[str]:
+        """The names of the tables that have been stored."""
+        names = SharedPath(self.spark, self.location).names()
+        return [name for name in names if self.table(name).exists()]
 
     def overwrite(self, tables: Mapping[str, DataFrame]) -> list[StoredTable]:
         """Replace several tables at the same time. Each is committed on its own."""

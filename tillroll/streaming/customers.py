@@ -2,13 +2,13 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.functions.dates import seconds_between, wall_clock
 from tillroll.functions.labels import customer_type
-from tillroll.functions.money import dollar_sum, dollar_sum_or_zero
+from tillroll.functions.money import cents_sum, dollar_sum_or_zero
 from tillroll.models.staging import stage_orders, stage_timed_orders
 from tillroll.storage.scratch import materialized
 from tillroll.storage.tables import Notes, StoredTable
@@ -28,14 +28,14 @@ def track_lifetime_value(raw_orders: DataFrame, table: StoredTable) -> DataStrea
     orders = stage_orders(raw_orders).where(F.col("customer_id").isNotNull())
     new_ids = orders.select("customer_id", "order_id").dropna().dropDuplicates()
     lifetimes = (
-        orders.select("customer_id", "order_date", "order_total")
+        orders.select("customer_id", "order_date", "order_total_cents")
         .unionByName(new_ids, allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
             F.count("order_id").alias("count_lifetime_orders"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
-            dollar_sum("order_total").alias("lifetime_spend"),
+            cents_sum("order_total_cents").alias("lifetime_spend"),
         )
         .withColumn("customer_type", customer_type("count_lifetime_orders"))
     )
@@ -53,9 +53,12 @@ def track_visits(
 
     def commit(batch: DataFrame, notes: Notes) -> None:
         with materialized(_visit_pieces(batch, gap)) as pieces:
-            table.upsert(_fuse(sinks.with_stored_rows(pieces, table, *_GUEST), gap), _GUEST, notes)
+            stored = table.read() if table.exists() else pieces.limit(0)
+            touched = _visits_near(stored, pieces, gap)
+            visits = _fuse(pieces.unionByName(touched), gap)
+            table.replace_keys(touched.select(*_GUEST, "visit_start"), visits, notes)
 
-    orders = stage_timed_orders(raw_orders).select(*_GUEST, "ordered_at", "order_total")
+    orders = stage_timed_orders(raw_orders).select(*_GUEST, "ordered_at", "order_total_cents")
     return sinks.to_table(orders.dropna(subset=[*_GUEST, "ordered_at"]), table, commit)
 
 
@@ -65,34 +68,46 @@ def _visit_pieces(orders: DataFrame, gap: timedelta) -> DataFrame:
     That leaves a guest at most one row per slot of the calendar, however many orders they place.
     """
     slot = F.floor(seconds_between(wall_clock(datetime.min), "ordered_at") / gap.total_seconds())
-    time = F.col("ordered_at")
-    singles = orders.withColumns(
-        {
-            "visit_start": time,
-            "visit_end": time,
-            "order_count": F.lit(1),
-            "spend": F.col("order_total"),
-        }
+    return (
+        orders.groupBy(*_GUEST, slot.alias("slot"))
+        .agg(
+            F.min("ordered_at").alias("visit_start"),
+            F.max("ordered_at").alias("visit_end"),
+            F.count("*").alias("order_count"),
+            cents_sum("order_total_cents").alias("spend"),
+        )
+        .drop("slot")
+    )
+
+
+def _visits_near(visits: DataFrame, pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored visits that new pieces may join. The rest of the history is not rewritten."""
+    reach = pieces.groupBy(*_GUEST).agg(
+        (F.min("visit_start") - F.lit(gap)).alias("earliest"),
+        (F.max("visit_end") + F.lit(gap)).alias("latest"),
+    )
+    # This bound reaches the scan, which then skips the files of older visits.
+    earliest_of_all = pieces.agg(F.min("visit_start") - F.lit(gap)).scalar()
+    return (
+        visits.where(F.col("visit_end") >= earliest_of_all)
+        .join(reach, list(_GUEST))
+        .where("visit_end >= earliest AND visit_start <= latest")
+        .select(*visits.columns)
     )
-    return _combine(singles, slot)
 
 
 def _fuse(pieces: DataFrame, gap: timedelta) -> DataFrame:
     in_time = Window.partitionBy(*_GUEST).orderBy("visit_start")
     latest_end = F.max("visit_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    marked = pieces.withColumn("after_break", F.col("visit_start") > latest_end + F.lit(gap))
-    return _combine(marked, F.count_if("after_break").over(in_time))
-
-
-def _combine(pieces: DataFrame, group: Column) -> DataFrame:
     return (
-        pieces.withColumn("group", group)
-        .groupBy(*_GUEST, "group")
+        pieces.withColumn("after_break", F.col("visit_start") > latest_end + F.lit(gap))
+        .withColumn("visit", F.count_if("after_break").over(in_time))
+        .groupBy(*_GUEST, "visit")
         .agg(
             F.min("visit_start").alias("visit_start"),
             F.max("visit_end").alias("visit_end"),
             F.sum("order_count").alias("order_count"),
             dollar_sum_or_zero("spend").alias("spend"),
         )
-        .drop("group")
+        .drop("visit")
     )

@@ -50,7 +50,7 @@ def match_with_orders(
     spark = raw_items.sparkSession
     salting = SharedPath(spark, f"{folder}/_salting.json")
     if not salting.exists():
-        salting.create_json({"hot_keys": list(hot_order_ids), "salts": salt_count(spark)})
+        salting.create_json({"salts": salt_count(spark), "hot_left": list(hot_order_ids)})
 
     items = stage_order_items(raw_items)
     orders = stage_timed_orders(raw_orders).select("order_id", "location_id", "ordered_at")

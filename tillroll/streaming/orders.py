@@ -1,12 +1,15 @@
 """Jobs on the stream of orders and the stream of their changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.functions.dates import day_of, hour_of
-from tillroll.functions.money import dollar_sum_or_zero
+from tillroll.functions.money import cents_sum_or_zero
 from tillroll.models.staging import stage_orders, stage_timed_orders
+from tillroll.operators.skew import balanced_join
 from tillroll.plans.changes import apply_winners, winning_changes
 from tillroll.quality.cleaning import ROW_FAULTS, reasons, with_row_faults
 from tillroll.storage.scratch import materialized
@@ -25,7 +28,10 @@ def total_hourly_sales(raw_orders: DataFrame, table: StoredTable) -> DataStreamW
         stage_timed_orders(raw_orders)
         .where(F.col("ordered_at").isNotNull())
         .groupBy("location_id", hour_of("ordered_at").alias("hour_start"))
-        .agg(F.count("*").alias("order_count"), dollar_sum_or_zero("order_total").alias("takings"))
+        .agg(
+            F.count("*").alias("order_count"),
+            cents_sum_or_zero("order_total_cents").alias("takings"),
+        )
     )
     return sinks.upsert_to_table(totals, table, "location_id", "hour_start")
 
@@ -36,12 +42,7 @@ def apply_changes(changes: DataFrame, orders: StoredTable) -> DataStreamWriter:
     The state holds the winning change of every id, deletes included, so an older change that
     arrives later can neither overwrite a newer row nor bring back a deleted order.
     """
-
-    def commit(batch: DataFrame, notes: Notes) -> None:
-        with materialized(batch) as winners:
-            apply_winners(orders, winners, notes)
-
-    return sinks.to_table(winning_changes(changes), orders, commit)
+    return sinks.to_table(winning_changes(changes), orders, partial(apply_winners, orders))
 
 
 def monitor_quality(
@@ -50,7 +51,9 @@ def monitor_quality(
     """Quarantine faulty orders with their reasons, and count rows and faults per order day."""
 
     def commit(batch: DataFrame, notes: Notes) -> None:
-        judged = with_row_faults(batch, raw_customers).select("*", reasons(ROW_FAULTS))
+        # Only the accounts that this batch names are shuffled, however many there are in all.
+        named = balanced_join(raw_customers, batch.select("customer").toDF("id"), "id", "left_semi")
+        judged = with_row_faults(batch, named).select("*", reasons(ROW_FAULTS))
         with materialized(judged.dropna(subset="reasons")) as faulty:
             if not sinks.has_batch(quarantine, notes):
                 quarantine.append(faulty.drop(*ROW_FAULTS), notes)
