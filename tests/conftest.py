@@ -19,6 +19,11 @@ pytest.register_assert_rewrite("tests.sql_check")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+        # The tests run many short queries, for which the JVM's quick compiler is enough.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Fails any join that has lost its key.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -58,6 +63,19 @@ def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
     )
 
 
+@pytest.fixture
+def many_tasks(configure: Callable[[dict[str, str]], None]) -> None:
+    """Read and shuffle with enough tasks to show an uneven load, and do not merge them."""
+    configure(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.files.minPartitionNum": "24",
+            "spark.sql.files.openCostInBytes": "1",
+            "spark.sql.shuffle.partitions": "24",
+        }
+    )
+
+
 @pytest.fixture
 def far_time_zone(configure: Callable[[dict[str, str]], None]) -> None:
     """A session zone in which `shops.SKIPPED_HOUR` does not exist."""

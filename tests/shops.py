@@ -1,6 +1,7 @@
 """Raw tables for tests. All people, products and broken records here are made up."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -8,6 +9,7 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.sources.schemas import RAW_SCHEMAS
@@ -45,7 +47,7 @@ def write_shop(folder: Path, **tables: Rows) -> str:
     folder.mkdir(exist_ok=True)
     for name, schema in RAW_SCHEMAS.items():
         table = pa.Table.from_pylist(tables.pop(name, []), to_arrow_schema(schema))
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=100)
     assert not tables, f"not raw tables: {list(tables)}"
     return str(folder)
 
@@ -61,6 +63,12 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of a DataFrame's rows that the busiest task of its last stage produces."""
+    sizes = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def messy_tables(seed: int) -> dict[str, Rows]:
     """A small shop with nulls in every column, repeated rows and keys, and hot keys."""
     maker = _MessyShop(random.Random(seed))

@@ -65,6 +65,18 @@ def test_a_refreshed_warehouse_can_be_checked_and_compacted(make_shop, warehouse
     assert tuples(warehouse.table("orders").read(), "order_id") == [("o",)]
 
 
+def test_a_job_takes_options(spark, make_shop, tmp_path):
+    source, answer = make_shop(raw_orders=[{"ordered_at": datetime(2030, 1, 1)}]), tmp_path / "out"
+    options = f"--source {source} --set as_of=2030-01-01T00:01:30 --output {answer}"
+    assert main(f"run source_freshness {options}".split()) == 0
+    assert tuples(spark.read.parquet(str(answer)), "age_seconds") == [(None,), (90,)]
+
+
+def test_a_job_is_described_with_its_options(capsys):
+    main(["describe", "gated_build"])
+    assert "--set failure_limit=0.05" in capsys.readouterr().out
+
+
 def test_a_job_keeps_its_table_in_the_target(make_shop, warehouse):
     source = make_shop(raw_stores=[{"id": "quay"}])
     assert main(f"run mart_locations --source {source} --target {warehouse.location}".split()) == 0
@@ -76,7 +88,8 @@ def test_a_job_keeps_its_table_in_the_target(make_shop, warehouse):
     ("command", "complaint"),
     [
         ("run stg_orders --source {0}", "no table raw_orders"),
-        ("run stg_orders --source {0} --target {0}", "stores no tables"),
+        ("run stg_orders --source {0} --target {0}", "no option target"),
+        ("run churn_scores --source {0} --set cutoff=soon", "'soon' is not a valid cutoff"),
         ("check --target {0}", "no warehouse has been built"),
     ],
 )

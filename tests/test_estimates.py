@@ -76,7 +76,8 @@ def test_overlap_of_every_pair_of_stores(spark, source):
 
 def test_overlap_of_stores_with_more_customers_than_a_sketch_holds(spark):
     def store(name, first, stop):
-        return spark.range(first, stop).selectExpr(f"'{name}' location_id", "string(id) customer_id")
+        numbers = spark.range(first, stop)
+        return numbers.selectExpr(f"'{name}' AS location_id", "string(id) AS customer_id")
 
     orders = store("a", 0, 600_000).union(store("b", 400_000, 1_000_000))
     (overlap,) = sketches.store_overlap(orders).collect()

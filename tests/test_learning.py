@@ -261,7 +261,8 @@ def test_an_opening_is_credited_only_with_extra_visits(
     (impact,) = queries.store_opening_impact(spark, source).collect()
     assert (impact.store_revenue, impact.switched_customers) == (480, 4)
     assert impact.added_share == pytest.approx(added_share)
-    assert (impact.added_revenue, impact.taken_revenue) == (480 * added_share, 480 - 480 * added_share)
+    assert impact.added_revenue == 480 * added_share
+    assert impact.taken_revenue == 480 - 480 * added_share
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.shops import tuples
+from tests.shops import largest_task_share, tuples
 from tillroll.operators import itemsets, skew, windows
 from tillroll.operators.frames import small_table
 from tillroll.operators.fuzzy import one_edit_pairs
@@ -27,16 +27,6 @@ def skewed(spark):
     return spark.range(6_000).withColumns({"key": key, "time": time, "amount": amount})
 
 
-def largest_task_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
-@pytest.fixture
-def many_tasks(configure):
-    configure({"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.enabled": "false"})
-
-
 @pytest.mark.usefixtures("as_if_large")
 class TestHotKeys:
     def test_are_found_with_null_among_them(self, skewed):
@@ -85,7 +75,7 @@ class TestHotKeys:
         numbered = windows.balanced_window(
             skewed, "key", ["time"], [F.floor(F.col("time") / 5)], {"n": windows.row_number()}
         )
-        assert largest_task_share(numbered.where("n > 0")) < 1 / 10
+        assert largest_task_share(numbered) < 1 / 10
 
     def test_windows_on_a_unique_order_equal_the_plain_ones(self, skewed):
         functions = {

@@ -87,8 +87,8 @@ def test_resuming_keeps_this_builds_marts_but_not_those_of_the_last(shop, wareho
 
     build.build_marts(today, warehouse, resume=True)
     status = {row.model: row for row in build.mart_status(warehouse).collect()}
-    runs = [status[name].built_in_run for name in ("supplies", "order_items", "orders", "customers")]
-    assert runs == [2, 2, 3, 3]
+    runs = {"supplies": 2, "order_items": 2, "orders": 3, "customers": 3}
+    assert {name: status[name].built_in_run for name in runs} == runs
     assert status["orders"].row_count == 2
     assert warehouse.table("order_items").folders() == finished
 

@@ -64,7 +64,8 @@ def crash_after_commit(monkeypatch):
 
 def order(name, minutes=0, total=100):
     place = {"customer": "ann", "store_id": "quay"}
-    return {"id": name, "ordered_at": NOON + timedelta(minutes=minutes), "order_total": total} | place
+    time = NOON + timedelta(minutes=minutes)
+    return {"id": name, "ordered_at": time, "order_total": total} | place
 
 
 def test_a_restart_without_new_input_adds_nothing(spark, start):
@@ -124,14 +125,16 @@ def test_an_older_change_neither_overwrites_nor_revives(start):
         return {"change_id": 0, "op": op, "changed_at": datetime(2025, 1, day)} | row
 
     feed = start("live_orders", raw_orders=[order("a"), order("b"), order(None)])
-    feed(raw_order_changes=[change(9, "delete", {"id": "a"}), change(9, "update", order("b", 0, 9))])
+    newer = [change(9, "delete", {"id": "a"}), change(9, "update", order("b", 0, 9))]
+    feed(raw_order_changes=newer)
     feed(raw_order_changes=[change(1, "update", order(name, 0, 1)) for name in "abc"])
     assert tuples(feed.table.read(), "id", "order_total") == [(None, 100), ("b", 9), ("c", 1)]
 
 
 def test_items_and_orders_wait_for_each_other_across_restarts(spark, start):
     feed = start("matched_items", raw_products=[{"sku": "melt", "price": 900}])
-    feed(raw_items=[{"order_id": "a", "sku": "melt"}, {"order_id": "lost"}], raw_orders=[order("b")])
+    early_items = [{"order_id": "a", "sku": "melt"}, {"order_id": "lost"}]
+    feed(raw_items=early_items, raw_orders=[order("b")])
     feed(raw_items=[{"order_id": "b", "sku": "?"}], raw_orders=[order("a")])
     matched = spark.read.parquet(feed.table.location)
     assert tuples(matched, "order_id", "product_price") == [("a", Decimal("9.00")), ("b", None)]

@@ -13,9 +13,9 @@ from tillroll.operators.graphs import page_rank
 from tillroll.storage.scratch import materialize
 
 
-def product_pairs(items: DataFrame, min_baskets: int = 2) -> DataFrame:
+def product_pairs(items: DataFrame, min_baskets: int) -> DataFrame:
     """Products that share baskets, with how often a brings b along and the lift over chance."""
-    baskets = _baskets(items)
+    baskets = _baskets(items, min_baskets)
     singles = itemsets.item_weights(baskets)
     pairs = itemsets.pair_weights(baskets).toDF("product_a", "product_b", "pair_count")
     confidence = F.col("pair_count") / F.col("count_a")
@@ -39,9 +39,9 @@ def centrality(items: DataFrame) -> DataFrame:
     return page_rank(shared_baskets).withColumnRenamed("node", "product_id")
 
 
-def frequent_sets(items: DataFrame, min_baskets: int = 5, min_support: float = 0.002) -> DataFrame:
+def frequent_sets(items: DataFrame, min_baskets: int, min_support: float) -> DataFrame:
     """Every set of two or more products that enough baskets contain, by count and by share."""
-    baskets = _baskets(items)
+    baskets = _baskets(items, min_baskets)
     basket_total = itemsets.total_weight(baskets)
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * basket_total))
     return (
@@ -56,7 +56,7 @@ def frequent_sets(items: DataFrame, min_baskets: int = 5, min_support: float = 0
     )
 
 
-def short_menu(orders: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
+def short_menu(orders: DataFrame, items: DataFrame, size: int) -> DataFrame:
     """Pick products one by one, each time the one that most customers not yet served have bought.
 
     Each pick is one scan of the distinct purchase histories, and only the winner is collected.
@@ -75,5 +75,5 @@ def short_menu(orders: DataFrame, items: DataFrame, size: int = 10) -> DataFrame
     return small_table(orders.sparkSession, picks, schema)
 
 
-def _baskets(items: DataFrame) -> DataFrame:
-    return itemsets.weighted_sets(items, "order_id", "product_id")
+def _baskets(items: DataFrame, min_units: int = 1) -> DataFrame:
+    return itemsets.weighted_sets(items, "order_id", "product_id", min_units)

@@ -136,7 +136,7 @@ def _sequence(rows: DataFrame, number: windows.BlockFunction, hot_customers: Hot
 def _sequence_by_instant(
     orders: DataFrame, hot_customers: HotKeys, hot_instants: HotKeys
 ) -> DataFrame:
-    """The longer way round for a mass of orders at one instant, which no window can part."""
+    """For a mass of orders at one instant, which no window can part: one row stands for them."""
     instants = orders.groupBy("instant", "customer_id", "ordered_at").agg(
         F.count("*").alias("orders"), F.sum("order_total").alias("order_total")
     )

@@ -26,7 +26,7 @@ def margins(products: DataFrame, supplies: DataFrame, items: DataFrame) -> DataF
 
 
 def top_per_store(
-    items: DataFrame, orders: DataFrame, products: DataFrame, places: int = 5
+    items: DataFrame, orders: DataFrame, products: DataFrame, places: int
 ) -> DataFrame:
     """The best-earning products of each store and month. Ties share a rank and all stay."""
     sold = sales(items, store_orders(orders), "location_id", "order_date")
@@ -35,7 +35,7 @@ def top_per_store(
 
 
 def leading_streaks(
-    items: DataFrame, orders: DataFrame, products: DataFrame, places: int = 3
+    items: DataFrame, orders: DataFrame, products: DataFrame, places: int
 ) -> DataFrame:
     """Each unbroken run of days on which a product is among the chain's best earners."""
     sold = sales(items, orders.where(F.col("order_date").isNotNull()), "order_date")
@@ -55,7 +55,7 @@ def leading_streaks(
     )
 
 
-def sales_gaps(orders: DataFrame, items: DataFrame, min_missed_days: int = 7) -> DataFrame:
+def sales_gaps(orders: DataFrame, items: DataFrame, min_missed_days: int) -> DataFrame:
     """Stretches between two sales of a product in which its store kept trading without it."""
     orders = store_orders(orders)
     store_day = ["location_id", "order_date"]

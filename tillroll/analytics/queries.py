@@ -1,4 +1,8 @@
-"""The reports, run from a source of raw tables."""
+"""The reports, run from a source of raw tables.
+
+They read the raw rows as they are: a repeated row counts again and a refund counts negatively.
+To report on cleaned orders, pass those to the functions that these jobs call.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +27,11 @@ _FACT_KEYS = (("raw_items", "sku"), ("raw_items", "order_id"), ("raw_orders", "c
 
 
 def store_monthly_profit(spark: SparkSession, source: str) -> DataFrame:
-    """Revenue, tax, supply cost and gross profit for each store and month."""
+    """Revenue, tax, supply cost and gross profit for each store and month.
+
+    Revenue is what the orders booked before tax. Orders without a store or a time keep rows of
+    their own, so the report adds up to the whole chain.
+    """
     staging = Staging(spark, source)
     return stores.monthly_profit(
         staging.orders, staging.order_items, staging.supplies, staging.locations
@@ -31,201 +39,314 @@ def store_monthly_profit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def rolling_store_revenue(spark: SparkSession, source: str) -> DataFrame:
-    """Each store's daily revenue without gaps, with trailing and year-to-date totals."""
+    """Each store's daily revenue without gaps, with trailing and year-to-date totals.
+
+    A closed day has a row with zero revenue, so the series can be charted as it is.
+    """
     return stores.rolling_revenue(Staging(spark, source).orders)
 
 
 def store_revenue_growth(spark: SparkSession, source: str) -> DataFrame:
-    """Each store's monthly revenue against a month and a year before."""
+    """Each store's monthly revenue against a month and a year before.
+
+    Growth is a fraction: 0.1 is a tenth more. It is null where the earlier month earned nothing.
+    """
     return stores.revenue_growth(Staging(spark, source).orders)
 
 
 def store_ramp_up(spark: SparkSession, source: str) -> DataFrame:
-    """Each store's orders, customers and revenue by week since it opened."""
+    """Each store's orders, customers and revenue by week since it opened.
+
+    This lines up stores that opened at different times. Week 0 starts on the opening day, so a
+    negative week points to a wrong opening date or to trial orders.
+    """
     staging = Staging(spark, source)
     return stores.ramp_up(staging.orders, staging.locations)
 
 
 def food_drink_mix(spark: SparkSession, source: str) -> DataFrame:
-    """Each store's orders by what they hold, and how often food comes with a drink."""
+    """Each store's orders by what they hold, and how often food comes with a drink.
+
+    Every order falls into one of five classes. A low `drink_attach_rate` shows where staff could
+    offer drinks more often.
+    """
     staging = Staging(spark, source)
     return stores.order_mix(staging.orders, staging.order_items, staging.products)
 
 
 def store_hourly_demand(spark: SparkSession, source: str) -> DataFrame:
-    """Each store's orders by weekday and hour, for staffing."""
+    """Each store's orders by weekday and hour, for staffing.
+
+    Monday is weekday 1. Closed days do not lower the mean; the peak is the busiest single hour.
+    """
     return stores.hourly_demand(Staging(spark, source).timed_orders)
 
 
 def weekly_supply_usage(spark: SparkSession, source: str) -> DataFrame:
-    """Each store's weekly use and cost of every supply, for purchasing."""
+    """Each store's weekly use and cost of every supply, for purchasing.
+
+    Use is derived from what was sold and from the recipes, so it includes no waste. Weeks start on
+    Monday, and the cost of perishable supplies is shown apart as well.
+    """
     staging = Staging(spark, source)
     return stores.supply_usage(staging.order_items, staging.orders, staging.supplies)
 
 
 def order_value_percentiles(spark: SparkSession, source: str) -> DataFrame:
-    """The exact median and upper percentiles of order value, per store and for the chain."""
+    """The exact median and upper percentiles of order value, per store and for the chain.
+
+    Unlike an average, these are not moved by a few catering orders or mistyped amounts.
+    """
     return stores.value_percentiles(Staging(spark, source).orders)
 
 
-def unusual_store_days(spark: SparkSession, source: str) -> DataFrame:
-    """The days on which a store had far more or fewer orders than usual for the weekday."""
-    return stores.unusual_days(Staging(spark, source).orders)
+def unusual_store_days(spark: SparkSession, source: str, min_score: float = 5.0) -> DataFrame:
+    """The days on which a store had far more or fewer orders than usual for the weekday.
+
+    A high score suggests a local event or a doubled load, a low one an outage or a partial load.
+    Days with no orders at all are taken as closed.
+    """
+    return stores.unusual_days(Staging(spark, source).orders, min_score)
 
 
 def sales_cube(spark: SparkSession, source: str) -> DataFrame:
-    """Units, orders and revenue by month, store and product type, with every subtotal."""
+    """Units, orders and revenue by month, store and product type, with every subtotal.
+
+    Order counts cannot be added across product types, so a dashboard should look each subtotal up
+    here. `rolled_up` tells a subtotal from a row whose month, store or type is unknown.
+    """
     staging = Staging(spark, source)
     return cube.build_sales_cube(staging.order_items, staging.orders, staging.products)
 
 
 def product_margin(spark: SparkSession, source: str) -> DataFrame:
-    """Each product's unit cost, margin, units sold and profit."""
+    """Each product's unit cost, margin, units sold and profit, at today's prices and costs.
+
+    Products that never sold are listed too, since they are the first to drop from the menu.
+    """
     staging = Staging(spark, source)
     return products.margins(staging.products, staging.supplies, staging.order_items)
 
 
-def top_products_per_store(spark: SparkSession, source: str) -> DataFrame:
-    """The five best-earning products of each store and month."""
+def top_products_per_store(spark: SparkSession, source: str, places: int = 5) -> DataFrame:
+    """The best-earning products of each store and month, at list prices.
+
+    Products that tie for the last place are all listed.
+    """
     staging = Staging(spark, source)
-    return products.top_per_store(staging.order_items, staging.orders, staging.products)
+    return products.top_per_store(staging.order_items, staging.orders, staging.products, places)
+
 
+def leaderboard_streaks(spark: SparkSession, source: str, places: int = 3) -> DataFrame:
+    """How long products stay at the top of the daily leaderboard.
 
-def leaderboard_streaks(spark: SparkSession, source: str) -> DataFrame:
-    """How long products stay in the daily top three."""
+    There is a row for each unbroken run of days, which tells steady earners from one-day hits.
+    """
     staging = Staging(spark, source)
-    return products.leading_streaks(staging.order_items, staging.orders, staging.products)
+    return products.leading_streaks(staging.order_items, staging.orders, staging.products, places)
+
 
+def product_sales_gaps(spark: SparkSession, source: str, min_missed_days: int = 7) -> DataFrame:
+    """Stretches in which a store traded but did not sell a product, as leads on stock-outs.
 
-def product_sales_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """Stretches in which a store traded but did not sell a product, as leads on stock-outs."""
+    A gap lies between two sales and is measured in the days on which the store was open.
+    """
     staging = Staging(spark, source)
-    return products.sales_gaps(staging.orders, staging.order_items)
+    return products.sales_gaps(staging.orders, staging.order_items, min_missed_days)
 
 
 def product_reorder_rate(spark: SparkSession, source: str) -> DataFrame:
-    """How many of each product's buyers come back for it, and how soon."""
+    """How many of each product's buyers come back for it, and how soon.
+
+    A second helping on the same day is not coming back.
+    """
     staging = Staging(spark, source)
     return products.reorder_rates(staging.order_items, staging.orders)
 
 
 def revenue_at_sale_price(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly revenue per product at the prices in force when it was ordered."""
+    """Monthly revenue per product at the prices in force when it was ordered.
+
+    The marts use today's list price, so their past figures move with every price change. These do
+    not. Units for which the product history has no price are counted apart.
+    """
     staging = Staging(spark, source)
     return pricing.revenue_as_sold(staging.order_items, staging.timed_orders, staging.product_saves)
 
 
 def revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
-    """Each month's change in revenue, split into the effects of volume, prices and product mix."""
+    """Each month's change in revenue, split into the effects of volume, prices and product mix.
+
+    The three effects add up to the change from the month before, at the prices then in force.
+    """
     return pricing.revenue_bridge(revenue_at_sale_price(spark, source))
 
 
 def price_elasticity(spark: SparkSession, source: str) -> DataFrame:
-    """How each repriced product's share of daily sales responds to its price."""
+    """How each repriced product's share of daily sales responds to its price.
+
+    An `elasticity` of -1.5 says that a price 1% higher went with a share 1.5% lower.
+    """
     staging = Staging(spark, source)
     return pricing.elasticities(staging.order_items, staging.orders, staging.product_saves)
 
 
-def basket_pairs(spark: SparkSession, source: str) -> DataFrame:
-    """Products that are ordered together, with confidence and lift, for designing combos."""
-    return baskets.product_pairs(Staging(spark, source).order_items)
+def basket_pairs(spark: SparkSession, source: str, min_baskets: int = 2) -> DataFrame:
+    """Products that are ordered together, with confidence and lift, for designing combos.
+
+    `confidence` is the share of the orders with product a that also have b. A `lift` above 1 means
+    that the two meet more often than their popularity alone explains.
+    """
+    return baskets.product_pairs(Staging(spark, source).order_items, min_baskets)
 
 
 def product_centrality(spark: SparkSession, source: str) -> DataFrame:
-    """How central each product is in the network of things ordered together."""
+    """How central each product is in the network of things ordered together.
+
+    A product scores high if it accompanies others that score high, so running out of it would
+    affect many kinds of order. The scores add up to 1.
+    """
     return baskets.centrality(Staging(spark, source).order_items)
 
 
-def frequent_product_sets(spark: SparkSession, source: str) -> DataFrame:
-    """Every combination of products, of any size, that is often ordered together."""
-    return baskets.frequent_sets(Staging(spark, source).order_items)
+def frequent_product_sets(
+    spark: SparkSession, source: str, min_baskets: int = 5, min_support: float = 0.002
+) -> DataFrame:
+    """Every combination of products, of any size, that is often ordered together.
+
+    Often means in `min_baskets` orders and in the share `min_support` of all orders with items.
+    """
+    return baskets.frequent_sets(Staging(spark, source).order_items, min_baskets, min_support)
+
 
+def menu_reach(spark: SparkSession, source: str, size: int = 10) -> DataFrame:
+    """A short menu, as for a kiosk, that offers most customers something they have bought before.
 
-def menu_reach(spark: SparkSession, source: str) -> DataFrame:
-    """A ten-product menu that offers most customers something they have bought before."""
+    The picks come in order, each with the number of customers that it wins.
+    """
     staging = Staging(spark, source)
-    return baskets.short_menu(staging.orders, staging.order_items)
+    return baskets.short_menu(staging.orders, staging.order_items, size)
 
 
 def customer_order_sequence(spark: SparkSession, source: str) -> DataFrame:
-    """Each customer's orders oldest first, with the gaps between them and the spend so far."""
+    """Each customer's orders oldest first, with the gaps between them and the spend so far.
+
+    Unlike the order mart's numbers, which start at the newest order, these stay as orders arrive.
+    """
     return customers.order_sequence(Staging(spark, source).timed_orders)
 
 
 def customer_rfm(spark: SparkSession, source: str) -> DataFrame:
-    """Every buying customer scored from 1 to 5 on recency, frequency and spend."""
+    """Every buying customer scored from 1 to 5 on recency, frequency and spend, for campaigns.
+
+    A 5 is better than at least four fifths of all customers, and equal values score alike.
+    """
     return customers.rfm_scores(Staging(spark, source).orders)
 
 
 def customer_favorites(spark: SparkSession, source: str) -> DataFrame:
-    """Each customer's usual store and favorite product."""
+    """Each customer's usual store and favorite product, for personal offers.
+
+    These are the store with most of their orders and the product with most of their units.
+    """
     staging = Staging(spark, source)
     return customers.favorites(staging.orders, staging.order_items)
 
 
 def spend_concentration(spark: SparkSession, source: str) -> DataFrame:
-    """All customers ranked by lifetime spend, with the share of takings down to each rank."""
+    """All customers ranked by lifetime spend, with the share of takings down to each rank.
+
+    This shows how much the chain depends on its best customers. Those whose refunds cancel out
+    their spend are left out.
+    """
     return customers.spend_ranking(Staging(spark, source).orders)
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
-    """How many of each month's first-time customers return, and their spend per head."""
+    """How many of each month's first-time customers return, and their spend per head.
+
+    `value_per_customer` accumulates over the months, to be set against the cost of winning one.
+    """
     return retention.cohorts(Staging(spark, source).orders)
 
 
 def customer_lifecycle(spark: SparkSession, source: str) -> DataFrame:
-    """New, retained, reactivated and lapsed customers, month by month."""
+    """New, retained, reactivated and lapsed customers, month by month.
+
+    Together they explain why the number of active customers differs from the month before.
+    """
     return retention.lifecycle(Staging(spark, source).orders)
 
 
 def rolling_active_customers(spark: SparkSession, source: str) -> DataFrame:
-    """The exact number of customers of each day and of the trailing 7 and 28 days."""
+    """The exact number of customers of each day and of the trailing 7 and 28 days.
+
+    Someone who comes daily counts once in a span, so these cannot be summed from daily counts.
+    """
     return retention.active_customers(Staging(spark, source).orders)
 
 
 def duplicate_customer_names(spark: SparkSession, source: str) -> DataFrame:
-    """Accounts that may be one person's, because their names differ by one character at most."""
+    """Accounts that may be one person's, because their names differ by one character at most.
+
+    Case and spacing are ignored, as are short names such as "Guest". Each account with a match is
+    listed once, with the number of its matches and one of them.
+    """
     return identity.name_matches(Staging(spark, source).customers)
 
 
+def linked_customer_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Chains of linked accounts resolved into groups, each with its combined spend.
+
+    Every account has a row. Its `group_id` is the least id that it is connected to, or its own.
+    """
+    staging = Staging(spark, source)
+    links = staging.raw("raw_customer_links")
+    return identity.linked_groups(staging.customers, links, staging.orders)
+
+
 def approx_order_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimated monthly percentiles of order value."""
+    """Estimated monthly percentiles of order value, from one scan and hardly any shuffle."""
     return sketches.order_quantiles(Staging(spark, source).orders)
 
 
 def approx_store_overlap(spark: SparkSession, source: str) -> DataFrame:
-    """About how many customers each pair of stores shares."""
+    """About how many customers each pair of stores shares, to see which stores compete."""
     return sketches.store_overlap(Staging(spark, source).orders)
 
 
 def approx_distinct_customers(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Store a customer sketch per store and month, and estimate all totals from those alone."""
+    """Store a customer sketch per store and month, and estimate all totals from those alone.
+
+    The table `customer_sketches` answers any other grouping too, without reading the orders again.
+    """
     summaries = sketches.customer_summaries(Staging(spark, source).orders)
     table = open_warehouse(spark, target).table("customer_sketches").overwrite(summaries)
     return sketches.distinct_customers(table.read())
 
 
-def approx_heavy_hitters(spark: SparkSession, source: str) -> DataFrame:
-    """The products, orders and customers that hold at least 1% of a fact table."""
+def approx_heavy_hitters(spark: SparkSession, source: str, min_percent: int = 1) -> DataFrame:
+    """The products, orders and customers that hold a large share of a fact table.
+
+    A newcomer on this list is often a placeholder id or a till that repeats itself.
+    """
     staging = Staging(spark, source)
     hitters = {
-        f"{table}.{column}": sketches.heavy_hitters(staging.raw(table), column)
+        f"{table}.{column}": sketches.heavy_hitters(staging.raw(table), column, min_percent)
         for table, column in _FACT_KEYS
     }
     return stack(hitters, "column_name")
 
 
-def linked_customer_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Chains of linked accounts resolved into groups, each with its combined spend."""
-    staging = Staging(spark, source)
-    links = staging.raw("raw_customer_links")
-    return identity.linked_groups(staging.customers, links, staging.orders)
-
+def sample_customers(
+    spark: SparkSession, source: str, target: str | None = None, share: float = 0.1
+) -> DataFrame:
+    """Store some of the customers with all their orders and items; return their row counts.
 
-def sample_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store a tenth of the customers with all their orders and items; return their row counts."""
+    Histories stay whole, so per-customer figures in the copy equal those in the full data.
+    """
     raw_area = open_warehouse(spark, target)
-    sampling.write_customer_sample(Staging(spark, source), raw_area)
+    sampling.write_customer_sample(Staging(spark, source), raw_area, share)
     return sampling.rows_per_customer(Staging(spark, raw_area.location))

@@ -9,7 +9,7 @@ from tillroll.storage.tables import Warehouse
 
 
 def write_customer_sample(
-    staging: Staging, raw_area: Warehouse, share: float = 0.1, seed: int = 0
+    staging: Staging, raw_area: Warehouse, share: float, seed: int = 0
 ) -> None:
     """Store the raw customers, orders and items of a share of the customers.
 

@@ -52,7 +52,7 @@ def order_quantiles(orders: DataFrame, percents: tuple[int, ...] = (50, 90, 99))
     )
 
 
-def heavy_hitters(table: DataFrame, column: str, min_percent: int = 1) -> DataFrame:
+def heavy_hitters(table: DataFrame, column: str, min_percent: int) -> DataFrame:
     """The values that fill at least `min_percent` of a column's non-null rows, with their counts.
 
     One scan keeps a fixed number of counters, among which every such value is sure to remain. A

@@ -1,5 +1,6 @@
-WITH customers AS (SELECT list(DISTINCT order_month) AS active FROM ${_customer_orders} GROUP BY customer_id),
-calendar AS (
+WITH customers AS (
+    SELECT list(DISTINCT order_month) AS active FROM ${_customer_orders} GROUP BY customer_id
+), calendar AS (
     SELECT unnest(generate_series(min(list_min(active)), max(list_max(active)), INTERVAL 1 MONTH))
                ::DATE AS order_month
     FROM customers

@@ -6,7 +6,8 @@ WITH selling AS (
     WHERE order_date IS NOT NULL
 )
 SELECT selling.*, count(*) AS missed_days
-FROM selling JOIN (SELECT DISTINCT location_id, order_date FROM ${_store_orders}) USING (location_id)
+FROM selling
+JOIN (SELECT DISTINCT location_id, order_date FROM ${_store_orders}) USING (location_id)
 WHERE order_date > last_sold AND order_date < next_sold
 GROUP BY ALL
 HAVING count(*) >= 7

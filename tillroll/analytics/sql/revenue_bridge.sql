@@ -7,7 +7,8 @@ WITH priced AS (
                AS price_effect
     FROM priced now
     LEFT JOIN priced base
-        ON base.product_id = now.product_id AND base.order_month + INTERVAL 1 MONTH = now.order_month
+        ON base.product_id = now.product_id
+        AND base.order_month + INTERVAL 1 MONTH = now.order_month
     GROUP BY ALL
 )
 SELECT now.order_month, now.revenue::DECIMAL(26, 2) AS revenue,

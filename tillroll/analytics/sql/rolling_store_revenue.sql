@@ -1,5 +1,6 @@
-WITH daily AS (SELECT location_id, order_date, sum(amount) AS amount FROM ${_store_orders} GROUP BY ALL),
-calendar AS (
+WITH daily AS (
+    SELECT location_id, order_date, sum(amount) AS amount FROM ${_store_orders} GROUP BY ALL
+), calendar AS (
     SELECT location_id,
            unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS today
     FROM daily GROUP BY location_id

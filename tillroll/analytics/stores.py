@@ -215,7 +215,7 @@ def value_percentiles(orders: DataFrame, percents: tuple[int, ...] = (50, 90, 99
     )
 
 
-def unusual_days(orders: DataFrame, min_score: float = 5.0) -> DataFrame:
+def unusual_days(orders: DataFrame, min_score: float) -> DataFrame:
     """The days whose order count is far from the store's usual one for that weekday.
 
     The score counts median absolute deviations from the median; unlike a mean and a standard

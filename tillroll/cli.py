@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillroll.jobs import JOBS
+from tillroll.jobs import JOBS, OptionError, options_of, read_options
 from tillroll.models import unstored
 from tillroll.models.staging import DEFAULT_RULES, Staging, StagingRules
 from tillroll.plans import backfill, build, gate, publish, refresh
@@ -29,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.command(options) or 0
-    except (SourceError, FileNotFoundError, argparse.ArgumentError) as error:
+    except (SourceError, FileNotFoundError, OptionError) as error:
         print(f"tillroll: {error}", file=sys.stderr)
         return 2
 
@@ -40,13 +40,20 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:30}{job.__doc__.splitlines()[0]}")
 
 
+def _describe(options: argparse.Namespace) -> None:
+    """Say what a job does, and list its options with their defaults."""
+    print(inspect.getdoc(JOBS[options.job]))
+    for name, option in options_of(options.job).items():
+        print(f"  --set {name}={option.default}")
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run one job, and show its first rows or write them all to a new Parquet folder."""
-    job = JOBS[options.job]
-    if options.target and "target" not in inspect.signature(job).parameters:
-        raise argparse.ArgumentError(None, f"{options.job} stores no tables; use --output")
-    stored_in = {"target": options.target} if options.target else {}
-    _deliver(job(job_session(), options.source, **stored_in), options.output)
+    texts = dict(setting.partition("=")[::2] for setting in options.set)
+    if options.target:
+        texts["target"] = options.target
+    arguments = read_options(options.job, texts)
+    _deliver(JOBS[options.job](job_session(), options.source, **arguments), options.output)
 
 
 def _load_csv(options: argparse.Namespace) -> None:
@@ -101,9 +108,11 @@ def _backfill(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Bring a live table up to date with the files in an inbox."""
-    job = LIVE_TABLES[options.table].writer(options.inbox, _staging(options), _warehouse(options))
-    if options.keep_running:
-        runner.keep_running(job_session(), job).awaitTermination()
+    job = LIVE_TABLES[options.table].writer(
+        options.inbox, _staging(options), _warehouse(options), options.files_per_batch
+    )
+    if options.every:
+        runner.keep_running(job_session(), job, options.every).awaitTermination()
     else:
         runner.catch_up(job_session(), job)
 
@@ -147,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("list", _list)
+    add("describe", _describe).add_argument("job", choices=JOBS, metavar="job")
     add("refresh", _refresh, target)
     add("sql", _sql, target, output).add_argument("query")
     add("publish", _publish, target).add_argument("database")
@@ -155,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     running = add("run", _run, source, output)
     running.add_argument("job", choices=JOBS, metavar="job")
     running.add_argument("--target", help="folder in which to keep the tables that the job stores")
+    running.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
 
     checking = add("check", _check, target)
     checking.add_argument("--store-failures", action="store_true", help="keep the offending rows")
@@ -181,7 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     streaming = add("stream", _stream, source, target, rules)
     streaming.add_argument("table", choices=LIVE_TABLES)
     streaming.add_argument("--inbox", required=True, help="holds a folder per arriving raw table")
-    streaming.add_argument("--keep-running", action="store_true", help="wait for more files")
+    streaming.add_argument("--every", type=int, metavar="SECONDS", help="keep looking for files")
+    streaming.add_argument("--files-per-batch", type=int, help="work off a backlog in pieces")
     return parser
 
 

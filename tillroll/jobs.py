@@ -1,7 +1,9 @@
 """Every ready-made job by name. Each takes a session and a source, and returns a DataFrame."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -20,3 +22,37 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# How to read the text of an option, by the type of its parameter.
+_READERS: dict[Any, Callable[[str], Any]] = {
+    bool: lambda text: bool(("false", "true").index(text.lower())),
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    float: float,
+    int: int,
+    str: str,
+    str | None: str,
+}
+
+
+class OptionError(ValueError):
+    """A job was given an option that it does not have, or a value that it cannot read."""
+
+
+def options_of(job: str) -> dict[str, inspect.Parameter]:
+    """The optional parameters of a job that can be given as text."""
+    parameters = list(inspect.signature(JOBS[job]).parameters.values())[2:]
+    return {option.name: option for option in parameters if option.annotation in _READERS}
+
+
+def read_options(job: str, texts: Mapping[str, str]) -> dict[str, Any]:
+    """Keyword arguments for a job, from their values as text."""
+    known, arguments = options_of(job), {}
+    for name, text in texts.items():
+        if name not in known:
+            raise OptionError(f"{job} has no option {name}; it has {', '.join(known) or 'none'}")
+        try:
+            arguments[name] = _READERS[known[name].annotation](text)
+        except ValueError as error:
+            raise OptionError(f"{text!r} is not a valid {name}") from error
+    return arguments

@@ -16,7 +16,10 @@ DEMAND_CUTOFF = date(2024, 12, 4)
 
 
 def churn_scores(spark: SparkSession, source: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
-    """The chance that each customer places no order in the next 90 days, and whether they did."""
+    """The chance that each customer places no order in the next 90 days, and whether they did.
+
+    Customers with a high chance and a high past spend are the ones to win back.
+    """
     orders = Staging(spark, source).orders
     actual = outlook.outcomes(orders, cutoff).select("customer_id", "churned")
     return actual.join(outlook.predict_churn(orders, cutoff), "customer_id")
@@ -25,19 +28,29 @@ def churn_scores(spark: SparkSession, source: str, cutoff: date = CUSTOMER_CUTOF
 def future_customer_spend(
     spark: SparkSession, source: str, cutoff: date = CUSTOMER_CUTOFF
 ) -> DataFrame:
-    """Each customer's spend in the last 90 days, and their actual and predicted in the next."""
+    """Each customer's spend in the last 90 days, and their actual and predicted in the next.
+
+    This extends lifetime value forward, to decide what keeping a customer is worth.
+    """
     orders = Staging(spark, source).orders
     actual = outlook.outcomes(orders, cutoff).drop("churned")
     return actual.join(outlook.predict_spend(orders, cutoff), "customer_id")
 
 
 def customer_segments(spark: SparkSession, source: str) -> DataFrame:
-    """Five customer segments, learned from recency, frequency and spend."""
+    """Five customer segments, learned from recency, frequency and spend.
+
+    Segment 0 spends the least and segment 4 the most.
+    """
     return segments.segment_customers(Staging(spark, source).orders)
 
 
 def similar_customers(spark: SparkSession, source: str) -> DataFrame:
-    """For each customer who has had ten products or more, five who buy the most similar ones."""
+    """For each customer who has had ten products or more, five who buy the most similar ones.
+
+    `similarity` is the exact share of their combined products that both have had. The search is
+    approximate, so a closer customer is sometimes missed.
+    """
     staging = Staging(spark, source)
     return tastes.lookalikes(staging.orders, staging.order_items)
 
@@ -45,13 +58,19 @@ def similar_customers(spark: SparkSession, source: str) -> DataFrame:
 def product_recommendations(
     spark: SparkSession, source: str, cutoff: date = CUSTOMER_CUTOFF
 ) -> DataFrame:
-    """Ten menu products for each customer that suit their taste and that they have not tried."""
+    """Ten menu products for each customer that suit their taste and that they have not tried.
+
+    `pick_rank` 1 is the best. Only products that somebody bought before the cutoff are offered.
+    """
     staging = Staging(spark, source)
     return tastes.recommend_products(staging.orders, staging.order_items, staging.products, cutoff)
 
 
 def product_substitutes(spark: SparkSession, source: str) -> DataFrame:
-    """Three products to offer in place of each one, should it be sold out."""
+    """Three products to offer in place of each one, should it be sold out.
+
+    A substitute has the same type and shares the product's buyers, but not its baskets.
+    """
     staging = Staging(spark, source)
     return substitutes.find_substitutes(staging.orders, staging.order_items, staging.products)
 
@@ -59,17 +78,26 @@ def product_substitutes(spark: SparkSession, source: str) -> DataFrame:
 def store_demand_forecast(
     spark: SparkSession, source: str, cutoff: date = DEMAND_CUTOFF
 ) -> DataFrame:
-    """Each store's daily orders for four weeks: actual, as in the last week, and as forecast."""
+    """Each store's daily orders for four weeks: actual, as in the last week, and as forecast.
+
+    Repeating the last week is what a manager would do unaided, so it is the figure to beat.
+    """
     return demand.backtest(Staging(spark, source).orders, cutoff)
 
 
 def store_opening_impact(spark: SparkSession, source: str) -> DataFrame:
-    """Each new store's first twelve weeks of revenue, split into added and taken from others."""
+    """Each new store's first twelve weeks of revenue, split into added and taken from others.
+
+    The split is an estimate from customers who switched stores, and comes with its standard error.
+    """
     staging = Staging(spark, source)
     return openings.opening_impact(staging.timed_orders, staging.locations)
 
 
 def odd_order_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Every order scored by how unusual it is, with the trait that stands out most."""
+    """Every order scored by how unusual it is, with the trait that stands out most.
+
+    Sort by `odd_score` to get a work list of possible till errors and fraud.
+    """
     staging = Staging(spark, source)
     return anomalies.score_orders(staging.timed_orders, staging.order_items, staging.products)

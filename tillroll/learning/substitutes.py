@@ -12,6 +12,7 @@ from tillroll.functions.money import ratio
 from tillroll.models.order_items import sales
 from tillroll.operators import itemsets
 from tillroll.operators.graphs import both_ways
+from tillroll.operators.skew import balanced_join
 
 # Added to both the observed and the expected count, so that little evidence gives a lift near 1.
 _SMOOTHING = 10
@@ -26,11 +27,11 @@ def find_substitutes(
     a basket. The `score` is the buyer lift, lowered where the basket lift exceeds it, which marks
     a side order, and where the prices differ.
     """
-    histories = itemsets.weighted_sets(
-        sales(items, orders, "customer_id"), "customer_id", "product_id"
-    )
+    on_menu = balanced_join(items, products, "product_id", "left_semi")
+    purchases = sales(on_menu, orders, "customer_id")
+    histories = itemsets.weighted_sets(purchases, "customer_id", "product_id")
     by_chance = F.col("pair_count") / F.col("lift")
-    together = product_pairs(items).select(
+    together = product_pairs(on_menu, min_baskets=2).select(
         F.col("product_a").alias("a"),
         F.col("product_b").alias("b"),
         _lift(F.col("pair_count"), by_chance).alias("basket_lift"),

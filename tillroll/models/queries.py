@@ -47,45 +47,61 @@ def stg_supplies(
 
 
 def mart_locations(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The location dimension."""
+    """The location dimension: every store with its tax rate and opening day."""
     return _stored(stg_locations(spark, source), target, "locations")
 
 
 def mart_products(
     spark: SparkSession, source: str, target: str | None = None, rules: StagingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The product dimension."""
+    """The product dimension: the menu with dollar prices and food and drink flags."""
     return _stored(stg_products(spark, source, rules), target, "products")
 
 
 def mart_supplies(
     spark: SparkSession, source: str, target: str | None = None, rules: StagingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The supply dimension."""
+    """The supply dimension: what one unit of each product uses, and at what cost."""
     return _stored(stg_supplies(spark, source, rules), target, "supplies")
 
 
 def mart_order_items(
     spark: SparkSession, source: str, target: str | None = None, rules: StagingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Every unit sold, with its order date, product details and supply cost."""
+    """Every unit sold, with its order date, product details and supply cost.
+
+    This is the finest grain of the warehouse. A unit whose order or product is unknown stays, with
+    nulls for what they would have told.
+    """
     return _stored(unstored.order_items(Staging(spark, source, rules)), target, "order_items")
 
 
 def mart_orders(
     spark: SparkSession, source: str, target: str | None = None, rules: StagingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each order with its cost, item counts, flags and number in its customer's history."""
+    """Each order with its cost, item counts, flags and number in its customer's history.
+
+    Number 1 is the customer's newest order. What comes from the items is null, not zero, for an
+    order that has none.
+    """
     return _stored(unstored.orders(Staging(spark, source, rules)), target, "orders")
 
 
 def mart_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Each customer's lifetime orders, dates and spend, labelled new or returning."""
+    """Each customer's lifetime orders, dates and spend, labelled new or returning.
+
+    A customer is returning from their second distinct order on. One who never ordered is new, with
+    null figures.
+    """
     return _stored(unstored.customers(Staging(spark, source)), target, "customers")
 
 
 def mart_daily_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The daily product leaderboard, sorted by day and rank."""
+    """The daily product leaderboard, sorted by day and rank.
+
+    Every product that sold on a day is ranked by its revenue at list price. Units without a dated
+    order are ranked in a group of their own, which comes last.
+    """
     leaderboard = unstored.daily_sales(Staging(spark, source))
     return in_leaderboard_order(_stored(leaderboard, target, "daily_sales"))
 

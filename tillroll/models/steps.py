@@ -160,9 +160,7 @@ def customer_type_label(spark: SparkSession, source: str) -> DataFrame:
 
 def daily_product_sales(spark: SparkSession, source: str) -> DataFrame:
     """The leaderboard before it is ranked."""
-    staging = Staging(spark, source)
-    units = daily_sales.dated_priced_units(staging.order_items, staging.orders, staging.products)
-    return daily_sales.daily_totals(units)
+    return daily_sales.daily_totals(unstored.dated_units(Staging(spark, source)))
 
 
 def daily_product_rank(spark: SparkSession, source: str) -> DataFrame:

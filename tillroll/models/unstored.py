@@ -3,6 +3,8 @@
 Each takes the shortest way from staging and opens only the raw tables that it needs.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 
 from tillroll.models.customers import build_customers
@@ -36,22 +38,30 @@ def customers(staging: Staging) -> DataFrame:
     return build_customers(staging.customers, staging.orders)
 
 
+def dated_units(staging: Staging) -> DataFrame:
+    """The part of the item mart that the leaderboard reads."""
+    return dated_priced_units(staging.order_items, staging.orders, staging.products)
+
+
 def daily_sales(staging: Staging) -> DataFrame:
     """The daily leaderboard."""
-    return build_daily_sales(
-        dated_priced_units(staging.order_items, staging.orders, staging.products)
-    )
+    return build_daily_sales(dated_units(staging))
+
+
+_MARTS: dict[str, Callable[[Staging], DataFrame]] = {
+    "locations": lambda staging: staging.locations,
+    "products": lambda staging: staging.products,
+    "supplies": lambda staging: staging.supplies,
+    "order_items": order_items,
+    "orders": orders,
+    "customers": customers,
+    "daily_sales": daily_sales,
+}
 
 
-def all_models(staging: Staging) -> dict[str, DataFrame]:
-    """Every staging view and mart by name."""
+def models(staging: Staging, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Some staging views and marts by name."""
     return {
-        **{view: staging.model(view) for view in STAGING_VIEWS},
-        "locations": staging.locations,
-        "products": staging.products,
-        "supplies": staging.supplies,
-        "order_items": order_items(staging),
-        "orders": orders(staging),
-        "customers": customers(staging),
-        "daily_sales": daily_sales(staging),
+        name: staging.model(name) if name in STAGING_VIEWS else _MARTS[name](staging)
+        for name in names
     }

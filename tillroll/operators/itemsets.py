@@ -10,18 +10,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import union_all
+from tillroll.operators.skew import balanced_join
 from tillroll.storage.scratch import materialize
 
 
-def sets_per_owner(rows: DataFrame, owner: str, item: str) -> DataFrame:
-    """Each non-null owner with the sorted, distinct, non-null `items` of its rows."""
-    items = F.sort_array(F.collect_set(item)).alias("items")
-    return rows.dropna(subset=[owner, item]).groupBy(owner).agg(items)
+def sets_per_owner(rows: DataFrame, owner: str, item: str, min_rows: int = 1) -> DataFrame:
+    """Each non-null owner with the sorted, distinct, non-null `items` of its rows.
+
+    An item with fewer than `min_rows` rows cannot be in that many sets, and is left out so that
+    stray codes do not swell them. Its owner stays, if need be with an empty set.
+    """
+    members = rows.select(owner, item).dropna()
+    if min_rows > 1:
+        common = materialize(members.groupBy(item).count().where(F.col("count") >= min_rows))
+        members = balanced_join(members, common, item, "left").withColumn(
+            item, F.when(F.col("count").isNotNull(), F.col(item))
+        )
+    return members.groupBy(owner).agg(F.sort_array(F.collect_set(item)).alias("items"))
 
 
-def weighted_sets(rows: DataFrame, owner: str, item: str) -> DataFrame:
+def weighted_sets(rows: DataFrame, owner: str, item: str, min_rows: int = 1) -> DataFrame:
     """The distinct sets that the owners have, computed once."""
-    sets = sets_per_owner(rows, owner, item)
+    sets = sets_per_owner(rows, owner, item, min_rows)
     return materialize(sets.groupBy("items").agg(F.count("*").alias("weight")))
 
 

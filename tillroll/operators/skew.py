@@ -116,7 +116,7 @@ def salted_join(
         return left.join(right, key, how)
 
     left = _salted(left, key, salts, spread=hot_left, copied=hot_right)
-    right = _salted(right, key, salts, spread=hot_right, copied=_not_null(hot_left))
+    right = _salted(right, key, salts, spread=hot_right, copied=hot_left)
     joined = left.join(right.withColumn("_matched", F.lit(True)), [key, "_salt"], how)
     if hot_right:
         # A copy may find nothing under its salt, but the row has its partners under the others.
@@ -150,13 +150,15 @@ def unfold_copies(folded: DataFrame) -> DataFrame:
 def _salted(rows: DataFrame, key: str, salts: int, spread: HotKeys, copied: HotKeys) -> DataFrame:
     salt = F.lit(0)
     if spread:
-        # The partition number parts exact copies. Unlike a random number or a row position, it is
-        # the same when a lost task is run again.
+        # The partition number parts exact copies that come from different tasks. Unlike a random
+        # number or a row position, it is the same when a lost task is run again.
         scattered = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
         salt = F.when(is_hot(key, spread), scattered).otherwise(salt)
     rows = rows.withColumn("_salt", salt)
     if copied:
-        last_salt = F.when(is_hot(key, copied), salts - 1).otherwise(F.col("_salt"))
+        # This is needed even if only null is hot: Spark would drop a constant salt from the join.
+        has_partners = F.col(key).isin(_not_null(copied))
+        last_salt = F.when(has_partners, salts - 1).otherwise(F.col("_salt"))
         rows = rows.withColumn("_salt", F.explode(F.sequence("_salt", last_salt)))
     return rows
 

@@ -125,11 +125,12 @@ def _by_blocks(
     # A struct joins on null fields too and lets the last window reuse the join's shuffle. Its
     # hash comes first because Spark sorts much faster on a number.
     place = ["_block_hash", "_block"]
-    block = F.struct(*keys, F.when(is_cut, F.struct(*blocks)).alias("_position"))
-    placed = rows.withColumn("_block", block).withColumn("_block_hash", F.xxhash64("_block"))
+    placed = rows.withColumn("_block", F.when(is_cut, F.struct(*keys, *blocks))).withColumn(
+        "_block_hash", F.xxhash64(*keys, "_block")
+    )
 
     across = Window.partitionBy(*[F.col("_block")[key] for key in keys]).orderBy("_block")
-    within = Window.partitionBy(*place).orderBy(*order)
+    within = Window.partitionBy(*place, *keys).orderBy(*order)
     summaries, inherited, finished = [], {}, {}
     for name, function in functions.items():
         carrier = f"_inherited_{name}"

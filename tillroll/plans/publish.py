@@ -7,9 +7,11 @@ from tillroll.storage.tables import Warehouse
 
 
 def attach(warehouse: Warehouse) -> None:
-    """Give this session the staging views and stored marts of a warehouse built by any session."""
+    """Give this session the staging views and all stored tables of a built warehouse."""
     for name, model in stored_models(warehouse).items():
         model.createOrReplaceTempView(name)
+    for name in set(warehouse.table_names()).difference(mart.name for mart in MARTS):
+        warehouse.table(name).read().createOrReplaceTempView(name)
 
 
 def publish_marts(warehouse: Warehouse, database: str) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import wall_clock
 from tillroll.models import unstored
 from tillroll.models.catalog import WAVES
+from tillroll.models.daily_sales import build_daily_sales
 from tillroll.models.history import order_versions, product_versions
 from tillroll.models.staging import Staging
 from tillroll.plans import backfill, build, changes, gate, history, refresh
@@ -24,7 +25,11 @@ _AUDIT_TIME = datetime(2025, 1, 3, 3)
 
 
 def full_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild all views, marts and the check report; return each model's control figures."""
+    """Rebuild all views, marts and the check report; return each model's control figures.
+
+    This is the nightly job. The row counts and money totals are there to be compared with the last
+    night's. Failed checks are stored in `quality_report` and stop nothing.
+    """
     return build.build_warehouse(Staging(spark, source), open_warehouse(spark, target))
 
 
@@ -34,7 +39,11 @@ def gated_build(
     target: str | None = None,
     failure_limit: float = gate.FAILURE_LIMIT,
 ) -> DataFrame:
-    """Build and check model by model. The build has failed if any model's status is 'failed'."""
+    """Build and check model by model. The build has failed if any model's status is 'failed'.
+
+    A model fails if one check finds more faults than `failure_limit` times its rows, and only warns
+    below that. Whatever reads a failed model is skipped and keeps its last good table.
+    """
     warehouse = open_warehouse(spark, target)
     return gate.build_gated(Staging(spark, source), warehouse, failure_limit).report(spark)
 
@@ -55,7 +64,11 @@ def resume_build(spark: SparkSession, source: str, target: str | None = None) ->
 
 
 def merge_order_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the raw orders as `current_orders`, then merge the change log into that table."""
+    """Store the raw orders as `current_orders`, then merge the change log into that table.
+
+    The latest change of an order decides its fate, in whatever order the changes arrived. Readers
+    see the table without the batch or with all of it.
+    """
     orders = open_warehouse(spark, target).table("current_orders")
     orders.overwrite(read_raw(spark, source, "raw_orders"))
     return changes.merge_changes(orders, read_raw(spark, source, "raw_order_changes")).read()
@@ -72,7 +85,11 @@ def refresh_order_items_mart(
 
 
 def refresh_orders_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the order mart, then refresh it from the change log."""
+    """Store the order mart, then refresh it from the change log.
+
+    Order numbers start at the newest order, so every customer who gained or lost one is renumbered.
+    The result is what a rebuild from the changed orders would give.
+    """
     staging = Staging(spark, source)
     mart = open_warehouse(spark, target).table("orders")
     mart.overwrite(unstored.orders(staging))
@@ -82,7 +99,10 @@ def refresh_orders_mart(spark: SparkSession, source: str, target: str | None = N
 def refresh_customers_mart(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Store the customer mart, then refresh it from the change log."""
+    """Store the customer mart, then refresh it from the change log.
+
+    Only customers with a changed order are recomputed; an order that changed hands affects two.
+    """
     staging = Staging(spark, source)
     mart = open_warehouse(spark, target).table("customers")
     mart.overwrite(unstored.customers(staging))
@@ -90,11 +110,18 @@ def refresh_customers_mart(
 
 
 def refresh_daily_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the daily leaderboard, then restate the days that the change log touches."""
+    """Store the daily leaderboard, then restate the days that the change log touches.
+
+    Units move with their order: to its new day, or to the undated rows if it was deleted.
+    """
     staging = Staging(spark, source)
-    mart = open_warehouse(spark, target).table("daily_sales")
-    mart.overwrite(unstored.daily_sales(staging))
-    return refresh.refresh_leaderboard(mart, staging, staging.raw("raw_order_changes")).read()
+    warehouse = open_warehouse(spark, target)
+    units = warehouse.table("dated_units").overwrite(unstored.dated_units(staging))
+    mart = warehouse.table("daily_sales").overwrite(build_daily_sales(units.read()))
+
+    log = staging.raw("raw_order_changes")
+    refresh.refresh_dated_units(units, staging, log)
+    return refresh.refresh_leaderboard(mart, units.read(), staging, log).read()
 
 
 def backfill_order_items(
@@ -103,7 +130,11 @@ def backfill_order_items(
     target: str | None = None,
     ranges: tuple[backfill.Months, ...] = (_FIRST_LOAD, _BACKFILL),
 ) -> DataFrame:
-    """Fill the monthly item mart with one run per range of months; return its months."""
+    """Fill the monthly item mart with one run per range of months; return its months.
+
+    By default a first load is followed by a backfill that overlaps it. Each month is listed with
+    its units, its revenue and the run that last wrote it.
+    """
     table = backfill.monthly_item_table(open_warehouse(spark, target))
     order_items = unstored.order_items(Staging(spark, source))
     for months in ranges:
@@ -112,7 +143,11 @@ def backfill_order_items(
 
 
 def order_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the order change log as versions with validity intervals."""
+    """Store the order change log as versions with validity intervals.
+
+    A version holds from `valid_from` until just before `valid_to`, so an auditor can see what an
+    order said at any moment. A deleted order has no current version.
+    """
     versions = order_versions(read_raw(spark, source, "raw_order_changes"))
     return open_warehouse(spark, target).table("order_history").overwrite(versions).read()
 
@@ -130,7 +165,11 @@ def product_history(
     target: str | None = None,
     first_load_end: datetime = _FIRST_HISTORY_LOAD_END,
 ) -> DataFrame:
-    """Store the product history up to `first_load_end`, then merge the later saves into it."""
+    """Store the product history up to `first_load_end`, then merge the later saves into it.
+
+    Saves that leave name, type and price as they were do not start a version, so the table lists
+    just the changes that matter to reports.
+    """
     saves = Staging(spark, source).product_saves
     is_early = F.col("valid_from") < wall_clock(first_load_end)
     table = open_warehouse(spark, target).table("product_history")

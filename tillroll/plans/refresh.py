@@ -1,10 +1,12 @@
 """Bringing stored marts up to date after order changes, without rebuilding them.
 
-Each refresh takes the raw orders that the mart was built from and the changes since. It finds
-the customers or days that those touch, recomputes just these from the changed orders, and
-commits them in place of their stored rows. Running it again writes the same rows again.
+Each refresh takes the raw orders that the mart was built from and all changes since. It finds the
+orders, customers or days that those touch, recomputes just these, and commits them in place of
+their stored rows. Running it again writes the same rows again.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,68 +30,84 @@ from tillroll.storage.tables import StoredTable, Warehouse
 
 def refresh_warehouse(warehouse: Warehouse, staging: Staging, changes: DataFrame) -> None:
     """Refresh every mart that depends on orders."""
-    refresh_order_items(warehouse.table("order_items"), staging, changes)
+    order_items = refresh_order_items(warehouse.table("order_items"), staging, changes)
+    refresh_leaderboard(warehouse.table("daily_sales"), order_items.read(), staging, changes)
     refresh_orders(warehouse.table("orders"), staging, changes)
     refresh_customers(warehouse.table("customers"), staging, changes)
-    refresh_leaderboard(warehouse.table("daily_sales"), staging, changes)
 
 
 def refresh_order_items(mart: StoredTable, staging: Staging, changes: DataFrame) -> StoredTable:
     """Recompute the units of the changed orders, whose day may have moved, come or gone."""
-    return mart.upsert(build_order_items(*_changed_inputs(staging, changes)), ["order_id"])
+    menu = (staging.products, staging.supplies)
+    return _refresh_units(mart, staging, changes, build_order_items, *menu)
+
+
+def refresh_dated_units(table: StoredTable, staging: Staging, changes: DataFrame) -> StoredTable:
+    """The same for a stored `dated_priced_units`, which serves where there is no item mart."""
+    return _refresh_units(table, staging, changes, dated_priced_units, staging.products)
+
+
+def refresh_leaderboard(
+    mart: StoredTable, units: DataFrame, staging: Staging, changes: DataFrame
+) -> StoredTable:
+    """Recompute the days that changed orders left or entered, and the units without a day.
+
+    `units` are the refreshed rows of the item mart. They carry their day, so the units of
+    unchanged orders are picked by it and never joined with the orders again.
+    """
+    no_day = staging.spark.sql("SELECT CAST(NULL AS DATE) AS order_date")
+    days = _affected(staging, changes, "order_date").unionByName(no_day)
+    return mart.replace_keys(days, build_daily_sales(rows_with_keys(units, days)))
 
 
 def refresh_orders(mart: StoredTable, staging: Staging, changes: DataFrame) -> StoredTable:
     """Recompute the changed orders, and renumber all orders of their old and new customers."""
-    summary = item_summary_from_staging(*_changed_inputs(staging, changes))
-    changed = materialize(with_item_summary(_new_orders(changes), summary, hot_order_ids=()))
+    items, orders = _changed_items(staging, changes), _new_orders(changes)
+    summary = item_summary_from_staging(items, orders, staging.products, staging.supplies)
+    changed = materialize(with_item_summary(orders, summary, hot_order_ids=()))
+
     customer_ids = _affected(staging, changes, "customer_id")
     stored = mart.read().drop(ORDER_NUMBER)
     unchanged = rows_without_keys(rows_with_keys(stored, customer_ids), _changed_ids(changes))
     skew = find_order_skew(staging.orders.unionByName(stage_orders(rows_written(changes))))
-    orders = with_customer_order_number(unchanged.unionByName(changed), skew)
-    return mart.replace_keys(customer_ids, orders)
+    renumbered = with_customer_order_number(unchanged.unionByName(changed), skew)
+    return mart.replace_keys(customer_ids, renumbered)
 
 
 def refresh_customers(mart: StoredTable, staging: Staging, changes: DataFrame) -> StoredTable:
     """Recompute the customers who gained, lost or changed an order."""
     customer_ids = _affected(staging, changes, "customer_id")
+    orders_now = stage_orders(changed_orders(staging.raw("raw_orders"), changes))
     customers, orders = (
         balanced_join(rows, customer_ids, "customer_id", "left_semi")
-        for rows in (staging.customers, _orders_now(staging, changes))
+        for rows in (staging.customers, orders_now)
     )
     return mart.upsert(build_customers(customers, orders), ["customer_id"])
 
 
-def refresh_leaderboard(mart: StoredTable, staging: Staging, changes: DataFrame) -> StoredTable:
-    """Recompute the days that changed orders left or entered, and the units without a day.
-
-    Only a look at every unit's order tells which have none, so the days are picked after that
-    join and before the units are priced, summed and ranked.
-    """
-    no_day = staging.spark.sql("SELECT CAST(NULL AS DATE) AS order_date")
-    days = _affected(staging, changes, "order_date").unionByName(no_day)
-    units = dated_priced_units(staging.order_items, _orders_now(staging, changes), staging.products)
-    return mart.replace_keys(days, build_daily_sales(rows_with_keys(units, days)))
+def _refresh_units(
+    table: StoredTable,
+    staging: Staging,
+    changes: DataFrame,
+    build: Callable[..., DataFrame],
+    *menu: DataFrame,
+) -> StoredTable:
+    items, orders = map(materialize, (_changed_items(staging, changes), _new_orders(changes)))
+    return table.upsert(build(items, orders, *menu), ["order_id"])
 
 
 def _changed_ids(changes: DataFrame) -> DataFrame:
-    return changes.select(F.col("id").alias("order_id"))
+    return changes.select(F.col("id").alias("order_id")).distinct()
 
 
-def _new_orders(changes: DataFrame) -> DataFrame:
-    return stage_orders(rows_written(winning_changes(changes)))
-
-
-def _changed_inputs(staging: Staging, changes: DataFrame) -> tuple[DataFrame, ...]:
-    """The staged items and rows of the changed orders, and all products and supplies."""
+def _changed_items(staging: Staging, changes: DataFrame) -> DataFrame:
     items = staging.order_items
     changed = balanced_join(items, _changed_ids(changes), "order_id", "left_semi")
-    return changed.select(*items.columns), _new_orders(changes), staging.products, staging.supplies
+    return changed.select(*items.columns)
 
 
-def _orders_now(staging: Staging, changes: DataFrame) -> DataFrame:
-    return stage_orders(changed_orders(staging.raw("raw_orders"), changes))
+def _new_orders(changes: DataFrame) -> DataFrame:
+    return stage_orders(rows_written(winning_changes(changes)))
 
 
 def _affected(staging: Staging, changes: DataFrame, column: str) -> DataFrame:

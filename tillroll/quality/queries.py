@@ -35,23 +35,29 @@ _RELATIONS = {
 
 
 def quality_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Run every declared check without building the marts, and store the failure counts."""
-    models = unstored.all_models(Staging(spark, source))
-    report = suite.run_checks(models, declared.WAREHOUSE_CHECKS)
+    """Run every declared check without building the marts, and store the failure counts.
+
+    Each check of `tillroll.quality.declared` has a row, with 0 if it passes. Run this on a new load
+    to learn what a build from it would report.
+    """
+    report = suite.run_checks(_checked_models(spark, source), declared.WAREHOUSE_CHECKS)
     return open_warehouse(spark, target).table(declared.REPORT_TABLE).overwrite(report).read()
 
 
 def check_failures(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the row or value behind every failure in the check report, for whoever mends them."""
-    models = unstored.all_models(Staging(spark, source))
-    failures = suite.list_failures(models, declared.WAREHOUSE_CHECKS)
+    failures = suite.list_failures(_checked_models(spark, source), declared.WAREHOUSE_CHECKS)
     return open_warehouse(spark, target).table(declared.FAILURES_TABLE).overwrite(failures).read()
 
 
 def source_freshness(
     spark: SparkSession, source: str, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
-    """How old the newest record of each timed source is at `as_of`."""
+    """How old the newest record of each timed source is at `as_of`.
+
+    A growing age means that a feed has stalled. The age is negative for a record from the future,
+    such as a planned opening, and null for a table without times.
+    """
     ages = {
         name: checks.freshness(read_raw(spark, source, name), loaded_at, as_of)
         for name, loaded_at in LOAD_TIME_COLUMNS.items()
@@ -60,12 +66,18 @@ def source_freshness(
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
-    """The units that lack an item id or an order id."""
+    """The units that lack an item id or an order id.
+
+    Such units cannot be counted or dated. One that lacks both is listed twice.
+    """
     return checks.null_rows(Staging(spark, source).order_items, ["order_item_id", "order_id"])
 
 
 def check_unique(spark: SparkSession, source: str) -> DataFrame:
-    """The key values that occur more than once in each staging view."""
+    """The key values that occur more than once in each staging view.
+
+    The marts do not deduplicate, so each of these multiplies rows in a join downstream.
+    """
     staging = Staging(spark, source)
     repeats = {
         view: checks.repeated_values(staging.model(view), declared.PRIMARY_KEYS[view])
@@ -75,7 +87,11 @@ def check_unique(spark: SparkSession, source: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, source: str) -> DataFrame:
-    """The items and orders that refer to an order, product, customer or store that is unknown."""
+    """The items and orders that refer to an order, product, customer or store that is unknown.
+
+    These end up with null details in the marts. A missing reference is no fault here; the null
+    check reports those.
+    """
     raw = Staging(spark, source).raw
     orphans = {}
     for relation, (child, column, parent, field) in _RELATIONS.items():
@@ -85,7 +101,11 @@ def check_relationships(spark: SparkSession, source: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, source: str) -> DataFrame:
-    """Customer types besides new and returning, and sold product types besides food and drink."""
+    """Customer types besides new and returning, and sold product types besides food and drink.
+
+    Each stray value comes with the number of customers or units that have it. A misspelled product
+    type makes its units count as neither food nor drink.
+    """
     staging = Staging(spark, source)
     customers = unstored.customers(staging)
     # The product comes first, so that only units of an unexpected type go on to meet the orders.
@@ -103,7 +123,11 @@ def check_accepted_values(spark: SparkSession, source: str) -> DataFrame:
 
 
 def check_expression(spark: SparkSession, source: str) -> DataFrame:
-    """The orders and customers that break an accounting identity, with both of its sides."""
+    """The orders and customers that break an accounting identity, with both of its sides.
+
+    The rules 'net' and 'gross' tie an order's total to its subtotal and tax, 'items' ties its
+    subtotal to the list prices of its units, and 'lifetime' adds up a customer's totals.
+    """
     staging = Staging(spark, source)
     orders = staging.orders
     list_values = (
@@ -126,32 +150,48 @@ def check_expression(spark: SparkSession, source: str) -> DataFrame:
 
 
 def table_diff(spark: SparkSession, source: str) -> DataFrame:
-    """How the raw orders differ in id, customer and total from the orders after their changes."""
+    """How the raw orders differ in id, customer and total from the orders after their changes.
+
+    A removed row shows on the side 'actual', an added one on 'expected' and an altered one on both.
+    """
     actual = read_raw(spark, source, "raw_orders")
     expected = changed_orders(actual, read_raw(spark, source, "raw_order_changes"))
     return checks.differing_rows(actual, expected, ["id", "customer", "order_total"])
 
 
 def column_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Missing values, cardinality and skew of every column of the six raw tables."""
+    """Missing values, cardinality and skew of every column of the six raw tables.
+
+    The figures are exact. A `top_count` near the `row_count` warns of a default value or a hot key.
+    """
     profiles = {name: profile_columns(read_raw(spark, source, name)) for name in SHOP_SCHEMAS}
     return stack(profiles, "table_name")
 
 
 def tax_audit(spark: SparkSession, source: str) -> DataFrame:
-    """The orders whose tax differs from what their store's rate demands."""
+    """The orders whose tax differs from what their store's rate demands.
+
+    A positive `difference` was overcharged and a negative one is owed.
+    """
     staging = Staging(spark, source)
     return audits.wrongly_taxed_orders(staging.orders, staging.locations)
 
 
 def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Order subtotals against the list prices of their items, month by month."""
+    """Order subtotals against the list prices of their items, month by month.
+
+    Each order id is 'matched', 'differs', has 'no_items' or has 'no_order'. That accounts for the
+    gap between revenue in the order mart and revenue in the item mart.
+    """
     staging = Staging(spark, source)
     return audits.reconcile_revenue(staging.orders, staging.order_items, staging.products)
 
 
 def revenue_restatements(spark: SparkSession, source: str) -> DataFrame:
-    """By how much the order changes move each store's reported orders, revenue and tax per month."""
+    """By how much the order changes move each store's monthly orders, revenue and tax.
+
+    A row for a month whose books are closed calls for a correction to its report or tax return.
+    """
     raw = Staging(spark, source).raw
     replaced, written = replaced_and_written(raw("raw_orders"), raw("raw_order_changes"))
     return audits.restatements(stage_orders(replaced), stage_orders(written))
@@ -164,7 +204,11 @@ def unmatched_skus(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quarantine_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Split the orders into `clean_orders` and `quarantined_orders`; return both, with reasons."""
+    """Split the orders into `clean_orders` and `quarantined_orders`; return both, with reasons.
+
+    No row is lost or altered. An order is held back for a missing or repeated id, an unknown
+    customer or a total that does not add up, so the clean table has a sound key.
+    """
     raw = Staging(spark, source).raw
     judged = materialize(cleaning.with_reasons(raw("raw_orders"), raw("raw_customers")))
     is_clean = F.isnull("reasons")
@@ -178,7 +222,11 @@ def quarantine_orders(spark: SparkSession, source: str, target: str | None = Non
 
 
 def dedupe_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store one row per order as `deduplicated_orders`; rows without an id are set aside."""
+    """Store one row per order as `deduplicated_orders`; rows without an id are set aside.
+
+    Where the rows of an id disagree, the one with the latest time is kept whole. An `n_versions`
+    above 1 marks such a conflict, as opposed to a plain redelivery.
+    """
     raw_orders = read_raw(spark, source, "raw_orders")
     deduplicated, _ = open_warehouse(spark, target).overwrite(
         {
@@ -189,6 +237,11 @@ def dedupe_orders(spark: SparkSession, source: str, target: str | None = None) -
     return deduplicated.read()
 
 
+def _checked_models(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    names = {model for check in declared.WAREHOUSE_CHECKS for model, _ in check.columns()}
+    return unstored.models(Staging(spark, source), sorted(names))
+
+
 def _unequal(table: DataFrame, row_id: str, left: str, right: str) -> DataFrame:
     return checks.failing_rows(table, f"{left} = {right}").select(
         F.col(row_id).alias("row_id"),

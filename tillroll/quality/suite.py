@@ -31,6 +31,10 @@ class Check(ABC):
         """The column that is checked."""
         return self.model, self.target
 
+    def columns(self) -> list[ModelColumn]:
+        """The checked column and any that it is compared with."""
+        return [self.column]
+
     @abstractmethod
     def violations(self, models: Models) -> DataFrame:
         """One row for each failure."""
@@ -39,13 +43,9 @@ class Check(ABC):
 class KeyCheck(Check):
     """A check that can also be answered from how many rows hold each value."""
 
-    def counted_columns(self) -> list[ModelColumn]:
-        """The columns whose values are counted."""
-        return [self.column]
-
     @abstractmethod
     def failures(self, value: Column, rows: Mapping[ModelColumn, Column]) -> Column:
-        """Aggregate over the distinct values, given the rows that hold each in those columns."""
+        """Aggregate over the distinct values, given the rows that hold each in `columns`."""
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ class References(KeyCheck):
     parent: str
     field: str | None = None
 
-    def counted_columns(self) -> list[ModelColumn]:
+    def columns(self) -> list[ModelColumn]:
         return [self.column, (self.parent, self.field or self.target)]
 
     def violations(self, models: Models) -> DataFrame:
@@ -93,7 +93,7 @@ class References(KeyCheck):
         return checks.orphan_rows(child, self.target, parent, self.field or self.target)
 
     def failures(self, value: Column, rows: Mapping[ModelColumn, Column]) -> Column:
-        children, parents = (rows[column] for column in self.counted_columns())
+        children, parents = (rows[column] for column in self.columns())
         return F.sum(F.when(value.isNotNull() & (parents == 0), children))
 
 
@@ -139,11 +139,13 @@ def run_checks(models: Models, declared: Sequence[Check]) -> DataFrame:
 def list_failures(models: Models, declared: Sequence[Check]) -> DataFrame:
     """One row for each failure of every check, with the offending row or value as JSON."""
     failure = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("failure")
-    return union_all(check.violations(models).select(*_labels(check), failure) for check in declared)
+    return union_all(
+        check.violations(models).select(*_labels(check), failure) for check in declared
+    )
 
 
 def _run_key_checks(models: Models, declared: Sequence[KeyCheck]) -> DataFrame:
-    columns = sorted({column for check in declared for column in check.counted_columns()})
+    columns = sorted({column for check in declared for column in check.columns()})
     values = union_all(
         models[model].select(F.col(name).alias("value"), F.lit(origin).alias("origin"))
         for origin, (model, name) in enumerate(columns)

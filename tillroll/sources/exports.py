@@ -42,10 +42,10 @@ def receipts(timed_orders: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("order_id", "product_id")
         .agg(F.count("*").alias("units"))
     )
-    line = F.struct("product_id", "units")
-    named = F.sort_array(F.collect_list(F.when(F.col("product_id").isNotNull(), line)))
-    unnamed = F.collect_list(F.when(F.isnull("product_id"), line))
-    lines = units.groupBy("order_id").agg(F.concat(named, unnamed).alias("lines"))
+    sortable = F.struct(F.isnull("product_id"), F.struct("product_id", "units").alias("line"))
+    in_order = F.sort_array(F.collect_list(sortable))["line"].alias("lines")
+    # Gathering before the shuffle would only wrap each line in a list of its own.
+    lines = units.repartition("order_id").groupBy("order_id").agg(in_order)
     orders = timed_orders.select("order_id", "ordered_at", "order_total")
     return balanced_join(orders, lines, "order_id", "left").withColumn(
         "lines", F.coalesce("lines", F.array())

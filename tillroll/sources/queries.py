@@ -21,7 +21,11 @@ def scan_source_table(spark: SparkSession, source: str, name: str = "raw_orders"
 
 
 def load_raw_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load all delivered lines into the six raw tables; return the counts per table."""
+    """Load all delivered lines into the six raw tables; return the counts per table.
+
+    A broken record never stops the load. It goes to `rejected_records` with its file, its text and
+    the reason, and so does every record of a file with a wrong header.
+    """
     raw_area = open_warehouse(spark, target)
     csv_delivery.load_records(csv_delivery.records_from_lines(_lines(spark, source)), raw_area)
     return csv_delivery.load_summary(raw_area)
@@ -38,7 +42,11 @@ def load_csv_seed(
 
 
 def load_orders_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the delivered order lines; return what became of each, with its values if loaded."""
+    """Load the delivered order lines; return what became of each, with its values if loaded.
+
+    The status is 'loaded', 'bad_header', 'malformed' or 'bad_value', so that every line of the
+    delivery can be accounted for to its sender.
+    """
     raw_area = open_warehouse(spark, target)
     records = csv_delivery.records_from_lines(_lines(spark, source), ["raw_orders"])
     csv_delivery.load_records(records, raw_area, keep=["line_id"])
@@ -49,7 +57,10 @@ def load_orders_csv(spark: SparkSession, source: str, target: str | None = None)
 
 
 def load_customers_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Land the delivered customer lines as CSV files, load that folder and return the table."""
+    """Land the delivered customer lines as CSV files, load that folder and return the table.
+
+    Names arrive with padding, quotes and any script, and are stored exactly as they came.
+    """
     folder = f"{scratch_folder(spark, 'landing')}/files"
     lines = _lines(spark, source).where(F.col("table_name") == "raw_customers")
     csv_delivery.land_files(lines, folder)
@@ -60,13 +71,20 @@ def load_customers_csv(spark: SparkSession, source: str, target: str | None = No
 
 
 def export_customers_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Export the customer mart as CSV and return it as read back. Only empty text is lost."""
+    """Export the customer mart as CSV and return it as read back. Only empty text is lost.
+
+    Every field is quoted, so commas, line breaks and padding in names survive. The files take the
+    place of the last export all at once.
+    """
     export = open_warehouse(spark, target).table("customers_csv", exports.LOSSLESS_CSV)
     return export.overwrite(unstored.customers(Staging(spark, source))).read()
 
 
 def export_receipts_json(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Export each order with its lines as one JSON document, and return them as read back."""
+    """Export each order with its lines as one JSON document, and return them as read back.
+
+    A line is a product with its number of units. An order without items has an empty list.
+    """
     staging = Staging(spark, source)
     export = open_warehouse(spark, target).table("receipts_json", exports.JSON_LINES)
     return export.overwrite(exports.receipts(staging.timed_orders, staging.order_items)).read()

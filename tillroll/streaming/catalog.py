@@ -23,12 +23,23 @@ class LiveTable:
     name: str
     reads: tuple[str, ...]
     job: Callable[..., DataStreamWriter]
+    is_file_sink: bool = False
 
-    def writer(self, inbox: str, fixed: Staging, warehouse: Warehouse) -> DataStreamWriter:
+    def writer(
+        self, inbox: str, fixed: Staging, warehouse: Warehouse, files_per_batch: int | None = None
+    ) -> DataStreamWriter:
         """The job, fed by the files that arrive in `<inbox>/<raw table>`."""
-        streams = [read_raw_stream(fixed.spark, f"{inbox}/{name}", name) for name in self.reads]
+        streams = [
+            read_raw_stream(fixed.spark, f"{inbox}/{name}", name, files_per_batch)
+            for name in self.reads
+        ]
         return self.job(*streams, fixed, warehouse.table(self.name))
 
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The rows as of the last finished batch."""
+        table = warehouse.table(self.name)
+        return table.spark.read.parquet(table.location) if self.is_file_sink else table.read()
+
 
 def _staged_orders(raw_orders: DataFrame, _: Staging, table: StoredTable) -> DataStreamWriter:
     return orders.stage_continuously(raw_orders, table.location)
@@ -74,17 +85,29 @@ def _leaderboard(raw_items: DataFrame, fixed: Staging, table: StoredTable) -> Da
     return items.keep_leaderboard(raw_items, fixed.orders, fixed.products, table)
 
 
+STAGED_ORDERS = LiveTable("staged_orders", ("raw_orders",), _staged_orders, is_file_sink=True)
+HOURLY_SALES = LiveTable("hourly_sales", ("raw_orders",), _hourly_sales)
+LIVE_ORDERS = LiveTable("live_orders", ("raw_order_changes",), _live_orders)
+ORDER_FAULTS = LiveTable("order_faults", ("raw_orders",), _order_faults)
+CUSTOMER_LIFETIME = LiveTable("customer_lifetime", ("raw_orders",), _lifetimes)
+CUSTOMER_VISITS = LiveTable("customer_visits", ("raw_orders",), _visits)
+UNIQUE_ITEMS = LiveTable("unique_items", ("raw_items",), _unique_items)
+MATCHED_ITEMS = LiveTable(
+    "matched_items", ("raw_items", "raw_orders"), _matched_items, is_file_sink=True
+)
+LIVE_DAILY_SALES = LiveTable("live_daily_sales", ("raw_items",), _leaderboard)
+
 LIVE_TABLES = {
     table.name: table
     for table in (
-        LiveTable("staged_orders", ("raw_orders",), _staged_orders),
-        LiveTable("hourly_sales", ("raw_orders",), _hourly_sales),
-        LiveTable("live_orders", ("raw_order_changes",), _live_orders),
-        LiveTable("order_faults", ("raw_orders",), _order_faults),
-        LiveTable("customer_lifetime", ("raw_orders",), _lifetimes),
-        LiveTable("customer_visits", ("raw_orders",), _visits),
-        LiveTable("unique_items", ("raw_items",), _unique_items),
-        LiveTable("matched_items", ("raw_items", "raw_orders"), _matched_items),
-        LiveTable("live_daily_sales", ("raw_items",), _leaderboard),
+        STAGED_ORDERS,
+        HOURLY_SALES,
+        LIVE_ORDERS,
+        ORDER_FAULTS,
+        CUSTOMER_LIFETIME,
+        CUSTOMER_VISITS,
+        UNIQUE_ITEMS,
+        MATCHED_ITEMS,
+        LIVE_DAILY_SALES,
     )
 }

@@ -1,61 +1,84 @@
 """The streaming jobs, fed by a replay of the raw tables of a source.
 
 Each starts from nothing in the scratch space, is stopped and restarted along the way, and returns
-its table as it stands when all rows have arrived.
+its table as it stands when all rows have arrived. To feed a job with files as they really arrive,
+use `tillroll.streaming.catalog` or the `stream` command.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.staging import Staging
-from tillroll.storage.tables import StoredTable
-from tillroll.streaming.catalog import LIVE_TABLES
+from tillroll.streaming import catalog
 from tillroll.streaming.replay import replay
 
 
 def stream_stage_orders(spark: SparkSession, source: str) -> DataFrame:
-    """Orders staged as they arrive, each exactly once."""
-    return spark.read.parquet(_replayed(spark, source, "staged_orders").location)
+    """Orders staged as they arrive, each exactly once.
+
+    The table has the rows and columns of the view `stg_orders`, without waiting for a full load.
+    """
+    return replay(Staging(spark, source), catalog.STAGED_ORDERS)
 
 
 def stream_hourly_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Each store's order count and takings per hour, late orders included."""
-    return _replayed(spark, source, "hourly_sales").read()
+    """Each store's order count and takings per hour, late orders included.
+
+    The current hour is in the table while it still runs, for a live view of the trade.
+    """
+    return replay(Staging(spark, source), catalog.HOURLY_SALES)
 
 
 def stream_order_changes(spark: SparkSession, source: str) -> DataFrame:
-    """A copy of the order table, kept in step with the stream of its changes."""
-    return _replayed(spark, source, "live_orders").read()
+    """A copy of the order table, kept in step with the stream of its changes.
+
+    It ends up as one merge of all changes would leave it, however they are delayed or repeated.
+    """
+    return replay(Staging(spark, source), catalog.LIVE_ORDERS)
 
 
 def stream_quality_monitor(spark: SparkSession, source: str) -> DataFrame:
-    """Daily counts of faulty orders, which are quarantined as they arrive."""
-    return _replayed(spark, source, "order_faults").read()
+    """Daily counts of faulty orders, which are quarantined as they arrive.
+
+    It looks for the faults that one row can show: no id, an unknown customer and a wrong total.
+    """
+    return replay(Staging(spark, source), catalog.ORDER_FAULTS)
 
 
 def stream_customer_lifetime(spark: SparkSession, source: str) -> DataFrame:
-    """Each customer's lifetime value and new or returning label, kept as orders arrive."""
-    return _replayed(spark, source, "customer_lifetime").read()
+    """Each customer's lifetime value and new or returning label, kept as orders arrive.
+
+    As in the customer mart, a redelivered order adds to the spend but is not a second order.
+    """
+    return replay(Staging(spark, source), catalog.CUSTOMER_LIFETIME)
 
 
 def stream_customer_visits(spark: SparkSession, source: str) -> DataFrame:
-    """Arriving orders grouped into visits, so that ordering again at the table is not a return."""
-    return _replayed(spark, source, "customer_visits").read()
+    """Arriving orders grouped into visits, so that ordering again at the table is not a return.
+
+    A customer's visit to a store lasts until they go more than half an hour without ordering.
+    """
+    return replay(Staging(spark, source), catalog.CUSTOMER_VISITS)
 
 
 def stream_dedupe_items(spark: SparkSession, source: str) -> DataFrame:
-    """Arriving items without their redelivered copies."""
-    return _replayed(spark, source, "unique_items").read()
+    """Arriving items without their redelivered copies.
+
+    A copy has the same id, order and product as an earlier row, however long ago that came.
+    """
+    return replay(Staging(spark, source), catalog.UNIQUE_ITEMS)
 
 
 def stream_order_items(spark: SparkSession, source: str) -> DataFrame:
-    """Items matched with their orders and priced, whichever of the two arrives first."""
-    return spark.read.parquet(_replayed(spark, source, "matched_items").location)
+    """Items matched with their orders and priced, whichever of the two arrives first.
 
+    A row waits for its partner without a time limit, and appears only once it has one.
+    """
+    return replay(Staging(spark, source), catalog.MATCHED_ITEMS)
 
-def stream_daily_leaderboard(spark: SparkSession, source: str) -> DataFrame:
-    """The daily product leaderboard, kept current as items arrive."""
-    return _replayed(spark, source, "live_daily_sales").read()
 
+def stream_daily_leaderboard(spark: SparkSession, source: str) -> DataFrame:
+    """The daily product leaderboard, kept current as items arrive.
 
-def _replayed(spark: SparkSession, source: str, name: str) -> StoredTable:
-    return replay(Staging(spark, source), LIVE_TABLES[name])
+    A late item changes the figures and ranks of the day on which it was ordered.
+    """
+    return replay(Staging(spark, source), catalog.LIVE_DAILY_SALES)

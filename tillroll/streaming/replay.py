@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tillroll.models.staging import Staging
 from tillroll.storage.files import SharedPath
 from tillroll.storage.scratch import scratch_folder
-from tillroll.storage.tables import StoredTable, Warehouse
+from tillroll.storage.tables import Warehouse
 from tillroll.streaming.catalog import LiveTable
 from tillroll.streaming.runner import catch_up
 
 
-def replay(staging: Staging, live: LiveTable, deliveries: int = 3) -> StoredTable:
-    """Fill a live table, from nothing and in the scratch space, with all rows of a source.
+def replay(staging: Staging, live: LiveTable, deliveries: int = 3) -> DataFrame:
+    """Fill a live table in the scratch space with all rows of a source, and return its rows.
 
     The rows arrive in their stored order, in `deliveries` batches of about equal size. The job is
     stopped after each and restarted from its checkpoint, as a scheduled one would be.
@@ -29,7 +29,7 @@ def replay(staging: Staging, live: LiveTable, deliveries: int = 3) -> StoredTabl
         for name in live.reads:
             (waiting / f"{name}/delivery={number}").move_to(inbox / f"{name}/{number}")
         catch_up(spark, live.writer(str(inbox), staging, warehouse))
-    return warehouse.table(live.name)
+    return live.read(warehouse)
 
 
 def _write_deliveries(rows: DataFrame, folder: SharedPath, deliveries: int) -> None:

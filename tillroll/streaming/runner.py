@@ -20,18 +20,19 @@ _CHANGE_LOG = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.en
 
 
 def read_raw_stream(
-    spark: SparkSession, inbox: str, name: str, max_files_per_batch: int | None = None
+    spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in or below a folder, as a stream of the raw table `name`."""
     reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("recursiveFileLookup", True)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(inbox))
 
 
-def keep_running(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
-    """Start a job, or restart it from its checkpoint, and leave it waiting for more input."""
-    return _start(spark, job, _STATE_SETTINGS | _CHANGE_LOG)
+def keep_running(spark: SparkSession, job: DataStreamWriter, seconds: int = 60) -> StreamingQuery:
+    """Start a job, or restart it from its checkpoint, and let it look for input at an interval."""
+    timed = job.trigger(processingTime=f"{seconds} seconds")
+    return _start(spark, timed, _STATE_SETTINGS | _CHANGE_LOG)
 
 
 def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
