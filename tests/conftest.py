@@ -21,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         # The tests run many short queries, for which the JVM's quick compiler is enough.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
         # Fails any join that has lost its key.
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "4",

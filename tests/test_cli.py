@@ -41,10 +41,12 @@ def test_load_build_query_and_publish(spark, tmp_path):
     assert tuples(published, "lifetime_spend") == [(Decimal("18.90"),)]
 
 
-@pytest.mark.usefixtures("spark")
-def test_a_failed_gate_is_a_failed_command(make_shop, tmp_path):
+def test_a_failed_gate_is_a_failed_command_whose_cause_can_be_listed(make_shop, warehouse):
     source = make_shop(raw_orders=[{"id": None}])
-    assert main(f"build --gate --source {source} --target {tmp_path / 'target'}".split()) == 1
+    assert main(f"build --gate --source {source} --target {warehouse.location}".split()) == 1
+    assert main(f"check --store-failures --target {warehouse.location}".split()) == 1
+    failures = warehouse.table("check_failures").read()
+    assert tuples(failures, "model", "check_name") == [("stg_orders", "not_null")]
 
 
 def test_a_refreshed_warehouse_can_be_checked_and_compacted(make_shop, warehouse, capsys):

@@ -81,13 +81,17 @@ def _check(options: argparse.Namespace) -> int:
     """Check a built warehouse as it is now, and store the report. Any failure fails the command."""
     warehouse = _warehouse(options)
     models = build.stored_models(warehouse)
-    results = {declared.REPORT_TABLE: suite.run_checks(models, declared.WAREHOUSE_CHECKS)}
+    checks = [check for check in declared.WAREHOUSE_CHECKS if check.models() <= models.keys()]
+    if skipped := len(declared.WAREHOUSE_CHECKS) - len(checks):
+        print(f"tillroll: {skipped} checks skipped, as their marts are not built", file=sys.stderr)
+
+    results = {declared.REPORT_TABLE: suite.run_checks(models, checks)}
     if options.store_failures:
-        results[declared.FAILURES_TABLE] = suite.list_failures(models, declared.WAREHOUSE_CHECKS)
+        results[declared.FAILURES_TABLE] = suite.list_failures(models, checks)
     report, *_ = warehouse.overwrite(results)
     failed = report.read().where("failures > 0")
     _deliver(failed)
-    return int(not failed.isEmpty())
+    return int(skipped > 0 or not failed.isEmpty())
 
 
 def _refresh(options: argparse.Namespace) -> None:

@@ -14,6 +14,7 @@ from tillroll.models.staging import STAGING_VIEWS, Staging, StagingRules
 from tillroll.operators.frames import stack
 from tillroll.quality.declared import REPORT_TABLE, WAREHOUSE_CHECKS
 from tillroll.quality.suite import Check, run_checks
+from tillroll.sources.raw import absolute_source
 from tillroll.storage.files import Journal
 from tillroll.storage.tables import Warehouse
 
@@ -32,7 +33,8 @@ class BuildRun:
 
         runs = _runs(warehouse)
         last = runs.latest()
-        inputs = {"source": staging.source, "rules": asdict(staging.rules)}
+        source = absolute_source(staging.spark, staging.source)
+        inputs = {"source": source, "rules": asdict(staging.rules)}
         self.number = last["run"] + 1 if last else 1
         carries_on = resume and last and last["inputs"] == inputs
         self._first_run = last["first_run"] if carries_on else self.number

@@ -238,7 +238,7 @@ def dedupe_orders(spark: SparkSession, source: str, target: str | None = None) -
 
 
 def _checked_models(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    names = {model for check in declared.WAREHOUSE_CHECKS for model, _ in check.columns()}
+    names = {model for check in declared.WAREHOUSE_CHECKS for model in check.models()}
     return unstored.models(Staging(spark, source), sorted(names))
 
 

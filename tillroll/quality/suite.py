@@ -35,6 +35,10 @@ class Check(ABC):
         """The checked column and any that it is compared with."""
         return [self.column]
 
+    def models(self) -> set[str]:
+        """The names of the models that the check reads."""
+        return {model for model, _ in self.columns()}
+
     @abstractmethod
     def violations(self, models: Models) -> DataFrame:
         """One row for each failure."""

@@ -17,6 +17,8 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     """Start a local session with one shuffle partition per core; `settings` take precedence."""
     defaults = {
         "spark.app.name": "tillroll",
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "8g",
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),

@@ -35,6 +35,11 @@ def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
     return table.to(RAW_SCHEMAS[name])
 
 
+def absolute_source(spark: SparkSession, source: str) -> str:
+    """A source in a form that another job understands from any working folder."""
+    return source if source.startswith(CATALOG_PREFIX) else SharedPath(spark, source).url()
+
+
 def _open(spark: SparkSession, source: str, name: str) -> DataFrame:
     if source.startswith(CATALOG_PREFIX):
         qualified = f"{source.removeprefix(CATALOG_PREFIX)}.{name}"
