@@ -6,8 +6,9 @@ from hashlib import md5
 
 import pytest
 
-from tests.shops import largest_task_share
+from tests.shops import largest_task_share, tuples
 from tillroll.analytics import customers
+from tillroll.cli import main
 from tillroll.jobs import JOBS
 from tillroll.models import unstored
 from tillroll.models.staging import Staging
@@ -102,6 +103,36 @@ def test_all_checks_on_a_key_share_one_shuffle_of_its_values(spark, messy_shop,
     assert (plan.count("ReadSchema"), plan.count("hashpartitioning")) == (2, 1)
 
 
+def test_a_bucketed_source_gives_the_same_item_mart_without_shuffling_it(
+    spark, messy_shop, configure, plan_of
+):
+    assert main(f"bucket shop_buckets --buckets 4 --source {messy_shop}".split()) == 0
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    plain, bucketed = (
+        unstored.order_items(Staging(spark, source))
+        for source in (messy_shop, "catalog:shop_buckets")
+    )
+    assert "hashpartitioning(order_id" in plan_of(plain)
+    assert "hashpartitioning(order_id" not in plan_of(bucketed)
+    assert tuples(bucketed) == tuples(plain)
+
+
+def test_spark_can_split_the_hot_key_of_an_upserted_table(spark, warehouse, configure, plan_of):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS value")
+    table = warehouse.table("t").overwrite(rows).upsert(rows.where("key = 1"), ["key"])
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "48",
+        }
+    )
+    current = table.read()
+    assert len(current.collect()) == 30_000
+    assert "skew=true" in plan_of(current)
+
+
 def test_readers_skip_the_files_of_backfilled_months(spark, messy_shop, warehouse, plan_of):
     table = backfill.monthly_item_table(warehouse)
     order_items = unstored.order_items(Staging(spark, messy_shop))

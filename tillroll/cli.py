@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -14,12 +15,14 @@ from tillroll.models.staging import DEFAULT_RULES, Staging, StagingRules
 from tillroll.plans import backfill, build, gate, publish, refresh
 from tillroll.quality import declared, suite
 from tillroll.session import job_session
-from tillroll.sources import csv_delivery
+from tillroll.sources import buckets, csv_delivery
 from tillroll.sources.raw import SourceError
 from tillroll.storage.tables import Warehouse
 from tillroll.streaming import runner
 from tillroll.streaming.catalog import LIVE_TABLES
 
+log = logging.getLogger(__name__)
+
 _SHOWN_ROWS = 40
 _LINE_ENDINGS = {"crlf": "\r\n", "lf": "\n"}
 
@@ -27,6 +30,8 @@ _LINE_ENDINGS = {"crlf": "\r\n", "lf": "\n"}
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
     except (SourceError, FileNotFoundError, OptionError) as error:
@@ -66,6 +71,11 @@ def _load_csv(options: argparse.Namespace) -> None:
     _deliver(csv_delivery.load_summary(raw_area))
 
 
+def _bucket(options: argparse.Namespace) -> None:
+    """Copy a source to a catalog database in which items and orders join without a shuffle."""
+    print(buckets.copy_bucketed(job_session(), options.source, options.database, options.buckets))
+
+
 def _build(options: argparse.Namespace) -> int:
     """Build the staging views, the marts and the check report."""
     staging, warehouse = _staging(options), _warehouse(options)
@@ -83,7 +93,7 @@ def _check(options: argparse.Namespace) -> int:
     models = build.stored_models(warehouse)
     checks = [check for check in declared.WAREHOUSE_CHECKS if check.models() <= models.keys()]
     if skipped := len(declared.WAREHOUSE_CHECKS) - len(checks):
-        print(f"tillroll: {skipped} checks skipped, as their marts are not built", file=sys.stderr)
+        log.warning("%d checks are skipped, as their marts are not built", skipped)
 
     results = {declared.REPORT_TABLE: suite.run_checks(models, checks)}
     if options.store_failures:
@@ -178,6 +188,10 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("folder")
     loading.add_argument("--line-ending", choices=_LINE_ENDINGS, default="crlf")
 
+    bucketing = add("bucket", _bucket, source)
+    bucketing.add_argument("database")
+    bucketing.add_argument("--buckets", type=int, required=True, help="one per 200 MB of items")
+
     modes = add("build", _build, source, target, rules).add_mutually_exclusive_group()
     modes.add_argument("--resume", action="store_true", help="keep the last build's finished marts")
     modes.add_argument(

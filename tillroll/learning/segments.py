@@ -23,12 +23,12 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
     points = measures.withColumn("point", _standardised_point(measures))
 
     cells = _pooled(points, F.transform("point", lambda x: F.floor(x / _CELL_SIZE)))
-    if cells.count() < segments:
+    if (cell_count := cells.count()) < segments:
         cells = _pooled(points, F.col("point"))
-        if cells.count() < 2:
+        if (cell_count := cells.count()) < 2:
             return measures.withColumn("segment", F.lit(0))
     k_means = KMeans(k=segments, seed=seed, weightCol="customers", tol=0.01)
-    model = k_means.fit(_with_features(in_fixed_layout(cells, "cell")))
+    model = k_means.fit(_with_features(in_fixed_layout(cells, "cell", cell_count)))
 
     spend = [center[-1] for center in model.clusterCenters()]
     low_to_high = sorted(range(len(spend)), key=spend.__getitem__)

@@ -63,7 +63,7 @@ def with_taste_group(histories: DataFrame, max_groups: int = 8, seed: int = 0) -
         Normalizer(inputCol="taste", outputCol="features"),
         KMeans(k=groups, seed=seed, maxIter=10, tol=0.01, predictionCol="taste_group"),
     ]
-    model = Pipeline(stages=stages).fit(in_fixed_layout(histories, "customer_id"))
+    model = Pipeline(stages=stages).fit(in_fixed_layout(histories, "customer_id", customers))
     return model.transform(histories).select(*histories.columns, "taste_group")
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_MIN_ROWS_PER_TASK = 2_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same column names."""
@@ -34,9 +36,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of a DataFrame. No job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def in_fixed_layout(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     """Place rows by a unique key alone, so that a seeded algorithm draws the same ones each run."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key)
+    tasks = min(shuffle_partitions(rows.sparkSession), 1 + row_count // _MIN_ROWS_PER_TASK)
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

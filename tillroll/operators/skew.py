@@ -5,13 +5,16 @@ never the right side of a left join. That leaves out the commonest joins of a wa
 are salted here. Which keys count as hot changes only where rows are processed, never the result.
 """
 
+import logging
 from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import shuffle_partitions
+from tillroll.operators.frames import estimated_bytes, shuffle_partitions
+
+log = logging.getLogger(__name__)
 
 # Session settings. Smaller inputs than this are not searched for hot keys.
 MIN_INPUT_BYTES = "spark.tillroll.skew.minInputBytes"
@@ -36,7 +39,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> list[Any]:
 
 def find_hot_keys_by_column(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[Any]]:
     """The hot keys of several columns. One job reads them and counts a random share of the rows."""
-    if _estimated_bytes(rows) < _setting(rows, MIN_INPUT_BYTES):
+    if estimated_bytes(rows) < _setting(rows, MIN_INPUT_BYTES):
         return {key: [] for key in keys}
     min_rows = _setting(rows, MIN_HOT_ROWS)
     share = min(1.0, _PROBE_HITS / min_rows)
@@ -109,12 +112,15 @@ def salted_join(
 
     In a left join, every key of `hot_right` has to occur in `right`.
     """
+    # Rows without a key reach the shuffle only if the join keeps rows that have no partner.
+    hot_left = hot_left if how in ("left", "left_anti") else _not_null(hot_left)
     hot_right = [value for value in _not_null(hot_right) if value not in hot_left]
     if how not in ("inner", "left") and (hot_right or how not in ("left_semi", "left_anti")):
         raise ValueError(f"a {how} join would return the copies that salting makes")
     if not hot_left and not hot_right:
         return left.join(right, key, how)
 
+    log.info("salting %d hot keys in a join on %s", len(hot_left) + len(hot_right), key)
     left = _salted(left, key, salts, spread=hot_left, copied=hot_right)
     right = _salted(right, key, salts, spread=hot_right, copied=hot_left)
     joined = left.join(right.withColumn("_matched", F.lit(True)), [key, "_salt"], how)
@@ -167,14 +173,9 @@ def _not_null(keys: HotKeys) -> list[Any]:
     return [value for value in keys if value is not None]
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of a DataFrame. No job is run."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _fits_broadcast(lookup: DataFrame) -> bool:
     settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
 
 
 def _setting(rows: DataFrame, name: str) -> int:

@@ -1,5 +1,6 @@
 """Building the whole warehouse, from scratch or from where an earlier run stopped."""
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
@@ -18,6 +19,8 @@ from tillroll.sources.raw import absolute_source
 from tillroll.storage.files import Journal
 from tillroll.storage.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class BuildRun:
     """One attempt at building the marts. Starting it publishes the staging views.
@@ -40,6 +43,7 @@ class BuildRun:
         self._first_run = last["first_run"] if carries_on else self.number
         entry = {"run": self.number, "first_run": self._first_run, "inputs": inputs}
         runs.record(self.number, entry)
+        log.info("run %d of the build that began with run %d", self.number, self._first_run)
 
     def complete(self, marts: Iterable[Mart]) -> None:
         """Store the marts of a wave, unless this build has; later waves read the stored rows."""

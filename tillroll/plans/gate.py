@@ -1,5 +1,6 @@
 """A build in which a model that fails its checks holds back everything downstream of it."""
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
@@ -16,6 +17,8 @@ from tillroll.quality.declared import WAREHOUSE_CHECKS
 from tillroll.quality.suite import Check, References, run_checks
 from tillroll.storage.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 PASSED = "passed"
 WARNED = "warned"
 FAILED = "failed"
@@ -90,7 +93,11 @@ def _check(
         figures = figures.unionByName(run_checks(models, due), allowMissingColumns=True)
     worst = figures.groupBy("model").max("row_count", "failures")
     counts = {model: (rows, failures) for model, rows, failures in worst.collect()}
-    return {name: Outcome(_status(*counts[name], limit), *counts[name]) for name in names}
+    outcomes = {name: Outcome(_status(*counts[name], limit), *counts[name]) for name in names}
+    for name, (status, rows, failures) in outcomes.items():
+        if failures:
+            log.warning("%s %s: a check has %d failures in %d rows", name, status, failures, rows)
+    return outcomes
 
 
 def _status(row_count: int, failures: int, limit: float) -> str:

@@ -1,7 +1,8 @@
-"""Spark sessions for the command line, for tests and for trying things out."""
+"""Starting a Spark session, and changing its settings for a while."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +34,19 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.sql.ui.explainMode": "simple",
     }
     return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of a session for one block of code."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -22,6 +22,8 @@ def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
     a missing Parquet column as nulls.
     """
     table = _open(spark, str(source), name)
+    if table is None:
+        raise SourceError(f"there is no table {name} in {source}")
     stored = {field.name.lower(): field for field in table.schema}
     for declared in RAW_SCHEMAS[name]:
         found = stored.get(declared.name)
@@ -35,12 +37,20 @@ def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
     return table.to(RAW_SCHEMAS[name])
 
 
+def raw_table_names(spark: SparkSession, source: str) -> list[str]:
+    """The raw tables that a source has; there must be at least one."""
+    names = [name for name in RAW_SCHEMAS if _open(spark, str(source), name) is not None]
+    if not names:
+        raise SourceError(f"there are no raw tables in {source}")
+    return names
+
+
 def absolute_source(spark: SparkSession, source: str) -> str:
     """A source in a form that another job understands from any working folder."""
     return source if source.startswith(CATALOG_PREFIX) else SharedPath(spark, source).url()
 
 
-def _open(spark: SparkSession, source: str, name: str) -> DataFrame:
+def _open(spark: SparkSession, source: str, name: str) -> DataFrame | None:
     if source.startswith(CATALOG_PREFIX):
         qualified = f"{source.removeprefix(CATALOG_PREFIX)}.{name}"
         if spark.catalog.tableExists(qualified):
@@ -49,7 +59,7 @@ def _open(spark: SparkSession, source: str, name: str) -> DataFrame:
         return spark.read.parquet(str(files))
     elif (loaded := Warehouse(spark, source).table(name)).exists():
         return loaded.read()
-    raise SourceError(f"there is no table {name} in {source}")
+    return None
 
 
 def _fits(found: DataType, declared: DataType) -> bool:

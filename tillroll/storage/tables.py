@@ -7,6 +7,7 @@ version file names it. Files are never changed or removed. One job at a time may
 An upsert writes just its own rows. Readers join them with the older ones until `compact` is run.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -22,6 +23,8 @@ from tillroll.concurrency import side_by_side
 from tillroll.operators.frames import rows_with_keys, rows_without_keys, union_all
 from tillroll.storage.files import Journal, SharedPath
 
+log = logging.getLogger(__name__)
+
 # An optional column of upserted rows. Where it is true, the row only removes those with its key.
 IS_DELETION = "_is_deletion"
 # This many upserts are combined into one, so that a stream does not pile up small folders.
@@ -202,6 +205,7 @@ class StoredTable:
             **contents,
         )
         self._versions.record(version.number, asdict(version))
+        log.info("committed version %d of %s", version.number, self.location)
         return self
 
 

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.models.staging import Staging
+from tillroll.operators.frames import estimated_bytes, shuffle_partitions
+from tillroll.session import with_settings
 from tillroll.storage.files import SharedPath
 from tillroll.storage.scratch import scratch_folder
 from tillroll.storage.tables import Warehouse
 from tillroll.streaming.catalog import LiveTable
 from tillroll.streaming.runner import catch_up
 
+_INPUT_BYTES_PER_STATE_STORE = 16 * 2**20
+
 
 def replay(staging: Staging, live: LiveTable, deliveries: int = 3) -> DataFrame:
     """Fill a live table in the scratch space with all rows of a source, and return its rows.
@@ -25,13 +29,22 @@ def replay(staging: Staging, live: LiveTable, deliveries: int = 3) -> DataFrame:
         (inbox / name).make_folder()
         _write_deliveries(staging.raw(name), waiting / name, deliveries)
 
-    for number in range(deliveries):
-        for name in live.reads:
-            (waiting / f"{name}/delivery={number}").move_to(inbox / f"{name}/{number}")
-        catch_up(spark, live.writer(str(inbox), staging, warehouse))
+    with with_settings(spark, {"spark.sql.shuffle.partitions": str(_state_stores(staging, live))}):
+        for number in range(deliveries):
+            for name in live.reads:
+                (waiting / f"{name}/delivery={number}").move_to(inbox / f"{name}/{number}")
+            catch_up(spark, live.writer(str(inbox), staging, warehouse))
     return live.read(warehouse)
 
 
+def _state_stores(staging: Staging, live: LiveTable) -> int:
+    """Spark never merges a stream's partitions, but a replay knows how much input will come."""
+    spark = staging.spark
+    input_bytes = sum(estimated_bytes(staging.raw(name)) for name in live.reads)
+    needed = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_STATE_STORE)
+    return min(shuffle_partitions(spark), needed)
+
+
 def _write_deliveries(rows: DataFrame, folder: SharedPath, deliveries: int) -> None:
     """Write a folder for every delivery, even for those that a very small table leaves empty."""
     placed = rows.withColumn("position", F.monotonically_increasing_id())

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll.session import with_settings
 from tillroll.sources.schemas import RAW_SCHEMAS
 
 # Without a watermark, state grows with the data, so it is kept on disk and not on the heap.
@@ -44,11 +45,6 @@ def _start(
     spark: SparkSession, job: DataStreamWriter, defaults: Mapping[str, str]
 ) -> StreamingQuery:
     """Start with defaults for what the user has not set. The query takes its own copy of them."""
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
-    try:
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    with with_settings(spark, unset):
         return job.start()
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
