@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import shops
-from tillroll.operators import skew
 from tillroll.session import local_session, with_settings
 from tillroll.storage.tables import Warehouse
 
@@ -21,8 +20,6 @@ pytest.register_assert_rewrite("tests.sql_check")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
-        # The tests run many short queries, for which the JVM's quick compiler is enough.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
         # Fails any join that has lost its key.
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
@@ -42,15 +39,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
-    """Make small tables take the paths of large ones: nothing is broadcast and keys are hot."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            skew.MIN_INPUT_BYTES: "0",
-            skew.MIN_HOT_ROWS: "8",
-            skew.MIN_TASK_PERCENT: "0",
-        }
-    )
+    configure(shops.AS_IF_LARGE)
 
 
 @pytest.fixture
@@ -68,8 +57,7 @@ def many_tasks(configure: Callable[[dict[str, str]], None]) -> None:
 
 @pytest.fixture
 def far_time_zone(configure: Callable[[dict[str, str]], None]) -> None:
-    """A session zone in which `shops.SKIPPED_HOUR` does not exist."""
-    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
+    configure(shops.FAR_TIME_ZONE)
 
 
 @pytest.fixture(scope="session")

@@ -12,12 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillroll.operators import skew
 from tillroll.sources.schemas import RAW_SCHEMAS
 
 Rows = list[dict[str, Any]]
 
 # Clocks in North America jumped over this time.
 SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30)
+FAR_TIME_ZONE = {"spark.sql.session.timeZone": "America/Los_Angeles"}
+
+# Makes small tables take the paths of large ones: nothing is broadcast and keys are hot.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    skew.MIN_INPUT_BYTES: "0",
+    skew.MIN_HOT_ROWS: "8",
+    skew.MIN_TASK_PERCENT: "0",
+}
 
 AWKWARD_NAMES = [
     "",

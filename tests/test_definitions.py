@@ -1,30 +1,48 @@
 """Every job that has a SQL statement returns what the statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tests.shops import AS_IF_LARGE, FAR_TIME_ZONE
 from tests.sql_check import assert_matches_definition
 from tillroll.definitions import defined_queries
 from tillroll.jobs import JOBS
-
-
-@pytest.mark.usefixtures("as_if_large", "far_time_zone")
-@pytest.mark.parametrize("name", defined_queries())
-def test_on_messy_and_skewed_data(spark, messy_shop, name):
-    assert_matches_definition(JOBS[name](spark, messy_shop), name, messy_shop)
-
-
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", defined_queries())
-def test_on_sample_data(spark, sample_data, name):
-    source = str(sample_data / "sf0.01")
-    assert_matches_definition(JOBS[name](spark, source), name, source)
-
-
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_shop, name):
-    result = JOBS[name](spark, empty_shop)
-    if name in defined_queries():
-        assert_matches_definition(result, name, empty_shop)
-    else:
-        assert result.collect() == []
+from tillroll.session import with_settings
+
+CASES = [
+    *[("messy", name) for name in defined_queries()],
+    *[pytest.param("sample", name, marks=pytest.mark.thorough) for name in defined_queries()],
+    *[pytest.param("empty", name, marks=pytest.mark.thorough) for name in JOBS],
+]
+
+
+def compare(session, name, source, settings):
+    with with_settings(session, settings):
+        result = JOBS[name](session, source)
+        if name in defined_queries():
+            assert_matches_definition(result, name, source)
+        else:
+            assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy_shop, sample_data, empty_shop):
+    """The selected cases, run several at a time because one leaves most cores idle."""
+    shops = {
+        "messy": (messy_shop, AS_IF_LARGE | FAR_TIME_ZONE),
+        "sample": (str(sample_data / "sf0.01"), {}),
+        "empty": (empty_shop, {}),
+    }
+    pool, running = ThreadPoolExecutor(max_workers=6), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            shop, name = test.callspec.params["shop"], test.callspec.params["name"]
+            running[shop, name] = pool.submit(compare, spark.newSession(), name, *shops[shop])
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("shop", "name"), CASES)
+def test_a_job_returns_the_rows_of_its_statement(comparisons, shop, name):
+    comparisons[shop, name].result()

@@ -7,7 +7,8 @@ from hashlib import md5
 import pytest
 
 from tests.shops import largest_task_share, tuples
-from tillroll.analytics import customers
+from tests.sql_check import assert_matches_definition
+from tillroll.analytics.sequence import order_sequence
 from tillroll.cli import main
 from tillroll.jobs import JOBS
 from tillroll.models import unstored
@@ -52,9 +53,26 @@ def test_no_task_gets_the_third_of_the_rows_that_one_key_has(spark, make_shop, s
         raw_supplies=[{"sku": "p1"}],
     )
     staging = Staging(spark, source)
-    assert largest_task_share(unstored.order_items(staging)) < 1 / 6
-    assert largest_task_share(unstored.orders(staging)) < 1 / 6
-    assert largest_task_share(customers.order_sequence(staging.timed_orders)) < 1 / 6
+    results = {
+        "mart_order_items": unstored.order_items(staging),
+        "mart_orders": unstored.orders(staging),
+        "customer_order_sequence": order_sequence(staging.timed_orders),
+    }
+    for name, rows in results.items():
+        assert largest_task_share(rows) < 1 / 6, name
+        assert_matches_definition(rows, name, source)
+
+
+@pytest.mark.usefixtures("as_if_large", "many_tasks")
+def test_a_rush_hour_of_one_account_is_sequenced_by_many_tasks(spark, make_shop):
+    def rushed(number):
+        time = datetime(2024, 2, 1) + timedelta(seconds=number // 7 * 1.5)
+        return {"customer": "c1", "ordered_at": time, "order_total": number}
+
+    source = make_shop(raw_orders=[order(n) | ({} if n % 3 else rushed(n)) for n in range(ROWS)])
+    sequenced = order_sequence(Staging(spark, source).timed_orders)
+    assert largest_task_share(sequenced) < 1 / 6
+    assert_matches_definition(sequenced, "customer_order_sequence", source)
 
 
 @pytest.fixture

@@ -69,6 +69,17 @@ def test_a_folder_of_files_is_loaded_and_every_reject_explained(spark, tmp_path,
     ]
 
 
+def test_a_file_with_other_line_endings_is_rejected_and_not_lost(spark, tmp_path, warehouse):
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    (folder / "raw_customers.csv").write_bytes(b"id,name\nc1,Ann\n")
+    records = csv_delivery.records_from_folder(spark, str(folder), ["raw_customers"])
+    csv_delivery.load_records(records, warehouse)
+    rejects = warehouse.table(csv_delivery.REJECTS_TABLE).read()
+    assert tuples(rejects, "line", "status") == [("id,name\nc1,Ann\n", "bad_header")]
+    assert warehouse.table_names() == ["raw_customers", csv_delivery.REJECTS_TABLE]
+
+
 def test_a_file_that_many_tasks_read_loses_only_its_header(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "500"})
     lines = [f"c{number},name" for number in range(300)]

@@ -108,10 +108,26 @@ def test_two_writers_cannot_take_the_same_number(spark, tmp_path):
     assert journal.latest() == {"writer": "first"}
 
 
+def test_compacting_fails_rather_than_lose_a_write_made_meanwhile(
+    warehouse, table, rows, monkeypatch
+):
+    table.append(rows(("c", 5)))
+    write_files = table.write_files
+
+    def write_while_a_stream_commits(compacted):
+        warehouse.table("t").append(rows(("d", 6)))
+        return write_files(compacted)
+
+    monkeypatch.setattr(table, "write_files", write_while_a_stream_commits)
+    with pytest.raises(FileExistsError):
+        table.compact()
+    assert table.read().count() == 6
+
+
 def test_materialized_rows_are_read_from_files(spark):
     stored = materialize(spark.range(10))
     assert stored.count() == 10
-    assert all(spark.conf.get("spark.checkpoint.dir", "") in file for file in stored.inputFiles())
+    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
     assert stored.inputFiles()
 
 

@@ -1,13 +1,12 @@
-"""Reports with a row for each customer or each of their orders."""
+"""Reports with a row for each customer."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import day_of, hour_of
-from tillroll.functions.money import DOLLAR_TOTAL, cents_sum, cents_sum_or_zero, ratio
+from tillroll.functions.money import cents_sum, cents_sum_or_zero, ratio
 from tillroll.models.order_items import sales
 from tillroll.operators import windows
-from tillroll.operators.skew import HotKeys, balanced_join, find_hot_keys_by_column
+from tillroll.operators.skew import balanced_join
 from tillroll.storage.scratch import materialize
 
 _SCORE_LEVELS = 5
@@ -18,27 +17,6 @@ def customer_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
 
 
-def order_sequence(timed_orders: DataFrame) -> DataFrame:
-    """Each order's number, the days since the one before and the customer's spend so far.
-
-    Orders at one instant share all three.
-    """
-    identity = ["order_id", "customer_id", "ordered_at"]
-    instant = F.concat_ws("/", "ordered_at", "customer_id").alias("instant")
-    orders = customer_orders(timed_orders).select(*identity, "order_total", instant)
-    hot = find_hot_keys_by_column(orders, ["customer_id", "instant"])
-    if hot["instant"]:
-        sequenced = _sequence_by_instant(orders, hot["customer_id"], hot["instant"])
-    else:
-        sequenced = _sequence(orders, windows.rank(), hot["customer_id"])
-    return sequenced.select(
-        *identity,
-        "order_number",
-        F.datediff(day_of("ordered_at"), day_of("previous_at")).alias("days_since_previous"),
-        F.col("running_spend").cast(DOLLAR_TOTAL),
-    )
-
-
 def rfm_measures(orders: DataFrame) -> DataFrame:
     """Each customer's `recency_days`, counted to the latest order of anyone, orders and spend."""
     totals = materialize(
@@ -118,35 +96,6 @@ def spend_ranking(orders: DataFrame) -> DataFrame:
     return balanced_join(spenders, ranks, "lifetime_spend").select("customer_id", *ranks.columns)
 
 
-def _sequence(rows: DataFrame, number: windows.BlockFunction, hot_customers: HotKeys) -> DataFrame:
-    return windows.balanced_window(
-        rows,
-        "customer_id",
-        order=["ordered_at"],
-        blocks=[hour_of("ordered_at")],
-        functions={
-            "order_number": number,
-            "previous_at": windows.lag_before_ties("ordered_at"),
-            "running_spend": windows.running_sum("order_total"),
-        },
-        hot_keys=hot_customers,
-    )
-
-
-def _sequence_by_instant(
-    orders: DataFrame, hot_customers: HotKeys, hot_instants: HotKeys
-) -> DataFrame:
-    """For a mass of orders at one instant, which no window can part: one row stands for them."""
-    instants = orders.groupBy("instant", "customer_id", "ordered_at").agg(
-        F.count("*").alias("orders"), F.sum("order_total").alias("order_total")
-    )
-    sequenced = _sequence(instants, windows.running_sum("orders"), hot_customers).withColumn(
-        "order_number", F.col("order_number") - F.col("orders") + 1
-    )
-    ids = orders.select("order_id", "instant")
-    return balanced_join(ids, sequenced, "instant", hot_keys=hot_instants)
-
-
 def _commonest(rows: DataFrame, column: str) -> DataFrame:
     """Per customer: the commonest non-null value, its rows, and the number of distinct values."""
     counts = rows.groupBy("customer_id", column).agg(F.count(column).alias("rows"))

@@ -15,6 +15,7 @@ from tillroll.analytics import (
     products,
     retention,
     sampling,
+    sequence,
     sketches,
     stores,
 )
@@ -233,7 +234,7 @@ def customer_order_sequence(spark: SparkSession, source: str) -> DataFrame:
 
     Unlike the order mart's numbers, which start at the newest order, these stay as orders arrive.
     """
-    return customers.order_sequence(Staging(spark, source).timed_orders)
+    return sequence.order_sequence(Staging(spark, source).timed_orders)
 
 
 def customer_rfm(spark: SparkSession, source: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The command line. Spark's own settings come from spark-submit or spark-defaults.conf."""
+"""The command line. It runs on this machine, or wherever spark-submit sends it."""
 
 import argparse
 import inspect
@@ -65,10 +65,10 @@ def _load_csv(options: argparse.Namespace) -> None:
     """Load a folder of CSV files into a raw area, which can then serve as a source."""
     raw_area = _warehouse(options)
     records = csv_delivery.records_from_folder(
-        raw_area.spark, options.folder, line_ending=_LINE_ENDINGS[options.line_ending]
+        raw_area.spark, options.folder, options.tables, _LINE_ENDINGS[options.line_ending]
     )
     csv_delivery.load_records(records, raw_area)
-    _deliver(csv_delivery.load_summary(raw_area))
+    _deliver(csv_delivery.load_summary(raw_area, options.tables))
 
 
 def _bucket(options: argparse.Namespace) -> None:
@@ -187,6 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     loading = add("load-csv", _load_csv, target)
     loading.add_argument("folder")
     loading.add_argument("--line-ending", choices=_LINE_ENDINGS, default="crlf")
+    tables = csv_delivery.SHOP_TABLES
+    loading.add_argument("--tables", nargs="+", choices=tables, default=tables, metavar="TABLE")
 
     bucketing = add("bucket", _bucket, source)
     bucketing.add_argument("database")

@@ -75,22 +75,37 @@ def _predict(
 
 def _snapshots(orders: DataFrame, cutoff: date) -> DataFrame:
     """Each customer's record at the cutoff and whole periods before it, with what came next."""
-    history = customer_orders(orders).where(F.col("order_date") < cutoff)
+    # A customer has at most a calendar of these rows, so they can be gathered before they are
+    # repeated for each snapshot.
+    days = (
+        customer_orders(orders)
+        .where(F.col("order_date") < cutoff)
+        .groupBy("customer_id", "order_date")
+        .agg(F.count("*").alias("count"), F.sum(F.col("order_total_cents") / 100).alias("dollars"))
+        .repartition("customer_id")
+    )
     periods_back = F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_PERIODS)))
     days_before = F.datediff(F.lit(cutoff), "order_date") - F.col("periods_back") * PERIOD_DAYS
     age = F.when(days_before > 0, days_before)
     comes_next = days_before.between(1 - PERIOD_DAYS, 0)
+
+    def total(condition: Column, amount: str) -> Column:
+        return F.greatest(F.sum(F.when(condition, F.col(amount))), F.lit(0))
+
+    def fading_count(memory: int) -> Column:
+        return F.sum(F.col("count") * F.exp(-age / memory)).alias(f"orders_{memory}d")
+
     return materialize(
-        history.withColumn("periods_back", periods_back)
+        days.withColumn("periods_back", periods_back)
         .groupBy("customer_id", "periods_back")
         .agg(
             F.min(age).alias("recency"),
             F.max(age).alias("tenure"),
-            F.count(age).alias("orders"),
-            _spend_where(days_before > 0).alias("spend"),
-            *[F.sum(F.exp(-age / days)).alias(f"orders_{days}d") for days in _MEMORY_DAYS],
-            F.count_if(comes_next).alias("next_orders"),
-            _spend_where(comes_next).alias("next_spend"),
+            total(days_before > 0, "count").alias("orders"),
+            total(days_before > 0, "dollars").alias("spend"),
+            *map(fading_count, _MEMORY_DAYS),
+            total(comes_next, "count").alias("next_orders"),
+            total(comes_next, "dollars").alias("next_spend"),
         )
         .where(F.col("orders") > 0)
     )

@@ -1,7 +1,6 @@
 """Small building blocks for combining DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -15,7 +14,12 @@ _MIN_ROWS_PER_TASK = 2_000
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # Spark analyses both sides again at every union, so halving beats adding one at a time.
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]))
 
 
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -47,13 +47,16 @@ def records_from_folder(
     A file belongs to the first table named in its path within the folder, as in
     `raw_orders.csv`, `raw_orders_0007.csv` or `raw_orders/monday.csv`. Others are ignored.
     """
+    root = SharedPath(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(f"there is no folder {folder}")
     reader = spark.read.options(lineSep=line_ending, recursiveFileLookup=True)
     lines = reader.text(str(folder)).select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_offset"),
         F.col("value").alias("line"),
     )
-    files = _described_files(lines, SharedPath(spark, folder))
+    files = _described_files(lines, root)
 
     def records(name: str) -> DataFrame:
         # Spark applies this filter to the list of files, so other tables' files are not opened.
@@ -106,7 +109,7 @@ def load_records(
     raw_area.table(REJECTS_TABLE).overwrite(union_all(rejected))
 
 
-def load_summary(raw_area: Warehouse) -> DataFrame:
+def load_summary(raw_area: Warehouse, table_names: Sequence[str] = SHOP_TABLES) -> DataFrame:
     """Per stored table: rows loaded, records rejected, and null values among the loaded rows."""
     tallies = [
         raw_area.table(name)
@@ -118,6 +121,7 @@ def load_summary(raw_area: Warehouse) -> DataFrame:
             sum(F.count_if(F.isnull(column)) for column in schema.names).alias("null_fields"),
         )
         for name, schema in SHOP_SCHEMAS.items()
+        if name in table_names
     ]
     one_reject = {"loaded_rows": F.lit(0), "rejected_rows": F.lit(1), "null_fields": F.lit(0)}
     rejects = raw_area.table(REJECTS_TABLE).read().select("table_name").withColumns(one_reject)
@@ -142,14 +146,16 @@ def _with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def _described_files(lines: DataFrame, folder: SharedPath) -> DataFrame:
     """The `header`, `file_name` and `table_name` of each file, from its first block alone."""
-    first_line = F.min_by("line", "_position").alias("header")
+    first_line = F.min_by("line", "_position")
+    # A file with other line endings reads as one line, which has to show up among the rejects.
+    header = F.when(~first_line.rlike(r"[\r\n]"), first_line).alias("header")
     folder_url = rf"\A[^:]+:(//[^/]*)?(/[^/]+){{{folder.depth()}}}/"
     path = F.regexp_replace("_file", folder_url, "")
     return materialize(
         lines.where(F.col("_offset") == 0)
         .withColumn("_position", F.monotonically_increasing_id())
         .groupBy("_file")
-        .agg(first_line)
+        .agg(header)
         .withColumn("file_name", F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))))
         .withColumn("table_name", F.regexp_extract("file_name", "|".join(SHOP_SCHEMAS), 0))
     )
@@ -157,7 +163,7 @@ def _described_files(lines: DataFrame, folder: SharedPath) -> DataFrame:
 
 def _without_header_lines(lines: DataFrame) -> DataFrame:
     """Text files have no line numbers, so one of the lines that read like the header is dropped."""
-    like_header = F.col("line") == F.col("header")
+    like_header = F.col("line").eqNullSafe(F.col("header"))
     copy = F.row_number().over(Window.partitionBy("_file").orderBy("line"))
     repeats = lines.where(like_header).withColumn("_copy", copy).where(F.col("_copy") > 1)
     return lines.where(~like_header).unionByName(repeats.drop("_copy"))

@@ -87,27 +87,11 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
-        version = self._current()
-        if not version.number:
-            raise FileNotFoundError(f"no table has been stored at {self.location}")
-        by_filter = defaultdict(list)
-        for name, replaced in version.folders.items():
-            by_filter[" AND ".join(f"({c}) IS NOT TRUE" for c in replaced) or "true"].append(name)
-        schema = StructType.fromJson(version.schema)
-        rows = union_all(
-            self._scan(version, names, schema).where(kept) for kept, names in by_filter.items()
-        )
-        if not version.upserts:
-            return rows
-        keys, upserted = self._latest_upserts(version)
-        written = upserted.where(~F.col(IS_DELETION)).select(*schema.names)
-        return rows_without_keys(rows, keys).unionByName(written)
+        return self._read(self._current())
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> Self:
         """Replace all rows, and the schema with them."""
-        current, folder = self._current(), self.write_files(rows)
-        schema = rows.schema.jsonValue()
-        return self._commit(current, notes, schema=schema, folders={folder: []}, upserts=[])
+        return self._overwrite(self._current(), rows, notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Self:
         """Add rows."""
@@ -143,7 +127,10 @@ class StoredTable:
 
     def compact(self) -> Self:
         """Make the table one plain folder, which is the fastest to read and needs no library."""
-        return self if len(self.folders()) == 1 else self.overwrite(self.read())
+        current = self._current()
+        if len(current.folders) == 1 and not current.upserts:
+            return self
+        return self._overwrite(current, self._read(current), notes=None)
 
     def write_files(self, rows: DataFrame) -> str:
         """Write rows to a new folder, which readers do not see, and return its name."""
@@ -156,6 +143,28 @@ class StoredTable:
         writer.save(f"{self._data}/{name}", partitionBy=layout.partition_by or None)
         return name
 
+    def _read(self, version: _Version) -> DataFrame:
+        if not version.number:
+            raise FileNotFoundError(f"no table has been stored at {self.location}")
+        by_filter = defaultdict(list)
+        for name, replaced in version.folders.items():
+            still_valid = " AND ".join(f"({condition}) IS NOT TRUE" for condition in replaced)
+            by_filter[still_valid or "true"].append(name)
+        schema = StructType.fromJson(version.schema)
+        rows = union_all(
+            self._scan(version, names, schema).where(still_valid)
+            for still_valid, names in by_filter.items()
+        )
+        if not version.upserts:
+            return rows
+        keys, upserted = self._latest_upserts(version)
+        written = upserted.where(~F.col(IS_DELETION)).select(*schema.names)
+        return rows_without_keys(rows, keys).unionByName(written)
+
+    def _overwrite(self, current: _Version, rows: DataFrame, notes: Notes | None) -> Self:
+        schema, folders = rows.schema.jsonValue(), {self.write_files(rows): []}
+        return self._commit(current, notes, schema=schema, folders=folders, upserts=[])
+
     def _add(self, rows: DataFrame, replacing: list[str], notes: Notes | None) -> Self:
         current = self._current_for(rows, upsert_key=None)
         folders = {name: sorted({*gone, *replacing}) for name, gone in current.folders.items()}

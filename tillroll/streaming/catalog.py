@@ -75,10 +75,8 @@ def _unique_items(raw_items: DataFrame, _: Staging, table: StoredTable) -> DataS
 def _matched_items(
     raw_items: DataFrame, raw_orders: DataFrame, fixed: Staging, table: StoredTable
 ) -> DataStreamWriter:
-    hot_orders = find_hot_keys(fixed.order_items, "order_id")
-    return items.match_with_orders(
-        raw_items, raw_orders, fixed.products, table.location, hot_orders
-    )
+    hot = [find_hot_keys(past, "order_id") for past in (fixed.order_items, fixed.orders)]
+    return items.match_with_orders(raw_items, raw_orders, fixed.products, table.location, *hot)
 
 
 def _leaderboard(raw_items: DataFrame, fixed: Staging, table: StoredTable) -> DataStreamWriter:

@@ -1,7 +1,5 @@
 """Jobs on the stream of units sold."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillroll.functions.money import dollar_sum
 from tillroll.models import daily_sales
 from tillroll.models.staging import stage_order_items, stage_timed_orders
-from tillroll.operators.skew import salt_count, salted_join
+from tillroll.operators.skew import HotKeys, salt_count, salted_join
 from tillroll.storage.files import SharedPath
 from tillroll.storage.scratch import materialized
 from tillroll.storage.tables import Notes, StoredTable
@@ -40,17 +38,19 @@ def match_with_orders(
     raw_orders: DataFrame,
     products: DataFrame,
     folder: str,
-    hot_order_ids: Sequence[str | None] = (),
+    huge_orders: HotKeys = (),
+    repeated_orders: HotKeys = (),
 ) -> DataStreamWriter:
     """Append each item with its order and price to a Parquet folder, once both have arrived.
 
-    The waiting items of `hot_order_ids` are spread over all tasks. That shapes the state, so the
-    list from the job's first start is kept with its checkpoint and used ever after.
+    The items of `huge_orders` and the order rows of `repeated_orders` are spread over all tasks.
+    That shapes the state, so the ids from the job's first start are kept and used ever after.
     """
     spark = raw_items.sparkSession
     salting = SharedPath(spark, f"{folder}/_salting.json")
     if not salting.exists():
-        salting.create_json({"salts": salt_count(spark), "hot_left": list(hot_order_ids)})
+        hot = {"hot_left": list(huge_orders), "hot_right": list(repeated_orders)}
+        salting.create_json({"salts": salt_count(spark), **hot})
 
     items = stage_order_items(raw_items)
     orders = stage_timed_orders(raw_orders).select("order_id", "location_id", "ordered_at")
