@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.shops import largest_task_share, tuples
 from tillroll.operators import itemsets, skew, windows
+from tillroll.operators.components import connected_components
 from tillroll.operators.frames import small_table
 from tillroll.operators.fuzzy import one_edit_pairs
-from tillroll.operators.graphs import connected_components, page_rank
+from tillroll.operators.graphs import page_rank
 from tillroll.operators.neighbours import nearest_sets
 from tillroll.operators.versions import as_of_join
 
@@ -132,7 +133,9 @@ def test_as_of_join_takes_the_version_in_force(spark):
     assert tuples(as_of_join(events, history, "key", "time")) == expected
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("edges_per_batch", ["3", "10000"])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, configure, edges_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     chain = [(n, n + 1) for n in range(200)]
     star = [(1_000, n) for n in range(500, 600)]
     odd = [(700, 701), (701, 700), (800, 800), (801, None)]

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents_sum, dollar_sum_or_zero
 from tillroll.functions.text import normalize_name
+from tillroll.operators.components import connected_components
 from tillroll.operators.frames import union_all
 from tillroll.operators.fuzzy import one_edit_pairs
-from tillroll.operators.graphs import connected_components
 from tillroll.operators.skew import balanced_join
 from tillroll.storage.scratch import materialize
 

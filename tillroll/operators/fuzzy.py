@@ -1,8 +1,11 @@
 """Finding texts that are one typing error apart, without comparing each with every other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.frames import shuffle_partitions
+from tillroll.storage.scratch import materialize
+
 # Texts are worked through in stretches of this length, so a long one is not rehashed whole for
 # each of its characters.
 _STRETCH = 64
@@ -17,7 +20,7 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     alphabet, not by the size of the table.
     """
     keyed = texts.select(F.xxhash64("text").alias("key"), "text")
-    variants = _variants(keyed)
+    variants = _shared_variants(keyed)
     candidates = (
         variants.join(variants.toDF("other_key", "other_check", "variant"), "variant")
         .where((F.col("key") != F.col("other_key")) | (F.col("check") != F.col("other_check")))
@@ -32,6 +35,15 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     )
 
 
+def _shared_variants(keyed: DataFrame) -> DataFrame:
+    """The few variants that occur more than once, computed once."""
+    # Variants outnumber their texts many times over, so even few texts are worth all tasks.
+    spread = keyed.repartition(shuffle_partitions(keyed.sparkSession), "key")
+    is_shared = F.count("*").over(Window.partitionBy("variant")) > 1
+    marked = _variants(spread).withColumn("is_shared", is_shared)
+    return materialize(marked.where("is_shared").drop("is_shared").distinct())
+
+
 def _variants(keyed: DataFrame) -> DataFrame:
     """Hashes of each text as it is and with any one character deleted.
 

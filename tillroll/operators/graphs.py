@@ -1,40 +1,13 @@
-"""Graph algorithms on edge tables. Every pass is written out, so a lost executor costs one."""
-
-from itertools import count
+"""Ranking the nodes of an edge table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import balanced_join, find_hot_keys
+from tillroll.operators.skew import balanced_join
 from tillroll.storage.scratch import materialize
 
-_STEPS_PER_PASS = 8
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each `node` that is linked to another a `component`: one of the component's nodes.
-
-    `edges` has the columns `a` and `b`; direction does not matter and null ends are ignored.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    merges into the neighbour with the least hash, which shrinks any graph by a constant factor on
-    average. So even long chains take few passes, and finished components cost nothing further.
-    """
-    merges = []
-    edges = _simplified(edges)
-    for seed in count():
-        merges.append(materialize(_least_neighbour(edges, seed)))
-        edges = _simplified(_contract(edges, merges[-1]))
-        if edges.isEmpty():
-            break
-
-    components = merges.pop()
-    for earlier in reversed(merges):
-        onward = components.toDF("component", "final")
-        components = balanced_join(earlier, onward, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return components
+# The scores are written out after this many steps, which keeps plans and lost work short.
+_STEPS_PER_PASS = 6
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
@@ -83,27 +56,3 @@ def both_ways(edges: DataFrame) -> DataFrame:
         return F.struct(F.col(start).alias("node"), F.col(end).alias("neighbour"))
 
     return edges.select(F.inline(F.array(arc("a", "b"), arc("b", "a"))), "*").drop("a", "b")
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
-
-
-def _least_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    node, neighbour = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
-        for end in ("node", "neighbour")
-    )
-    least = F.min(F.least(node, neighbour))["id"].alias("component")
-    return both_ways(edges).groupBy("node").agg(least)
-
-
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    """The edges with each end replaced by the node that it merged into."""
-    contracted = edges
-    for end in ("a", "b"):
-        merged = merges.toDF(end, "merged")
-        joined = balanced_join(contracted, merged, end, hot_keys=find_hot_keys(edges, end))
-        contracted = joined.drop(end).withColumnRenamed("merged", end)
-    return contracted

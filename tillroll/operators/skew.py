@@ -67,6 +67,12 @@ def is_hot(key: str, hot_keys: HotKeys) -> Column:
     )
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size of a DataFrame is within the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def balanced_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -79,7 +85,7 @@ def balanced_join(
     A lookup within the session's broadcast threshold is left for Spark to broadcast, and beyond it
     the hot keys are salted. Pass `hot_keys` where finding them would repeat costly work.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(lookup, key, how)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(key).distinct()
@@ -90,10 +96,10 @@ def balanced_join(
 
 def balanced_fact_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
     """An inner or left `balanced_join` of two fact tables, either of which may have hot keys."""
-    if _fits_broadcast(right):
+    if fits_broadcast(right):
         return left.join(right, key, how)
     hot_left, hot_right = find_hot_keys(left, key), find_hot_keys(right, key)
-    if _fits_broadcast(left):
+    if fits_broadcast(left):
         # A left join cannot broadcast its left side, but its keys can spare the right a shuffle.
         right = right.join(left, key, "left_semi")
     return salted_join(left, right, key, how, salt_count(left.sparkSession), hot_left, hot_right)
@@ -173,10 +179,5 @@ def _not_null(keys: HotKeys) -> list[Any]:
     return [value for value in keys if value is not None]
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
-
-
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

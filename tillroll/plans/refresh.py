@@ -21,7 +21,7 @@ from tillroll.models.orders import (
     with_item_summary,
 )
 from tillroll.models.staging import Staging, stage_orders
-from tillroll.operators.frames import rows_with_keys, rows_without_keys
+from tillroll.operators.frames import rows_with_keys, rows_without_keys, small_table
 from tillroll.operators.skew import balanced_join
 from tillroll.plans.changes import changed_orders, rows_written, touched_orders, winning_changes
 from tillroll.storage.scratch import materialize
@@ -55,9 +55,11 @@ def refresh_leaderboard(
     `units` are the refreshed rows of the item mart. They carry their day, so the units of
     unchanged orders are picked by it and never joined with the orders again.
     """
-    no_day = staging.spark.sql("SELECT CAST(NULL AS DATE) AS order_date")
-    days = _affected(staging, changes, "order_date").unionByName(no_day)
-    return mart.replace_keys(days, build_daily_sales(rows_with_keys(units, days)))
+    # The calendar limits their number, and as literals the days reach the scan of the units.
+    days = [day for (day,) in _affected(staging, changes, "order_date").dropna().collect()]
+    is_restated = F.isnull("order_date") | F.col("order_date").isin(days)
+    keys = small_table(staging.spark, [(day,) for day in (None, *days)], "order_date date")
+    return mart.replace_keys(keys, build_daily_sales(units.where(is_restated)))
 
 
 def refresh_orders(mart: StoredTable, staging: Staging, changes: DataFrame) -> StoredTable:
@@ -66,7 +68,7 @@ def refresh_orders(mart: StoredTable, staging: Staging, changes: DataFrame) -> S
     summary = item_summary_from_staging(items, orders, staging.products, staging.supplies)
     changed = materialize(with_item_summary(orders, summary, hot_order_ids=()))
 
-    customer_ids = _affected(staging, changes, "customer_id")
+    customer_ids = materialize(_affected(staging, changes, "customer_id"))
     stored = mart.read().drop(ORDER_NUMBER)
     unchanged = rows_without_keys(rows_with_keys(stored, customer_ids), _changed_ids(changes))
     skew = find_order_skew(staging.orders.unionByName(stage_orders(rows_written(changes))))
@@ -76,7 +78,7 @@ def refresh_orders(mart: StoredTable, staging: Staging, changes: DataFrame) -> S
 
 def refresh_customers(mart: StoredTable, staging: Staging, changes: DataFrame) -> StoredTable:
     """Recompute the customers who gained, lost or changed an order."""
-    customer_ids = _affected(staging, changes, "customer_id")
+    customer_ids = materialize(_affected(staging, changes, "customer_id"))
     orders_now = stage_orders(changed_orders(staging.raw("raw_orders"), changes))
     customers, orders = (
         balanced_join(rows, customer_ids, "customer_id", "left_semi")
@@ -92,8 +94,8 @@ def _refresh_units(
     build: Callable[..., DataFrame],
     *menu: DataFrame,
 ) -> StoredTable:
-    items, orders = map(materialize, (_changed_items(staging, changes), _new_orders(changes)))
-    return table.upsert(build(items, orders, *menu), ["order_id"])
+    items = materialize(_changed_items(staging, changes))
+    return table.upsert(build(items, _new_orders(changes), *menu), ["order_id"])
 
 
 def _changed_ids(changes: DataFrame) -> DataFrame:
@@ -112,4 +114,4 @@ def _new_orders(changes: DataFrame) -> DataFrame:
 
 def _affected(staging: Staging, changes: DataFrame, column: str) -> DataFrame:
     touched = stage_orders(touched_orders(staging.raw("raw_orders"), changes))
-    return materialize(touched.select(column).distinct())
+    return touched.select(column).distinct()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import side_by_side
+from tillroll.functions.text import ascii_lower
 from tillroll.operators.frames import union_all
 from tillroll.operators.skew import balanced_join
 from tillroll.sources.csv_records import LOADED, type_records
@@ -134,7 +135,7 @@ def _by_file(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    unanimous = F.min(F.lower("line")) == F.max(F.lower("line"))
+    unanimous = F.min(ascii_lower("line")) == F.max(ascii_lower("line"))
     header = F.when(unanimous, F.min("line")).alias("header")
     return materialize(_by_file(lines).where(F.col("line_no") == 1).groupBy("_file").agg(header))
 
