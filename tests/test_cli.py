@@ -1,6 +1,7 @@
 """The command line, from a folder of CSV files to answers in SQL."""
 
-from datetime import datetime
+import shutil
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -67,6 +68,30 @@ def test_a_refreshed_warehouse_can_be_checked_and_compacted(make_shop, warehouse
     assert tuples(warehouse.table("orders").read(), "order_id") == [("o",)]
 
 
+def test_a_backfill_writes_only_the_months_asked_for(make_shop, warehouse):
+    source = make_shop(
+        raw_orders=[{"id": f"o{n}", "ordered_at": datetime(2024, n, 9)} for n in (1, 2, 3)],
+        raw_items=[{"order_id": f"o{n}"} for n in (1, 2, 3, 4)],
+    )
+    places = f"--source {source} --target {warehouse.location}"
+    assert main(f"backfill {places} --first 2024-02-01 --stop 2024-03-01".split()) == 0
+    stored = warehouse.table("order_items_by_month").read()
+    assert tuples(stored, "order_id", "order_month") == [("o2", date(2024, 2, 1))]
+
+
+def test_a_stream_works_off_a_backlog_in_pieces(make_shop, warehouse, tmp_path):
+    source = make_shop(raw_orders=[{"ordered_at": datetime(2024, 5, 1, 12, 30)}])
+    arrivals = tmp_path / "inbox" / "raw_orders"
+    arrivals.mkdir(parents=True)
+    for name in ("first", "second"):
+        shutil.copy(f"{source}/raw_orders.parquet", arrivals / f"{name}.parquet")
+    places = f"--source {source} --target {warehouse.location} --inbox {arrivals.parent}"
+    assert main(f"stream hourly_sales {places} --files-per-batch 1".split()) == 0
+    table = warehouse.table("hourly_sales")
+    assert tuples(table.read(), "hour_start", "order_count") == [(datetime(2024, 5, 1, 12), 2)]
+    assert table.notes() == {"batch": 1}
+
+
 def test_a_job_takes_options(spark, make_shop, tmp_path):
     source, answer = make_shop(raw_orders=[{"ordered_at": datetime(2030, 1, 1)}]), tmp_path / "out"
     options = f"--source {source} --set as_of=2030-01-01T00:01:30 --output {answer}"
@@ -92,6 +117,8 @@ def test_a_job_keeps_its_table_in_the_target(make_shop, warehouse):
         ("run stg_orders --source {0}", "no table raw_orders"),
         ("run stg_orders --source {0} --target {0}", "no option target"),
         ("run churn_scores --source {0} --set cutoff=soon", "'soon' is not a valid cutoff"),
+        ("backfill --source {0} --target {0} --first 2024-01-15", "its first day"),
+        ("load-csv {0}/nowhere --target {0}", "no folder"),
         ("check --target {0}", "no warehouse has been built"),
     ],
 )

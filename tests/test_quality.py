@@ -5,6 +5,8 @@ import pytest
 from tests.shops import tuples
 from tillroll.operators.frames import small_table
 from tillroll.quality import checks, queries, suite
+from tillroll.sources.raw import read_raw
+from tillroll.sources.schemas import SHOP_KEYS
 
 
 @pytest.fixture
@@ -77,3 +79,15 @@ def test_the_shop_has_as_many_listed_failures_as_reported_ones(spark, messy_shop
     listed = queries.check_failures(spark, messy_shop).groupBy("model", "check_name", "target")
     reported = queries.quality_report(spark, messy_shop).where("failures > 0")
     assert tuples(listed.count()) == tuples(reported)
+
+
+def test_a_deduplicated_source_has_whole_rows_and_unique_keys(spark, messy_shop, warehouse):
+    queries.dedupe_raw_tables(spark, messy_shop, warehouse.location)
+    for name, key in SHOP_KEYS.items():
+        before, after = (read_raw(spark, shop, name) for shop in (messy_shop, warehouse.location))
+        assert after.exceptAll(before).isEmpty()
+        keys_before, keys_after = (tuples(rows.select(*key).dropna()) for rows in (before, after))
+        assert keys_after == sorted(set(keys_before))
+
+    orders = read_raw(spark, warehouse.location, "raw_orders").dropna(subset="id")
+    assert tuples(orders) == tuples(queries.dedupe_orders(spark, messy_shop), *orders.columns)

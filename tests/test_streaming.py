@@ -15,7 +15,7 @@ from tillroll.models.staging import Staging
 from tillroll.sources.schemas import RAW_SCHEMAS
 from tillroll.storage.files import Journal
 from tillroll.streaming.catalog import LIVE_TABLES
-from tillroll.streaming.runner import catch_up
+from tillroll.streaming.runner import catch_up, keep_running
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -30,11 +30,18 @@ class Feed:
         for raw_table in self.live.reads:
             (inbox / raw_table).mkdir(parents=True)
 
-    def __call__(self, **deliveries):
+    def deliver(self, **deliveries):
         for name, rows in deliveries.items():
-            table = pa.Table.from_pylist(rows, to_arrow_schema(RAW_SCHEMAS[name]))
-            pq.write_table(table, self.inbox / name / f"{uuid4()}.parquet")
-        catch_up(self.fixed.spark, self.live.writer(str(self.inbox), self.fixed, self.warehouse))
+            draft = self.inbox / f"{uuid4()}.parquet"
+            pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(RAW_SCHEMAS[name])), draft)
+            draft.rename(self.inbox / name / draft.name)
+
+    def job(self):
+        return self.live.writer(str(self.inbox), self.fixed, self.warehouse)
+
+    def __call__(self, **deliveries):
+        self.deliver(**deliveries)
+        catch_up(self.fixed.spark, self.job())
 
 
 @pytest.fixture
@@ -140,6 +147,22 @@ def test_items_and_orders_wait_for_each_other_across_restarts(spark, start):
     assert tuples(matched, "order_id", "product_price") == [("a", Decimal("9.00")), ("b", None)]
 
 
+def test_a_job_can_go_from_scheduled_to_continuous_and_back(spark, start):
+    feed = start("hourly_sales")
+    feed(raw_orders=[order("a")])
+    running = keep_running(spark, feed.job(), seconds=1)
+    try:
+        feed.deliver(raw_orders=[order("b")])
+        # The first wait may end with a look at the inbox that began before the delivery.
+        for _ in range(2):
+            running.processAllAvailable()
+        assert tuples(feed.table.read(), "order_count") == [(2,)]
+    finally:
+        running.stop()
+    feed(raw_orders=[order("c")])
+    assert tuples(feed.table.read(), "order_count") == [(3,)]
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(spark, start):
     before = spark.conf.getAll
     start("hourly_sales")(raw_orders=[order("a")])

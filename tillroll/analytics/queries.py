@@ -1,7 +1,7 @@
 """The reports, run from a source of raw tables.
 
 They read the raw rows as they are: a repeated row counts again and a refund counts negatively.
-To report on cleaned orders, pass those to the functions that these jobs call.
+To report without repeats, run them on a source that `dedupe_raw_tables` has made.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -114,8 +114,11 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _backfill(options: argparse.Namespace) -> None:
     """Rebuild a range of months of the monthly item mart."""
+    try:
+        months = backfill.Months(options.first, options.stop)
+    except ValueError as error:
+        raise OptionError(error) from error
     table = backfill.monthly_item_table(_warehouse(options))
-    months = backfill.Months(options.first, options.stop)
     backfill.backfill(table, unstored.order_items(_staging(options)), months)
     _deliver(backfill.month_summary(table).orderBy("order_month"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import hour_of, month_number
 from tillroll.operators import windows
+from tillroll.operators.skew import balanced_join
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -57,7 +58,7 @@ def as_of_join(events: DataFrame, history: DataFrame, key: str, time: str) -> Da
         F.isnull("valid_to") | (F.col(time) < F.col("valid_to")),
     ]
     values = history.drop(key, "valid_from", "valid_to").columns
-    matched = events.join(horizons, key, "left").join(listed, holds, "left")
+    matched = balanced_join(events, horizons, key, "left").join(listed, holds, "left")
     return matched.select(*events.columns, *values)
 
 

@@ -1,4 +1,4 @@
-"""Separating faulty and redelivered raw orders from sound ones."""
+"""Separating faulty and redelivered raw rows from sound ones."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import balanced_join, find_hot_keys
-from tillroll.sources.schemas import ORDER_COLUMNS
+from tillroll.operators.versions import greatest_per_key
+from tillroll.sources.schemas import ORDER_COLUMNS, SHOP_KEYS
 
 # Faults that show in a single row, so that a stream can find them too.
 ROW_FAULTS = ("null_id", "unknown_customer", "bad_total")
 ORDER_FAULTS = ("null_id", "repeated_id", "unknown_customer", "bad_total")
 
-# Among rows with one id, the greatest by these columns is kept.
+# Among order rows with one id, the greatest by these columns is kept.
 _PREFERENCE = ("ordered_at", "order_total", "subtotal", "tax_paid", "customer", "store_id")
 
 
@@ -46,6 +47,19 @@ def with_reasons(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     return marked.select(*raw_orders.columns, reasons(ORDER_FAULTS))
 
 
+def without_repeated_keys(name: str, table: DataFrame) -> DataFrame:
+    """One whole row per key of a raw table. Rows that lack their key cannot be compared and stay.
+
+    Of rows that disagree, the latest order is kept. Other tables do not tell which row is newer,
+    so there it is the greatest, column by column.
+    """
+    key = SHOP_KEYS[name]
+    lacks_key = F.expr(" OR ".join(f"{column} IS NULL" for column in key))
+    preference = _PREFERENCE if name == "raw_orders" else ()
+    kept = greatest_per_key(table.where(~lacks_key), key, preference)
+    return kept.unionByName(table.where(lacks_key))
+
+
 def one_row_per_order(raw_orders: DataFrame) -> DataFrame:
     """The latest whole row of each id, with how many rows and distinct versions it had."""
     versions = raw_orders.where(F.col("id").isNotNull()).groupBy(*ORDER_COLUMNS).count()

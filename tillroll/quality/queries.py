@@ -237,6 +237,25 @@ def dedupe_orders(spark: SparkSession, source: str, target: str | None = None) -
     return deduplicated.read()
 
 
+def dedupe_raw_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Copy the six raw tables with one row per key; return their rows before and after.
+
+    The target can then serve as the source of a build, in whose marts no repeat inflates a figure.
+    """
+    raw = Staging(spark, source).raw
+    copies = open_warehouse(spark, target).overwrite(
+        {name: cleaning.without_repeated_keys(name, raw(name)) for name in SHOP_SCHEMAS}
+    )
+    counts = {
+        name: copy.read().agg(
+            raw(name).agg(F.count("*")).scalar().alias("source_rows"),
+            F.count("*").alias("kept_rows"),
+        )
+        for name, copy in zip(SHOP_SCHEMAS, copies, strict=True)
+    }
+    return stack(counts, "table_name")
+
+
 def _checked_models(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     names = {model for check in declared.WAREHOUSE_CHECKS for model in check.models()}
     return unstored.models(Staging(spark, source), sorted(names))

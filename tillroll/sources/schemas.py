@@ -55,6 +55,16 @@ RAW_SCHEMAS = {
 
 ORDER_COLUMNS = list(_ORDER)
 
+# The columns that should identify a row. Nothing at the source makes sure that they do.
+SHOP_KEYS = {
+    "raw_customers": ("id",),
+    "raw_orders": ("id",),
+    "raw_items": ("id",),
+    "raw_stores": ("id",),
+    "raw_products": ("sku",),
+    "raw_supplies": ("id", "sku"),
+}
+
 # The `op` of an order change that removes the order. Any other carries the whole new row.
 DELETE = "delete"
 
