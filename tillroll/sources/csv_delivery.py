@@ -146,7 +146,7 @@ def _with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _described_files(lines: DataFrame, folder: SharedPath) -> DataFrame:
-    """The `header`, `file_name` and `table_name` of each file, from its first block alone."""
+    """The `header`, `file_name` and `table_name` of each file."""
     first_line = F.min_by("line", "_position")
     # A file with other line endings reads as one line, which has to show up among the rejects.
     header = F.when(~first_line.rlike(r"[\r\n]"), first_line).alias("header")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.functions.dates import seconds_between, wall_clock
+from tillroll.functions.dates import day_of, seconds_between, wall_clock
 from tillroll.functions.labels import customer_type
 from tillroll.functions.money import cents_sum, dollar_sum_or_zero
 from tillroll.models.staging import stage_orders, stage_timed_orders
@@ -48,7 +48,8 @@ def track_visits(
     """Keep a table of visits: a customer's orders at one store, each within `gap` of the last.
 
     Spark's session windows emit a visit only once a watermark has closed it. Here the stored
-    visits are the state instead, so a late order can still extend one or fuse two.
+    visits are the state instead, so a late order can still extend one or fuse two. Each is stored
+    with its `end_date`, because Parquet can skip files by a date but not by a zone-less time.
     """
 
     def commit(batch: DataFrame, notes: Notes) -> None:
@@ -77,6 +78,7 @@ def _visit_pieces(orders: DataFrame, gap: timedelta) -> DataFrame:
             cents_sum("order_total_cents").alias("spend"),
         )
         .drop("slot")
+        .withColumn("end_date", day_of("visit_end"))
     )
 
 
@@ -87,9 +89,9 @@ def _visits_near(visits: DataFrame, pieces: DataFrame, gap: timedelta) -> DataFr
         (F.max("visit_end") + F.lit(gap)).alias("latest"),
     )
     # This bound reaches the scan, which then skips the files of older visits.
-    earliest_of_all = pieces.agg(F.min("visit_start") - F.lit(gap)).scalar()
+    first_day = pieces.agg(day_of(F.min("visit_start") - F.lit(gap))).scalar()
     return (
-        visits.where(F.col("visit_end") >= earliest_of_all)
+        visits.where(F.col("end_date") >= first_day)
         .join(reach, list(_GUEST))
         .where("visit_end >= earliest AND visit_start <= latest")
         .select(*visits.columns)
@@ -110,4 +112,5 @@ def _fuse(pieces: DataFrame, gap: timedelta) -> DataFrame:
             dollar_sum_or_zero("spend").alias("spend"),
         )
         .drop("visit")
+        .withColumn("end_date", day_of("visit_end"))
     )

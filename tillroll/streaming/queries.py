@@ -57,7 +57,7 @@ def stream_customer_visits(spark: SparkSession, source: str) -> DataFrame:
 
     A customer's visit to a store lasts until they go more than half an hour without ordering.
     """
-    return replay(Staging(spark, source), catalog.CUSTOMER_VISITS)
+    return replay(Staging(spark, source), catalog.CUSTOMER_VISITS).drop("end_date")
 
 
 def stream_dedupe_items(spark: SparkSession, source: str) -> DataFrame:
