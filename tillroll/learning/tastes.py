@@ -5,6 +5,7 @@ scan of the customers that updates a small model, so no product or customer can
 """
 
 from datetime import date
+from threading import Lock
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -26,6 +27,9 @@ _MIN_CUSTOMERS_PER_GROUP = 25
 # Each group's liking is blended with that of this many average customers, to steady small groups.
 _PRIOR_CUSTOMERS = 50
 
+# Spark's PCA can hang or fail to converge when two threads of an application fit one at once.
+_ONE_FIT_AT_A_TIME = Lock()
+
 
 def recommend_products(
     orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: date, picks: int = 10
@@ -63,7 +67,8 @@ def with_taste_group(histories: DataFrame, max_groups: int = 8, seed: int = 0) -
         Normalizer(inputCol="taste", outputCol="features"),
         KMeans(k=groups, seed=seed, maxIter=10, tol=0.01, predictionCol="taste_group"),
     ]
-    model = Pipeline(stages=stages).fit(in_fixed_layout(histories, "customer_id", customers))
+    with _ONE_FIT_AT_A_TIME:
+        model = Pipeline(stages=stages).fit(in_fixed_layout(histories, "customer_id", customers))
     return model.transform(histories).select(*histories.columns, "taste_group")
 
 
