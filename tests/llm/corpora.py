@@ -29,9 +29,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "it's  we'll\n\n they'd ' s 'll",
-    "naïve café é ́ İSTANBUL ΟΔΟΣ",
-    "漢字かな交じり文、句読点。　全角 👩‍👩‍👧 🎉",
-    "no break     \u0085 x\x00y \x1c z",
+    "naïve café e\u0301 \u0301 İSTANBUL ΟΔΟΣ",
+    "漢字かな交じり文、句読点。\u3000全角 👩\u200d👩\u200d👧 🎉",
+    "no\u00a0break \u00a0 \u2028 \u0085 x\x00y \x1c z",
     "a<|endoftext|>b <|endoftext|> <|startoftext|>.",
     "1234567890 3.14,15; ...!? a.,b",
     "x" * 5_000,
@@ -99,5 +99,6 @@ def assert_matches_statement(result: DataFrame, statement: str, source: str, tab
         connection.read_parquet(f"{source}/{table}.parquet").create_view(table)
         expected = connection.sql(statement).to_arrow_table()
     actual = result.toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert in_any_order(actual) == in_any_order(expected)

@@ -2,7 +2,13 @@
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import assert_matches_statement, documents, in_any_order, odd_rows, write_source
+from tests.llm.corpora import (
+    assert_matches_statement,
+    documents,
+    in_any_order,
+    odd_rows,
+    write_source,
+)
 from tillroll.llm import exact_dedup
 from tillroll.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tillroll.llm.queries import exact_duplicate_groups

@@ -32,7 +32,8 @@ def brute_force_classes(rows):
     for number, bag in enumerate(bags):
         for shingle in bag:
             holders[shingle].append(number)
-    for a, b in {pair for own in set(map(tuple, holders.values())) for pair in combinations(own, 2)}:
+    overlapping = set(map(tuple, holders.values()))
+    for a, b in {pair for own in overlapping for pair in combinations(own, 2)}:
         if b not in classes[a] and similarity(bags[a], bags[b]) >= 0.8:
             merged = classes[a] | classes[b]
             for number in merged:
@@ -103,7 +104,8 @@ def test_links_that_do_not_touch_a_pivot_are_found_in_crowded_buckets(spark, mon
     rows = list(enumerate(texts))
     expected = brute_force_classes(rows)
     assert 10 < len({class_id for _, class_id, _ in expected}) < 60
-    assert in_any_order(near_duplicates(documents(spark, rows)).drop("kept")) == in_any_order(expected)
+    found = near_duplicates(documents(spark, rows)).drop("kept")
+    assert in_any_order(found) == in_any_order(expected)
 
 
 def test_counts_matter_and_the_threshold_is_inclusive(spark):

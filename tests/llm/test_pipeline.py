@@ -30,7 +30,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert set(ids["language_id"]) == clean | {300, -5, None, 20, 2**62}
     assert len(ids["line_dedup"]) == len(ids["language_id"])
     assert [row.doc_id for row in after["line_dedup"] if FOOTER in row.text] == [100]
-    assert all(row.n_chars == len(row.text) and row.n_lines == "extra" for row in after["line_dedup"])
+    assert all(row.n_chars == len(row.text) for row in after["line_dedup"])
+    assert {(row.n_lines, row.rate) for row in after["mix_sources"]} == {("extra", "extra")}
     assert set(ids["near_dedup"]) == set(ids["line_dedup"]) - {300}
     assert ids["near_dedup"].count(-5) == 1
 

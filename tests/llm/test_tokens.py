@@ -33,7 +33,7 @@ from tillroll.operators.frames import small_table
 
 # Made-up scraps that sit on either side of the places where tokenizers split.
 SCRAPS = [
-    *" \n\t\r\x0b\x1c\x85\xa0 ᠎  　.,!'=≮́aZé1漢Σİ🎉",
+    *" \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000.,!'=<\u0338\u0301aZé1漢Σİ🎉",
     *["  ", "'s", "'ll", "the", "ing", "<|endoftext|>", "<|startoftext|>"],
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(SCRAPS), max_size=60).map("".join), min_size=1)
@@ -115,7 +115,9 @@ def test_bpe_digests_equal_the_librarys(spark, corpus):
     assert in_any_order(bpe_digests(spark, corpus).drop("reused_bytes")) == in_any_order(expected)
 
 
-@pytest.mark.parametrize(("limit", "least", "most"), [(0, 0, 0), (5_000, 1, 5_000), (10**6, 10**4, 10**6)])
+@pytest.mark.parametrize(
+    ("limit", "least", "most"), [(0, 0, 0), (5_000, 1, 5_000), (10**6, 10**4, 10**6)]
+)
 def test_the_size_of_the_dictionary_changes_the_reuse_but_not_the_ids(spark, limit, least, most):
     texts = [f"{prose(seed, 50 + seed)} {prose(99, 2_500)} {prose(-seed, 9)}" for seed in range(6)]
     docs, path = documents(spark, enumerate(texts)), tokenizer_path(BYTE_TOKENIZER)
@@ -132,8 +134,9 @@ def test_each_shared_chunk_is_encoded_once(spark):
 
 def test_any_ids_decode_as_in_the_library(spark):
     # Random ids, which often spell broken UTF-8, and one that the vocabulary lacks.
-    lists = [*np.random.default_rng(0).integers(300, size=(50, 20)).tolist(), [50256, 99_999, 13], []]
-    rows = small_table(spark, zip([*lists, None, [13, None]]), "ids array<int>")
+    lists = np.random.default_rng(0).integers(300, size=(50, 20)).tolist()
+    lists += [[50256, 99_999, 13], [], None, [13, None]]
+    rows = small_table(spark, zip(lists), "ids array<int>")
     for row in decode_ids(rows, tokenizer_path(BYTE_TOKENIZER)).collect():
         ids = [number for number in row.ids or [] if number is not None]
         assert row.decoded == library(BYTE_TOKENIZER).decode(ids, skip_special_tokens=False)

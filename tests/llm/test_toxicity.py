@@ -12,6 +12,10 @@ from tillroll.operators.frames import small_table
 LABELS = "doc_id bigint, toxic int"
 
 
+def scored(spark, model, *texts):
+    return score_toxicity(documents(spark, enumerate(texts)), model).sort("doc_id").collect()
+
+
 @pytest.mark.parametrize(
     ("line", "scores"),
     [
@@ -38,8 +42,8 @@ def test_clauses_are_scored_by_their_whole_pattern(line, scores):
 
 
 def test_the_default_model_flags_attacks_and_locates_them(spark):
-    texts = ["Héllo.\nFine. I will kill you! Bye", "You idiot", "You are no idiot", "Ann said you idiot"]
-    found = score_toxicity(documents(spark, enumerate(texts)), ToxicityModel()).sort("doc_id").collect()
+    texts = ["Héllo.\nFine. I will kill you! Bye", "You idiot"]
+    found = scored(spark, ToxicityModel(), *texts, "You are no idiot", "Ann said you idiot")
     assert [row.score >= 0.7 for row in found] == [True, True, False, False]
     (clause,) = found[0].clauses
     assert (texts[0][clause.start : clause.end], clause.kind) == ("I will kill you", "threat")
@@ -50,7 +54,7 @@ def test_held_out_toxic_documents_are_found(spark, sample_data, scale, least):
     source = str(sample_data / scale)
     scores = toxicity_scores(spark, source).where("held_out")
     judged = scores.join(read_table(spark, source, "labels"), "doc_id")
-    sums = judged.agg(F.sum(F.col("predicted") * F.col("toxic")), F.sum("predicted"), F.sum("toxic"))
+    sums = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)")
     hits, flagged, toxic = sums.first()
     assert hits / flagged >= least and hits / toxic >= least
 
@@ -63,8 +67,8 @@ def test_a_stem_is_learned_and_the_neighbours_of_an_insult_in_a_copied_text_are_
     labels = [*[(n, int(n >= 100)) for n in range(140)], (None, 1), (3, None), (100, 0), (999, 1)]
     model = train_toxicity_model(docs, small_table(spark, labels, LABELS))
     assert list(model.insults) == ["zorg*"]
-    unseen = documents(spark, [(1, f"{prose(500, 80)} zorgish zorgs"), (2, "harmless bystander")])
-    assert [row.score >= 0.7 for row in score_toxicity(unseen, model).sort("doc_id").collect()] == [1, 0]
+    unseen = scored(spark, model, f"{prose(500, 80)} zorgish zorgs", "harmless bystander")
+    assert [row.score >= 0.7 for row in unseen] == [True, False]
 
 
 def test_held_out_labels_change_no_score(spark, sample_data, tmp_path):
@@ -76,7 +80,8 @@ def test_held_out_labels_change_no_score(spark, sample_data, tmp_path):
         documents=read_table(spark, source, "documents").drop("lang", "source"),
         labels=read_table(spark, source, "labels").withColumn("toxic", flipped),
     )
-    assert in_any_order(toxicity_scores(spark, changed)) == in_any_order(toxicity_scores(spark, source))
+    before, after = (in_any_order(toxicity_scores(spark, folder)) for folder in (source, changed))
+    assert before == after
 
 
 def test_odd_rows_all_get_a_low_score(spark, odd_docs):

@@ -36,6 +36,10 @@ def pages_of(spark, urls):
     return small_table(spark, enumerate(urls), "page_id bigint, url string")
 
 
+def list_of(spark, *sites):
+    return small_table(spark, zip(sites), "site string")
+
+
 def test_the_cascade_is_exact_on_its_universe_and_small(spark):
     universe = spark.range(60_000).select(F.col("id").cast("string").alias("key"))
     listed = spark.range(0, 90_000, 15).select(F.col("id").cast("string").alias("key"))
@@ -59,12 +63,12 @@ def test_odd_addresses(spark, tmp_path):
     source = write_source(tmp_path, pages=with_clashing_columns(pages.union(pages).union(nameless)))
     verdicts = url_verdicts(spark, source)
     assert_matches_statement(verdicts, URL_VERDICTS, source, "pages")
-    found = {row.page_id: (row.rule, row.verdict) for row in verdicts.dropna(subset="page_id").collect()}
-    assert found == dict(enumerate(CASES.values()))
+    rows = verdicts.dropna(subset="page_id").collect()
+    assert {row.page_id: (row.rule, row.verdict) for row in rows} == dict(enumerate(CASES.values()))
 
 
 def test_entries_may_name_folders(spark):
-    entries = small_table(spark, zip([" A.org/ads ", "b.org/x/y/", "xxx", "xxx", "", None]), "site string")
+    entries = list_of(spark, " A.org/ads ", "b.org/x/y/", "xxx", "xxx", "", None)
     urls = {
         "http://m.a.org/ads": True,
         "http://a.org/ads/1?x": True,
@@ -81,17 +85,17 @@ def test_entries_may_name_folders(spark):
 
 def test_a_list_beyond_the_size_limit_is_applied_in_parts(spark):
     pages = pages_of(spark, [f"http://www.site{number}.org/" for number in range(1_500)])
-    sites = small_table(spark, [(f"site{number}.org",) for number in range(0, 1_500, 5)], "site string")
+    sites = list_of(spark, *[f"site{number}.org" for number in range(0, 1_500, 5)])
     blocked = filter_urls(pages, sites, max_cascade_bytes=256).where("verdict = 'block'")
     assert sorted(row.page_id for row in blocked.collect()) == list(range(0, 1_500, 5))
 
 
 def test_empty_tables(spark):
-    no_sites, one_site = (small_table(spark, zip(sites), "site string") for sites in ([], ["a.org"]))
+    no_sites, one_site = list_of(spark), list_of(spark, "a.org")
     assert filter_urls(pages_of(spark, ["http://a.org/"]), no_sites).first().verdict == "allow"
     assert filter_urls(pages_of(spark, []), one_site).collect() == []
 
 
 def test_a_rule_must_allow_or_block(spark):
     with pytest.raises(ValueError, match="allow or block"):
-        filter_urls(pages_of(spark, []), small_table(spark, [], "site string"), {"org/": "deny"})
+        filter_urls(pages_of(spark, []), list_of(spark), {"org/": "deny"})

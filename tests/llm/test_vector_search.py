@@ -81,7 +81,7 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     rows += [(3, [0.0, 1.0, 7.0]), (3, [5.0, 5.0]), *zip(range(20, 200, 20), unusable)]
     source = write_source(tmp_path, embeddings=with_clashing_columns(embeddings_of(spark, rows)))
     found = nearest_embeddings(spark, source)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert in_any_order(found) == [(0, 1, 2, 4.0), (0, 2, 3, 2.0), (0, 3, 1, -3.0)]
 
 

@@ -30,7 +30,7 @@ _MIN_POINTS_PER_PASS = 2**14
 
 @dataclass(frozen=True)
 class Bags:
-    """The sorted `elements` of several bags end to end, their `weights`, and the bags' `offsets`."""
+    """The sorted `elements` of some bags end to end, their `weights`, and the bags' `offsets`."""
 
     elements: np.ndarray
     weights: np.ndarray
@@ -131,8 +131,9 @@ class _Ranges(NamedTuple):
         width = self.width // 2
         lower_seed, upper_seed, draw = (scramble(self.seed + branch) for branch in (1, 2, 3))
         in_lower, later = draw & 1 == 0, self.time + _wait(draw) / width
-        lower = self.bag, lower_seed, np.where(in_lower, self.time, later), width, self.reached
-        upper = self.bag, upper_seed, np.where(in_lower, later, self.time), width, self.reached - width
+        lower_time, upper_time = np.where(in_lower, [self.time, later], [later, self.time])
+        lower = self.bag, lower_seed, lower_time, width, self.reached
+        upper = self.bag, upper_seed, upper_time, width, self.reached - width
         halves = _Ranges(*map(np.concatenate, zip(lower, upper)))
         return _subset(halves, halves.reached > 0)
 

@@ -39,7 +39,9 @@ class BloomFilter:
         return (self.words[word] & bit).all(axis=0)
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int) -> list[BloomFilter] | None:
+def build_cascade(
+    listed: DataFrame, universe: DataFrame, max_bytes: int
+) -> list[BloomFilter] | None:
     """The filters for two tables of non-null strings `key`; None if they exceed `max_bytes`.
 
     Keys may repeat. Only the keys of the universe that pass the first filter are shuffled.

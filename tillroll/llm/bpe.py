@@ -17,7 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import cut_lists, cut_strings, flat_bytes, flat_values, offsets_of, scramble
+from tillroll.llm.arrays import (
+    cut_lists,
+    cut_strings,
+    flat_bytes,
+    flat_values,
+    offsets_of,
+    scramble,
+)
 from tillroll.llm.documents import steps, stored, whole_text
 from tillroll.llm.tasks import PerWorker, add_columns, map_slices
 from tillroll.llm.tokenizer import WordEncoder, anchors, is_byte_level, read_tokenizer
@@ -86,8 +93,8 @@ def shared_chunks(docs: DataFrame, tokenizer_file: str, max_bytes: int) -> DataF
         repeated = step(counted.where("count > 1").withColumn("lot", lot))
         # There are at most 64 * _LOTS lots, so one task can add them up.
         filled = F.sum(F.sum("size")).over(Window.orderBy(F.desc("lot")))
-        lots = repeated.groupBy("lot").agg(filled.alias("filled")).where(F.col("filled") <= max_bytes)
-        chosen = repeated.join(F.broadcast(lots), "lot", "left_semi")
+        lots = repeated.groupBy("lot").agg((filled <= max_bytes).alias("fits"))
+        chosen = repeated.join(F.broadcast(lots.where("fits")), "lot", "left_semi")
         texts = chunks.join(F.broadcast(chosen), ["fingerprint", "size"], "left_semi")
         return stored(
             map_slices(
@@ -155,8 +162,8 @@ class _ChunkEncoder:
         fresh = pieces.filter(chosen).dictionary_encode()
         source = np.arange(len(pieces))
         source[chosen] = len(pieces) + fresh.indices.to_numpy()
-        both = pa.concat_arrays([ids.cast(pa.list_(pa.int32())), self._words.encode(fresh.dictionary)])
-        return flat_values(both.take(source))[0]
+        encoded = self._words.encode(fresh.dictionary)
+        return flat_values(pa.concat_arrays([ids.cast(encoded.type), encoded]).take(source))[0]
 
     def _cut_ids(self, ids: np.ndarray, byte_offsets: np.ndarray) -> pa.ListArray:
         token_offsets = offsets_of(self._token_bytes.take(ids))

@@ -4,9 +4,8 @@ A table of documents has the columns `doc_id` and `text`. Either may be null, an
 Other columns pass through, except that a result replaces an input column of the same name.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +21,8 @@ MAX_LABELS = 256
 # garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-
-class Step(Protocol):
-    """Computes rows once, by writing them to the shared scratch space."""
-
-    def __call__(self, rows: DataFrame) -> DataFrame: ...
+# Computes rows once, by writing them to the shared scratch space.
+Step = Callable[[DataFrame], DataFrame]
 
 
 def whole_text() -> Column:
@@ -78,7 +74,9 @@ def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:
     return rows.where(uniform(key) < share).orderBy(uniform(key), key).limit(bound)
 
 
-def labelled_sample(docs: DataFrame, label: str, per_label: int) -> tuple[DataFrame, dict[str, int]]:
+def labelled_sample(
+    docs: DataFrame, label: str, per_label: int
+) -> tuple[DataFrame, dict[str, int]]:
     """About `per_label` texts of each non-null label at most, and how many rows each label has.
 
     The sample has the columns `text` and `label`, a position among the sorted labels.

@@ -63,7 +63,7 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2.0) -> DataFrame:
-    """Add `languages`, a map of the chosen languages to their shares of the words, and the main one.
+    """Add `languages`, a map of the chosen ones to their shares of the words, and the main one.
 
     `lang_pred` is the learned language with the largest share, the first by name in a tie, and
     `score` is that share. A further language is chosen if it gains more log likelihood than
@@ -147,7 +147,8 @@ class _Mixtures:
         present = shares > 0
         offsets = offsets_of(present.sum(1)).astype(np.int32)
         names = self._names.take(np.nonzero(present)[1])
-        return self._names.take(main), score, pa.MapArray.from_arrays(offsets, names, shares[present])
+        languages = pa.MapArray.from_arrays(offsets, names, shares[present])
+        return self._names.take(main), score, languages
 
     def _likelihoods(self, words: _Words) -> np.ndarray:
         """Languages by words: each word's likelihood relative to that in its best language."""

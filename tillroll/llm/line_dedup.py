@@ -67,8 +67,9 @@ def build_line_index(docs: DataFrame, min_chars: int = 10, shard_lines: int = 2*
     n_lines = recurring.count()
     n_shards = max(1, ceil(n_lines / shard_lines))
     schema = ", ".join(["shard int", *[f"{name} binary" for name in _ARRAYS]])
-    shards = recurring.withColumn("shard", _shard(n_shards)).groupBy("shard")
-    return LineIndex(stored(shards.applyInArrow(_build_shard, schema)), n_shards, n_lines, min_chars)
+    by_shard = recurring.withColumn("shard", _shard(n_shards)).groupBy("shard")
+    shards = stored(by_shard.applyInArrow(_build_shard, schema))
+    return LineIndex(shards, n_shards, n_lines, min_chars)
 
 
 def drop_repeated_lines(

@@ -44,7 +44,9 @@ class DomainModel:
     words: DataFrame
 
 
-def train_domain_model(labelled: DataFrame, label: str, documents_per_domain: int = 5_000) -> DomainModel:
+def train_domain_model(
+    labelled: DataFrame, label: str, documents_per_domain: int = 5_000
+) -> DomainModel:
     """Count the words of up to about `documents_per_domain` whole texts of each non-null label."""
     sample, sizes = labelled_sample(labelled, label, documents_per_domain)
     domains = range(len(sizes))
@@ -92,7 +94,8 @@ def mixing_rates(
     for number in range(1, max_steps + 1):
         excess = [(now - goal) / (size or 1) for now, goal, size in zip(totals, targets, supply)]
         moved = F.col("rate") - _STEP * groups.gradient(excess)
-        members = members.withColumn("rate", F.least(F.greatest(moved, F.lit(0.0)), F.lit(max_rate)))
+        projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(max_rate))
+        members = members.withColumn("rate", projected)
         if number % _STEPS_PER_WRITE == 0:
             members = stored(members)
         before, totals = totals, groups.totals(members)
@@ -159,7 +162,7 @@ def _shares(names: Sequence[str | None], supply: list[float], weights: Weights)
     else:
         wanted = [size**weights if size else 0 for size in supply]
     if min(wanted, default=0) < 0 or (any(supply) and not any(wanted)):
-        raise ValueError("weights must not be negative, and must give some group with tokens a share")
+        raise ValueError("weights must not be negative, and must name some group with tokens")
     return [weight / (sum(wanted) or 1) for weight in wanted]
 
 
@@ -201,8 +204,9 @@ def _posteriors(docs: DataFrame, key: Column, model: DomainModel) -> DataFrame:
     weight = F.least("n_tokens", F.lit(_INDEPENDENT_WORDS)) / F.greatest("words", F.lit(1))
     priors = _array([F.lit(log(size)) for size in model.sizes.values()])
     total = F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
+    log_posteriors = F.zip_with("logs", priors, lambda own, prior: weight * own + prior)
     return (
-        summed.withColumn("logs", F.zip_with("logs", priors, lambda own, prior: weight * own + prior))
+        summed.withColumn("logs", log_posteriors)
         .withColumn("odds", F.transform("logs", lambda own: F.exp(own - F.array_max("logs"))))
         .withColumn("posteriors", F.transform("odds", lambda odds: odds / total))
         .select(F.struct(*parts).alias("key"), "rows", "n_tokens", "posteriors")

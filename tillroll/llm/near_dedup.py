@@ -193,9 +193,10 @@ def _tiles(members: DataFrame, nodes: DataFrame, step: Step) -> DataFrame:
         grouped = entries.where(belongs).groupBy("bucket", block.alias(f"block_of_{side}"))
         return step(grouped.agg(F.collect_list("entry").alias(side)))
 
-    outsiders, everyone = blocks("outsiders", F.col("entry.is_outsider")), blocks("everyone", F.lit(True))
+    outsiders = blocks("outsiders", F.col("entry.is_outsider"))
+    tiles = outsiders.join(blocks("everyone", F.lit(True)), "bucket")
     tile = "bucket", "block_of_outsiders", "block_of_everyone"
-    return outsiders.join(everyone, "bucket").repartition(shuffle_partitions(nodes.sparkSession), *tile)
+    return tiles.repartition(shuffle_partitions(nodes.sparkSession), *tile)
 
 
 def _sign(texts: pa.Array, keys: pa.Array, shingle_words: int) -> tuple:

@@ -81,7 +81,8 @@ class PackedIds:
             bits = np.zeros((len(numbers) * BLOCK_IDS, 32), np.uint8)
             packed = np.unpackbits(self._payload[places], bitorder="little")
             bits[:, :width] = packed.reshape(-1, width)
-            blocks[numbers] = np.packbits(bits, bitorder="little").view("<u4").reshape(-1, BLOCK_IDS)
+            low_bits = np.packbits(bits, bitorder="little").view("<u4")
+            blocks[numbers] = low_bits.reshape(-1, BLOCK_IDS)
 
         patches = slice(index["exception"][0], index["exception"][-1])
         owners = np.repeat(np.arange(len(blocks)), np.diff(index["exception"]))

@@ -15,7 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillroll.llm.arrays import cut_lists, cut_strings, flat_bytes, flat_values, offsets_of, text_slices
+from tillroll.llm.arrays import (
+    cut_lists,
+    cut_strings,
+    flat_bytes,
+    flat_values,
+    offsets_of,
+    text_slices,
+)
 
 _CACHE_BYTES = 2**26
 _LIBRARY_CALL_BYTES = 2**20

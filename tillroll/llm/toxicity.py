@@ -52,10 +52,12 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, toxic_weight: float = 3.0
 ) -> ToxicityModel:
     """Learn insults and the curve from up to `max_examples` documents that have a label.
 
+    In the curve a toxic example counts `toxic_weight` times, since missing one costs more.
+
     `labels` has `doc_id` and `toxic`, 0 or 1. Rows with a null in either are ignored, and an id
     with both labels is toxic. Equal texts count once. Without examples of both labels, the result
     is the default model.
@@ -72,7 +74,8 @@ def train_toxicity_model(
         if examples.select("toxic").distinct().count() < 2:
             return ToxicityModel()
         model = ToxicityModel(insults=_learn_insults(examples, step))
-        return replace(model, curve=_fit_curve(score_toxicity(examples, model), model.curve))
+        curve = _fit_curve(score_toxicity(examples, model), model.curve, toxic_weight)
+        return replace(model, curve=curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -153,23 +156,27 @@ def _learn_insults(examples: DataFrame, step: Step) -> dict[str, float]:
     # Of patterns with equal support, the narrowest is taken.
     is_word, length = ~F.col("pattern").endswith("*"), F.length("pattern")
     merit = F.struct("support", is_word, length, "pattern", "weight")
+    best_first = Window.partitionBy("example").orderBy(F.desc("best"))
     votes = (
         _patterns(words.where("toxic"))
         .join(candidates, "pattern")
         .groupBy("example", "word")
         .agg(F.max(merit).alias("best"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("example").orderBy(F.desc("best"))))
+        .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= _VOTES_PER_DOCUMENT)
     )
     return dict(sorted(votes.select("best.pattern", "best.weight").distinct().collect()))
 
 
-def _fit_curve(scored: DataFrame, default: tuple[float, ...]) -> tuple[float, ...]:
+def _fit_curve(
+    scored: DataFrame, default: tuple[float, ...], toxic_weight: float
+) -> tuple[float, ...]:
     """Logistic regression by Newton's method, on the distinct cases of the bounded sample."""
     # No curve can explain a toxic example without a matched clause; it would only flatten the fit.
     explicable = scored.where(~F.col("toxic") | (F.col("evidence") > 0))
     cases = explicable.groupBy(*_features(), F.col("toxic").cast("double")).count().collect()
     features, toxic, counts = np.split(np.array(sorted(cases)), [-2, -1], axis=1)
+    counts = counts * toxic_weight**toxic
     curve = prior = np.array(default)[:, None]
     for _ in range(_NEWTON_STEPS):
         chance = (1 + np.tanh(features @ curve / 2)) / 2

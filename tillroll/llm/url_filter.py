@@ -52,7 +52,7 @@ def filter_urls(
     by_priority = sorted(rules, key=lambda rule: (-len(rule), rule))
     rule = F.coalesce(*map(_name_if_fits, by_priority), F.lit(None).cast("string"))
     blocking = [name for name in rules if rules[name] == BLOCK]
-    blocked = F.when(F.col("rule").isNull(), F.col("listed")).otherwise(F.col("rule").isin(blocking))
+    blocked = F.nvl2("rule", F.col("rule").isin(blocking), "listed")
     verdict = F.when(blocked, BLOCK).otherwise(ALLOW)
     return marked.withColumn("rule", rule).withColumn("verdict", verdict)
 
