@@ -68,7 +68,7 @@ def test_signatures_estimate_weighted_jaccard_without_bias(one, other):
     bags = Bags.of_shingles(pa.array(texts), 1)
     first, second = bags.signatures(128).reshape(2, 200, 128)
     exact, estimates = similarity(Counter(one), Counter(other)), (first == second).mean(axis=1)
-    assert bags.similarity(0, 200) == exact
+    assert bags.similarities(0, np.array([200, 0, 1])).tolist() == [exact, 1, 0]
     assert estimates.mean() == pytest.approx(exact, abs=0.012)
     assert estimates.var() == pytest.approx(exact * (1 - exact) / 128, rel=0.35)
 
@@ -93,8 +93,8 @@ def test_classes_equal_brute_force(spark, corpus):
 
 
 def test_links_that_do_not_touch_a_pivot_are_found_in_crowded_buckets(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "_TILE_NODES", 16)
-    # All texts share the one bucket that each has, so only the tiles can link most of them.
+    monkeypatch.setattr(near_dedup, "_BLOCK_SHINGLES", 3_000)
+    # All texts share the one bucket that each has, so only the blocks can link most of them.
     bucket = "least(size, 1) AS bucket"
     monkeypatch.setattr(near_dedup, "_buckets", lambda nodes, _: nodes.selectExpr("node", bucket))
     base = prose(1, 200)

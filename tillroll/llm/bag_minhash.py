@@ -66,13 +66,16 @@ class Bags:
         both = np.stack([first, scramble(first + _STRIDE)])
         return np.add.reduceat(both, self.offsets[:-1], axis=1).view(np.int64)
 
-    def similarity(self, first: int, second: int) -> float:
-        """The exact weighted Jaccard similarity of two of the bags."""
-        one, other = (slice(self.offsets[bag], self.offsets[bag + 1]) for bag in (first, second))
-        places = np.searchsorted(self.elements[other][:-1], self.elements[one])
-        lesser = np.minimum(self.weights[one], self.weights[other][places])
-        overlap = lesser[self.elements[other][places] == self.elements[one]].sum()
-        return overlap / (self.weights[one].sum() + self.weights[other].sum() - overlap)
+    def similarities(self, bag: int, others: np.ndarray) -> np.ndarray:
+        """The exact weighted Jaccard similarity of one bag with each of some others."""
+        own = slice(self.offsets[bag], self.offsets[bag + 1])
+        other, position = runs(self.offsets[others + 1] - self.offsets[others])
+        theirs = self.offsets[others][other] + position
+        elements, weights = self.elements[theirs], self.weights[theirs]
+        places = np.searchsorted(self.elements[own][:-1], elements)
+        shared = self.weights[own][places] * (self.elements[own][places] == elements)
+        overlap = np.bincount(other, np.minimum(weights, shared))
+        return overlap / (self.weights[own].sum() + np.bincount(other, weights) - overlap)
 
     def signatures(self, components: int) -> np.ndarray:
         """Bags by components: 16 bits that stand for the earliest point of each component."""

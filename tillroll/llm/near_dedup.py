@@ -5,9 +5,10 @@ signatures share a bucket, and buckets are resolved in two passes, neither of wh
 
 1. Each node is checked against one pivot of its bucket. That is linear work, and joins a group of
    near copies however large it is.
-2. Where a bucket still holds several classes, the nodes outside its largest class are compared
-   with all others, by signature and in tiles of bounded size. The pairs that may be similar are
-   checked. So a link is not lost because it does not touch the pivot.
+2. Where a bucket still holds several classes, the nodes outside its largest class meet all the
+   others, so no link is lost because it does not touch a pivot. Nodes with a common pivot are cut
+   into blocks of bounded size, and two blocks meet once, in one task, however many buckets they
+   share. Their signatures decide which texts are fetched. Only links that join classes come out.
 
 Every link is confirmed on the whole texts, and classes are the connected components of the links.
 """
@@ -18,15 +19,14 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import SLICE_BYTES, flat_bytes, runs, slices
+from tillroll.llm.arrays import SLICE_BYTES, flat_bytes
 from tillroll.llm.bag_minhash import Bags
 from tillroll.llm.documents import Step, by_id, keep_once, row_key, steps, stored, whole_text
 from tillroll.llm.tasks import map_slices
 from tillroll.operators.components import connected_components
-from tillroll.operators.frames import shuffle_partitions
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -36,8 +36,9 @@ COMPONENTS = 128
 _MISS_RATE = 1e-4
 # A pair is not checked if its signatures agree this many standard errors below the threshold.
 _STANDARD_ERRORS = 4.5
-_TILE_NODES = 512
-_PAIRS_AT_ONCE = 2**15
+# A block holds about so many shingles, where a node counts as a thousandth of that at least.
+_BLOCK_SHINGLES = 2**19
+_LINKS = "a bigint, b bigint"
 
 
 def near_duplicates(
@@ -119,15 +120,14 @@ def _components(
     members = step(entries.join(step(shared.where("size > 1").drop("size")), "bucket"))
     candidates = nodes.select("node", "key").join(members.select("node").distinct(), "node")
     own_texts = step(texts.dropDuplicates(["key"]).join(step(candidates), "key").drop("key"))
-    confirmed = partial(_confirmed, texts=own_texts, threshold=threshold, width=shingle_words)
 
     to_pivots = members.where("node != pivot").select("pivot", "node").toDF("a", "b").distinct()
-    links = step(confirmed(step(to_pivots)))
+    links = step(_confirmed(step(to_pivots), own_texts, threshold, shingle_words))
     components = step(connected_components(links))
 
-    tiles = _tiles(step(_with_component(members, components)), nodes, step)
-    plausible = tiles.mapInArrow(partial(_plausible, threshold=threshold), "a bigint, b bigint")
-    further = step(confirmed(step(plausible.distinct())))
+    unsettled = step(_unsettled(step(_with_component(members, components)), step))
+    meetings = _meetings(unsettled, nodes, step)
+    further = step(_links_in_meetings(meetings, own_texts, threshold, shingle_words))
     if further.isEmpty():
         return components
     return connected_components(further.union(components))
@@ -159,44 +159,49 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float, width: int)
         distinct = pa.concat_arrays([longer, shorter]).dictionary_encode()
         bags = Bags.of_shingles(distinct.dictionary, width)
         numbers = distinct.indices.to_numpy().reshape(2, -1)
-        similar = [similarity >= threshold for similarity in map(bags.similarity, *numbers)]
+        similar = [bags.similarities(pair[0], pair[1:])[0] >= threshold for pair in numbers.T]
         return a.filter(similar), b.filter(similar)
 
     rows = both.select(ordered[0].alias("longer"), ordered[1].alias("shorter"), "a", "b")
-    return map_slices(rows, confirm, "a bigint, b bigint", SLICE_BYTES // 2)
+    return map_slices(rows, confirm, _LINKS, SLICE_BYTES // 2)
 
 
-def _tiles(members: DataFrame, nodes: DataFrame, step: Step) -> DataFrame:
-    """Per bucket, each block of `outsiders` beside each block of `everyone`."""
-    largest = F.max(F.struct("count", "component"))
-    unsettled = (
+def _unsettled(members: DataFrame, step: Step) -> DataFrame:
+    """The members of buckets with several classes. An outsider is not of the largest."""
+    mixed = (
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(
-            largest["component"].alias("main"),
-            F.sum("count").alias("everyone"),
-            (F.sum("count") - largest["count"]).alias("outsiders"),
-        )
-        .where("outsiders > 0")
+        .agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("classes"))
+        .where("classes > 1")
     )
-    is_outsider = (F.col("component") != F.col("main")).alias("is_outsider")
-    entries = step(
-        members.join(step(unsettled), "bucket")
-        .join(nodes.select("node", "size", "signature"), "node")
-        .withColumn("entry", F.struct("node", "component", "size", "signature", is_outsider))
-        .select("bucket", "everyone", "outsiders", "entry")
+    is_outsider = (F.col("component") != F.col("main.component")).alias("is_outsider")
+    return members.join(step(mixed), "bucket").select(*members.columns, is_outsider)
+
+
+def _meetings(unsettled: DataFrame, nodes: DataFrame, step: Step) -> DataFrame:
+    """For each `meeting` of two blocks, their nodes in the buckets where one has an outsider."""
+    homes = unsettled.groupBy("node", "component").agg(F.min("pivot").alias("home"))
+    housed = step(homes.join(nodes.select("node", "size", "signature"), "node"))
+    load = F.greatest(F.col("size") / _BLOCK_SHINGLES, F.lit(1e-3))
+    counts = housed.groupBy("home").agg(F.ceil(F.sum(load)).alias("blocks"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks"))
+    placed = step(housed.join(step(counts), "home").withColumn("block", block))
+
+    parts = step(
+        unsettled.join(placed.select("node", "block"), "node")
+        .groupBy("bucket", "block")
+        .agg(F.collect_list("node").alias("nodes"), F.max("is_outsider").alias("has_outsider"))
+    )
+    others = parts.where("has_outsider").drop("has_outsider").toDF("bucket", "other", "its_nodes")
+    present = F.array_distinct(F.flatten(F.collect_list(F.concat("nodes", "its_nodes"))))
+    return (
+        parts.join(others, "bucket")
+        .groupBy(F.xxhash64(F.sort_array(F.array("block", "other"))).alias("meeting"))
+        .agg(present.alias("nodes"))
+        .select("meeting", F.explode("nodes").alias("node"))
+        .join(placed.drop("home", "blocks"), "node")
     )
-
-    def blocks(side: str, belongs: Column) -> DataFrame:
-        block = F.pmod(F.xxhash64("entry.node"), F.ceil(F.col(side) / _TILE_NODES))
-        grouped = entries.where(belongs).groupBy("bucket", block.alias(f"block_of_{side}"))
-        return step(grouped.agg(F.collect_list("entry").alias(side)))
-
-    outsiders = blocks("outsiders", F.col("entry.is_outsider"))
-    tiles = outsiders.join(blocks("everyone", F.lit(True)), "bucket")
-    tile = "bucket", "block_of_outsiders", "block_of_everyone"
-    return tiles.repartition(shuffle_partitions(nodes.sparkSession), *tile)
 
 
 def _sign(texts: pa.Array, keys: pa.Array, shingle_words: int) -> tuple:
@@ -205,36 +210,45 @@ def _sign(texts: pa.Array, keys: pa.Array, shingle_words: int) -> tuple:
     return keys, *bags.fingerprints(), bags.sizes(), signatures
 
 
-class _Entries:
-    """The fields of the entries of a column of blocks, end to end."""
-
-    def __init__(self, blocks: pa.ListArray):
-        node, component, size, signature, is_outsider = blocks.flatten().flatten()
-        self.node, self.component, self.size = map(np.asarray, (node, component, size))
-        self.is_outsider = np.asarray(is_outsider)
-        self.signature = flat_bytes(signature)[0].view("<u2").reshape(-1, COMPONENTS)
-        self.counts = blocks.value_lengths().to_numpy()
-        self.starts = np.cumsum(self.counts) - self.counts
-
-
-def _plausible(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """The pairs of different classes in each tile that their sizes and signatures allow."""
-    error = sqrt(threshold * (1 - threshold) / COMPONENTS)
-    min_agreeing = (threshold - _STANDARD_ERRORS * error) * COMPONENTS
-    for tiles in filter(len, batches):
-        left, right = _Entries(tiles["outsiders"]), _Entries(tiles["everyone"])
-        tile = runs(left.counts)[0]
-        for part in slices(right.counts[tile], _PAIRS_AT_ONCE):
-            a, b = runs(right.counts[tile[part]])
-            a += part.start
-            b += right.starts[tile[a]]
-            sizes = left.size[a], right.size[b]
-            open_pair = (
-                (left.component[a] != right.component[b])
-                & (~right.is_outsider[b] | (left.node[a] < right.node[b]))
-                & (np.minimum(*sizes) / np.maximum(*sizes) >= threshold)
-            )
-            a, b = a[open_pair], b[open_pair]
-            close = (left.signature[a] == right.signature[b]).sum(axis=1) >= min_agreeing
-            if close.any():
-                yield pa.record_batch({"a": left.node[a[close]], "b": right.node[b[close]]})
+def _plausible(
+    threshold: float, nodes: pa.Table, classes: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of a meeting, each with the rows of other classes that sizes and signatures allow."""
+    blocks, sizes = nodes["block"].to_numpy(), nodes["size"].to_numpy()
+    signatures = flat_bytes(nodes["signature"].combine_chunks())[0].view("<u2")
+    signatures = signatures.reshape(-1, COMPONENTS)
+    least_agreement = threshold - _STANDARD_ERRORS * sqrt(threshold * (1 - threshold) / COMPONENTS)
+    sides = sorted((np.flatnonzero(blocks == block) for block in np.unique(blocks)), key=len)
+    for row in sides[0]:
+        others = sides[1] if len(sides) > 1 else sides[0][row + 1 :]
+        most = np.minimum(sizes[others], sizes[row]) / np.maximum(sizes[others], sizes[row])
+        others = others[(classes[others] != classes[row]) & (most >= threshold)]
+        others = others[(signatures[others] == signatures[row]).mean(axis=1) >= least_agreement]
+        if len(others):
+            yield row, others
+
+
+def _links_in_meetings(
+    meetings: DataFrame, texts: DataFrame, threshold: float, width: int
+) -> DataFrame:
+    """Enough confirmed links among the nodes of each meeting to join all that belongs together."""
+
+    def with_partner(nodes: pa.Table) -> pa.Table:
+        needed = np.zeros(len(nodes), bool)
+        for row, others in _plausible(threshold, nodes, nodes["component"].to_numpy()):
+            needed[row] = needed[others] = True
+        return nodes.filter(needed)
+
+    def link(nodes: pa.Table) -> pa.Table:
+        bags = Bags.of_shingles(nodes["text"].combine_chunks(), width)
+        classes, links = nodes["component"].to_numpy().copy(), []
+        for row, others in _plausible(threshold, nodes, classes):
+            for other in others[bags.similarities(row, others) >= threshold]:
+                if classes[other] != classes[row]:
+                    classes[classes == classes[other]] = classes[row]
+                    links.append((row, other))
+        ends = nodes["node"].to_numpy()[np.array(links, int).reshape(-1, 2).T]
+        return pa.table(list(ends), names=["a", "b"])
+
+    needed = meetings.groupBy("meeting").applyInArrow(with_partner, meetings.schema)
+    return needed.join(texts, "node").groupBy("meeting").applyInArrow(link, _LINKS)
