@@ -27,7 +27,13 @@ from tillroll.llm.arrays import (
 )
 from tillroll.llm.documents import steps, stored, whole_text
 from tillroll.llm.tasks import PerWorker, add_columns, map_slices
-from tillroll.llm.tokenizer import WordEncoder, anchors, is_byte_level, read_tokenizer
+from tillroll.llm.tokenizer import (
+    BYTE_OF_STAND_IN,
+    WordEncoder,
+    anchors,
+    is_byte_level,
+    read_tokenizer,
+)
 
 DICTIONARY_BYTES = 2**24
 
@@ -37,8 +43,6 @@ _CUT_BITS = 9
 _MIN_CHUNK_BYTES = 64
 # Chunks that repeat about equally often enter the dictionary in this many lots.
 _LOTS = 1024
-# The bytes that a byte-level vocabulary writes as themselves. The others are numbered from 256.
-_PRINTABLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 
 def encode_documents(
@@ -185,10 +189,8 @@ def _cut_chunks(texts: pa.Array) -> tuple:
 def _spellings(definition: str) -> pa.BinaryArray:
     """The bytes of each token by id, followed by an empty entry for unknown ids."""
     settings = json.loads(definition)
-    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-    to_bytes = dict(enumerate(others, start=256))
     spelled = {
-        number: token.translate(to_bytes).encode("latin-1", "replace")
+        number: token.translate(BYTE_OF_STAND_IN).encode("latin-1", "replace")
         for token, number in settings["model"]["vocab"].items()
     }
     spelled |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}

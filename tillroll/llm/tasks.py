@@ -1,5 +1,6 @@
 """Running vectorised Python over the texts of a table."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -31,6 +32,9 @@ class PerWorker(Generic[Built]):
         """This worker's copy."""
         slot = self._shared.value
         if "built" not in slot:
+            # What an earlier job built in this worker lingers in reference cycles until now.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
             slot.update(built=pickle.loads(slot["recipe"])(), recipe=None)
         return slot["built"]
 

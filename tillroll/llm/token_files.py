@@ -33,7 +33,6 @@ _HEADER = np.dtype(
     [("magic", "S8"), ("range", "<u4"), ("number", "<u4"), ("n_docs", "<u8"), ("n_tokens", "<u8")]
 )
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("n_tokens", "<u4")])
-_ENCODED_AT_ONCE = 2**22
 _UNPACKED_AT_ONCE = 2**19
 
 
@@ -57,9 +56,7 @@ def write_token_files(
     def make_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _encoded_pieces(batches, encoder, end_id, tokens_per_file)
         for number, own in groupby(pieces, itemgetter(0)):
-            _, documents, ids = zip(*own)
-            content = _file(number, np.concatenate(documents), np.concatenate(ids), percentile)
-            yield pa.record_batch({"content": [content]})
+            yield pa.record_batch({"content": [_file(number, own, percentile)]})
 
     # The last key spreads the copies of one row over ranges, without changing the order.
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
@@ -107,7 +104,7 @@ def _encoded_pieces(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of documents with their ids, each led by the number of the file that it belongs in."""
     written = 0
-    for rows in (b[part] for b in batches for part in text_slices(b["text"], _ENCODED_AT_ONCE)):
+    for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         ids, offsets = flat_values(encoder.get().encode(rows["text"]))
         ids = np.insert(ids.view(np.uint32), offsets[1:], end_id)
         offsets = offsets + np.arange(len(offsets))
@@ -118,7 +115,8 @@ def _encoded_pieces(
         written += len(ids)
 
 
-def _file(number: int, documents: np.ndarray, ids: np.ndarray, percentile: float) -> bytes:
+def _file(number: int, pieces: Iterator[tuple], percentile: float) -> bytes:
+    documents, ids = map(np.concatenate, zip(*[piece[1:] for piece in pieces]))
     header = _MAGIC, TaskContext.get().partitionId(), number, len(documents), len(ids)
     return np.array(header, _HEADER).tobytes() + documents.tobytes() + pack_ids(ids, percentile)
 

@@ -8,7 +8,7 @@ between anchors one by one therefore gives exactly the ids of the whole text.
 import json
 import os
 import string
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,12 @@ _WORD_SPLIT = {
 }
 # The bytes with which a white-space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+# A word that every supported tokenizer passes to its model in one piece, at most in lower case.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
+
+# A byte-level vocabulary writes these bytes as themselves, and numbers the others from 256.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_OF_STAND_IN = dict(enumerate(sorted(set(range(256)) - _PRINTABLE), start=256))
 
 
 def read_tokenizer(path: str) -> str:
@@ -91,7 +97,8 @@ class WordEncoder:
         # Spark gives a task one core, so the library must not start a thread for each.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._has_anchors = is_byte_level(definition) or _is_word_level(definition)
+        self._is_word_level = _is_word_level(definition)
+        self._has_anchors = self._is_word_level or is_byte_level(definition)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -113,13 +120,31 @@ class WordEncoder:
         asked = pc.index_in(self._words, value_set=words)
         entries = np.full(len(words), -1)
         entries[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
-        new_words = words.filter(entries < 0)
-        if len(new_words):
-            entries[entries < 0] = len(self._words) + np.arange(len(new_words))
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._ids = pa.concat_arrays([self._ids, self._ask_library(new_words)])
+        if len(new := np.flatnonzero(entries < 0)):
+            is_plain = np.asarray(pc.match_substring_regex(words.take(new), _PLAIN_WORD))
+            plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+            entries[np.append(new[is_plain], new[~is_plain])] = len(self._ids) + np.arange(len(new))
+            ids = self._ask_model(plain), self._ask_library(others)
+            self._words = pa.concat_arrays([self._words, plain, others])
+            self._ids = pa.concat_arrays([self._ids, *ids])
+            # Arrow would keep the memory of every outgrown copy of the cache.
+            pa.default_memory_pool().release_unused()
         return self._ids.take(entries)
 
+    def _ask_model(self, words: pa.Array) -> pa.ListArray:
+        """The ids of plain words. Normalising and splitting them would take most of the time."""
+        if self._is_word_level:
+            words = pc.utf8_lower(pc.ascii_ltrim_whitespace(words))
+        data, offsets = flat_bytes(words)
+        alphabet = np.arange(256, dtype="<u2")
+        alphabet[list(BYTE_OF_STAND_IN.values())] = list(BYTE_OF_STAND_IN)
+        spelled = alphabet.take(data).tobytes().decode("utf-16-le")
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for start, end in pairwise(offsets.tolist()):
+            ids += [token.id for token in tokenize(spelled[start:end])]
+            ends.append(len(ids))
+        return cut_lists(np.array(ids, np.int32), np.array(ends))
+
     def _ask_library(self, texts: pa.Array) -> pa.ListArray:
         parts = [self._ids[:0]]
         for part in text_slices(texts, _LIBRARY_CALL_BYTES):
@@ -137,8 +162,8 @@ def _is_word_level(definition: str) -> bool:
     return (
         _is_plain_bpe(settings)
         and (settings["normalizer"] or {}).get("normalizers") == _WORD_NORMALISERS
-        and splits[:1] == [_WORD_SPLIT]
-        and all(map(_is_byte_step, splits[1:]))
+        and splits[:-1] == [_WORD_SPLIT]
+        and _is_byte_step(splits[-1])
     )
 
 
