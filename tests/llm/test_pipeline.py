@@ -1,5 +1,8 @@
 """The corpus pipeline, stage by stage."""
 
+import re
+from importlib.resources import files
+
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -51,5 +54,12 @@ def test_the_stages_that_keep_every_row_take_null_texts(spark, odd_docs):
     assert encoded.select("n_tokens", "ids", "decodes_to_text").collect() == [(0, [], True)]
 
 
+def test_the_example_in_the_guide_runs(spark, sample_corpus, capsys):
+    guide = (files("tillroll.llm") / "README.md").read_text(encoding="utf-8")
+    (example,) = re.findall(r"```python\n(.*?)```", guide, re.DOTALL)
+    exec(example.replace("/data/corpus", sample_corpus), {"spark": spark})
+    assert "abuse" in capsys.readouterr().out
+
+
 def test_an_empty_corpus_runs_through(spark, no_docs, tmp_path):
     assert corpus_pipeline.run(spark, write_source(tmp_path, documents=no_docs)).collect() == []
