@@ -9,7 +9,8 @@ import pytest
 
 from tests.shops import read_rows, tuples
 from tests.sql_check import run_sql
-from tillroll.learning import queries
+from tillroll.learning import queries, tastes
+from tillroll.operators.frames import small_table
 
 CUTOFF = datetime(2024, 10, 1)
 
@@ -258,13 +259,76 @@ def test_an_opening_is_credited_only_with_extra_visits(
             ]
     stores = [{"id": "new", "opened_at": opening}, {"id": "old", "opened_at": datetime(2020, 1, 1)}]
     source = make_shop(raw_orders=orders, raw_stores=[*stores, stores[0], {"id": "undated"}])
-    (impact,) = queries.store_opening_impact(spark, source).collect()
+    impact, old = sorted(queries.store_opening_impact(spark, source).collect())
+    assert (old.days_after, old.store_revenue, old.added_share) == (0, 0, None)
+    assert impact.raw_share == pytest.approx(added_share)
     assert (impact.store_revenue, impact.switched_customers) == (480, 4)
     assert impact.added_share == pytest.approx(added_share)
     assert impact.added_revenue == 480 * added_share
     assert impact.taken_revenue == 480 - 480 * added_share
 
 
+def test_a_noisy_share_of_one_half_is_found_beside_a_shared_account(spark, make_shop):
+    dice, opening, orders = np.random.default_rng(0), datetime(2024, 6, 3), []
+
+    def visit(customer, store, first_day, expected):
+        for day in dice.uniform(first_day, first_day + 84, dice.poisson(expected)):
+            sale = {"subtotal": int(dice.integers(500, 1_500)), "store_id": store}
+            orders.append(sale | {"customer": customer, "ordered_at": opening + timedelta(day)})
+
+    for number in range(3_000):
+        habit, lives_near = dice.uniform(4, 12), number % 3 == 0
+        visit(f"c{number}", "old", -84, habit)
+        # Those who live near move over, and come twice as often.
+        visit(f"c{number}", "new" if lives_near else "old", 0, habit * (1 + lives_near))
+    visit("walk-in", "old", -84, 5_000)
+    visit("walk-in", "old", 0, 15_000)
+    stores = [{"id": "new", "opened_at": opening}]
+    stores += [{"id": f"p{days}", "opened_at": opening + timedelta(days)} for days in (80, 99)]
+    source = make_shop(raw_orders=orders, raw_stores=stores)
+
+    for shared in ("", "walk-in"):
+        new, late, planned = sorted(queries.store_opening_impact(spark, source, shared).collect())
+        assert abs(new.raw_share - 0.5) < 3 * new.added_share_error < 0.06
+    assert (late.days_before, late.days_after, late.added_share) == (84, 4, None)
+    assert (planned.days_before, planned.days_after, planned.store_revenue) == (69, 0, 0)
+
+
+def test_popular_products_that_never_share_a_basket_have_a_low_lift(spark, make_shop):
+    orders = [{"id": f"o{n}", "customer": f"c{n // 2}"} for n in range(200)]
+    source = make_shop(
+        raw_orders=orders,
+        raw_items=[{"order_id": f"o{n}", "sku": "ab"[n % 2]} for n in range(200)],
+        raw_products=[{"sku": sku, "type": "sandwich"} for sku in "ab"],
+    )
+    # By chance 50 baskets would hold both; 10 are added to that and to the none that do.
+    assert tuples(queries.product_substitutes(spark, source), "basket_lift") == [(10 / 60,)] * 2
+
+
+def test_tastes_are_told_apart_by_products_beyond_the_thousand_best_sellers(spark):
+    staples = [f"staple{number}" for number in range(1_020)]
+    histories = [
+        (f"c{n:02}", [*staples, *[f"{'ab'[n % 2]}{rare}" for rare in range(20)]]) for n in range(20)
+    ]
+    histories.append(("x", ["a0"]))
+    table = small_table(spark, histories, "customer_id string, items array<string>")
+    groups = tuples(tastes.with_taste_group(table, groups=3), "customer_id", "taste_group")
+    even, odd = ({group for _, group in groups[start:20:2]} for start in (0, 1))
+    assert len(even) == len(odd) == 1 and even != odd
+
+
+def test_churn_is_learned_from_a_handful_of_examples(spark, make_shop):
+    weeks = {"regular": range(1, 50), "weekly": range(1, 45), "once": [48], "twice": [40, 42]}
+    orders = [
+        {"customer": name, "ordered_at": CUTOFF - timedelta(weeks=week), "order_total": 900}
+        for name in weeks
+        for week in weeks[name]
+    ]
+    scores = queries.churn_scores(spark, make_shop(raw_orders=orders))
+    chance = dict(tuples(scores, "customer_id", "churn_probability"))
+    assert chance["regular"] < 0.2 and chance["once"] > 0.8
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_jobs_without_a_fixed_answer_cope_with_messy_data(spark, messy_shop):
     scores = frame(queries.odd_order_scores(spark, messy_shop)).odd_score

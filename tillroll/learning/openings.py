@@ -7,36 +7,49 @@ has only taken its revenue from existing ones; if they raise it by all they spen
 added all of it. The share found in this way is applied to the store's whole revenue.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.analytics.stores import opening_days, store_orders
-from tillroll.functions.money import DOLLAR_TOTAL, cents_sum_or_zero, dollar_sum_or_zero, ratio
+from tillroll.functions.columns import or_zero
+from tillroll.functions.money import DOLLAR_TOTAL, cents_sum_or_zero, dollar_sum, ratio
 from tillroll.operators.skew import balanced_join
 from tillroll.storage.scratch import materialize
 
-# An account with more orders a day than this is shared, like the walk-in account, and no customer.
-_MAX_DAILY_ORDERS = 0.5
+# One account's orders rise and fall together, so however many it has, they weigh like fewer than
+# this many independent ones.
+_INDEPENDENT_ORDERS = 50
 
 
-def opening_impact(timed_orders: DataFrame, locations: DataFrame, days: int = 84) -> DataFrame:
-    """One row per store that has traded and has `days` of orders on both sides of its opening.
+def opening_impact(
+    timed_orders: DataFrame,
+    locations: DataFrame,
+    days: int = 84,
+    shared_accounts: Sequence[str] = (),
+) -> DataFrame:
+    """One row per store with an opening day, from the orders up to `days` before and after it.
 
-    `added_share` is the estimate, kept between 0 and 1, and `added_share_error` its standard error.
-    Both, and the split of the revenue, are null if there are no customers to compare.
+    `days_before` and `days_after` say how many of those the orders cover. `raw_share` is the
+    estimate, `added_share` the same kept between 0 and 1, and `added_share_error` its standard
+    error. They and the split of the revenue are null if there are no customers to compare. Orders
+    of `shared_accounts`, such as the walk-in account, count as revenue but not as a customer's.
     """
-    compared = F.col("customer_id").isNotNull() & (F.col("orders") <= 2 * days * _MAX_DAILY_ORDERS)
-    compared &= F.col("before") > 0
+    is_customer = F.col("customer_id").isNotNull() & ~F.col("customer_id").isin(*shared_accounts)
+    compared = is_customer & (F.col("before") > 0)
     switched, stayed = compared & F.col("went_first"), compared & ~F.col("went_first")
+    weight = 1 / (1 + F.col("orders_before") / _INDEPENDENT_ORDERS)
+    before, after, at_new_store = (weight * F.col(n) for n in ("before", "after", "at_new_store"))
 
-    def per_dollar_before(amount: str, group: Column) -> Column:
-        return ratio(_sum_where(group, F.col(amount)), _sum_where(group, F.col("before")))
+    def per_dollar_before(amount: Column, group: Column) -> Column:
+        return ratio(_sum_where(group, amount), _sum_where(group, before))
 
-    def gap(amount: str) -> Column:
+    def gap(amount: Column) -> Column:
         return per_dollar_before(amount, switched) - per_dollar_before(amount, stayed)
 
-    def growth_variance(group: Column) -> Column:
-        growth, before, after = per_dollar_before("after", group), F.col("before"), F.col("after")
+    def variance(group: Column) -> Column:
+        growth = per_dollar_before(after, group)
         squared_residuals = (
             _sum_where(group, after * after)
             - 2 * growth * _sum_where(group, after * before)
@@ -44,34 +57,48 @@ def opening_impact(timed_orders: DataFrame, locations: DataFrame, days: int = 84
         )
         return ratio(F.abs(squared_residuals), _sum_where(group, before) ** 2)
 
-    estimate = F.when(gap("at_new_store") > 0, gap("after") / gap("at_new_store"))
-    share = F.when(estimate < 0, 0.0).when(estimate > 1, 1.0).otherwise(estimate)
-    error = ratio(F.sqrt(growth_variance(switched) + growth_variance(stayed)), gap("at_new_store"))
-    added = (F.col("store_revenue") * F.col("added_share")).cast(DOLLAR_TOTAL)
-    return (
-        _spend_around_openings(store_orders(timed_orders), locations, days)
-        .groupBy(F.col("new_store").alias("location_id"), "opened_date")
+    pull = F.when(gap(at_new_store) > 0, gap(at_new_store))
+    orders = store_orders(timed_orders)
+    openings = materialize(_with_days_covered(opening_days(locations), orders, days))
+    estimates = (
+        _spend_around_openings(orders, openings, days)
+        .groupBy(F.col("new_store").alias("location_id"))
         .agg(
-            dollar_sum_or_zero("at_new_store").alias("store_revenue"),
+            dollar_sum("at_new_store").alias("store_revenue"),
             F.count_if(switched).alias("switched_customers"),
-            share.alias("added_share"),
-            F.when(estimate.isNotNull(), error).alias("added_share_error"),
+            (gap(after) / pull).alias("raw_share"),
+            (F.sqrt(variance(switched) + variance(stayed)) / pull).alias("added_share_error"),
         )
-        .where(F.col("store_revenue") != 0)
-        .withColumn("added_revenue", added)
-        .withColumn("taken_revenue", (F.col("store_revenue") - added).cast(DOLLAR_TOTAL))
     )
+    raw, revenue = F.col("raw_share"), F.col("store_revenue")
+    return (
+        openings.join(estimates, "location_id", "left")
+        .withColumns({name: or_zero(name) for name in ("store_revenue", "switched_customers")})
+        .withColumn("added_share", F.when(raw < 0, 0.0).when(raw > 1, 1.0).otherwise(raw))
+        .withColumn("added_revenue", (revenue * F.col("added_share")).cast(DOLLAR_TOTAL))
+        .withColumn("taken_revenue", (revenue - F.col("added_revenue")).cast(DOLLAR_TOTAL))
+    )
+
+
+def _with_days_covered(openings: DataFrame, orders: DataFrame, days: int) -> DataFrame:
+    first, last = orders.agg(F.min("order_date"), F.max("order_date")).first()
+
+    def days_from(start: Column) -> Column:
+        if first is None:
+            return F.lit(0)
+        end = F.least(F.date_add(start, days - 1), F.lit(last))
+        return F.greatest(F.datediff(end, F.greatest(start, F.lit(first))) + 1, F.lit(0))
+
+    opened = F.col("opened_date")
+    covered = {"days_before": days_from(F.date_sub(opened, days)), "days_after": days_from(opened)}
+    return openings.withColumns(covered)
 
 
-def _spend_around_openings(orders: DataFrame, locations: DataFrame, days: int) -> DataFrame:
+def _spend_around_openings(orders: DataFrame, openings: DataFrame, days: int) -> DataFrame:
     """Per opening and customer: spend before, after and at the new store, and where they went."""
-    first, last = F.date_sub("opened_date", days), F.date_add("opened_date", days - 1)
-    covered = orders.agg(F.array(F.min("order_date"), F.max("order_date"))).scalar()
-    opening_windows = materialize(
-        opening_days(locations)
-        .withColumnRenamed("location_id", "new_store")
-        .where((first >= covered[0]) & (last <= covered[1]))
-        .withColumn("order_date", F.explode(F.sequence(first, last)))
+    window = F.sequence(F.date_sub("opened_date", days), F.date_add("opened_date", days - 1))
+    opening_windows = openings.select("location_id", "opened_date", F.explode(window)).toDF(
+        "new_store", "opened_date", "order_date"
     )
     is_after = F.col("order_date") >= F.col("opened_date")
     is_new_store = F.col("location_id") == F.col("new_store")
@@ -79,9 +106,9 @@ def _spend_around_openings(orders: DataFrame, locations: DataFrame, days: int) -
     visits = orders.select("order_date", "ordered_at", "location_id", "customer_id", subtotal)
     return (
         balanced_join(visits, opening_windows, "order_date")
-        .groupBy("new_store", "opened_date", "customer_id")
+        .groupBy("new_store", "customer_id")
         .agg(
-            F.count("*").alias("orders"),
+            F.count_if(~is_after).alias("orders_before"),
             cents_sum_or_zero(F.when(~is_after, subtotal)).alias("before"),
             cents_sum_or_zero(F.when(is_after, subtotal)).alias("after"),
             cents_sum_or_zero(F.when(is_after & is_new_store, subtotal)).alias("at_new_store"),
@@ -91,4 +118,4 @@ def _spend_around_openings(orders: DataFrame, locations: DataFrame, days: int) -
 
 
 def _sum_where(condition: Column, amount: Column) -> Column:
-    return F.sum(F.when(condition, amount.cast("double")))
+    return F.sum(F.when(condition, amount))

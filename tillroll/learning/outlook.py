@@ -20,8 +20,6 @@ PERIOD_DAYS = 90
 _TRAINING_PERIODS = 3
 # Orders are counted with weights that fade over each of these numbers of days.
 _MEMORY_DAYS = (30, 90, 270)
-# With fewer examples than this, everyone gets the average outcome.
-_MIN_EXAMPLES = 30
 
 
 def predict_churn(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -65,7 +63,8 @@ def _predict(
     past, present = examples.where("periods_back > 0"), examples.where("periods_back = 0")
 
     size, mean, variance = past.agg(F.count("*"), F.avg("label"), F.var_pop("label")).first()
-    if size < _MIN_EXAMPLES or not variance:
+    if not variance:
+        # There are no examples, or all have the same outcome.
         guess = F.lit(mean if size else without_examples)
         return present.select("customer_id", guess.alias("prediction"))
     # This solver needs a handful of passes over the examples; gradient descent would need dozens.

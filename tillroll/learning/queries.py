@@ -45,25 +45,30 @@ def customer_segments(spark: SparkSession, source: str) -> DataFrame:
     return segments.segment_customers(Staging(spark, source).orders)
 
 
-def similar_customers(spark: SparkSession, source: str) -> DataFrame:
+def similar_customers(spark: SparkSession, source: str, passes: int = 8) -> DataFrame:
     """For each customer who has had ten products or more, five who buy the most similar ones.
 
     `similarity` is the exact share of their combined products that both have had. The search is
-    approximate, so a closer customer is sometimes missed.
+    approximate, so a closer customer is sometimes missed; more `passes` miss fewer.
     """
     staging = Staging(spark, source)
-    return tastes.lookalikes(staging.orders, staging.order_items)
+    return tastes.lookalikes(staging.orders, staging.order_items, passes)
 
 
 def product_recommendations(
-    spark: SparkSession, source: str, cutoff: date = CUSTOMER_CUTOFF
+    spark: SparkSession,
+    source: str,
+    cutoff: date = CUSTOMER_CUTOFF,
+    taste_groups: int = tastes.TASTE_GROUPS,
 ) -> DataFrame:
     """Ten menu products for each customer that suit their taste and that they have not tried.
 
     `pick_rank` 1 is the best. Only products that somebody bought before the cutoff are offered.
     """
     staging = Staging(spark, source)
-    return tastes.recommend_products(staging.orders, staging.order_items, staging.products, cutoff)
+    return tastes.recommend_products(
+        staging.orders, staging.order_items, staging.products, cutoff, groups=taste_groups
+    )
 
 
 def product_substitutes(spark: SparkSession, source: str) -> DataFrame:
@@ -85,13 +90,16 @@ def store_demand_forecast(
     return demand.backtest(Staging(spark, source).orders, cutoff)
 
 
-def store_opening_impact(spark: SparkSession, source: str) -> DataFrame:
-    """Each new store's first twelve weeks of revenue, split into added and taken from others.
+def store_opening_impact(spark: SparkSession, source: str, shared_accounts: str = "") -> DataFrame:
+    """Each store's first twelve weeks of revenue, split into added and taken from others.
 
     The split is an estimate from customers who switched stores, and comes with its standard error.
+    `shared_accounts` lists, with spaces between them, the customer ids that many people use.
     """
     staging = Staging(spark, source)
-    return openings.opening_impact(staging.timed_orders, staging.locations)
+    return openings.opening_impact(
+        staging.timed_orders, staging.locations, shared_accounts=shared_accounts.split()
+    )
 
 
 def odd_order_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -9,26 +9,20 @@ from tillroll.analytics.customers import rfm_measures
 from tillroll.operators.frames import in_fixed_layout
 from tillroll.storage.scratch import materialize
 
-# The side of a grid cell, in standard deviations.
-_CELL_SIZE = 0.02
-
 
 def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """The RFM measures with a k-means `segment`, numbered from the lowest spenders up.
 
-    Customers are first pooled into the cells of a fine grid. The many passes of k-means then run
-    over the weighted cells, whose number hardly grows with the number of customers.
+    K-means runs over the distinct points, each weighted by the customers who share it.
     """
     measures = rfm_measures(orders)
     points = measures.withColumn("point", _standardised_point(measures))
 
-    cells = _pooled(points, F.transform("point", lambda x: F.floor(x / _CELL_SIZE)))
-    if (cell_count := cells.count()) < segments:
-        cells = _pooled(points, F.col("point"))
-        if (cell_count := cells.count()) < 2:
-            return measures.withColumn("segment", F.lit(0))
-    k_means = KMeans(k=segments, seed=seed, weightCol="customers", tol=0.01)
-    model = k_means.fit(_with_features(in_fixed_layout(cells, "cell", cell_count)))
+    distinct = materialize(points.groupBy("point").count())
+    if (point_count := distinct.count()) < 2:
+        return measures.withColumn("segment", F.lit(0))
+    k_means = KMeans(k=segments, seed=seed, weightCol="count", tol=0.01)
+    model = k_means.fit(_with_features(in_fixed_layout(distinct, "point", point_count)))
 
     spend = [center[-1] for center in model.clusterCenters()]
     low_to_high = sorted(range(len(spend)), key=spend.__getitem__)
@@ -50,11 +44,5 @@ def _standardised_point(measures: DataFrame) -> Column:
     return F.array(*scaled)
 
 
-def _pooled(points: DataFrame, cell: Column) -> DataFrame:
-    centre = F.array(*[F.avg(F.col("point")[axis]) for axis in range(3)])
-    pooled = points.groupBy(cell.alias("cell"))
-    return materialize(pooled.agg(centre.alias("point"), F.count("*").alias("customers")))
-
-
 def _with_features(points: DataFrame) -> DataFrame:
     return points.withColumn("features", array_to_vector(F.col("point")))

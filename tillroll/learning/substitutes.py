@@ -7,7 +7,7 @@ bought instead of the product and not with it.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.analytics.baskets import product_pairs
+from tillroll.functions.columns import or_zero
 from tillroll.functions.money import ratio
 from tillroll.models.order_items import sales
 from tillroll.operators import itemsets
@@ -30,13 +30,7 @@ def find_substitutes(
     on_menu = balanced_join(items, products, "product_id", "left_semi")
     purchases = sales(on_menu, orders, "customer_id")
     histories = itemsets.weighted_sets(purchases, "customer_id", "product_id")
-    by_chance = F.col("pair_count") / F.col("lift")
-    together = product_pairs(on_menu, min_baskets=2).select(
-        F.col("product_a").alias("a"),
-        F.col("product_b").alias("b"),
-        _lift(F.col("pair_count"), by_chance).alias("basket_lift"),
-    )
-    pairs = itemsets.pair_weights(histories).join(together, ["a", "b"], "left").fillna(1.0)
+    pairs = _with_basket_lift(itemsets.pair_weights(histories), on_menu)
     menu = products.groupBy("product_id").agg(F.min("product_type"), F.min("product_price"))
     alike = (
         both_ways(pairs)
@@ -64,5 +58,18 @@ def find_substitutes(
     )
 
 
+def _with_basket_lift(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the `basket_lift` of products `a` and `b`, also where they never share a basket."""
+    baskets = itemsets.weighted_sets(items, "order_id", "product_id")
+    singles = itemsets.item_weights(baskets)
+    by_chance = F.col("with_a") / itemsets.total_weight(baskets) * F.col("with_b")
+    return (
+        pairs.join(itemsets.pair_weights(baskets).toDF("a", "b", "with_both"), ["a", "b"], "left")
+        .join(singles.toDF("a", "with_a"), "a")
+        .join(singles.toDF("b", "with_b"), "b")
+        .select(*pairs.columns, _lift(or_zero("with_both"), by_chance).alias("basket_lift"))
+    )
+
+
 def _lift(observed: Column, expected: Column) -> Column:
     return (observed + _SMOOTHING) / (expected + _SMOOTHING)

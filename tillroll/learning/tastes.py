@@ -20,10 +20,9 @@ from tillroll.operators.neighbours import nearest_sets
 from tillroll.operators.skew import balanced_join
 from tillroll.storage.scratch import materialize
 
-# Tastes are told apart by this many best sellers. Any product can be recommended.
-_TELLING_PRODUCTS = 1_000
+TASTE_GROUPS = 8
+
 _TASTE_DIMENSIONS = 8
-_MIN_CUSTOMERS_PER_GROUP = 25
 # Each group's liking is blended with that of this many average customers, to steady small groups.
 _PRIOR_CUSTOMERS = 50
 
@@ -32,13 +31,18 @@ _ONE_FIT_AT_A_TIME = Lock()
 
 
 def recommend_products(
-    orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: date, picks: int = 10
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    cutoff: date,
+    picks: int = 10,
+    groups: int = TASTE_GROUPS,
 ) -> DataFrame:
     """For each buyer, the menu products that their taste group likes best and they never had."""
     sold = sales(items, orders.where(F.col("order_date") < cutoff), "customer_id")
     purchases = sold.join(products, "product_id", "left_semi")
     histories = materialize(sets_per_owner(purchases, "customer_id", "product_id"))
-    grouped = materialize(with_taste_group(histories))
+    grouped = materialize(with_taste_group(histories, groups))
     untried = F.slice(F.array_except("ranking", "items"), 1, picks)
     return (
         balanced_join(grouped, _rankings(grouped), "taste_group")
@@ -47,18 +51,17 @@ def recommend_products(
     )
 
 
-def with_taste_group(histories: DataFrame, max_groups: int = 8, seed: int = 0) -> DataFrame:
+def with_taste_group(histories: DataFrame, groups: int = TASTE_GROUPS, seed: int = 0) -> DataFrame:
     """Cluster customers by the `items` that they have bought.
 
     Rare products weigh more, principal components keep what many customers have in common, and
     scaling to unit length keeps how much someone buys from deciding their group.
     """
     customers = histories.count()
-    groups = min(max_groups, customers // _MIN_CUSTOMERS_PER_GROUP)
     buyers = histories.select(F.explode("items").alias("item")).groupBy("item").count()
-    dividing = buyers.where(F.col("count") < customers).orderBy(F.desc("count"), "item")
-    telling = [row.item for row in dividing.take(_TELLING_PRODUCTS)]
-    if groups < 2 or not telling:
+    # At most the menu. What everybody has bought tells nobody apart.
+    telling = sorted(row.item for row in buyers.where(F.col("count") < customers).collect())
+    if not telling:
         return histories.withColumn("taste_group", F.lit(0))
     stages = [
         CountVectorizerModel.from_vocabulary(telling, inputCol="items", outputCol="bought"),
@@ -73,12 +76,12 @@ def with_taste_group(histories: DataFrame, max_groups: int = 8, seed: int = 0) -
 
 
 def lookalikes(
-    orders: DataFrame, items: DataFrame, neighbours: int = 5, min_products: int = 10
+    orders: DataFrame, items: DataFrame, passes: int, neighbours: int = 5, min_products: int = 10
 ) -> DataFrame:
     """For each customer with a varied history, others whose sets of products overlap most."""
     histories = sets_per_owner(sales(items, orders, "customer_id"), "customer_id", "product_id")
     varied = materialize(histories.where(F.size("items") >= min_products).toDF("id", "items"))
-    return nearest_sets(varied, neighbours).withColumnRenamed("id", "customer_id")
+    return nearest_sets(varied, neighbours, orders=passes).withColumnRenamed("id", "customer_id")
 
 
 def _rankings(grouped: DataFrame) -> DataFrame:

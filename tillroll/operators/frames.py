@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_MIN_ROWS_PER_TASK = 2_000
+_ROWS_PER_TASK = 200_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,8 +47,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def in_fixed_layout(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     """Place rows by a unique key alone, so that a seeded algorithm draws the same ones each run."""
-    tasks = min(shuffle_partitions(rows.sparkSession), 1 + row_count // _MIN_ROWS_PER_TASK)
-    return rows.repartition(tasks, key).sortWithinPartitions(key)
+    return rows.repartition(1 + row_count // _ROWS_PER_TASK, key).sortWithinPartitions(key)
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
