@@ -60,21 +60,23 @@ def pair_weights(sets: DataFrame) -> DataFrame:
 def frequent_combinations(sets: DataFrame, min_weight: int) -> DataFrame:
     """All sorted combinations of `items`, of any size, whose `weight` reaches `min_weight`.
 
-    Combinations grow by one item per pass, and only frequent ones grow further. Unlike an FP-tree,
-    this keeps nothing in memory that grows with the number of sets.
+    Combinations grow by one frequent item per pass, and only frequent ones grow further. A pass
+    reads just what the one before has written. Unlike an FP-tree, this keeps nothing in memory that
+    grows with the number of sets.
     """
+    # No more than the catalogue of items.
+    common = [row.item for row in item_weights(sets).where(F.col("weight") >= min_weight).collect()]
+    rest = F.filter("items", lambda item: item.isin(common))
+    growing = sets.select(F.array().alias("chosen"), rest.alias("rest"), "weight")
     levels = []
-    growing = _start(sets)
-    while not levels or not levels[-1].isEmpty():
+    while True:
         grown = _extend(growing)
         counted = grown.groupBy("chosen").agg(F.sum("weight").alias("weight"))
         levels.append(materialize(counted.where(F.col("weight") >= min_weight)))
-        growing = grown.join(levels[-1], "chosen", "left_semi")
-    return union_all(levels).withColumnRenamed("chosen", "items")
-
-
-def _start(sets: DataFrame) -> DataFrame:
-    return sets.select(F.array().alias("chosen"), F.col("items").alias("rest"), "weight")
+        if levels[-1].isEmpty():
+            return union_all(levels).withColumnRenamed("chosen", "items")
+        can_grow = grown.where(F.size("rest") > 0)
+        growing = materialize(can_grow.join(levels[-1], "chosen", "left_semi"))
 
 
 def _extend(partial: DataFrame) -> DataFrame:

@@ -23,8 +23,6 @@ MIN_HOT_ROWS = "spark.tillroll.skew.minHotRows"
 MIN_TASK_PERCENT = "spark.tillroll.skew.minTaskPercent"
 _DEFAULTS = {MIN_INPUT_BYTES: 8 * 2**20, MIN_HOT_ROWS: 50_000, MIN_TASK_PERCENT: 50}
 
-# A key outside the thousand commonest holds less than a thousandth of the rows.
-_MAX_HOT_KEYS = 1_000
 # How often a key at the threshold is expected to appear in the probe.
 _PROBE_HITS = 100
 _SALTS_PER_PARTITION = 4
@@ -44,19 +42,18 @@ def find_hot_keys_by_column(rows: DataFrame, keys: Sequence[str]) -> dict[str, l
     min_rows = _setting(rows, MIN_HOT_ROWS)
     share = min(1.0, _PROBE_HITS / min_rows)
     grouped_by = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys])
-    commonest = (
+    counted = (
         rows.select(*keys)
         .sample(share, seed=0)
         .groupingSets([[], *[[key] for key in keys]], *keys)
         .agg(grouped_by.alias("_column"), F.count("*").alias("_hits"))
         .where(F.col("_hits") >= min_rows * share)
-        .orderBy(F.desc("_hits"), *keys)
-        .take(1 + _MAX_HOT_KEYS * len(keys))
     )
-    # The empty grouping set, which counts the whole sample, comes first.
-    task_hits = commonest[0]["_hits"] / shuffle_partitions(rows.sparkSession) if commonest else 0
+    # The empty grouping set counts the whole sample. As a hot key needs a fixed part of what one
+    # task gets, a column has only a few for each task, whatever the number of rows.
+    task_hits = counted.agg(F.max("_hits")).scalar() / shuffle_partitions(rows.sparkSession)
     min_hits = task_hits * _setting(rows, MIN_TASK_PERCENT) / 100
-    hot = [row for row in commonest if row["_hits"] >= min_hits]
+    hot = counted.where(F.col("_hits") >= min_hits).collect()
     return {key: [row[key] for row in hot if row["_column"] == key] for key in keys}
 
 
