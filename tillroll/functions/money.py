@@ -24,6 +24,11 @@ def cents_to_dollars(cents: ColumnOrName) -> Column:
     return F.when(~cents.between(-_MAX_CENTS, _MAX_CENTS), overflow).otherwise(dollars)
 
 
+def wide_dollars(cents: ColumnOrName) -> Column:
+    """Integer cents as dollars of the type of a total, which any amount fits."""
+    return (as_column(cents) * F.lit(_CENT)).cast(DOLLAR_TOTAL)
+
+
 def cents_sum(cents: ColumnOrName) -> Column:
     """Aggregate: the exact total of integer cents in dollars, null if there is no amount.
 
@@ -32,8 +37,7 @@ def cents_sum(cents: ColumnOrName) -> Column:
     """
     cents = as_column(cents)
     billions = F.sum(F.call_function("div", cents, F.lit(_BILLION))).cast("decimal(19,0)")
-    total = billions * _BILLION + F.sum(cents % _BILLION)
-    return (total * F.lit(_CENT)).cast(DOLLAR_TOTAL)
+    return wide_dollars(billions * _BILLION + F.sum(cents % _BILLION))
 
 
 def cents_sum_or_zero(cents: ColumnOrName) -> Column:

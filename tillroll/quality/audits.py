@@ -11,6 +11,7 @@ from tillroll.functions.money import (
     cents_sum_or_zero,
     dollar_sum,
     dollar_sum_or_zero,
+    wide_dollars,
 )
 from tillroll.functions.text import normalize_name
 from tillroll.models.order_items import with_product_columns
@@ -47,7 +48,7 @@ def reconcile_revenue(orders: DataFrame, items: DataFrame, products: DataFrame)
     """
     prices = products.groupBy("product_id").agg(dollar_sum("product_price").alias("listed"))
     listed = with_product_columns(items.select("order_id", "product_id"), prices, "listed")
-    booked = orders.select("order_id", "order_date", F.col("subtotal").alias("booked"))
+    booked = orders.select("order_id", "order_date", wide_dollars("subtotal_cents").alias("booked"))
     entries = booked.withColumn("is_order", F.lit(True)).unionByName(
         listed.withColumn("is_order", F.lit(False)), allowMissingColumns=True
     )

@@ -4,20 +4,29 @@ Jobs that store tables put them under `target`, or in the scratch space if none
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
+from tillroll.functions.dates import month_of
 from tillroll.functions.labels import NEW_CUSTOMER, RETURNING_CUSTOMER
 from tillroll.functions.money import DOLLAR_TOTAL, dollar_sum
 from tillroll.models import unstored
-from tillroll.models.order_items import with_order_columns, with_product_columns
+from tillroll.models.order_items import sales, with_order_columns, with_product_columns
 from tillroll.models.orders import for_each_order_row
-from tillroll.models.staging import STAGING_VIEWS, Staging, stage_orders
+from tillroll.models.staging import (
+    DEFAULT_RULES,
+    STAGING_VIEWS,
+    Staging,
+    StagingRules,
+    stage_orders,
+)
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import balanced_join
 from tillroll.plans.changes import changed_orders, replaced_and_written
-from tillroll.quality import audits, checks, cleaning, declared, suite
+from tillroll.quality import audits, checks, cleaning, declared, drift, suite
 from tillroll.quality.profile import profile_columns
 from tillroll.sources.raw import read_raw
 from tillroll.sources.schemas import LOAD_TIME_COLUMNS, SHOP_SCHEMAS
@@ -40,13 +49,17 @@ def quality_report(spark: SparkSession, source: str, target: str | None = None)
     Each check of `tillroll.quality.declared` has a row, with 0 if it passes. Run this on a new load
     to learn what a build from it would report.
     """
-    report = suite.run_checks(_checked_models(spark, source), declared.WAREHOUSE_CHECKS)
+    models = _checked_models(Staging(spark, source), whole_rows=False)
+    report = suite.run_checks(models, declared.WAREHOUSE_CHECKS)
     return open_warehouse(spark, target).table(declared.REPORT_TABLE).overwrite(report).read()
 
 
-def check_failures(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def check_failures(
+    spark: SparkSession, source: str, target: str | None = None, rules: StagingRules = DEFAULT_RULES
+) -> DataFrame:
     """Store the row or value behind every failure in the check report, for whoever mends them."""
-    failures = suite.list_failures(_checked_models(spark, source), declared.WAREHOUSE_CHECKS)
+    models = _checked_models(Staging(spark, source, rules), whole_rows=True)
+    failures = suite.list_failures(models, declared.WAREHOUSE_CHECKS)
     return open_warehouse(spark, target).table(declared.FAILURES_TABLE).overwrite(failures).read()
 
 
@@ -100,13 +113,15 @@ def check_relationships(spark: SparkSession, source: str) -> DataFrame:
     return stack(orphans, "relation")
 
 
-def check_accepted_values(spark: SparkSession, source: str) -> DataFrame:
+def check_accepted_values(
+    spark: SparkSession, source: str, rules: StagingRules = DEFAULT_RULES
+) -> DataFrame:
     """Customer types besides new and returning, and sold product types besides food and drink.
 
     Each stray value comes with the number of customers or units that have it. A misspelled product
     type makes its units count as neither food nor drink.
     """
-    staging = Staging(spark, source)
+    staging = Staging(spark, source, rules)
     customers = unstored.customers(staging)
     # The product comes first, so that only units of an unexpected type go on to meet the orders.
     typed = with_product_columns(staging.order_items, staging.products, "product_type")
@@ -168,6 +183,23 @@ def column_profile(spark: SparkSession, source: str) -> DataFrame:
     return stack(profiles, "table_name")
 
 
+def monthly_drift(spark: SparkSession, source: str) -> DataFrame:
+    """How far the order totals, stores and products of each month lie from the month before.
+
+    A `distance` runs from 0 to 1. A jump points to a faulty load whose rows each look sound, such
+    as amounts in the wrong unit or a store that is missing.
+    """
+    staging = Staging(spark, source)
+    orders = staging.orders.withColumn("order_month", month_of("order_date"))
+    orders = orders.where(F.col("order_month").isNotNull())
+    drifts = {
+        "order_total": drift.of_amounts(orders, "order_total_cents"),
+        "store_id": drift.of_categories(orders, "location_id"),
+        "sku": drift.of_categories(sales(staging.order_items, orders, "order_month"), "product_id"),
+    }
+    return stack(drifts, "column_name")
+
+
 def tax_audit(spark: SparkSession, source: str) -> DataFrame:
     """The orders whose tax differs from what their store's rate demands.
 
@@ -256,9 +288,19 @@ def dedupe_raw_tables(spark: SparkSession, source: str, target: str | None = Non
     return stack(counts, "table_name")
 
 
-def _checked_models(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    names = {model for check in declared.WAREHOUSE_CHECKS for model in check.models()}
-    return unstored.models(Staging(spark, source), sorted(names))
+def _checked_models(staging: Staging, whole_rows: bool) -> dict[str, DataFrame]:
+    """The models that the declared checks read, with each mart computed once for all of them."""
+    due = declared.WAREHOUSE_CHECKS
+    models = unstored.models(staging, sorted({name for check in due for name in check.models()}))
+
+    def compute(name: str) -> DataFrame:
+        columns = models[name].columns
+        checked = [own for own in columns if any(check.may_read((name, own)) for check in due)]
+        return materialize(models[name].select(columns if whole_rows else checked))
+
+    marts = [name for name in models if name not in STAGING_VIEWS]
+    computed = side_by_side(staging.spark, [partial(compute, name) for name in marts])
+    return models | dict(zip(marts, computed, strict=True))
 
 
 def _unequal(table: DataFrame, row_id: str, left: str, right: str) -> DataFrame:

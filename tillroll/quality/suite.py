@@ -1,5 +1,6 @@
 """Declaring checks on named models, and counting or listing their failures."""
 
+import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -39,11 +40,26 @@ class Check(ABC):
         """The names of the models that the check reads."""
         return {model for model, _ in self.columns()}
 
+    def may_read(self, column: ModelColumn) -> bool:
+        """Whether the number of failures can depend on a column."""
+        return column in self.columns()
+
     @abstractmethod
     def violations(self, models: Models) -> DataFrame:
         """One row for each failure."""
 
 
+class RowCheck(Check):
+    """A check that each row passes or fails by itself, so that all of a model's share one scan."""
+
+    @abstractmethod
+    def is_broken(self) -> Column:
+        """Whether a row is a failure."""
+
+    def violations(self, models: Models) -> DataFrame:
+        return models[self.model].where(self.is_broken())
+
+
 class KeyCheck(Check):
     """A check that can also be answered from how many rows hold each value."""
 
@@ -53,13 +69,13 @@ class KeyCheck(Check):
 
 
 @dataclass(frozen=True)
-class NotNull(KeyCheck):
+class NotNull(RowCheck, KeyCheck):
     """Every row has a value. A failure is a row without one."""
 
     name = "not_null"
 
-    def violations(self, models: Models) -> DataFrame:
-        return checks.null_rows(models[self.model], [self.target]).drop("column_name")
+    def is_broken(self) -> Column:
+        return F.isnull(self.target)
 
     def failures(self, value: Column, rows: Mapping[ModelColumn, Column]) -> Column:
         return F.sum(F.when(value.isNull(), rows[self.column]))
@@ -113,14 +129,18 @@ class OneOf(Check):
 
 
 @dataclass(frozen=True)
-class Holds(Check):
+class Holds(RowCheck):
     """A SQL condition is false in no row."""
 
     name = "expression"
     condition: str
 
-    def violations(self, models: Models) -> DataFrame:
-        return checks.failing_rows(models[self.model], self.condition)
+    def may_read(self, column: ModelColumn) -> bool:
+        model, name = column
+        return model == self.model and name.lower() in re.findall(r"\w+", self.condition.lower())
+
+    def is_broken(self) -> Column:
+        return ~F.expr(self.condition)
 
 
 def run_checks(models: Models, declared: Sequence[Check]) -> DataFrame:
@@ -128,24 +148,35 @@ def run_checks(models: Models, declared: Sequence[Check]) -> DataFrame:
 
     Uniqueness and references need a shuffle, so all such checks on one key share it: the values
     are counted once, in every model that has the key. No join is left that a hot key could skew.
+    The checks on single rows of a model are one aggregate.
     """
     shuffled = {check.column for check in declared if isinstance(check, Unique | References)}
-    by_key, reports = defaultdict(list), []
+    by_key, by_model, reports = defaultdict(list), defaultdict(list), []
     for check in declared:
         if isinstance(check, KeyCheck) and check.column in shuffled:
             by_key[check.target, models[check.model].schema[check.target].dataType].append(check)
+        elif isinstance(check, RowCheck):
+            by_model[check.model].append((check, F.count_if(check.is_broken())))
         else:
-            failures = F.count("*").alias("failures")
-            reports.append(check.violations(models).select(*_labels(check), failures))
+            reports.append(_report(check.violations(models), [(check, F.count("*"))]))
+    reports += [_report(models[model], counts) for model, counts in by_model.items()]
     return union_all([*reports, *(_run_key_checks(models, group) for group in by_key.values())])
 
 
 def list_failures(models: Models, declared: Sequence[Check]) -> DataFrame:
     """One row for each failure of every check, with the offending row or value as JSON."""
     failure = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("failure")
-    return union_all(
-        check.violations(models).select(*_labels(check), failure) for check in declared
-    )
+    by_model, lists = defaultdict(list), []
+    for check in declared:
+        if isinstance(check, RowCheck):
+            by_model[check.model].append(F.when(check.is_broken(), F.struct(*_labels(check))))
+        else:
+            lists.append(check.violations(models).select(*_labels(check), failure))
+    for model, broken in by_model.items():
+        faulty = models[model].where(F.coalesce(*broken).isNotNull())
+        labelled = faulty.select(F.array_compact(F.array(*broken)).alias("labels"), failure)
+        lists.append(labelled.select(F.inline("labels"), "failure"))
+    return union_all(lists)
 
 
 def _run_key_checks(models: Models, declared: Sequence[KeyCheck]) -> DataFrame:
@@ -158,11 +189,13 @@ def _run_key_checks(models: Models, declared: Sequence[KeyCheck]) -> DataFrame:
         *[F.count_if(F.col("origin") == n).alias(f"rows_{n}") for n in range(len(columns))]
     )
     rows = {column: F.col(f"rows_{n}") for n, column in enumerate(columns)}
-    results = [
-        F.struct(*_labels(check), or_zero(check.failures(F.col("value"), rows)).alias("failures"))
-        for check in declared
-    ]
-    return counts.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return _report(counts, [(check, check.failures(F.col("value"), rows)) for check in declared])
+
+
+def _report(rows: DataFrame, counts: Sequence[tuple[Check, Column]]) -> DataFrame:
+    """A row for each check, from one aggregation of `rows` with the aggregate of each."""
+    results = [F.struct(*_labels(check), or_zero(n).alias("failures")) for check, n in counts]
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def _labels(check: Check) -> list[Column]:
