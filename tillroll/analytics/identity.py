@@ -13,6 +13,8 @@ from tillroll.storage.scratch import materialize
 
 # Shorter names, such as "guest" and "n/a", are placeholders.
 MIN_NAME_LENGTH = 6
+# Parties are pooled along this many of their names. Under further names each is matched by itself.
+_POOLED_NAMES = 16
 
 
 def linked_groups(customers: DataFrame, links: DataFrame, orders: DataFrame) -> DataFrame:
@@ -45,13 +47,12 @@ def name_matches(customers: DataFrame) -> DataFrame:
     """For each account, how many others have a name within one edit of its own, and the least.
 
     Matching accounts are counted, never listed, so a name that millions share costs no more than
-    any other. Accounts with the same names form a *party*, and each party is filed under its
-    commonest name. A party then matches everything filed under the names near its own, which is one
-    row per name, plus the few parties that it reaches only through one of their rarer names.
+    any other. Accounts with the same names form a *party*, whose names are put in order, commonest
+    first. A party counts as a match under the first of its names that is reached. Parties that
+    agree up to that name are pooled beforehand, so a common name has one row, not one per party.
     """
     members = _party_members(customers)
-    parties = _filed_parties(members)
-    matches = _matches_per_party(parties)
+    matches = _matches_per_party(_pooled_parties(members))
     first_match = F.when(F.col("least") == F.col("customer_id"), F.col("second")).otherwise(
         F.col("least")
     )
@@ -74,15 +75,15 @@ def _party_members(customers: DataFrame) -> DataFrame:
         .where(F.col("customer_id").isNotNull() & (F.length("name") >= MIN_NAME_LENGTH))
         .distinct()
     )
-    # The least and greatest name say it all for up to two; with more, an account stands alone.
-    alone = F.when(F.count("*") > 2, F.col("customer_id"))
-    party = F.unhex(F.sha2(F.to_json(F.array(F.min("name"), F.max("name"), alone)), 256))
+    # A 128-bit hash of the set of names, which needs no list of them.
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "name")) for seed in (0, 1)]
+    party = F.concat_ws("/", *halves)
     party_of_account = names.groupBy("customer_id").agg(party.alias("party"))
     return materialize(balanced_join(names, party_of_account, "customer_id"))
 
 
-def _filed_parties(members: DataFrame) -> DataFrame:
-    """One row per party and name, with the party's tally and the name it is `filed_under`."""
+def _pooled_parties(members: DataFrame) -> DataFrame:
+    """One row per party and name, with the party's tally, its `earlier` names and its `pool`."""
     single_accounts = members.select(
         "party",
         "name",
@@ -92,9 +93,20 @@ def _filed_parties(members: DataFrame) -> DataFrame:
     )
     tallies = materialize(_add_tallies(single_accounts, "party", "name"))
     commonness = tallies.groupBy("name").agg(F.count("*").alias("commonness"))
-    commonest = F.max_by("name", F.struct("commonness", "name")).alias("filed_under")
-    filing = balanced_join(tallies, commonness, "name").groupBy("party").agg(commonest)
-    return materialize(balanced_join(tallies, filing, "party"))
+    commonest_first = Window.partitionBy("party").orderBy(F.desc("commonness"), "name")
+    leading = (
+        balanced_join(tallies, commonness, "name")
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") <= _POOLED_NAMES)
+        .groupBy("party")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "name")))["name"].alias("leading"))
+    )
+    place = F.array_position("leading", F.col("name")).cast("int")
+    earlier = F.when(place > 0, F.slice("leading", 1, place - 1)).otherwise(F.col("leading"))
+    path = F.md5(F.to_json(F.array_append(earlier, F.col("name"))))
+    columns = {"earlier": earlier, "pool": F.when(place > 0, path).otherwise(F.col("party"))}
+    pooled = balanced_join(tallies, leading, "party").withColumns(columns)
+    return materialize(pooled.drop("leading"))
 
 
 def _matches_per_party(parties: DataFrame) -> DataFrame:
@@ -104,16 +116,18 @@ def _matches_per_party(parties: DataFrame) -> DataFrame:
     near_names = balanced_join(own_names, near.toDF("name", "near"), "name").select("party", "near")
     reach = materialize(own_names.union(near_names).distinct())
 
-    is_filed_here = F.col("name") == F.col("filed_under")
-    by_filing = balanced_join(reach, _add_tallies(parties.where(is_filed_here), "name"), "name")
-    rarer_names = parties.where(~is_filed_here).withColumnRenamed("party", "other_party")
-    by_rarer_name = (
-        balanced_join(reach, rarer_names, "name")
-        .drop("name")
-        .distinct()
-        .join(reach.toDF("party", "filed_under"), ["party", "filed_under"], "left_anti")
+    pools = materialize(_add_tallies(parties, "name", "pool", "earlier"))
+    reached = materialize(balanced_join(reach, pools, "name").drop("name"))
+    is_first_name = F.size("earlier") == 0
+    by_later_name = (
+        reached.withColumn("name", F.explode("earlier"))
+        .join(reach.withColumn("is_reached", F.lit(True)), ["party", "name"], "left")
+        .groupBy(*reached.drop("earlier").columns)
+        .agg(F.count("is_reached").alias("reached_earlier"))
+        .where("reached_earlier = 0")
     )
-    return _add_tallies(by_filing.unionByName(by_rarer_name, allowMissingColumns=True), "party")
+    counted = reached.where(is_first_name).unionByName(by_later_name, allowMissingColumns=True)
+    return _add_tallies(counted, "party")
 
 
 def _add_tallies(tallies: DataFrame, *keys: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tillroll.functions.money import DOLLAR_TOTAL, dollar_sum_or_zero, ratio
 from tillroll.models.history import product_versions
 from tillroll.models.order_items import sales
 from tillroll.operators.versions import as_of_join
+from tillroll.storage.scratch import materialize
 
 
 def revenue_as_sold(items: DataFrame, timed_orders: DataFrame, saves: DataFrame) -> DataFrame:
@@ -31,7 +32,11 @@ def revenue_bridge(monthly: DataFrame) -> DataFrame:
     `volume_effect` values the change in units at the earlier month's average price. `price_effect`
     is what the month's units earned beyond their own earlier prices. The rest, `mix_effect`, comes
     from a shift to dearer or cheaper products. Unpriced units are left out throughout.
+
+    Every month after the first has a row, up to the last. A month without sales earned zero, and
+    as it has no prices, all of the change that follows it is volume.
     """
+    monthly = materialize(monthly)
     units = (F.col("units") - F.col("unpriced_units")).alias("units")
     is_now = F.col("months_later") == 0
     product_months = (
@@ -46,12 +51,18 @@ def revenue_bridge(monthly: DataFrame) -> DataFrame:
             F.sum(F.when(~is_now, F.col("revenue"))).alias("base_revenue"),
         )
     )
-    change = F.sum("revenue") - F.sum("base_revenue")
-    average_price = ratio(F.sum("base_revenue"), F.sum("base_units"))
-    volume = (F.sum("units") - F.sum("base_units")) * average_price
+    now, base, units_now, base_units = (
+        or_zero(F.sum(name)) for name in ("revenue", "base_revenue", "units", "base_units")
+    )
+    change = now - base
+    volume = F.coalesce((units_now - base_units) * ratio(base, base_units), change.cast("double"))
     price = or_zero(F.sum(F.col("revenue") - F.col("units") * ratio("base_revenue", "base_units")))
+    span = F.sequence(F.min("order_month"), F.max("order_month"), F.expr("INTERVAL 1 MONTH"))
+    months = monthly.agg(span.alias("span")).select(F.posexplode("span").alias("n", "order_month"))
     return (
-        product_months.groupBy("order_month")
+        months.where("n > 0")
+        .join(product_months, "order_month", "left")
+        .groupBy("order_month")
         .agg(
             dollar_sum_or_zero("revenue").alias("revenue"),
             change.cast(DOLLAR_TOTAL).alias("revenue_change"),
@@ -59,7 +70,6 @@ def revenue_bridge(monthly: DataFrame) -> DataFrame:
             price.alias("price_effect"),
             (change - volume - price).alias("mix_effect"),
         )
-        .where(F.col("mix_effect").isNotNull())
     )
 
 

@@ -19,7 +19,7 @@ from tillroll.analytics import (
     sketches,
     stores,
 )
-from tillroll.models.staging import Staging
+from tillroll.models.staging import DEFAULT_RULES, Staging, StagingRules
 from tillroll.operators.frames import stack
 from tillroll.storage.scratch import open_warehouse
 
@@ -65,13 +65,15 @@ def store_ramp_up(spark: SparkSession, source: str) -> DataFrame:
     return stores.ramp_up(staging.orders, staging.locations)
 
 
-def food_drink_mix(spark: SparkSession, source: str) -> DataFrame:
+def food_drink_mix(
+    spark: SparkSession, source: str, rules: StagingRules = DEFAULT_RULES
+) -> DataFrame:
     """Each store's orders by what they hold, and how often food comes with a drink.
 
     Every order falls into one of five classes. A low `drink_attach_rate` shows where staff could
     offer drinks more often.
     """
-    staging = Staging(spark, source)
+    staging = Staging(spark, source, rules)
     return stores.order_mix(staging.orders, staging.order_items, staging.products)
 
 
@@ -271,6 +273,15 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     return retention.cohorts(Staging(spark, source).orders)
 
 
+def time_to_second_order(spark: SparkSession, source: str) -> DataFrame:
+    """How soon the new customers of each store order a second time.
+
+    `return_probability` is the chance of being back within `wait_days`. It allows for recent
+    customers who have not had that long, so young stores compare fairly with old ones.
+    """
+    return retention.return_curves(Staging(spark, source).timed_orders)
+
+
 def customer_lifecycle(spark: SparkSession, source: str) -> DataFrame:
     """New, retained, reactivated and lapsed customers, month by month.
 

@@ -36,6 +36,46 @@ def cohorts(orders: DataFrame) -> DataFrame:
     )
 
 
+def return_curves(timed_orders: DataFrame) -> DataFrame:
+    """Per first store, the Kaplan-Meier estimate of having ordered again within `wait_days`.
+
+    A customer with a single order has waited until the last day of the data. They count as
+    `at_risk` of returning up to then, and say nothing about longer waits.
+    """
+    orders = customer_orders(timed_orders).where(F.col("order_id").isNotNull())
+    start = F.min(F.struct("ordered_at", F.isnull("location_id"), "location_id", "order_date"))
+    day = F.col("start.order_date")
+    second_day = F.max(F.when(F.col("place") == 2, day))
+    in_time = Window.partitionBy("customer_id").orderBy("start")
+    customers = (
+        orders.groupBy("customer_id", "order_id")
+        .agg(start.alias("start"))
+        # Spark applies this rank filter before the shuffle too, so a hot customer stays small.
+        .withColumn("place", F.row_number().over(in_time))
+        .where("place <= 2")
+        .groupBy("customer_id")
+        .agg(F.min("start").alias("start"), second_day.alias("second_day"))
+    )
+    last_day = orders.agg(F.max("order_date")).scalar()
+    by_wait = Window.partitionBy("location_id").orderBy("wait_days")
+    from_here_on = by_wait.orderBy(F.desc("wait_days"))
+    stays_new = F.product(1 - F.col("returned") / F.col("at_risk")).over(by_wait)
+    return (
+        customers.withColumn("wait_days", F.datediff(F.coalesce("second_day", last_day), day))
+        .groupBy("start.location_id", "wait_days")
+        .agg(F.count("*").alias("customers"), F.count("second_day").alias("returned"))
+        .withColumn("at_risk", F.sum("customers").over(from_here_on))
+        .select(
+            "location_id",
+            "wait_days",
+            "at_risk",
+            "returned",
+            (F.col("customers") - F.col("returned")).alias("still_new"),
+            (1 - stays_new).alias("return_probability"),
+        )
+    )
+
+
 def lifecycle(orders: DataFrame) -> DataFrame:
     """New, retained, reactivated and lapsed customers in every month from the first to the last."""
     activity = customer_orders(orders).select(

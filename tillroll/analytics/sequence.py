@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.customers import customer_orders
 from tillroll.functions.dates import day_of, hour_of, seconds_between
-from tillroll.functions.money import DOLLAR_TOTAL
+from tillroll.functions.money import DOLLAR_TOTAL, wide_dollars
 from tillroll.operators import windows
 from tillroll.operators.skew import HotKeys, balanced_join, find_hot_keys_by_column
 
@@ -20,7 +20,7 @@ def order_sequence(timed_orders: DataFrame) -> DataFrame:
     identity = ["order_id", "customer_id", "ordered_at"]
     orders = customer_orders(timed_orders).select(
         *identity,
-        "order_total",
+        wide_dollars("order_total_cents").alias("order_total"),
         _customer_at(hour_of("ordered_at")).alias("hour"),
         _customer_at(F.col("ordered_at")).alias("instant"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import or_zero
 from tillroll.functions.dates import month_of
 from tillroll.functions.money import cents_to_dollars
 from tillroll.storage.scratch import materialize
@@ -32,10 +33,14 @@ def customer_summaries(orders: DataFrame) -> DataFrame:
 
 def distinct_customers(summaries: DataFrame) -> DataFrame:
     """Customers per store and month, per store, per month and overall; null stands for all."""
-    return summaries.cube("location_id", "order_month").agg(
-        F.sum("order_count").alias("order_count"),
+    totals = [
+        or_zero(F.sum("order_count")).alias("order_count"),
         F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customer_estimate"),
-    )
+    ]
+    keys = ["location_id", "order_month"]
+    parts = summaries.groupingSets([keys, keys[:1], keys[1:]], *keys).agg(*totals)
+    # Unlike an empty grouping set, this gives the overall row even without orders.
+    return parts.unionByName(summaries.agg(*totals), allowMissingColumns=True)
 
 
 def order_quantiles(orders: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:

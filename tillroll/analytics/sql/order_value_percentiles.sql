@@ -6,4 +6,3 @@ SELECT if(grouping(location_id) = 1, 'chain', 'store') AS scope, location_id,
 FROM ${stg_orders}
 WHERE order_total IS NOT NULL
 GROUP BY ROLLUP (location_id)
-HAVING count(*) > 0

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import iso_weekday, month_number, month_of, week_of
 from tillroll.functions.money import DOLLAR_TOTAL, cents_sum_or_zero, dollar_sum_or_zero, ratio
 from tillroll.models.order_items import sales, with_product_columns, with_supply_cost
+from tillroll.operators.frames import small_table
 from tillroll.operators.skew import balanced_join
 from tillroll.operators.windows import accumulate
 
@@ -203,6 +204,7 @@ def value_percentiles(orders: DataFrame, percents: tuple[int, ...] = (50, 90, 99
         F.sum("orders").alias("orders")
     )
     histogram = per_store.unionByName(for_chain, allowMissingColumns=True)
+    even_if_empty = small_table(orders.sparkSession, [("chain", 0)], "scope string, orders bigint")
 
     def percentile(percent: int) -> Column:
         reached = F.col("running_orders") * 100 >= F.col("total_orders") * percent
@@ -210,6 +212,7 @@ def value_percentiles(orders: DataFrame, percents: tuple[int, ...] = (50, 90, 99
 
     return (
         accumulate(histogram, ["scope", "location_id"], "order_total", ["orders"])
+        .unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("scope", "location_id")
         .agg(F.sum("orders").alias("order_count"), *map(percentile, percents))
     )
