@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.shops import AWKWARD_NAMES, tuples
-from tillroll.sources import csv_delivery, queries
+from tillroll.sources import csv_delivery, exports, queries
 from tillroll.sources.raw import SourceError, read_raw
 
 
@@ -101,7 +101,7 @@ def test_another_csv_reader_understands_the_latest_export(spark, make_shop, ware
     for names in (["from an earlier export"], AWKWARD_NAMES):
         source = make_shop(raw_customers=[{"name": name} for name in names])
         queries.export_customers_csv(spark, source, warehouse.location)
-    (folder,) = warehouse.table("customers_csv").folders()
+    folder = f"{warehouse.location}/customers_csv"
     exported = []
     for path in Path(folder).glob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
@@ -109,12 +109,33 @@ def test_another_csv_reader_understands_the_latest_export(spark, make_shop, ware
     assert sorted(exported) == sorted(AWKWARD_NAMES)
 
 
+def test_a_plain_reader_finds_only_the_last_complete_export(spark, tmp_path):
+    for rows in (spark.range(5), spark.range(2)):
+        exports.export(rows, str(tmp_path), "numbers", exports.JSON_LINES)
+    broken = spark.range(1).selectExpr("int(raise_error('broken')) AS id")
+    with pytest.raises(Exception, match="broken"):
+        exports.export(broken, str(tmp_path), "numbers", exports.JSON_LINES)
+    assert tuples(spark.read.json(f"{tmp_path}/numbers")) == [(0,), (1,)]
+    assert spark.read.json(str(tmp_path), recursiveFileLookup=True).count() == 2
+
+
+def test_loading_one_table_keeps_the_rejects_of_the_others(spark, messy_shop, warehouse):
+    accounted = tuples(queries.load_orders_csv(spark, messy_shop, warehouse.location))
+    of_orders = tuples(csv_delivery.rejected_records(warehouse), "table_name", "line")
+    for _ in range(2):
+        queries.load_csv_seed(spark, messy_shop, warehouse.location, "raw_items")
+    rejects = tuples(csv_delivery.rejected_records(warehouse), "table_name", "line")
+    assert rejects == [("raw_items", "i,o"), *of_orders]
+    assert tuples(csv_delivery.load_summary(warehouse, ["raw_items"])) == [("raw_items", 2, 1, 3)]
+    assert tuples(queries.load_orders_csv(spark, messy_shop, warehouse.location)) == accounted
+
+
 def test_a_receipt_is_one_line_of_json(spark, make_shop, warehouse):
     order = {"id": "o", "ordered_at": datetime(2024, 5, 1, 8, 0, 0, 7), "order_total": 1050}
     items = [{"order_id": "o", "sku": sku} for sku in (None, "b", "a", "b")]
     source = make_shop(raw_orders=[order], raw_items=items)
     queries.export_receipts_json(spark, source, warehouse.location)
-    (folder,) = warehouse.table("receipts_json").folders()
+    folder = f"{warehouse.location}/receipts_json"
     (line,) = [text for path in Path(folder).glob("*.json") for text in path.read_text().split()]
     assert json.loads(line) == {
         "order_id": "o",

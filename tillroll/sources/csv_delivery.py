@@ -90,11 +90,15 @@ def land_files(lines: DataFrame, folder: str, lines_per_file: int = 1_000_000) -
 
 
 def load_records(
-    records: Mapping[str, DataFrame], raw_area: Warehouse, keep: Sequence[str] = ()
+    records: Mapping[str, DataFrame],
+    raw_area: Warehouse,
+    keep: Sequence[str] = (),
+    standing: Mapping[str, DataFrame] | None = None,
 ) -> None:
-    """Replace the typed tables of a raw area, and set the rejected records aside with a reason.
+    """Replace some typed tables of a raw area, and set their rejected records aside with a reason.
 
-    `keep` names columns of the records, such as `line_id`, to store beside the typed ones.
+    Other tables keep their rows and their rejects. `keep` names columns of the records, such as
+    `line_id`, to store beside the typed ones. `standing` rows are stored with the delivered ones.
     """
     is_loaded = F.col("status") == LOADED
 
@@ -103,11 +107,23 @@ def load_records(
         rejected_line = F.when(~is_loaded, F.col("line"))
         # Parsing costs the most, so it is done once for both the table and the rejects.
         typed = materialize(type_records(records[name], schema).withColumn("line", rejected_line))
-        raw_area.table(name).overwrite(typed.where(is_loaded).select(*keep, *schema.names))
+        loaded = typed.where(is_loaded).select(*keep, *schema.names)
+        if name in (standing or ()):
+            loaded = loaded.unionByName(standing[name], allowMissingColumns=True)
+        raw_area.table(name).overwrite(loaded)
         return typed.where(~is_loaded).drop(*schema.names)
 
     rejected = side_by_side(raw_area.spark, [partial(load, name) for name in records])
-    raw_area.table(REJECTS_TABLE).overwrite(union_all(rejected))
+    rejects, table = union_all(rejected), raw_area.table(REJECTS_TABLE)
+    if table.exists():
+        of_others = table.read().where(~F.col("table_name").isin(*records))
+        rejects = rejects.unionByName(of_others, allowMissingColumns=True)
+    table.overwrite(rejects)
+
+
+def rejected_records(raw_area: Warehouse, table_names: Sequence[str] = SHOP_TABLES) -> DataFrame:
+    """What the latest load of each of these tables has rejected."""
+    return raw_area.table(REJECTS_TABLE).read().where(F.col("table_name").isin(*table_names))
 
 
 def load_summary(raw_area: Warehouse, table_names: Sequence[str] = SHOP_TABLES) -> DataFrame:
@@ -125,7 +141,7 @@ def load_summary(raw_area: Warehouse, table_names: Sequence[str] = SHOP_TABLES)
         if name in table_names
     ]
     one_reject = {"loaded_rows": F.lit(0), "rejected_rows": F.lit(1), "null_fields": F.lit(0)}
-    rejects = raw_area.table(REJECTS_TABLE).read().select("table_name").withColumns(one_reject)
+    rejects = rejected_records(raw_area, table_names).select("table_name").withColumns(one_reject)
     totals = [F.sum(count).alias(count) for count in one_reject]
     return union_all([*tallies, rejects]).groupBy("table_name").agg(*totals)
 

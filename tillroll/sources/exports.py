@@ -1,15 +1,19 @@
-"""Text exports for systems outside the warehouse.
+"""Text exports for systems outside the warehouse: plain files in a folder of a fixed name."""
 
-An export is a stored table in a text format, so a new one takes the place of the last all at
-once. `StoredTable.folders()` names the folder that holds the current files.
-"""
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import balanced_join
+from tillroll.storage.files import NewFolder, SharedPath, TemporaryFolder
 from tillroll.storage.tables import Layout
 
+log = logging.getLogger(__name__)
+
+# Where earlier exports go. Spark and Hadoop skip folders whose names begin like this.
+REPLACED_FOLDER = "_replaced"
+
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # Spark's defaults trim text, escape with backslashes and rewrite line breaks inside quotes.
@@ -32,6 +36,25 @@ LOSSLESS_CSV = Layout(
 JSON_LINES = Layout("json", {"ignoreNullFields": False, "mode": "FAILFAST", **_TIME_FORMAT})
 
 
+def export(rows: DataFrame, target: str, name: str, layout: Layout) -> DataFrame:
+    """Make `<target>/<name>` hold these rows and nothing else, and return them as read back.
+
+    The files are moved there once they are complete, so a failed export leaves the last in place.
+    That one is then moved to `<target>/_replaced`, for whoever owns the target to remove.
+    """
+    spark = rows.sparkSession
+    folder, draft = SharedPath(spark, target) / name, TemporaryFolder(spark, target, "_draft")
+    rows.write.options(**layout.options).save(f"{draft}/files", layout.file_format)
+    if folder.exists():
+        earlier = NewFolder(spark, f"{target}/{REPLACED_FOLDER}")
+        earlier.make_folder()
+        folder.move_to(earlier / name)
+        log.info("the earlier export is now in %s", earlier)
+    (draft / "files").move_to(folder)
+    draft.remove()
+    return spark.read.load(str(folder), layout.file_format, rows.schema, **layout.options)
+
+
 def receipts(timed_orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each order row with `lines`: its units per product, sorted by product with null last.
 

@@ -51,7 +51,7 @@ def load_orders_csv(spark: SparkSession, source: str, target: str | None = None)
     records = csv_delivery.records_from_lines(_lines(spark, source), ["raw_orders"])
     csv_delivery.load_records(records, raw_area, keep=["line_id"])
     loaded = raw_area.table("raw_orders").read().withColumn("status", F.lit(LOADED))
-    rejected = raw_area.table(csv_delivery.REJECTS_TABLE).read()
+    rejected = csv_delivery.rejected_records(raw_area, ["raw_orders"])
     accounted = loaded.unionByName(rejected, allowMissingColumns=True)
     return accounted.select("line_id", "status", *ORDER_COLUMNS)
 
@@ -74,20 +74,23 @@ def export_customers_csv(spark: SparkSession, source: str, target: str | None =
     """Export the customer mart as CSV and return it as read back. Only empty text is lost.
 
     Every field is quoted, so commas, line breaks and padding in names survive. The files take the
-    place of the last export all at once.
+    place of the last export in `<target>/customers_csv`.
     """
-    export = open_warehouse(spark, target).table("customers_csv", exports.LOSSLESS_CSV)
-    return export.overwrite(unstored.customers(Staging(spark, source))).read()
+    customers = unstored.customers(Staging(spark, source))
+    target = open_warehouse(spark, target).location
+    return exports.export(customers, target, "customers_csv", exports.LOSSLESS_CSV)
 
 
 def export_receipts_json(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Export each order with its lines as one JSON document, and return them as read back.
 
-    A line is a product with its number of units. An order without items has an empty list.
+    A line is a product with its number of units. An order without items has an empty list. The
+    files take the place of the last export in `<target>/receipts_json`.
     """
     staging = Staging(spark, source)
-    export = open_warehouse(spark, target).table("receipts_json", exports.JSON_LINES)
-    return export.overwrite(exports.receipts(staging.timed_orders, staging.order_items)).read()
+    receipts = exports.receipts(staging.timed_orders, staging.order_items)
+    target = open_warehouse(spark, target).location
+    return exports.export(receipts, target, "receipts_json", exports.JSON_LINES)
 
 
 def _lines(spark: SparkSession, source: str) -> DataFrame:

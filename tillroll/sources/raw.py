@@ -37,9 +37,14 @@ def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
     return table.to(RAW_SCHEMAS[name])
 
 
+def has_raw(spark: SparkSession, source: str, name: str) -> bool:
+    """Whether a source has a raw table."""
+    return _open(spark, str(source), name) is not None
+
+
 def raw_table_names(spark: SparkSession, source: str) -> list[str]:
     """The raw tables that a source has; there must be at least one."""
-    names = [name for name in RAW_SCHEMAS if _open(spark, str(source), name) is not None]
+    names = [name for name in RAW_SCHEMAS if has_raw(spark, source, name)]
     if not names:
         raise SourceError(f"there are no raw tables in {source}")
     return names

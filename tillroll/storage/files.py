@@ -74,13 +74,12 @@ class SharedPath:
         draft.move_to(self)
 
 
-class TemporaryFolder(SharedPath):
-    """A newly made folder with a unique name, which is removed when the application ends."""
+class NewFolder(SharedPath):
+    """A folder under a name that is made up here, so nothing in it can be anyone else's."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
-        self.make_folder()
-        self._system.deleteOnExit(self._path)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = f"{prefix}{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
     def remove(self) -> None:
         """Remove the folder now."""
@@ -88,6 +87,15 @@ class TemporaryFolder(SharedPath):
         self._system.delete(self._path, True)
 
 
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, f"{prefix}-")
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
+
 class Journal:
     """A folder of numbered JSON entries, of which the last is the current one."""
 

@@ -2,7 +2,7 @@
 
 Spark's overwrite mode deletes the old files before it writes the new ones, so a job that stops
 midway leaves nothing readable. Here every write goes to a new folder, and counts only once a small
-version file names it. Files are never changed or removed. One job at a time may write to a table.
+version file names it. Files are never changed. One job at a time may write to a table.
 
 An upsert writes just its own rows. Readers join them with the older ones until `compact` is run.
 """
@@ -13,7 +13,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any, Self
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.concurrency import side_by_side
 from tillroll.operators.frames import rows_with_keys, rows_without_keys, union_all
-from tillroll.storage.files import Journal, SharedPath
+from tillroll.storage.files import Journal, NewFolder, SharedPath
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +65,7 @@ class StoredTable:
         self._versions = Journal(spark, f"{self.location}/versions")
         self._data = f"{self.location}/data"
         self._first_layout = layout or Layout()
+        self._own_folders: list[NewFolder] = []
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
@@ -138,10 +138,18 @@ class StoredTable:
         if layout.partition_by:
             # Gives each partition few files, and still splits a large one over many tasks.
             rows = rows.hint("rebalance", *layout.partition_by)
-        name = uuid4().hex
+        folder = NewFolder(self.spark, self._data)
+        self._own_folders.append(folder)
         writer = rows.write.format(layout.file_format).options(**layout.options)
-        writer.save(f"{self._data}/{name}", partitionBy=layout.partition_by or None)
-        return name
+        writer.save(str(folder), partitionBy=layout.partition_by or None)
+        return folder.name
+
+    def discard_own_leftovers(self) -> None:
+        """Remove what this very object has written, if it was never committed or is replaced."""
+        in_use = self.folders()
+        for folder in self._own_folders:
+            if str(folder) not in in_use:
+                folder.remove()
 
     def _read(self, version: _Version) -> DataFrame:
         if not version.number:
