@@ -8,7 +8,8 @@ import pytest
 
 from tests.shops import tuples
 from tillroll.cli import main
-from tillroll.jobs import JOBS
+from tillroll.jobs import JOBS, read_options
+from tillroll.models.staging import StagingRules
 
 # A made-up delivery.
 FILES = {
@@ -37,11 +38,35 @@ def test_load_build_query_and_publish(spark, tmp_path):
     assert tuples(spark.read.parquet(str(answer))) == [("Ann Example", 2)]
 
     assert main(f"check --target {target}".split()) == 0
-    assert main(f"publish shop --target {target}".split()) == 0
-    published = spark.newSession().table("shop.customers")
+    assert main(f"publish diner --target {target}".split()) == 0
+    published = spark.newSession().sql("FROM diner.customers NATURAL JOIN diner.stg_orders")
     assert tuples(published, "lifetime_spend") == [(Decimal("18.90"),)]
 
 
+def test_one_job_goes_from_csv_files_to_checked_marts(spark, tmp_path, warehouse):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, lines in FILES.items():
+        (inbox / name).write_text("\r\n".join([*lines, "cut short"]))
+    command = f"run build_from_csv --source {inbox} --target {warehouse.location}"
+    for answer in (tmp_path / "first", tmp_path / "second"):
+        assert main(f"{command} --set food_type=wrap --output {answer}".split()) == 0
+        found = {row.model: row[1:] for row in spark.read.parquet(str(answer)).collect()}
+        assert len(found) == 13
+        assert found["stg_products"] == (1, 9, 1, 0, 1, 0)
+        assert found["order_items"] == (2, 18, None, 0, 2, 0)
+    assert warehouse.table("quality_report").read().count() == 27
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["full_build", "gated_build", "refresh_orders_mart", "food_drink_mix", "check_accepted_values"],
+)
+def test_the_food_and_drink_types_are_options(job):
+    types = {"food_type": "wrap", "drink_type": "shake"}
+    assert read_options(job, types) == {"rules": StagingRules(**types)}
+
+
 def test_a_failed_gate_is_a_failed_command_whose_cause_can_be_listed(make_shop, warehouse):
     source = make_shop(raw_orders=[{"id": None}])
     assert main(f"build --gate --source {source} --target {warehouse.location}".split()) == 1

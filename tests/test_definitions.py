@@ -1,10 +1,11 @@
 """Every job that has a SQL statement returns what the statement returns."""
 
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 import pytest
 
-from tests.shops import AS_IF_LARGE, FAR_TIME_ZONE
+from tests.shops import AS_IF_LARGE, FAR_TIME_ZONE, messy_tables, write_shop
 from tests.sql_check import assert_matches_definition
 from tillroll.definitions import defined_queries
 from tillroll.jobs import JOBS
@@ -15,19 +16,31 @@ CASES = [
     *[pytest.param("sample", name, marks=pytest.mark.thorough) for name in defined_queries()],
     *[pytest.param("empty", name, marks=pytest.mark.thorough) for name in JOBS],
 ]
+# The jobs without a statement that have a row for the whole chain even if there are no orders.
+OF_NOTHING = {"approx_distinct_customers": [(None, None, 0, 0)]}
+# Two runs of a job may use the same names in the catalog.
+ONE_AT_A_TIME = {name: Lock() for name in JOBS}
 
 
 def compare(session, name, source, settings):
-    with with_settings(session, settings):
+    with ONE_AT_A_TIME[name], with_settings(session, settings):
         result = JOBS[name](session, source)
         if name in defined_queries():
             assert_matches_definition(result, name, source)
         else:
-            assert result.collect() == []
+            assert result.collect() == OF_NOTHING.get(name, [])
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, messy_shop, sample_data, empty_shop):
+def messy_delivery(tmp_path_factory):
+    """The messy shop without the delivered amounts that load but are too large for a mart."""
+    tables = messy_tables(seed=1)
+    lines = [row for row in tables.pop("raw_csv_lines") if "92233720" not in row["line"]]
+    return write_shop(tmp_path_factory.mktemp("delivery"), raw_csv_lines=lines, **tables)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy_shop, messy_delivery, sample_data, empty_shop):
     """The selected cases, run several at a time because one leaves most cores idle."""
     shops = {
         "messy": (messy_shop, AS_IF_LARGE | FAR_TIME_ZONE),
@@ -38,7 +51,10 @@ def comparisons(request, spark, messy_shop, sample_data, empty_shop):
     for test in request.session.items:
         if test.module is request.module:
             shop, name = test.callspec.params["shop"], test.callspec.params["name"]
-            running[shop, name] = pool.submit(compare, spark.newSession(), name, *shops[shop])
+            source, settings = shops[shop]
+            if (shop, name) == ("messy", "build_from_csv"):
+                source = messy_delivery
+            running[shop, name] = pool.submit(compare, spark.newSession(), name, source, settings)
     yield running
     pool.shutdown(cancel_futures=True)
 

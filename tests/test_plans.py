@@ -11,6 +11,7 @@ from tillroll.models.catalog import MARTS
 from tillroll.models.history import product_versions
 from tillroll.models.staging import Staging
 from tillroll.plans import backfill, build, changes, gate, history, refresh
+from tillroll.plans.queries import build_from_csv, resume_build
 from tillroll.quality.declared import REPORT_TABLE
 from tillroll.sources.raw import SourceError
 from tillroll.storage.tables import StoredTable
@@ -83,6 +84,7 @@ def test_resuming_keeps_this_builds_marts_but_not_those_of_the_last(shop, wareho
     with stop_at("orders"):
         build.build_marts(today, warehouse, resume=True)
     assert warehouse.table("orders").read().count() == 3
+    assert warehouse.table("orders").unused_folders() == []
     finished = warehouse.table("order_items").folders()
 
     build.build_marts(today, warehouse, resume=True)
@@ -93,6 +95,17 @@ def test_resuming_keeps_this_builds_marts_but_not_those_of_the_last(shop, wareho
     assert warehouse.table("order_items").folders() == finished
 
 
+def test_no_file_of_the_interrupted_write_is_left_after_the_drill(spark, messy_shop, warehouse):
+    resume_build(spark, messy_shop, warehouse.location)
+    on_disk = spark.read.parquet(f"{warehouse.location}/orders/data", recursiveFileLookup=True)
+    assert on_disk.count() == Staging(spark, messy_shop).orders.count()
+
+
+def test_a_delivered_amount_beyond_any_mart_is_named_and_not_rounded(spark, messy_shop):
+    with pytest.raises(Exception, match="cents is too large for a dollar amount"):
+        build_from_csv(spark, messy_shop)
+
+
 def test_a_failed_model_holds_back_only_what_reads_it(shop, warehouse):
     assert not gate.build_gated(shop(), warehouse).failed
     customers_before = warehouse.table("customers").folders()

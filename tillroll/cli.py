@@ -141,8 +141,8 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _publish(options: argparse.Namespace) -> None:
-    """Create a catalog view for each mart of a built warehouse."""
-    publish.publish_marts(_warehouse(options), options.database)
+    """Put a built warehouse's views and marts in the catalog, and keep them current there."""
+    publish.publish_warehouse(_warehouse(options), options.schema)
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -176,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     add("describe", _describe).add_argument("job", choices=JOBS, metavar="job")
     add("refresh", _refresh, target)
     add("sql", _sql, target, output).add_argument("query")
-    add("publish", _publish, target).add_argument("database")
+    add("publish", _publish, target).add_argument("schema")
     add("compact", _compact, target).add_argument("tables", nargs="*", help="by default all")
 
     running = add("run", _run, source, output)

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable, Mapping
+from dataclasses import asdict, replace
 from datetime import date, datetime
 from typing import Any
 
@@ -40,17 +41,24 @@ class OptionError(ValueError):
 
 
 def options_of(job: str) -> dict[str, inspect.Parameter]:
-    """The optional parameters of a job that can be given as text."""
-    parameters = list(inspect.signature(JOBS[job]).parameters.values())[2:]
-    return {option.name: option for option in parameters if option.annotation in _READERS}
+    """The optional parameters of a job that can be given as text. Each of its rules is one."""
+    options = dict(list(inspect.signature(JOBS[job]).parameters.items())[2:])
+    if rules := options.get("rules"):
+        for name, value in asdict(rules.default).items():
+            options[name] = rules.replace(name=name, default=value, annotation=str)
+    return {name: option for name, option in options.items() if option.annotation in _READERS}
 
 
 def read_options(job: str, texts: Mapping[str, str]) -> dict[str, Any]:
     """Keyword arguments for a job, from their values as text."""
-    known, arguments = options_of(job), {}
+    parameters, known, arguments = inspect.signature(JOBS[job]).parameters, options_of(job), {}
     for name, text in texts.items():
         if name not in known:
             raise OptionError(f"{job} has no option {name}; it has {', '.join(known) or 'none'}")
+        if name not in parameters:
+            rules = arguments.get("rules", parameters["rules"].default)
+            arguments["rules"] = replace(rules, **{name: text})
+            continue
         try:
             arguments[name] = _READERS[known[name].annotation](text)
         except ValueError as error:

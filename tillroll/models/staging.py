@@ -15,14 +15,16 @@ from tillroll.functions.labels import is_category
 from tillroll.functions.money import cents_to_dollars
 from tillroll.sources.raw import read_raw
 
-STAGING_VIEWS = (
-    "stg_customers",
-    "stg_locations",
-    "stg_order_items",
-    "stg_orders",
-    "stg_products",
-    "stg_supplies",
-)
+# Each staging view with the raw table that it shows.
+RAW_TABLES = {
+    "stg_customers": "raw_customers",
+    "stg_locations": "raw_stores",
+    "stg_order_items": "raw_items",
+    "stg_orders": "raw_orders",
+    "stg_products": "raw_products",
+    "stg_supplies": "raw_supplies",
+}
+STAGING_VIEWS = tuple(RAW_TABLES)
 
 _ORDER_AMOUNTS = ("subtotal", "tax_paid", "order_total")
 

@@ -1,7 +1,8 @@
 """Building the whole warehouse, from scratch or from where an earlier run stopped."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict
 from functools import partial
 
@@ -13,11 +14,12 @@ from tillroll.functions.money import DOLLAR_TOTAL, dollar_sum
 from tillroll.models.catalog import CONTROL_AMOUNTS, MARTS, WAVES, Mart
 from tillroll.models.staging import STAGING_VIEWS, Staging, StagingRules
 from tillroll.operators.frames import stack
+from tillroll.plans.publication import Publication
 from tillroll.quality.declared import REPORT_TABLE, WAREHOUSE_CHECKS
 from tillroll.quality.suite import Check, run_checks
 from tillroll.sources.raw import absolute_source
 from tillroll.storage.files import Journal
-from tillroll.storage.tables import Warehouse
+from tillroll.storage.tables import StoredTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +29,8 @@ class BuildRun:
 
     Runs are numbered in the warehouse, and each mart is committed with the number of the run that
     wrote it. With `resume`, a run carries on the latest build and keeps the marts which that
-    build has finished, but not those left by older builds or made from another source.
+    build has finished, but not those left by older builds or made from another source. If the
+    warehouse has a `Publication`, the views and each finished mart appear in the catalog too.
     """
 
     def __init__(self, staging: Staging, warehouse: Warehouse, resume: bool = False):
@@ -45,15 +48,30 @@ class BuildRun:
         runs.record(self.number, entry)
         log.info("run %d of the build that began with run %d", self.number, self._first_run)
 
+        self._publication = Publication.of(warehouse)
+        if self._publication:
+            self._publication.show_staging(staging)
+
     def complete(self, marts: Iterable[Mart]) -> None:
         """Store the marts of a wave, unless this build has; later waves read the stored rows."""
         side_by_side(self.warehouse.spark, [partial(self._complete, mart) for mart in marts])
 
+    @contextmanager
+    def writing(self, name: str) -> Iterator[StoredTable]:
+        """The table of a mart. Files that the block writes but does not commit are removed."""
+        table = self.warehouse.table(name)
+        try:
+            yield table
+        finally:
+            table.discard_own_leftovers()
+
     def _complete(self, mart: Mart) -> None:
-        table = self.warehouse.table(mart.name)
-        if table.notes().get("run", 0) < self._first_run:
-            table.overwrite(mart.rows(self.models), {"run": self.number})
+        with self.writing(mart.name) as table:
+            if table.notes().get("run", 0) < self._first_run:
+                table.overwrite(mart.rows(self.models), {"run": self.number})
         self.models[mart.name] = table.read()
+        if self._publication:
+            self._publication.show_mart(mart.name)
 
 
 def build_marts(
@@ -78,6 +96,11 @@ def build_warehouse(
     """
     models = build_marts(staging, warehouse, resume)
     warehouse.table(REPORT_TABLE).overwrite(run_checks(models, checks))
+    return model_figures(models)
+
+
+def model_figures(models: Mapping[str, DataFrame]) -> DataFrame:
+    """The control figures, with each model's `kind`: view or table."""
     kind = F.when(F.col("model").isin(*STAGING_VIEWS), "view").otherwise("table")
     return control_figures(models).select("model", kind.alias("kind"), "row_count", "control_total")
 

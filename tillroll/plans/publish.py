@@ -1,8 +1,11 @@
 """Making a built warehouse available to people who write SQL."""
 
+from pyspark.sql import DataFrame
+
 from tillroll.models.catalog import MARTS
-from tillroll.plans.build import stored_models
-from tillroll.storage.files import SharedPath
+from tillroll.models.staging import STAGING_VIEWS
+from tillroll.plans.build import model_figures, staging_of, stored_models
+from tillroll.plans.publication import Publication
 from tillroll.storage.tables import Warehouse
 
 
@@ -14,14 +17,18 @@ def attach(warehouse: Warehouse) -> None:
         warehouse.table(name).read().createOrReplaceTempView(name)
 
 
-def publish_marts(warehouse: Warehouse, database: str) -> None:
-    """Point a lasting catalog view at each stored mart, for tools that lack this library.
-
-    A view keeps showing the rows as they were published until it is published again.
-    """
-    spark = warehouse.spark
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+def publish_warehouse(warehouse: Warehouse, schema: str) -> None:
+    """Put a warehouse that is already built in the catalog. Later builds keep it current there."""
+    staging = staging_of(warehouse)
+    publication = Publication.start(warehouse, schema)
+    publication.show_staging(staging)
     for mart in MARTS:
-        (folder,) = warehouse.table(mart.name).compact().folders()
-        url = SharedPath(spark, folder).url()
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{mart.name} AS TABLE parquet.`{url}`")
+        publication.show_mart(mart.name)
+
+
+def published_figures(publication: Publication) -> DataFrame:
+    """The control figures of all models, as a new session finds them by name at this moment."""
+    spark = publication.warehouse.spark
+    reader, names = spark.newSession(), [*STAGING_VIEWS, *(mart.name for mart in MARTS)]
+    models = {name: reader.sql(f"TABLE {publication.schema}.{name}") for name in names}
+    return spark.createDataFrame(model_figures(models).toArrow())

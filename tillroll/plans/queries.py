@@ -3,6 +3,7 @@
 Every job works in the warehouse at `target`, or in an empty one in the scratch space.
 """
 
+from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,24 +14,32 @@ from tillroll.models import unstored
 from tillroll.models.catalog import WAVES
 from tillroll.models.daily_sales import build_daily_sales
 from tillroll.models.history import order_versions, product_versions
-from tillroll.models.staging import Staging
-from tillroll.plans import backfill, build, changes, gate, history, refresh
-from tillroll.sources.raw import read_raw
+from tillroll.models.staging import DEFAULT_RULES, Staging, StagingRules
+from tillroll.operators.frames import stack
+from tillroll.plans import backfill, build, changes, delivery, erasure, gate, history, refresh
+from tillroll.plans.publication import Publication, raw_area_of
+from tillroll.plans.publish import published_figures
+from tillroll.sources import csv_delivery
+from tillroll.sources.raw import has_raw, read_raw
 from tillroll.storage.scratch import open_warehouse
 
 _FIRST_LOAD = backfill.Months(stop=date(2024, 12, 1))
 _BACKFILL = backfill.Months(first=date(2024, 10, 1))
 _FIRST_HISTORY_LOAD_END = datetime(2024, 1, 1)
 _AUDIT_TIME = datetime(2025, 1, 3, 3)
+_RETENTION_CUTOFF = datetime(2024, 1, 1)
+_SEASONAL_MENU = StagingRules(food_type="seasonal")
 
 
-def full_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def full_build(
+    spark: SparkSession, source: str, target: str | None = None, rules: StagingRules = DEFAULT_RULES
+) -> DataFrame:
     """Rebuild all views, marts and the check report; return each model's control figures.
 
     This is the nightly job. The row counts and money totals are there to be compared with the last
     night's. Failed checks are stored in `quality_report` and stop nothing.
     """
-    return build.build_warehouse(Staging(spark, source), open_warehouse(spark, target))
+    return build.build_warehouse(Staging(spark, source, rules), open_warehouse(spark, target))
 
 
 def gated_build(
@@ -38,6 +47,7 @@ def gated_build(
     source: str,
     target: str | None = None,
     failure_limit: float = gate.FAILURE_LIMIT,
+    rules: StagingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Build and check model by model. The build has failed if any model's status is 'failed'.
 
@@ -45,24 +55,97 @@ def gated_build(
     below that. Whatever reads a failed model is skipped and keeps its last good table.
     """
     warehouse = open_warehouse(spark, target)
-    return gate.build_gated(Staging(spark, source), warehouse, failure_limit).report(spark)
+    return gate.build_gated(Staging(spark, source, rules), warehouse, failure_limit).report(spark)
 
 
-def resume_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def resume_build(
+    spark: SparkSession, source: str, target: str | None = None, rules: StagingRules = DEFAULT_RULES
+) -> DataFrame:
     """A recovery drill: abandon a build in the middle of the order mart, then resume it.
 
-    The first run leaves what a killed one would: finished marts, and some files of the order mart
-    without a commit. Returns each mart's control figures and the run that wrote it.
+    The first run finishes four marts and is interrupted with some of the order mart's rows written.
+    Returns each mart's control figures and the run that wrote it.
     """
     warehouse = open_warehouse(spark, target)
-    staging = Staging(spark, source)
-    build.BuildRun(staging, warehouse).complete(WAVES[0])
-    warehouse.table("orders").write_files(unstored.orders(staging).where("is_drink_order"))
+    staging = Staging(spark, source, rules)
+    first = build.BuildRun(staging, warehouse)
+    first.complete(WAVES[0])
+    with suppress(InterruptedError), first.writing("orders") as orders:
+        orders.write_files(unstored.orders(staging).where("is_drink_order"))
+        raise InterruptedError
 
     build.build_marts(staging, warehouse, resume=True)
     return build.mart_status(warehouse)
 
 
+def build_from_csv(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    folder: str | None = None,
+    rules: StagingRules = _SEASONAL_MENU,
+) -> DataFrame:
+    """Load a CSV delivery, build every model from it and check them; return each model's figures.
+
+    The delivery is the files in `folder`, or else the source's line table, or else the files in
+    `source` itself. Any stores, products and supplies that the source has are kept beside the
+    delivered ones. Rejected records and failed checks are counted, stored, and stop nothing. As in
+    any build, an amount of 10**16 cents or more is an error.
+    """
+    if not folder and has_raw(spark, source, "raw_csv_lines"):
+        records = csv_delivery.records_from_lines(read_raw(spark, source, "raw_csv_lines"))
+    else:
+        records = csv_delivery.records_from_folder(spark, folder or source)
+    names = [name for name in delivery.STANDING_TABLES if has_raw(spark, source, name)]
+    standing = {name: read_raw(spark, source, name) for name in names}
+    return delivery.build_delivery(records, standing, open_warehouse(spark, target), rules)
+
+
+def publish_catalog(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    schema: str = "tillroll_drill",
+    rules: StagingRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Publish a warehouse in the catalog, and show what other sessions see of it over two builds.
+
+    At the stage 'changed' the published orders have taken in the change log, which the views show
+    at once and the marts only when 'rebuilt'. SQL users also get `<schema>.cents_to_dollars`.
+    """
+    staging, warehouse = Staging(spark, source, rules), open_warehouse(spark, target)
+    publication = Publication.start(warehouse, schema)
+    build.build_marts(staging, warehouse)
+    seen = {"built": published_figures(publication)}
+
+    orders = raw_area_of(warehouse).table("raw_orders")
+    orders.overwrite(changes.changed_orders(orders.read(), staging.raw("raw_order_changes")))
+    publication.show_raw_table("raw_orders")
+    seen["changed"] = published_figures(publication)
+
+    build.build_marts(Staging(spark, publication.source, rules), warehouse)
+    return stack(seen | {"rebuilt": published_figures(publication)}, "stage")
+
+
+def erase_dormant_customers(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    cutoff: datetime = _RETENTION_CUTOFF,
+    rules: StagingRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Store the tables that identify customers, and erase those with no order since `cutoff`.
+
+    Their accounts and links go, and their orders stay without a customer, so no total changes. The
+    files from before the erasure are removed. Returns what is left of each table.
+    """
+    staging = Staging(spark, source, rules)
+    rows = {"orders": unstored.orders(staging), "customers": unstored.customers(staging)}
+    rows |= {name: staging.raw(name) for name in erasure.ID_COLUMNS if name not in rows}
+    tables = dict(zip(rows, open_warehouse(spark, target).overwrite(rows), strict=True))
+    return erasure.erase_dormant(tables, cutoff)
+
+
 def merge_order_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the raw orders as `current_orders`, then merge the change log into that table.
 
@@ -75,22 +158,24 @@ def merge_order_changes(spark: SparkSession, source: str, target: str | None = N
 
 
 def refresh_order_items_mart(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, rules: StagingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Store the item mart, then redate the units of the orders in the change log."""
-    staging = Staging(spark, source)
+    staging = Staging(spark, source, rules)
     mart = open_warehouse(spark, target).table("order_items")
     mart.overwrite(unstored.order_items(staging))
     return refresh.refresh_order_items(mart, staging, staging.raw("raw_order_changes")).read()
 
 
-def refresh_orders_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def refresh_orders_mart(
+    spark: SparkSession, source: str, target: str | None = None, rules: StagingRules = DEFAULT_RULES
+) -> DataFrame:
     """Store the order mart, then refresh it from the change log.
 
     Order numbers start at the newest order, so every customer who gained or lost one is renumbered.
     The result is what a rebuild from the changed orders would give.
     """
-    staging = Staging(spark, source)
+    staging = Staging(spark, source, rules)
     mart = open_warehouse(spark, target).table("orders")
     mart.overwrite(unstored.orders(staging))
     return refresh.refresh_orders(mart, staging, staging.raw("raw_order_changes")).read()
@@ -116,7 +201,7 @@ def refresh_daily_sales(spark: SparkSession, source: str, target: str | None = N
     """
     staging = Staging(spark, source)
     warehouse = open_warehouse(spark, target)
-    units = warehouse.table("dated_units").overwrite(unstored.dated_units(staging))
+    units = refresh.store_dated_units(warehouse, staging)
     mart = warehouse.table("daily_sales").overwrite(build_daily_sales(units.read()))
 
     log = staging.raw("raw_order_changes")
@@ -129,6 +214,7 @@ def backfill_order_items(
     source: str,
     target: str | None = None,
     ranges: tuple[backfill.Months, ...] = (_FIRST_LOAD, _BACKFILL),
+    rules: StagingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Fill the monthly item mart with one run per range of months; return its months.
 
@@ -136,7 +222,7 @@ def backfill_order_items(
     its units, its revenue and the run that last wrote it.
     """
     table = backfill.monthly_item_table(open_warehouse(spark, target))
-    order_items = unstored.order_items(Staging(spark, source))
+    order_items = unstored.order_items(Staging(spark, source, rules))
     for months in ranges:
         backfill.backfill(table, order_items, months)
     return backfill.month_summary(table)

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_of
 from tillroll.models.customers import build_customers
 from tillroll.models.daily_sales import build_daily_sales, dated_priced_units
 from tillroll.models.order_items import build_order_items
@@ -24,16 +25,20 @@ from tillroll.models.staging import Staging, stage_orders
 from tillroll.operators.frames import rows_with_keys, rows_without_keys, small_table
 from tillroll.operators.skew import balanced_join
 from tillroll.plans.changes import changed_orders, rows_written, touched_orders, winning_changes
+from tillroll.plans.publication import Publication
 from tillroll.storage.scratch import materialize
-from tillroll.storage.tables import StoredTable, Warehouse
+from tillroll.storage.tables import Layout, StoredTable, Warehouse
 
 
 def refresh_warehouse(warehouse: Warehouse, staging: Staging, changes: DataFrame) -> None:
-    """Refresh every mart that depends on orders."""
+    """Refresh every mart that depends on orders. Published marts are rewritten for the catalog."""
     order_items = refresh_order_items(warehouse.table("order_items"), staging, changes)
     refresh_leaderboard(warehouse.table("daily_sales"), order_items.read(), staging, changes)
     refresh_orders(warehouse.table("orders"), staging, changes)
     refresh_customers(warehouse.table("customers"), staging, changes)
+    if publication := Publication.of(warehouse):
+        for name in ("order_items", "daily_sales", "orders", "customers"):
+            publication.show_mart(name)
 
 
 def refresh_order_items(mart: StoredTable, staging: Staging, changes: DataFrame) -> StoredTable:
@@ -42,9 +47,15 @@ def refresh_order_items(mart: StoredTable, staging: Staging, changes: DataFrame)
     return _refresh_units(mart, staging, changes, build_order_items, *menu)
 
 
+def store_dated_units(warehouse: Warehouse, staging: Staging) -> StoredTable:
+    """Store by month what the leaderboard reads of the units, for use without an item mart."""
+    table = warehouse.table("dated_units", Layout(partition_by=["order_month"]))
+    return table.overwrite(_monthly_units(staging.order_items, staging.orders, staging.products))
+
+
 def refresh_dated_units(table: StoredTable, staging: Staging, changes: DataFrame) -> StoredTable:
-    """The same for a stored `dated_priced_units`, which serves where there is no item mart."""
-    return _refresh_units(table, staging, changes, dated_priced_units, staging.products)
+    """Recompute the units of the changed orders in the table of `store_dated_units`."""
+    return _refresh_units(table, staging, changes, _monthly_units, staging.products)
 
 
 def refresh_leaderboard(
@@ -53,11 +64,15 @@ def refresh_leaderboard(
     """Recompute the days that changed orders left or entered, and the units without a day.
 
     `units` are the refreshed rows of the item mart. They carry their day, so the units of
-    unchanged orders are picked by it and never joined with the orders again.
+    unchanged orders are picked by it and never joined with the orders again. If they are
+    partitioned by `order_month`, the files of untouched months are not opened.
     """
     # The calendar limits their number, and as literals the days reach the scan of the units.
     days = [day for (day,) in _affected(staging, changes, "order_date").dropna().collect()]
     is_restated = F.isnull("order_date") | F.col("order_date").isin(days)
+    if "order_month" in units.columns:
+        months = sorted({day.replace(day=1) for day in days})
+        is_restated &= F.isnull("order_month") | F.col("order_month").isin(months)
     keys = small_table(staging.spark, [(day,) for day in (None, *days)], "order_date date")
     return mart.replace_keys(keys, build_daily_sales(units.where(is_restated)))
 
@@ -98,6 +113,11 @@ def _refresh_units(
     return table.upsert(build(items, _new_orders(changes), *menu), ["order_id"])
 
 
+def _monthly_units(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    units = dated_priced_units(items, orders, products)
+    return units.withColumn("order_month", month_of("order_date"))
+
+
 def _changed_ids(changes: DataFrame) -> DataFrame:
     return changes.select(F.col("id").alias("order_id")).distinct()
 
