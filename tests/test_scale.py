@@ -5,16 +5,21 @@ from datetime import datetime, timedelta
 from hashlib import md5
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.shops import largest_task_share, tuples
 from tests.sql_check import assert_matches_definition
+from tillroll.analytics import identity
 from tillroll.analytics.sequence import order_sequence
 from tillroll.cli import main
 from tillroll.jobs import JOBS
 from tillroll.models import unstored
 from tillroll.models.staging import Staging
+from tillroll.operators import itemsets, skew
 from tillroll.plans import backfill
 from tillroll.quality import suite
+from tillroll.streaming import items
+from tillroll.streaming.copies import merge_copies
 
 ROWS = 3_000
 
@@ -43,9 +48,9 @@ SKEWS = {
 
 
 @pytest.mark.usefixtures("as_if_large", "many_tasks")
-@pytest.mark.parametrize("skew", SKEWS)
-def test_no_task_gets_the_third_of_the_rows_that_one_key_has(spark, make_shop, skew):
-    hot_order, hot_item = SKEWS[skew]
+@pytest.mark.parametrize("kind", SKEWS)
+def test_no_task_gets_the_third_of_the_rows_that_one_key_has(spark, make_shop, kind):
+    hot_order, hot_item = SKEWS[kind]
     source = make_shop(
         raw_orders=[order(n) | ({} if n % 3 else hot_order) for n in range(ROWS)],
         raw_items=[item(n) | ({} if n % 3 else hot_item) for n in range(ROWS)],
@@ -159,3 +164,111 @@ def test_readers_skip_the_files_of_backfilled_months(spark, messy_shop, warehous
     plan = plan_of(table.read())
     assert "PartitionFilters" in plan
     assert not re.search(r"^\(\d+\) Filter", plan, re.MULTILINE)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written from now on, to a table or to the scratch space."""
+    frames = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            frames.append(writer._df)
+            return write(writer, *arguments, **options)
+
+        return record
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return frames
+
+
+@pytest.mark.parametrize(
+    ("job", "order_scans", "item_scans"), [("quality_report", 6, 4), ("check_failures", 7, 5)]
+)
+def test_the_checks_compute_each_mart_once(
+    spark, messy_shop, configure, written, plan_of, job, order_scans, item_scans
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    JOBS[job](spark, messy_shop)
+    plans = "".join(map(plan_of, written))
+    assert 0 < plans.count("raw_orders.parquet") <= order_scans
+    assert 0 < plans.count("raw_items.parquet") <= item_scans
+
+
+def test_restating_days_opens_only_the_files_of_their_months(spark, make_shop, written, plan_of):
+    orders = [{"id": f"o{month}", "ordered_at": datetime(2024, month, 9)} for month in (1, 2, 3)]
+    removal = {"change_id": 1, "op": "delete", "changed_at": datetime(2025, 1, 1), "id": "o2"}
+    units = [{"order_id": order["id"]} for order in orders]
+    source = make_shop(raw_orders=orders, raw_items=units, raw_order_changes=[removal])
+    JOBS["refresh_daily_sales"](spark, source)
+    filters = re.findall(r"PartitionFilters: (.*)", plan_of(written[-1]))
+    assert filters and all(re.findall(r"2024-\d\d", own) == ["2024-02"] for own in filters)
+
+
+def test_each_level_of_item_sets_reads_only_the_level_before(spark, written, plan_of):
+    sets = spark.sql("FROM VALUES (sequence(1, 5), 9), (sequence(1, 40), 1) AS t (items, weight)")
+    assert itemsets.frequent_combinations(sets, 2).count() == 2**5 - 1
+    assert {plan_of(rows).count("posexplode") for rows in written} == {1}
+    assert max(rows.count() for rows in written) <= 2 * 10
+
+
+def test_matching_accounts_with_several_common_names_is_linear_work(spark, written):
+    def rows_handled(accounts):
+        names = "array('Alice Adams', 'Bruno Baker', 'Chris Clark', md5(string(id)))"
+        customers = spark.range(accounts).selectExpr(
+            "string(id) AS customer_id", f"explode({names}) AS customer_name"
+        )
+        written.clear()
+        counts = tuples(identity.name_matches(customers), "match_count")
+        assert counts == [(accounts - 1,)] * accounts
+        return sum(rows.count() for rows in written)
+
+    assert rows_handled(400) <= 2.1 * rows_handled(200)
+
+
+def test_names_beyond_the_pooled_ones_still_match_once(spark, messy_shop, monkeypatch):
+    monkeypatch.setattr(identity, "_POOLED_NAMES", 1)
+    job = "duplicate_customer_names"
+    assert_matches_definition(JOBS[job](spark, messy_shop), job, messy_shop)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_any_number_of_keys_can_be_hot(spark):
+    rows = spark.range(30_000).selectExpr("if(id < 20000, id % 2000, id) AS key")
+    assert sorted(skew.find_hot_keys(rows, "key")) == list(range(2_000))
+
+
+@pytest.fixture
+def with_huge_order(spark, make_shop):
+    huge = {"order_id": order(1)["id"], "sku": "p1"}
+    units = [item(n) | ({} if n % 3 else huge) for n in range(ROWS)]
+    return Staging(spark, make_shop(raw_orders=list(map(order, range(ROWS))), raw_items=units))
+
+
+@pytest.mark.usefixtures("as_if_large", "many_tasks")
+def test_the_item_stream_spreads_a_huge_order_without_being_told(with_huge_order):
+    paired = items.pair_with_orders(with_huge_order.order_items, with_huge_order.timed_orders, 4)
+    assert paired.count() == ROWS and largest_task_share(paired) < 1 / 4
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_leaderboard_batch_neither_reads_nor_shuffles_the_orders(
+    spark, with_huge_order, tmp_path, plan_of
+):
+    folder = tmp_path / "days"
+    items.order_days(with_huge_order.orders, str(folder))
+    # As if the application had ended, and the catalog with it.
+    spark.sql(f"DROP TABLE {next(folder.glob('*.json')).stem}")
+    days = items.order_days(with_huge_order.orders, str(folder))
+    assert len(list(folder.glob("*/_SUCCESS"))) == 1 and days.count() == ROWS
+
+    lines = items.receipt_lines(with_huge_order.order_items)
+    assert lines.groupBy("order_id").count().where("count > 1").isEmpty()
+    plan = plan_of(items.line_totals(lines, days, with_huge_order.products))
+    assert "Bucketed: true" in plan and "raw_orders" not in plan
+
+
+def test_copies_are_merged_inside_each_task(spark):
+    rows = spark.range(0, 3_000, 1, 3).selectExpr("nullif(id % 2, 1) AS key")
+    assert tuples(merge_copies(rows)) == [(None, 500)] * 3 + [(0, 500)] * 3

@@ -147,6 +147,17 @@ def test_items_and_orders_wait_for_each_other_across_restarts(spark, start):
     assert tuples(matched, "order_id", "product_price") == [("a", Decimal("9.00")), ("b", None)]
 
 
+def test_an_order_that_turns_out_huge_in_a_later_batch_is_shared_by_tasks(spark, start, configure):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    feed = start("matched_items")
+    feed(raw_items=[{"id": "i", "order_id": "a"}], raw_orders=[order("a")])
+    units = [{"id": f"i{number}", "order_id": "huge"} for number in range(400)]
+    feed(raw_items=units, raw_orders=[order("huge")])
+    matched = spark.read.parquet(feed.table.location).where("order_id = 'huge'")
+    per_task = [size for _, size in matched.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == 400 and len(per_task) >= 3
+
+
 def test_a_job_can_go_from_scheduled_to_continuous_and_back(spark, start):
     feed = start("hourly_sales")
     feed(raw_orders=[order("a")])

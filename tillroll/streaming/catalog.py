@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.models.staging import Staging
-from tillroll.operators.skew import find_hot_keys
 from tillroll.storage.tables import StoredTable, Warehouse
 from tillroll.streaming import customers, items, orders
 from tillroll.streaming.runner import read_raw_stream
@@ -75,8 +74,7 @@ def _unique_items(raw_items: DataFrame, _: Staging, table: StoredTable) -> DataS
 def _matched_items(
     raw_items: DataFrame, raw_orders: DataFrame, fixed: Staging, table: StoredTable
 ) -> DataStreamWriter:
-    hot = [find_hot_keys(past, "order_id") for past in (fixed.order_items, fixed.orders)]
-    return items.match_with_orders(raw_items, raw_orders, fixed.products, table.location, *hot)
+    return items.match_with_orders(raw_items, raw_orders, fixed.products, table.location)
 
 
 def _leaderboard(raw_items: DataFrame, fixed: Staging, table: StoredTable) -> DataStreamWriter:

@@ -13,6 +13,7 @@ from tillroll.models.staging import stage_orders, stage_timed_orders
 from tillroll.storage.scratch import materialized
 from tillroll.storage.tables import Notes, StoredTable
 from tillroll.streaming import sinks
+from tillroll.streaming.copies import merge_copies
 
 VISIT_GAP = timedelta(minutes=30)
 
@@ -23,10 +24,12 @@ def track_lifetime_value(raw_orders: DataFrame, table: StoredTable) -> DataStrea
     """Keep each customer's distinct orders, first and last day, spend and label.
 
     Order ids are remembered as separate state rows, not as a set per customer. So the walk-in
-    account's ids are spread over all tasks, and no customer's state grows.
+    account's ids are spread over all tasks, and no customer's state grows. Copies of one order are
+    merged before they go to the task that remembers it.
     """
     orders = stage_orders(raw_orders).where(F.col("customer_id").isNotNull())
-    new_ids = orders.select("customer_id", "order_id").dropna().dropDuplicates()
+    ids = merge_copies(orders.select("customer_id", "order_id").dropna())
+    new_ids = ids.drop("copies").dropDuplicates()
     lifetimes = (
         orders.select("customer_id", "order_date", "order_total_cents")
         .unionByName(new_ids, allowMissingColumns=True)

@@ -1,5 +1,7 @@
 """Jobs on the stream of units sold."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,11 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillroll.functions.money import dollar_sum
 from tillroll.models import daily_sales
 from tillroll.models.staging import stage_order_items, stage_timed_orders
-from tillroll.operators.skew import HotKeys, salt_count, salted_join
-from tillroll.storage.files import SharedPath
+from tillroll.models.staging_sql import string_literal
+from tillroll.operators.frames import estimated_bytes, shuffle_partitions
+from tillroll.operators.skew import balanced_join
+from tillroll.storage.files import NewFolder, SharedPath
 from tillroll.storage.scratch import materialized
 from tillroll.storage.tables import Notes, StoredTable
 from tillroll.streaming import sinks
+from tillroll.streaming.copies import merge_copies
+
+SALTS = 4
 
 
 def drop_redeliveries(raw_items: DataFrame, table: StoredTable) -> DataStreamWriter:
@@ -38,46 +45,103 @@ def match_with_orders(
     raw_orders: DataFrame,
     products: DataFrame,
     folder: str,
-    huge_orders: HotKeys = (),
-    repeated_orders: HotKeys = (),
+    salts: int = SALTS,
 ) -> DataStreamWriter:
     """Append each item with its order and price to a Parquet folder, once both have arrived.
 
-    The items of `huge_orders` and the order rows of `repeated_orders` are spread over all tasks.
-    That shapes the state, so the ids from the job's first start are kept and used ever after.
+    The number of `salts` shapes the state, so that of the job's first start is used ever after.
     """
-    spark = raw_items.sparkSession
-    salting = SharedPath(spark, f"{folder}/_salting.json")
+    salting = SharedPath(raw_items.sparkSession, f"{folder}/_salting.json")
     if not salting.exists():
-        hot = {"hot_left": list(huge_orders), "hot_right": list(repeated_orders)}
-        salting.create_json({"salts": salt_count(spark), **hot})
-
+        salting.create_json({"salts": salts})
     items = stage_order_items(raw_items)
-    orders = stage_timed_orders(raw_orders).select("order_id", "location_id", "ordered_at")
-    matched = (
-        salted_join(items, orders, "order_id", "inner", **salting.read_json())
-        .join(products, "product_id", "left")
-        .select(*items.columns, "location_id", "ordered_at", "product_price")
+    matched = pair_with_orders(items, stage_timed_orders(raw_orders), salting.read_json()["salts"])
+    priced = matched.join(products, "product_id", "left").select(*matched.columns, "product_price")
+    return sinks.to_files(priced, folder)
+
+
+def pair_with_orders(items: DataFrame, timed_orders: DataFrame, salts: int) -> DataFrame:
+    """Each item with the store and time of every row of its order.
+
+    Nobody knows which order will turn out huge, so the items of each are dealt over `salts` keys,
+    and the order waits under all of them. Copies of a row pass the join as one.
+    """
+    orders = timed_orders.select("order_id", "location_id", "ordered_at")
+    units, heads = (merge_copies(rows.dropna(subset="order_id")) for rows in (items, orders))
+    units = units.withColumn("salt", F.pmod(F.hash(*items.columns), salts))
+    heads = heads.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    return (
+        units.join(heads.withColumnRenamed("copies", "order_copies"), ["order_id", "salt"])
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .withColumn("order_copy", F.explode(F.sequence(F.lit(1), "order_copies")))
+        .select(*items.columns, "location_id", "ordered_at")
     )
-    return sinks.to_files(matched, folder)
 
 
 def keep_leaderboard(
     raw_items: DataFrame, orders: DataFrame, products: DataFrame, table: StoredTable
 ) -> DataStreamWriter:
     """Add arriving units to the daily leaderboard, and rank the days that they touch again."""
+    days = order_days(orders, f"{table.location}/order_days")
 
     def commit(items: DataFrame, notes: Notes) -> None:
-        units = daily_sales.dated_priced_units(items, orders, products)
-        with materialized(daily_sales.daily_totals(units)) as added:
-            totals = (
-                sinks.with_stored_rows(added, table, "order_date")
-                .groupBy(*daily_sales.LEADERBOARD_KEY)
-                .agg(
-                    dollar_sum("daily_revenue").alias("daily_revenue"),
-                    F.sum("items_sold").alias("items_sold"),
-                )
+        with (
+            materialized(receipt_lines(items)) as lines,
+            materialized(line_totals(lines, days, products)) as added,
+        ):
+            of_touched_days = sinks.with_stored_rows(added, table, "order_date")
+            totals = of_touched_days.groupBy(*daily_sales.LEADERBOARD_KEY).agg(
+                dollar_sum("daily_revenue").alias("daily_revenue"),
+                F.sum("items_sold").alias("items_sold"),
             )
             table.upsert(daily_sales.with_daily_rank(totals), ["order_date"], notes)
 
     return sinks.to_table(stage_order_items(raw_items), table, commit)
+
+
+def receipt_lines(items: DataFrame) -> DataFrame:
+    """The units of each order and product. Counting comes first, so no order can be too large."""
+    counts = F.count("*").alias("units"), F.count("order_item_id").alias("with_id")
+    return items.groupBy("order_id", "product_id").agg(*counts)
+
+
+def line_totals(lines: DataFrame, days: DataFrame, products: DataFrame) -> DataFrame:
+    """What some `receipt_lines` add to the leaderboard, given the `order_days`."""
+    menu = products.select("product_id", "product_name", "product_price")
+    repeats = F.coalesce("order_rows", F.lit(1))
+    return (
+        balanced_join(lines, menu, "product_id", "left")
+        .join(days, "order_id", "left")
+        .groupBy(*daily_sales.LEADERBOARD_KEY)
+        .agg(
+            dollar_sum(F.col("units") * repeats * F.col("product_price")).alias("daily_revenue"),
+            F.sum(F.col("with_id") * repeats).alias("items_sold"),
+        )
+    )
+
+
+def order_days(orders: DataFrame, folder: str) -> DataFrame:
+    """The `order_rows` of each order id and day, in buckets that a batch joins without a shuffle.
+
+    They are stored once, and again only if the job is started on other files of orders.
+    """
+    spark, home = orders.sparkSession, SharedPath(orders.sparkSession, folder)
+    inputs = [home.url(), estimated_bytes(orders), *sorted(orders.inputFiles())]
+    name = f"tillroll_order_days_{sha256(repr(inputs).encode()).hexdigest()[:16]}"
+    note = home / f"{name}.json"
+    if not note.exists():
+        files, buckets = NewFolder(spark, folder).url(), shuffle_partitions(spark)
+        counted = orders.groupBy("order_id", "order_date").agg(F.count("*").alias("order_rows"))
+        # A start that failed before its note may have left the name behind; no file goes with it.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        writer = counted.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id")
+        writer.saveAsTable(name, format="parquet", path=files)
+        note.create_json({"files": files, "buckets": buckets})
+    # Only the catalog knows about buckets, and it may have been lost with the last application.
+    stored = note.read_json()
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} (order_id STRING, order_date DATE, order_rows BIGINT) "
+        f"USING parquet CLUSTERED BY (order_id) INTO {stored['buckets']} BUCKETS "
+        f"LOCATION {string_literal(stored['files'])}"
+    )
+    return spark.table(name)
