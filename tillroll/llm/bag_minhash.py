@@ -60,11 +60,11 @@ class Bags:
         """The total weight of each bag."""
         return np.add.reduceat(self.weights, self.offsets[:-1])
 
-    def fingerprints(self) -> np.ndarray:
-        """A 128-bit hash of each bag, as two rows of signed 64-bit numbers."""
+    def fingerprints(self) -> list[bytes]:
+        """A 128-bit hash of each bag."""
         first = scramble(scramble(self.elements) + self.weights.view(np.uint64))
         both = np.stack([first, scramble(first + _STRIDE)])
-        return np.add.reduceat(both, self.offsets[:-1], axis=1).view(np.int64)
+        return [sums.tobytes() for sums in np.add.reduceat(both, self.offsets[:-1], axis=1).T]
 
     def similarities(self, bag: int, others: np.ndarray) -> np.ndarray:
         """The exact weighted Jaccard similarity of one bag with each of some others."""

@@ -14,6 +14,8 @@ from tillroll.functions.columns import ColumnOrName
 from tillroll.session import with_settings
 from tillroll.storage.scratch import materialize, materialized
 
+# The type of `row_key`.
+ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 # Models hold a column of weights for every label, so their size rests on this bound.
 MAX_LABELS = 256
 

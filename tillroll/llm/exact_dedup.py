@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.documents import Step, by_id, keep_once, steps, stored, whole_text
 from tillroll.operators.frames import union_all
+from tillroll.operators.skew import balanced_join
 
 BLOCK_BYTES = 2048
 
@@ -33,11 +34,10 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     other columns are ignored.
     """
     rows = _identities(docs, block_bytes).withColumn("rank", by_id(F.col("doc_id"), "place"))
-    groups = rows.groupBy("level", "name").agg(
+    groups = rows.groupBy("identity").agg(
         F.min("rank").alias("first"), F.count("*").alias("group_size")
     )
-    # Stored, the groups join straight from a shuffle, which lets Spark split a huge one.
-    return rows.join(stored(groups), ["level", "name"]).select(
+    return balanced_join(rows, stored(groups), "identity").select(
         "doc_id",
         F.col("first.doc_id").alias("keep_id"),
         "group_size",
@@ -59,7 +59,7 @@ def _normalised() -> Column:
 
 
 def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Each row with a `place` of its own, and the `level` and `name` that identify its text."""
+    """Each row with a `place` of its own, and the `identity` of its text: a level and a name."""
     with steps() as step:
         levels = [_name(_blocks(docs, block_bytes), step)]
         widest = levels[0].agg(F.max("width")).first()[0] or 1
@@ -67,14 +67,14 @@ def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:
             levels.append(_name(_pairs(levels[-1].where("width > 1")), step))
 
         finished = union_all(
-            names.where("width = 1").select("doc_id", "digest", F.lit(level).alias("level"), "name")
+            names.where("width = 1").withColumn("identity", F.concat_ws("/", F.lit(level), "name"))
             for level, names in enumerate(levels)
         )
         # The digest only parts different texts under one id. It never makes two documents equal.
         key = F.struct("doc_id", "digest").alias("key")
-        texts = step(finished.select(key, "level", "name").distinct())
+        texts = step(finished.select(key, "identity").distinct())
         rows = levels[0].where("position = 0").select(key, "place")
-        return stored(rows.join(texts, "key").select("key.*", "place", "level", "name"))
+        return stored(rows.join(texts, "key").select("key.*", "place", "identity"))
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -121,10 +121,10 @@ def _name(blocks: DataFrame, step: Step) -> DataFrame:
     )
     edges = named.where(F.col("edge").isNotNull()).select("edge", "name")
     least = edges.groupBy("edge").agg(F.min("name").alias("least"))
-    renamed = step(edges.join(least, "edge").where("name != least").select("name", "least"))
-    return named.drop("edge").join(renamed, "name", "left").withColumn(
-        "name", F.coalesce("least", "name")
-    )
+    renamed = step(balanced_join(edges, least, "edge").where("name != least").drop("edge"))
+    # So far no name reaches beyond one batch, so this join has no hot key.
+    joined = named.drop("edge").join(renamed, "name", "left")
+    return joined.withColumn("name", F.coalesce("least", "name"))
 
 
 def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

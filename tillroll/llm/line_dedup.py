@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import cut_lists, flat_values, hash_strings, offsets_of
-from tillroll.llm.documents import attach, row_key, stored, whole_text
+from tillroll.llm.documents import ROW_KEY, attach, row_key, stored, whole_text
 from tillroll.llm.perfect_hash import PerfectHash
 from tillroll.llm.tasks import PerWorker, add_columns, map_slices
+from tillroll.operators.skew import balanced_join
 
 MAX_BROADCAST_BYTES = 2**26
 
@@ -125,15 +126,14 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
         map_slices(
             docs.select(whole_text(), _document(), row_key()),
             partial(_hash_lines, min_chars=index.min_chars),
-            "hash bigint, fingerprint bigint, line int, document bigint, "
-            "key struct<doc_id: bigint, text_hash: bigint>",
+            f"hash bigint, fingerprint bigint, line int, document bigint, key {ROW_KEY}",
         )
     ).withColumn("shard", _shard(index.n_shards))
     lanes = F.ceil(F.count("*") / _PROBES_PER_TASK).cast("int").alias("lanes")
     load = stored(probes.groupBy("shard").agg(lanes))
     spread = (
         probes.withColumn("draw", F.hash("key", "line", F.spark_partition_id()))
-        .join(load, "shard")
+        .transform(balanced_join, load, "shard")
         .withColumn("lane", F.pmod("draw", "lanes"))
         .drop("draw", "lanes")
     )

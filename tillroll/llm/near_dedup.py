@@ -24,9 +24,19 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import SLICE_BYTES, flat_bytes
 from tillroll.llm.bag_minhash import Bags
-from tillroll.llm.documents import Step, by_id, keep_once, row_key, steps, stored, whole_text
+from tillroll.llm.documents import (
+    ROW_KEY,
+    Step,
+    by_id,
+    keep_once,
+    row_key,
+    steps,
+    stored,
+    whole_text,
+)
 from tillroll.llm.tasks import map_slices
 from tillroll.operators.components import connected_components
+from tillroll.operators.skew import balanced_join
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -36,8 +46,9 @@ COMPONENTS = 128
 _MISS_RATE = 1e-4
 # A pair is not checked if its signatures agree this many standard errors below the threshold.
 _STANDARD_ERRORS = 4.5
-# A block holds about so many shingles, where a node counts as a thousandth of that at least.
+# A block holds about so many shingles or so many nodes, whichever fills it first.
 _BLOCK_SHINGLES = 2**19
+_BLOCK_NODES = 256
 _LINKS = "a bigint, b bigint"
 
 
@@ -78,31 +89,27 @@ def band_length(threshold: float) -> int:
 
 def _classes(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     texts = docs.select(whole_text().alias("text"), row_key().alias("key"))
-    schema = (
-        "key struct<doc_id: bigint, text_hash: bigint>, "
-        "high bigint, low bigint, size bigint, signature binary"
-    )
-    bag = ["high", "low"]
+    schema = f"key {ROW_KEY}, bag binary, size bigint, signature binary"
     with steps() as step:
         signed = map_slices(texts, partial(_sign, shingle_words=shingle_words), schema)
         place = F.struct("key.text_hash", F.monotonically_increasing_id()).alias("place")
         rows = step(signed.withColumn("rank", by_id(F.col("key.doc_id"), place)))
         nodes = step(
-            rows.groupBy(*bag)
+            rows.groupBy("bag")
             .agg(
                 F.min(F.struct("rank", "key", "size", "signature")).alias("first"),
                 F.count("*").alias("rows"),
             )
-            .select(*bag, "first.*", "rows", F.monotonically_increasing_id().alias("node"))
+            .select("bag", "first.*", "rows", F.monotonically_increasing_id().alias("node"))
         )
         components = _components(nodes, texts, threshold, shingle_words, step)
-        placed = step(_with_component(nodes.select(*bag, "node", "rank", "rows"), components))
+        placed = step(_with_component(nodes.select("bag", "node", "rank", "rows"), components))
         classes = placed.groupBy("component").agg(
             F.min("rank").alias("first"), F.sum("rows").alias("class_size")
         )
-        of_bags = step(placed.select(*bag, "component").join(step(classes), "component"))
+        of_bags = step(balanced_join(placed.select("bag", "component"), step(classes), "component"))
         return stored(
-            rows.join(of_bags, bag).select(
+            balanced_join(rows.select("bag", "key", "rank"), of_bags, "bag").select(
                 "key",
                 F.col("first.doc_id").alias("class_id"),
                 "class_size",
@@ -117,7 +124,7 @@ def _components(
     """The `component` of each `node` that is linked to another."""
     entries = _buckets(nodes, band_length(threshold))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    members = step(entries.join(step(shared.where("size > 1").drop("size")), "bucket"))
+    members = step(balanced_join(entries, step(shared.where("size > 1").drop("size")), "bucket"))
     candidates = nodes.select("node", "key").join(members.select("node").distinct(), "node")
     own_texts = step(texts.dropDuplicates(["key"]).join(step(candidates), "key").drop("key"))
 
@@ -147,9 +154,10 @@ def _buckets(nodes: DataFrame, length: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
-    """The pairs of nodes `a` and `b` whose texts are similar enough."""
-    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+    """The pairs of a pivot `a` and a node `b` whose texts are similar enough."""
+    texts = texts.select("node", "text")
+    # Only a pivot can be in many pairs.
+    both = balanced_join(pairs, texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     # The longer text comes first, since that column sets the size of a slice.
     ordered = F.when(
         F.octet_length("text_a") >= F.octet_length("text_b"), F.array("text_a", "text_b")
@@ -176,17 +184,17 @@ def _unsettled(members: DataFrame, step: Step) -> DataFrame:
         .where("classes > 1")
     )
     is_outsider = (F.col("component") != F.col("main.component")).alias("is_outsider")
-    return members.join(step(mixed), "bucket").select(*members.columns, is_outsider)
+    return balanced_join(members, step(mixed), "bucket").select(*members.columns, is_outsider)
 
 
 def _meetings(unsettled: DataFrame, nodes: DataFrame, step: Step) -> DataFrame:
     """For each `meeting` of two blocks, their nodes in the buckets where one has an outsider."""
     homes = unsettled.groupBy("node", "component").agg(F.min("pivot").alias("home"))
     housed = step(homes.join(nodes.select("node", "size", "signature"), "node"))
-    load = F.greatest(F.col("size") / _BLOCK_SHINGLES, F.lit(1e-3))
+    load = F.greatest(F.col("size") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_NODES))
     counts = housed.groupBy("home").agg(F.ceil(F.sum(load)).alias("blocks"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks"))
-    placed = step(housed.join(step(counts), "home").withColumn("block", block))
+    placed = step(balanced_join(housed, step(counts), "home").withColumn("block", block))
 
     parts = step(
         unsettled.join(placed.select("node", "block"), "node")
@@ -196,7 +204,7 @@ def _meetings(unsettled: DataFrame, nodes: DataFrame, step: Step) -> DataFrame:
     others = parts.where("has_outsider").drop("has_outsider").toDF("bucket", "other", "its_nodes")
     present = F.array_distinct(F.flatten(F.collect_list(F.concat("nodes", "its_nodes"))))
     return (
-        parts.join(others, "bucket")
+        balanced_join(parts, others, "bucket")
         .groupBy(F.xxhash64(F.sort_array(F.array("block", "other"))).alias("meeting"))
         .agg(present.alias("nodes"))
         .select("meeting", F.explode("nodes").alias("node"))
@@ -207,7 +215,7 @@ def _meetings(unsettled: DataFrame, nodes: DataFrame, step: Step) -> DataFrame:
 def _sign(texts: pa.Array, keys: pa.Array, shingle_words: int) -> tuple:
     bags = Bags.of_shingles(texts, shingle_words)
     signatures = [signature.tobytes() for signature in bags.signatures(COMPONENTS)]
-    return keys, *bags.fingerprints(), bags.sizes(), signatures
+    return keys, bags.fingerprints(), bags.sizes(), signatures
 
 
 def _plausible(
