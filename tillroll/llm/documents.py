@@ -43,9 +43,9 @@ def by_id(doc_id: Column, tie_breaker: ColumnOrName) -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), tie_breaker)
 
 
-def unused_name(rows: DataFrame) -> str:
-    """A name for a working column that no column of `rows` has."""
-    taken, name = {column.lower() for column in rows.columns}, "_working"
+def unused_name(*tables: DataFrame) -> str:
+    """A name for a working column that none of these tables has."""
+    taken, name = {column.lower() for table in tables for column in table.columns}, "_working"
     while name in taken:
         name += "_"
     return name
@@ -53,7 +53,7 @@ def unused_name(rows: DataFrame) -> str:
 
 def attach(docs: DataFrame, results: DataFrame, key: Column, how: str = "inner") -> DataFrame:
     """Add the columns of `results`, which has one row per value of its column `key`."""
-    name = unused_name(docs)
+    name = unused_name(docs, results)
     keyed = docs.withColumn(name, key).drop(*results.drop("key").columns)
     return keyed.join(results.withColumnRenamed("key", name), name, how).drop(name)
 
@@ -61,7 +61,8 @@ def attach(docs: DataFrame, results: DataFrame, key: Column, how: str = "inner")
 def keep_once(docs: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
     """One row of `docs` for each value in the single column of `keys`."""
     name = unused_name(docs)
-    distinct = docs.withColumn(name, key).dropDuplicates([name])
+    # If the two types differed even in what may be null, the join would shuffle the rows again.
+    distinct = docs.withColumn(name, key.cast(keys.schema[0].dataType)).dropDuplicates([name])
     return distinct.join(keys.toDF(name), name, "left_semi").drop(name)
 
 
