@@ -51,8 +51,7 @@ def word_encoder(name):
 
 @cache
 def chunk_encoder():
-    empty = pa.schema({"chunk": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
-    return bpe._ChunkEncoder(read_tokenizer(tokenizer_path(BYTE_TOKENIZER)), empty)
+    return bpe._ChunkEncoder(read_tokenizer(tokenizer_path(BYTE_TOKENIZER)))
 
 
 def library_ids(name, text):
@@ -92,7 +91,8 @@ def test_joins_are_repaired_wherever_the_cuts_fall(texts):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(bpe, "_CUT_BITS", 2)
         patch.setattr(bpe, "_MIN_CHUNK_BYTES", 1)
-        encoded, _ = chunk_encoder().encode(pa.array(texts))
+        none_shared = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        encoded, _ = chunk_encoder().encode(pa.array(texts), *none_shared)
     assert encoded.to_pylist() == [library_ids(BYTE_TOKENIZER, text) for text in texts]
 
 
@@ -115,21 +115,26 @@ def test_bpe_digests_equal_the_librarys(spark, corpus):
     assert in_any_order(bpe_digests(spark, corpus).drop("reused_bytes")) == in_any_order(expected)
 
 
-@pytest.mark.parametrize(
-    ("limit", "least", "most"), [(0, 0, 0), (5_000, 1, 5_000), (10**6, 10**4, 10**6)]
-)
-def test_the_size_of_the_dictionary_changes_the_reuse_but_not_the_ids(spark, limit, least, most):
-    texts = [f"{prose(seed, 50 + seed)} {prose(99, 2_500)} {prose(-seed, 9)}" for seed in range(6)]
-    docs, path = documents(spark, enumerate(texts)), tokenizer_path(BYTE_TOKENIZER)
-    for row in encode_documents(docs, path, dictionary_bytes=limit).collect():
-        assert row.ids == library_ids(BYTE_TOKENIZER, row.text)
-        assert least <= row.reused_bytes <= most
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("filter_words", [1, 2**20])
+def test_a_passage_of_many_documents_is_reused_in_all(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(bpe, "_FILTER_WORDS", filter_words)
+    passage = prose(999, 2_000)
+    texts = [f"{prose(n, 50 + n)} {passage * (n % 2)} {prose(200 + n, 9)}" for n in range(80)]
+    docs = documents(spark, enumerate(texts))
+    rows = encode_documents(docs, tokenizer_path(BYTE_TOKENIZER)).sort("doc_id").collect()
+    assert [row.ids for row in rows] == [library_ids(BYTE_TOKENIZER, text) for text in texts]
+    assert {row.reused_bytes for row in rows[::2]} == {0}
+    assert min(row.reused_bytes for row in rows[1::2]) > 0.8 * len(passage)
 
 
 def test_each_shared_chunk_is_encoded_once(spark):
     docs = documents(spark, [*enumerate([prose(1, 900)] * 5), (9, prose(2, 900))])
-    chunks = shared_chunks(docs, tokenizer_path(BYTE_TOKENIZER), 10**6)
-    assert chunks.agg(F.sum(F.length("chunk"))).first()[0] == len(prose(1, 900))
+    path = tokenizer_path(BYTE_TOKENIZER)
+    encoded, uses = shared_chunks(docs, path)
+    chunks = [row.decoded for row in decode_ids(encoded, path).collect()]
+    assert sum(map(len, chunks)) == len(prose(1, 900))
+    assert uses.count() == 5 * encoded.count()
 
 
 def test_any_ids_decode_as_in_the_library(spark):

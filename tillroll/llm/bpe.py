@@ -1,12 +1,10 @@
 """Byte-level BPE that reuses the encoding of passages which documents share.
 
 A rolling hash cuts texts where their content says so, and so a shared passage falls into the same
-chunks wherever it stands. Spark counts all chunks, and the shared ones are encoded once, into a
-dictionary. A document's ids are those of its chunks end to end. As a cut may fall inside a word,
-the text around every join is encoded again, ever more widely, until the ids no longer change.
-
-The dictionary has a size limit, so that it can go to the documents and no text has to be shuffled.
-The most often repeated chunks fill it. Any other is encoded where it stands, to the same ids.
+chunks wherever it stands. Spark counts all chunks, encodes each shared one once, and joins its ids
+to the documents that hold it. A document's ids are those of its chunks end to end. As a cut may
+fall inside a word, the text around every join is encoded again, ever more widely, until the ids no
+longer change. Documents that share nothing are encoded where they are, without a shuffle.
 """
 
 import json
@@ -14,7 +12,7 @@ import json
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import (
@@ -22,10 +20,20 @@ from tillroll.llm.arrays import (
     cut_strings,
     flat_bytes,
     flat_values,
+    hash_strings,
     offsets_of,
     scramble,
 )
-from tillroll.llm.documents import steps, stored, whole_text
+from tillroll.llm.documents import (
+    ROW_KEY,
+    attach,
+    keep_once,
+    row_key,
+    steps,
+    stored,
+    unused_name,
+    whole_text,
+)
 from tillroll.llm.tasks import PerWorker, add_columns, map_slices
 from tillroll.llm.tokenizer import (
     BYTE_OF_STAND_IN,
@@ -34,41 +42,40 @@ from tillroll.llm.tokenizer import (
     is_byte_level,
     read_tokenizer,
 )
-
-DICTIONARY_BYTES = 2**24
+from tillroll.operators.skew import balanced_join
 
 # The rolling hash sees 32 bytes, and one place in 2**9 is a cut, if 64 bytes follow the last one.
 _WINDOW_BYTES = 32
 _CUT_BITS = 9
 _MIN_CHUNK_BYTES = 64
-# Chunks that repeat about equally often enter the dictionary in this many lots.
-_LOTS = 1024
+# The fixed size, in 64-bit words, of the filter that spares rows a shuffle.
+_FILTER_WORDS = 2**20
 
 
-def encode_documents(
-    docs: DataFrame,
-    tokenizer_file: str,
-    dictionary_bytes: int = DICTIONARY_BYTES,
-    decode: bool = False,
-) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFrame:
     """Add `ids`, as the library encodes the text without adding special tokens.
 
-    `reused_bytes` tells how much of the text came from the dictionary of shared chunks. With
-    `decode`, the ids are also turned back into a text `decoded` in the same pass.
+    `reused_bytes` tells how much of the text lies in shared chunks. With `decode`, the ids are also
+    turned back into a text `decoded` in the same pass.
 
     Every row is returned, repeated ones too, and texts of any length are encoded whole. A null or
-    empty text has no ids. An empty table gives no rows. The id of a document is not read.
+    empty text has no ids. Ids of documents may be null or repeat. An empty table gives no rows.
     """
-    definition = _byte_level_tokenizer(tokenizer_file)
-    dictionary = shared_chunks(docs, tokenizer_file, dictionary_bytes).toArrow()
-    encoder = PerWorker(docs.sparkSession, _ChunkEncoder, definition, dictionary)
-
-    def encode(texts: pa.Array) -> tuple:
-        ids, reused = encoder.get().encode(texts)
+    encoder = PerWorker(docs.sparkSession, _ChunkEncoder, _byte_level_tokenizer(tokenizer_file))
+    encoded, uses = shared_chunks(docs, tokenizer_file)
+    name = unused_name(docs)
+    own_chunks = F.collect_list(F.struct("fingerprint", "ids")).alias(name)
+    known = balanced_join(uses, encoded, "fingerprint").groupBy("key").agg(own_chunks)
+    may_share, share_nothing = _sift(docs, row_key(), uses.select("key"))
+    supplied = attach(may_share, known, row_key(), "left")
+    supplied = supplied.unionByName(share_nothing, allowMissingColumns=True)
+
+    def encode(texts: pa.Array, chunks: pa.Array) -> tuple:
+        ids, reused = encoder.get().encode(texts, *chunks.flatten().flatten())
         return (ids, reused, _spell(ids, encoder.get().spellings)) if decode else (ids, reused)
 
     schema = "ids array<int>, reused_bytes bigint" + (", decoded string" if decode else "")
-    return add_columns(docs, encode, schema)
+    return add_columns(supplied, encode, schema, F.col(name)).drop(name)
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -85,28 +92,21 @@ def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")(ids))
 
 
-def shared_chunks(docs: DataFrame, tokenizer_file: str, max_bytes: int) -> DataFrame:
-    """Each `chunk` that repeats, with its `ids`: the most frequent, up to `max_bytes` of text."""
+def shared_chunks(docs: DataFrame, tokenizer_file: str) -> tuple[DataFrame, DataFrame]:
+    """By `fingerprint`, the `ids` of each chunk that repeats, and the `key` of each row with it."""
     encoder = PerWorker(docs.sparkSession, WordEncoder, _byte_level_tokenizer(tokenizer_file))
-    chunks = map_slices(docs.select(whole_text()), _cut_chunks, "chunk string").withColumns(
-        {"fingerprint": F.xxhash64("chunk"), "size": F.octet_length("chunk")}
-    )
+    schema = f"chunk string, fingerprint binary, key {ROW_KEY}"
+    chunks = map_slices(docs.select(whole_text(), row_key()), _cut_chunks, schema)
     with steps() as step:
-        lot = F.floor(F.log2("count")) * _LOTS + F.pmod("fingerprint", _LOTS)
-        counted = chunks.groupBy("fingerprint", "size").count()
-        repeated = step(counted.where("count > 1").withColumn("lot", lot))
-        # There are at most 64 * _LOTS lots, so one task can add them up.
-        filled = F.sum(F.sum("size")).over(Window.orderBy(F.desc("lot")))
-        lots = repeated.groupBy("lot").agg((filled <= max_bytes).alias("fits"))
-        chosen = repeated.join(F.broadcast(lots.where("fits")), "lot", "left_semi")
-        texts = chunks.join(F.broadcast(chosen), ["fingerprint", "size"], "left_semi")
-        return stored(
-            map_slices(
-                texts.select("chunk").distinct(),
-                lambda chunk: (chunk, encoder.get().encode(chunk)),
-                "chunk string, ids array<int>",
-            )
+        places = step(chunks.drop("chunk"))
+        shared = step(places.groupBy("fingerprint").count().where("count > 1").drop("count"))
+        likely, _ = _sift(chunks.drop("key"), F.col("fingerprint"), shared)
+        encoded = map_slices(
+            keep_once(likely, shared, F.col("fingerprint")),
+            lambda chunk, fingerprint: (fingerprint, encoder.get().encode(chunk)),
+            "fingerprint binary, ids array<int>",
         )
+        return stored(encoded), stored(balanced_join(places, shared, "fingerprint").distinct())
 
 
 def chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -124,20 +124,21 @@ def chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class _ChunkEncoder:
-    def __init__(self, definition: str, dictionary: pa.Table):
+    def __init__(self, definition: str):
         self.spellings = _spellings(definition)
         self._token_bytes = pc.binary_length(self.spellings).to_numpy()
         self._words = WordEncoder(definition)
-        self._chunks, self._ids = (dictionary[name].combine_chunks() for name in ("chunk", "ids"))
 
-    def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        """The ids of each text, and how many of its bytes were found in the dictionary."""
+    def encode(
+        self, texts: pa.Array, shared: pa.Array, shared_ids: pa.Array
+    ) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of each text, and how many of its bytes are in chunks of these fingerprints."""
         data, offsets = flat_bytes(texts)
         cuts = chunk_offsets(data, offsets)
         chunks = cut_strings(data, cuts)
-        entries = pc.index_in(chunks, value_set=self._chunks)
+        entries = pc.index_in(_fingerprints(chunks), value_set=shared)
         known = entries.is_valid().to_numpy(zero_copy_only=False)
-        ids = self._encode_in(self._ids.take(entries), chunks, ~known)
+        ids = self._encode_in(shared_ids.take(entries), chunks, ~known)
         ids = self._repair(ids, data, offsets, joins=np.setdiff1d(cuts, offsets))
         reused = offsets_of(np.diff(cuts) * known)[np.searchsorted(cuts, offsets)]
         return self._cut_ids(ids, offsets), np.diff(reused)
@@ -181,9 +182,34 @@ def _byte_level_tokenizer(path: str) -> str:
     return definition
 
 
-def _cut_chunks(texts: pa.Array) -> tuple:
+def _sift(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the single column of `keys`, and those whose key is not.
+
+    The more keys there are, the more rows land in the first part needlessly. None is ever missed.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), _FILTER_WORDS)
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(value), 64))
+
+    name = unused_name(rows)
+    bits = keys.groupBy(word(keys[0]).alias("key")).agg(F.bit_or(bit(keys[0])).alias(name))
+    marked = attach(rows, F.broadcast(bits), word(key), "left")
+    is_set = F.coalesce(F.col(name).bitwiseAND(bit(key)) != 0, F.lit(False))
+    return marked.where(is_set).drop(name), marked.where(~is_set).drop(name)
+
+
+def _fingerprints(chunks: pa.Array) -> pa.BinaryArray:
+    return pa.array([halves.tobytes() for halves in hash_strings(chunks).T], pa.binary())
+
+
+def _cut_chunks(texts: pa.Array, keys: pa.Array) -> tuple:
     data, offsets = flat_bytes(texts)
-    return (cut_strings(data, chunk_offsets(data, offsets)),)
+    cuts = chunk_offsets(data, offsets)
+    chunks = cut_strings(data, cuts)
+    return chunks, _fingerprints(chunks), keys.take(np.searchsorted(offsets[1:], cuts[1:]))
 
 
 def _spellings(definition: str) -> pa.BinaryArray:
