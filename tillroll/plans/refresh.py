@@ -22,7 +22,7 @@ from tillroll.models.orders import (
     with_item_summary,
 )
 from tillroll.models.staging import Staging, stage_orders
-from tillroll.operators.frames import rows_with_keys, rows_without_keys, small_table
+from tillroll.operators.frames import rows_without_keys, small_table
 from tillroll.operators.skew import balanced_join
 from tillroll.plans.changes import changed_orders, rows_written, touched_orders, winning_changes
 from tillroll.plans.publication import Publication
@@ -85,7 +85,7 @@ def refresh_orders(mart: StoredTable, staging: Staging, changes: DataFrame) -> S
 
     customer_ids = materialize(_affected(staging, changes, "customer_id"))
     stored = mart.read().drop(ORDER_NUMBER)
-    unchanged = rows_without_keys(rows_with_keys(stored, customer_ids), _changed_ids(changes))
+    unchanged = rows_without_keys(_of_customers(stored, customer_ids), _changed_ids(changes))
     skew = find_order_skew(staging.orders.unionByName(stage_orders(rows_written(changes))))
     renumbered = with_customer_order_number(unchanged.unionByName(changed), skew)
     return mart.replace_keys(customer_ids, renumbered)
@@ -118,6 +118,13 @@ def _monthly_units(items: DataFrame, orders: DataFrame, products: DataFrame) ->
     return units.withColumn("order_month", month_of("order_date"))
 
 
+def _of_customers(orders: DataFrame, customer_ids: DataFrame) -> DataFrame:
+    """The orders of some customers, among whom may be null and the walk-in account."""
+    owner = F.to_json(F.array("customer_id")).alias("owner")
+    own = balanced_join(orders.select("*", owner), customer_ids.select(owner), "owner", "left_semi")
+    return own.drop("owner")
+
+
 def _changed_ids(changes: DataFrame) -> DataFrame:
     return changes.select(F.col("id").alias("order_id")).distinct()
 
