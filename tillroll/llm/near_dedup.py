@@ -126,7 +126,7 @@ def _components(
     shared = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     members = step(balanced_join(entries, step(shared.where("size > 1").drop("size")), "bucket"))
     candidates = nodes.select("node", "key").join(members.select("node").distinct(), "node")
-    own_texts = step(texts.dropDuplicates(["key"]).join(step(candidates), "key").drop("key"))
+    own_texts = step(texts.join(step(candidates), "key").drop("key").dropDuplicates(["node"]))
 
     to_pivots = members.where("node != pivot").select("pivot", "node").toDF("a", "b").distinct()
     links = step(_confirmed(step(to_pivots), own_texts, threshold, shingle_words))
