@@ -1,5 +1,8 @@
 """Exact deduplication by block naming."""
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import (
@@ -9,7 +12,9 @@ from tests.llm.corpora import (
     odd_rows,
     write_source,
 )
+from tests.shops import largest_task_share
 from tillroll.llm import exact_dedup
+from tillroll.llm.documents import steps
 from tillroll.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tillroll.llm.queries import exact_duplicate_groups
 from tillroll.llm.statements import EXACT_DUPLICATE_GROUPS
@@ -34,6 +39,19 @@ def test_names_stay_exact_when_hashes_collide_and_runs_span_batches(
     assert_matches_statement(groups, EXACT_DUPLICATE_GROUPS, source, "documents")
 
 
+@pytest.mark.usefixtures("as_if_large", "many_tasks")
+def test_a_third_of_the_rows_in_one_group_are_shared_by_many_tasks(spark):
+    text = "if(id % 3 = 0, 'same', hex(id)) AS text"
+    docs = spark.range(0, 3_000, 1, 24).selectExpr("id AS doc_id", text)
+    with steps() as step:
+        places = exact_dedup._name(exact_dedup._blocks(docs, 16), step).select("place").collect()
+    # The high bits of a place are the number of the task that sorted the block.
+    assert max(Counter(place >> 33 for (place,) in places).values()) < 3_000 / 6
+    groups = exact_duplicates(docs)
+    assert largest_task_share(groups) < 1 / 6
+    assert dict(groups.groupBy("group_size").count().collect()) == {1: 2_000, 1_000: 1_000}
+
+
 def test_one_unchanged_row_of_each_text_stays(odd_docs):
     kept = drop_exact_duplicates(odd_docs, block_bytes=2**18)
     assert kept.columns == odd_docs.columns

@@ -52,6 +52,15 @@ def test_the_counts_in_the_index_decide_how_common_a_line_must_be(spark):
     assert in_any_order(cleaned) == [(1, both), (2, "in two of them"), (3, "")]
 
 
+def test_an_index_of_all_lines_serves_its_own_corpus_and_another(spark):
+    old = documents(spark, [(1, "in both of them\nin one of them"), (2, "in both of them")])
+    index = build_line_index(old, min_documents=1)
+    assert index.n_lines == 2
+    assert in_any_order(drop_repeated_lines(old, index)) == in_any_order(drop_repeated_lines(old))
+    new = documents(spark, [(3, "in one of them\nin none of them")])
+    assert drop_repeated_lines(new, index, min_documents=1).first().text == "in none of them"
+
+
 def test_probes_sent_to_many_shards_give_the_same_rows(spark, corpus, monkeypatch):
     monkeypatch.setattr(line_dedup, "_PROBES_PER_TASK", 200)
     docs = read_table(spark, corpus, "documents")

@@ -108,6 +108,14 @@ def test_links_that_do_not_touch_a_pivot_are_found_in_crowded_buckets(spark, mon
     assert in_any_order(found) == in_any_order(expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_large_groups_of_copies_and_of_near_copies_are_each_one_class(spark):
+    triples = [(prose(1, 150), edited(prose(2, 150), n, 1), prose(n + 9, 30)) for n in range(300)]
+    docs = documents(spark, enumerate(sum(triples, ())))
+    kept = near_duplicates(docs).where("kept").select("doc_id", "class_size").collect()
+    assert dict(kept) == {0: 300, 1: 300} | dict.fromkeys(range(2, 900, 3), 1)
+
+
 def test_counts_matter_and_the_threshold_is_inclusive(spark):
     # As sets of shingles these three are equal. As bags the second has 80% of the first.
     rows = [(1, "ha " * 104), (2, "HA\n" * 84), (3, "ha " * 67)]

@@ -138,7 +138,7 @@ class Grammar:
     def trigger(self) -> str:
         """A regular expression without which a line in lower case cannot hold an attack."""
         hostile = [key for key, entry in self._lexicon.items() if entry[0] in (INSULT, VIOLENCE)]
-        return "|".join(re.split(r"[*'’]", pattern)[0] for pattern in hostile)
+        return "|".join(re.escape(re.split(r"[*'’]", pattern)[0]) for pattern in hostile)
 
     def clauses(self, line: str) -> Iterator[tuple[int, int, str, float]]:
         """The start, end, kind of attack and score of each clause of a line that holds one."""

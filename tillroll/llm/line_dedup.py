@@ -42,7 +42,7 @@ _RESULT = "text string, n_lines bigint, n_dropped bigint"
 
 @dataclass(frozen=True)
 class LineIndex:
-    """The lines of at least `min_chars` that occur in two or more documents of a corpus."""
+    """The lines of at least `min_chars` in a corpus, with the documents counted for each."""
 
     # One row for each shard that holds lines: its number `shard` and its arrays.
     shards: DataFrame
@@ -51,8 +51,14 @@ class LineIndex:
     min_chars: int
 
 
-def build_line_index(docs: DataFrame, min_chars: int = 10, shard_lines: int = 2**18) -> LineIndex:
-    """Count the documents of every line, and index the lines that recur."""
+def build_line_index(
+    docs: DataFrame, min_chars: int = 10, min_documents: int = 2, shard_lines: int = 2**18
+) -> LineIndex:
+    """Count the documents of every line, and index the lines in `min_documents` or more.
+
+    With 1 the index holds every distinct line. That changes no result on the same corpus, and lets
+    another corpus be cleared of all that this one contains.
+    """
     hashed = map_slices(
         docs.select(whole_text(), _document()),
         partial(_hash_lines, min_chars=min_chars),
@@ -63,7 +69,7 @@ def build_line_index(docs: DataFrame, min_chars: int = 10, shard_lines: int = 2*
         .distinct()
         .groupBy("hash", "fingerprint")
         .agg(F.count("*").alias("documents"), F.min("document").alias("owner"))
-        .where("documents > 1")
+        .where(F.col("documents") >= min_documents)
     )
     n_lines = recurring.count()
     n_shards = max(1, ceil(n_lines / shard_lines))

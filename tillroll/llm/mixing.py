@@ -24,9 +24,6 @@ logger = logging.getLogger(__name__)
 # group's own size is raised, from 1 for the corpus as it is to 0 for equal shares.
 Weights = Mapping[str, float] | float
 
-# The largest so many sources have targets of their own. The others and null share one.
-MAX_SOURCES = 1_000
-
 _WORD_BUCKETS = 2**16
 _SMOOTHING = 0.1
 # Words are not independent, so a text of any length counts as this many words at most.
@@ -68,6 +65,7 @@ def mixing_rates(
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
     max_steps: int = 60,
+    max_sources: int = 10_000,
     seed: int = 0,
 ) -> DataFrame:
     """Add `n_tokens`, the posteriors `domains`, the fitted `rate` and a drawn number of `copies`.
@@ -76,12 +74,15 @@ def mixing_rates(
     shared by the weights among the domains, and among the values of the column `source`. Groups
     without tokens get no share. Targets that no rates up to `max_rate` can meet are approached as
     closely as possible. The fit ends when no total moves by more than `tolerance` of itself.
+    Sources that are weighted by size have a target each, up to the largest `max_sources`; any
+    further ones share that of the null source.
 
     Every row is returned. Repeated rows each count, and get the same result. Null sources form one
     group. A text that is null or has no words has the rate 0. With a model that has learned no
     domain, only sources are mixed. An empty table gives no rows.
     """
-    sources = _largest_sources(docs)
+    is_named = isinstance(source_weights, Mapping)
+    sources = list(source_weights) if is_named else _largest_sources(docs, max_sources)
     source = F.array_position(F.lit(sources).cast("array<string>"), F.col("source").cast("string"))
     key = row_key().withField("source", or_zero(source).cast("int"))
     members = stored(_posteriors(docs, key, model))
@@ -170,9 +171,9 @@ def _array(numbers: Sequence[Column]) -> Column:
     return F.array(*numbers).cast("array<double>")
 
 
-def _largest_sources(docs: DataFrame) -> list[str]:
+def _largest_sources(docs: DataFrame, count: int) -> list[str]:
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count().dropna()
-    return [row.source for row in sizes.orderBy(F.desc("count"), "source").take(MAX_SOURCES)]
+    return [row.source for row in sizes.orderBy(F.desc("count"), "source").take(count)]
 
 
 def _words(texts: DataFrame) -> DataFrame:
