@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.bpe import encode_documents
-from tillroll.llm.documents import stored
+from tillroll.llm.documents import steps, stored
 from tillroll.llm.language import keep_languages, train_language_model
 from tillroll.llm.line_dedup import drop_repeated_lines
 from tillroll.llm.mixing import mix_documents, train_domain_model
@@ -73,6 +73,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, each to the Parquet files of the one before."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with steps() as step:
+        for stage in earlier:
+            docs = step(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir))
