@@ -54,6 +54,7 @@ def find_hot_keys_by_column(rows: DataFrame, keys: Sequence[str]) -> dict[str, l
     task_hits = counted.agg(F.max("_hits")).scalar() / shuffle_partitions(rows.sparkSession)
     min_hits = task_hits * _setting(rows, MIN_TASK_PERCENT) / 100
     hot = counted.where(F.col("_hits") >= min_hits).collect()
+    hot.sort(key=lambda row: (-row["_hits"], repr(row)))
     return {key: [row[key] for row in hot if row["_column"] == key] for key in keys}
 
 
