@@ -118,7 +118,7 @@ def test_bpe_digests_equal_the_librarys(spark, corpus):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("filter_words", [1, 2**20])
 def test_a_passage_of_many_documents_is_reused_in_all(spark, monkeypatch, filter_words):
-    monkeypatch.setattr(bpe, "_FILTER_WORDS", filter_words)
+    monkeypatch.setattr("tillroll.llm.documents._FILTER_WORDS", filter_words)
     passage = prose(999, 2_000)
     texts = [f"{prose(n, 50 + n)} {passage * (n % 2)} {prose(200 + n, 9)}" for n in range(80)]
     docs = documents(spark, enumerate(texts))

@@ -12,7 +12,7 @@ import json
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import (
@@ -29,6 +29,7 @@ from tillroll.llm.documents import (
     attach,
     keep_once,
     row_key,
+    sift,
     steps,
     stored,
     unused_name,
@@ -48,8 +49,6 @@ from tillroll.operators.skew import balanced_join
 _WINDOW_BYTES = 32
 _CUT_BITS = 9
 _MIN_CHUNK_BYTES = 64
-# The fixed size, in 64-bit words, of the filter that spares rows a shuffle.
-_FILTER_WORDS = 2**20
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFrame:
@@ -66,7 +65,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = False)
     name = unused_name(docs)
     own_chunks = F.collect_list(F.struct("fingerprint", "ids")).alias(name)
     known = balanced_join(uses, encoded, "fingerprint").groupBy("key").agg(own_chunks)
-    may_share, share_nothing = _sift(docs, row_key(), uses.select("key"))
+    may_share, share_nothing = sift(docs, row_key(), uses.select("key"))
     supplied = attach(may_share, known, row_key(), "left")
     supplied = supplied.unionByName(share_nothing, allowMissingColumns=True)
 
@@ -100,7 +99,7 @@ def shared_chunks(docs: DataFrame, tokenizer_file: str) -> tuple[DataFrame, Data
     with steps() as step:
         places = step(chunks.drop("chunk"))
         shared = step(places.groupBy("fingerprint").count().where("count > 1").drop("count"))
-        likely, _ = _sift(chunks.drop("key"), F.col("fingerprint"), shared)
+        likely, _ = sift(chunks.drop("key"), F.col("fingerprint"), shared)
         encoded = map_slices(
             keep_once(likely, shared, F.col("fingerprint")),
             lambda chunk, fingerprint: (fingerprint, encoder.get().encode(chunk)),
@@ -182,25 +181,6 @@ def _byte_level_tokenizer(path: str) -> str:
     return definition
 
 
-def _sift(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be in the single column of `keys`, and those whose key is not.
-
-    The more keys there are, the more rows land in the first part needlessly. None is ever missed.
-    """
-
-    def word(value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), _FILTER_WORDS)
-
-    def bit(value: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(value), 64))
-
-    name = unused_name(rows)
-    bits = keys.groupBy(word(keys[0]).alias("key")).agg(F.bit_or(bit(keys[0])).alias(name))
-    marked = attach(rows, F.broadcast(bits), word(key), "left")
-    is_set = F.coalesce(F.col(name).bitwiseAND(bit(key)) != 0, F.lit(False))
-    return marked.where(is_set).drop(name), marked.where(~is_set).drop(name)
-
-
 def _fingerprints(chunks: pa.Array) -> pa.BinaryArray:
     return pa.array([halves.tobytes() for halves in hash_strings(chunks).T], pa.binary())
 

@@ -19,6 +19,8 @@ ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 # Models hold a column of weights for every label, so their size rests on this bound.
 MAX_LABELS = 256
 
+# The size, in 64-bit words, of the filter that `sift` broadcasts.
+_FILTER_WORDS = 2**20
 # Once a step is written nothing reads its shuffle files again, so they need not wait for Spark's
 # garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -34,8 +36,7 @@ def whole_text() -> Column:
 
 def row_key() -> Column:
     """Tells rows apart even if their id is null or repeats; only copies of a row share a key."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(ROW_KEY)
 
 
 def by_id(doc_id: Column, tie_breaker: ColumnOrName) -> Column:
@@ -66,6 +67,26 @@ def keep_once(docs: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
     return distinct.join(keys.toDF(name), name, "left_semi").drop(name)
 
 
+def sift(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the single column of `keys`, and those whose key is not.
+
+    A filter of fixed size decides, so that only the first part needs a shuffle. The more keys there
+    are, the more rows land in it needlessly. None is ever missed.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), _FILTER_WORDS)
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(value), 64))
+
+    name = unused_name(rows)
+    bits = keys.groupBy(word(keys[0]).alias("key")).agg(F.bit_or(bit(keys[0])).alias(name))
+    marked = attach(rows, F.broadcast(bits), word(key), "left")
+    is_set = F.coalesce(F.col(name).bitwiseAND(bit(key)) != 0, F.lit(False))
+    return marked.where(is_set).drop(name), marked.where(~is_set).drop(name)
+
+
 def uniform(*columns: ColumnOrName) -> Column:
     """A number in [0, 1) that looks random, but is the same when a lost task is run again."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53

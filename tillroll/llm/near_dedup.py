@@ -30,6 +30,7 @@ from tillroll.llm.documents import (
     by_id,
     keep_once,
     row_key,
+    sift,
     steps,
     stored,
     whole_text,
@@ -125,8 +126,9 @@ def _components(
     entries = _buckets(nodes, band_length(threshold))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     members = step(balanced_join(entries, step(shared.where("size > 1").drop("size")), "bucket"))
-    candidates = nodes.select("node", "key").join(members.select("node").distinct(), "node")
-    own_texts = step(texts.join(step(candidates), "key").drop("key").dropDuplicates(["node"]))
+    candidates = step(nodes.select("node", "key").join(members.select("node").distinct(), "node"))
+    likely, _ = sift(texts, F.col("key"), candidates.select("key"))
+    own_texts = step(likely.dropDuplicates(["key"]).join(candidates, "key").drop("key"))
 
     to_pivots = members.where("node != pivot").select("pivot", "node").toDF("a", "b").distinct()
     links = step(_confirmed(step(to_pivots), own_texts, threshold, shingle_words))
