@@ -19,7 +19,7 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import SLICE_BYTES, flat_bytes
@@ -260,5 +260,9 @@ def _links_in_meetings(
         ends = nodes["node"].to_numpy()[np.array(links, int).reshape(-1, 2).T]
         return pa.table(list(ends), names=["a", "b"])
 
-    needed = meetings.groupBy("meeting").applyInArrow(with_partner, meetings.schema)
-    return needed.join(texts, "node").groupBy("meeting").applyInArrow(link, _LINKS)
+    def by_meeting(rows: DataFrame) -> GroupedData:
+        # Meetings differ in size, so ranges fill the tasks more evenly than hashes would.
+        return rows.repartitionByRange("meeting").groupBy("meeting")
+
+    needed = by_meeting(meetings).applyInArrow(with_partner, meetings.schema)
+    return by_meeting(needed.join(texts, "node")).applyInArrow(link, _LINKS)
