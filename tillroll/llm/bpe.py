@@ -105,7 +105,7 @@ def shared_chunks(docs: DataFrame, tokenizer_file: str) -> tuple[DataFrame, Data
             lambda chunk, fingerprint: (fingerprint, encoder.get().encode(chunk)),
             "fingerprint binary, ids array<int>",
         )
-        return stored(encoded), stored(balanced_join(places, shared, "fingerprint").distinct())
+        return stored(encoded), stored(balanced_join(places, shared, "fingerprint")).distinct()
 
 
 def chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
