@@ -136,7 +136,7 @@ def _components(
 
     unsettled = step(_unsettled(step(_with_component(members, components)), step))
     meetings = _meetings(unsettled, nodes, step)
-    further = step(_links_in_meetings(meetings, own_texts, threshold, shingle_words))
+    further = step(_links_in_meetings(meetings, own_texts, threshold, shingle_words, step))
     if further.isEmpty():
         return components
     return connected_components(further.union(components))
@@ -205,13 +205,20 @@ def _meetings(unsettled: DataFrame, nodes: DataFrame, step: Step) -> DataFrame:
     )
     others = parts.where("has_outsider").drop("has_outsider").toDF("bucket", "other", "its_nodes")
     present = F.array_distinct(F.flatten(F.collect_list(F.concat("nodes", "its_nodes"))))
-    return (
+    attending = (
         balanced_join(parts, others, "bucket")
         .groupBy(F.xxhash64(F.sort_array(F.array("block", "other"))).alias("meeting"))
         .agg(present.alias("nodes"))
         .select("meeting", F.explode("nodes").alias("node"))
-        .join(placed.drop("home", "blocks"), "node")
     )
+    return _with_details(attending, placed.drop("home", "blocks"), step)
+
+
+def _with_details(meetings: DataFrame, details: DataFrame, step: Step) -> DataFrame:
+    """Add the details of each node. They are looked up once, however many meetings it attends."""
+    nodes = meetings.groupBy(*meetings.drop("meeting").columns)
+    detailed = nodes.agg(F.collect_list("meeting").alias("meeting")).join(details, "node")
+    return step(detailed.withColumn("meeting", F.explode("meeting")))
 
 
 def _sign(texts: pa.Array, keys: pa.Array, shingle_words: int) -> tuple:
@@ -239,7 +246,7 @@ def _plausible(
 
 
 def _links_in_meetings(
-    meetings: DataFrame, texts: DataFrame, threshold: float, width: int
+    meetings: DataFrame, texts: DataFrame, threshold: float, width: int, step: Step
 ) -> DataFrame:
     """Enough confirmed links among the nodes of each meeting to join all that belongs together."""
 
@@ -265,4 +272,4 @@ def _links_in_meetings(
         return rows.repartitionByRange("meeting").groupBy("meeting")
 
     needed = by_meeting(meetings).applyInArrow(with_partner, meetings.schema)
-    return by_meeting(needed.join(texts, "node")).applyInArrow(link, _LINKS)
+    return by_meeting(_with_details(needed, texts, step)).applyInArrow(link, _LINKS)
