@@ -88,6 +88,26 @@ def test_without_labels_only_sources_are_mixed(docs, no_docs):
     assert mix_documents(no_docs, untrained).collect() == []
 
 
-def test_weights_must_name_some_group(docs, model):
+def test_each_of_many_small_sources_gets_its_own_target(spark, no_docs):
+    sites = spark.range(12_000).selectExpr(
+        "id AS doc_id", "repeat('word ', 1 + int(id % 3)) AS text", "concat('site', id) AS source"
+    )
+    rows = mixing_rates(sites, train_domain_model(no_docs, "lang"), source_weights=0).collect()
+    assert [row.rate * row.n_tokens for row in rows] == pytest.approx([2] * 12_000, rel=0.005)
+
+
+def test_rates_are_the_same_when_the_sources_are_too_many_to_broadcast(docs, model, request):
+    def rates():
+        return dict(mixing_rates(docs, model, max_steps=3).select("doc_id", "rate").collect())
+
+    broadcast = rates()
+    request.getfixturevalue("as_if_large")
+    assert rates() == pytest.approx(broadcast)
+
+
+@pytest.mark.parametrize(
+    "weights", [({"unknown": 1}, 0.5), (0.5, {"unknown": 1}), (0.5, {"big": 2, "small": -1})]
+)
+def test_weights_must_name_some_group_and_not_be_negative(docs, model, weights):
     with pytest.raises(ValueError, match="weights"):
-        mixing_rates(docs, model, {"unknown": 1})
+        mixing_rates(docs, model, *weights)

@@ -4,7 +4,8 @@ A naive Bayes classifier, learned from a labelled table, gives each document a p
 domains. A document that is drawn at some rate adds rate * tokens * posterior to the expected total
 of each domain, and rate * tokens to that of its source. Projected gradient descent finds the rates,
 between zero and a maximum, with the least squared distance of those totals from their targets.
-Each step is one aggregation over all documents. All of it is built-in Spark SQL.
+Each step is one aggregation over all documents. The totals of the sources stay in a table, so there
+may be any number of sources. All of it is built-in Spark SQL.
 """
 
 import logging
@@ -16,7 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import or_zero
-from tillroll.llm.documents import attach, labelled_sample, row_key, stored, uniform, whole_text
+from tillroll.llm.documents import (
+    Step,
+    attach,
+    labelled_sample,
+    row_key,
+    steps,
+    stored,
+    uniform,
+    whole_text,
+)
+from tillroll.operators.skew import balanced_join
 
 logger = logging.getLogger(__name__)
 
@@ -65,7 +76,6 @@ def mixing_rates(
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
     max_steps: int = 60,
-    max_sources: int = 10_000,
     seed: int = 0,
 ) -> DataFrame:
     """Add `n_tokens`, the posteriors `domains`, the fitted `rate` and a drawn number of `copies`.
@@ -74,47 +84,29 @@ def mixing_rates(
     shared by the weights among the domains, and among the values of the column `source`. Groups
     without tokens get no share. Targets that no rates up to `max_rate` can meet are approached as
     closely as possible. The fit ends when no total moves by more than `tolerance` of itself.
-    Sources that are weighted by size have a target each, up to the largest `max_sources`; any
-    further ones share that of the null source.
 
     Every row is returned. Repeated rows each count, and get the same result. Null sources form one
     group. A text that is null or has no words has the rate 0. With a model that has learned no
     domain, only sources are mixed. An empty table gives no rows.
     """
-    is_named = isinstance(source_weights, Mapping)
-    sources = list(source_weights) if is_named else _largest_sources(docs, max_sources)
-    source = F.array_position(F.lit(sources).cast("array<string>"), F.col("source").cast("string"))
-    key = row_key().withField("source", or_zero(source).cast("int"))
-    members = stored(_posteriors(docs, key, model))
-    members = members.withColumn("rate", F.lit(float(min(volume, max_rate))))
-
-    groups = _Groups(list(model.sizes), [None, *sources])
-    supply = groups.totals(members.withColumn("rate", F.lit(1.0)))
-    targets = groups.targets(supply, domain_weights, source_weights, volume)
-    totals = [min(volume, max_rate) * tokens for tokens in supply]
-    for number in range(1, max_steps + 1):
-        excess = [(now - goal) / (size or 1) for now, goal, size in zip(totals, targets, supply)]
-        moved = F.col("rate") - _STEP * groups.gradient(excess)
-        projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(max_rate))
-        members = members.withColumn("rate", projected)
-        if number % _STEPS_PER_WRITE == 0:
-            members = stored(members)
-        before, totals = totals, groups.totals(members)
-        if all(abs(now - then) <= tolerance * max(now, 1) for now, then in zip(totals, before)):
-            break
-    missed = max(abs(now - goal) for now, goal in zip(totals, targets))
-    logger.info("after %d steps no group is more than %.0f tokens off its target", number, missed)
-
-    rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
-    names = F.lit(groups.domains).cast("array<string>")
-    rates = members.select(
-        "key",
-        "n_tokens",
-        F.map_from_arrays(names, "posteriors").alias("domains"),
-        rate.alias("rate"),
-        F.floor(rate + uniform(F.lit(seed), "key")).cast("int").alias("copies"),
-    )
-    return attach(docs, rates, key)
+    key = row_key().withField("source", _source_id(F.col("source")))
+    with steps() as step:
+        members = step(_posteriors(docs, key, model))
+        supply = step(_totals(members.withColumn("rate", F.lit(1.0)), len(model.sizes)))
+        targets = _targets(supply, list(model.sizes), domain_weights, source_weights, volume)
+        start = float(min(volume, max_rate))
+        fitted = _descend(members, targets, start, max_rate, tolerance, max_steps, step)
+
+        rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
+        names = F.lit(list(model.sizes)).cast("array<string>")
+        rates = fitted.select(
+            "key",
+            "n_tokens",
+            F.map_from_arrays(names, "posteriors").alias("domains"),
+            rate.alias("rate"),
+            F.floor(rate + uniform(F.lit(seed), "key")).cast("int").alias("copies"),
+        )
+        return attach(docs, stored(rates), key)
 
 
 def mix_documents(docs: DataFrame, model: DomainModel, **options: Weights) -> DataFrame:
@@ -125,55 +117,119 @@ def mix_documents(docs: DataFrame, model: DomainModel, **options: Weights) -> Da
 
 
 @dataclass(frozen=True)
-class _Groups:
-    """The groups that have a target. Lists of figures hold all domains and then all sources."""
-
-    domains: list[str]
-    sources: list[str | None]
-
-    def totals(self, members: DataFrame) -> list[float]:
-        """The expected tokens of each group at the members' rates."""
-        tokens = F.col("rate") * F.col("n_tokens") * F.col("rows")
-        by_domain = [F.sum(tokens * F.col("posteriors")[d]) for d in range(len(self.domains))]
-        sums = members.groupBy("key.source").agg(F.sum(tokens), *by_domain).collect()
-        by_source = {source: total for source, total, *_ in sums}
-        domain_totals = [sum(column) for column in zip(*[row[2:] for row in sorted(sums)])]
-        source_totals = [by_source.get(source, 0.0) for source in range(len(self.sources))]
-        return (domain_totals or [0.0] * len(self.domains)) + source_totals
-
-    def targets(
-        self, supply: list[float], domain_weights: Weights, source_weights: Weights, volume: float
-    ) -> list[float]:
-        """The tokens that each group should have."""
-        of_domains, of_sources = supply[: len(self.domains)], supply[len(self.domains) :]
-        shares = _shares(self.domains, of_domains, domain_weights)
-        shares += _shares(self.sources, of_sources, source_weights)
-        return [volume * sum(of_sources) * share for share in shares]
-
-    def gradient(self, excess: list[float]) -> Column:
-        """Per token of a document, the slope of half the sum of (total - target)**2 / supply."""
-        of_domains, of_sources = excess[: len(self.domains)], excess[len(self.domains) :]
-        soft = [F.col("posteriors")[domain] * value for domain, value in enumerate(of_domains)]
-        return sum(soft, F.lit(of_sources)[F.col("key.source")])
-
-
-def _shares(names: Sequence[str | None], supply: list[float], weights: Weights) -> list[float]:
-    if isinstance(weights, Mapping):
-        wanted = [weights.get(name, 0) if size else 0 for name, size in zip(names, supply)]
+class _Targets:
+    """The tokens that each group has, and those that it should have."""
+
+    # A pair of both for each domain.
+    domains: list[tuple[float, float]]
+    # A row with `supply` and `target` for each `source`.
+    sources: DataFrame
+
+
+def _source_id(source: Column) -> Column:
+    """A key that is never null, and cheap to carry beside every word."""
+    return F.xxhash64(source.cast("string"))
+
+
+def _totals(members: DataFrame, n_domains: int, carried: Sequence[str] = ()) -> DataFrame:
+    """The expected `tokens` of each `source` at the members' rates, in all and `by_domain`."""
+    tokens = F.col("rate") * F.col("n_tokens") * F.col("rows")
+    by_domain = [F.sum(tokens * F.col("posteriors")[domain]) for domain in range(n_domains)]
+    return members.groupBy("source").agg(
+        F.sum(tokens).alias("tokens"),
+        _array(by_domain).alias("by_domain"),
+        *[F.first(name).alias(name) for name in carried],
+    )
+
+
+def _domain_totals(n_domains: int) -> Column:
+    """Aggregate over `_totals`: the tokens of each domain."""
+    return _array([or_zero(F.sum(F.col("by_domain")[domain])) for domain in range(n_domains)])
+
+
+def _targets(
+    supply: DataFrame,
+    domains: list[str],
+    domain_weights: Weights,
+    source_weights: Weights,
+    volume: float,
+) -> _Targets:
+    """Share `volume` times the tokens of the `_totals` at a rate of 1."""
+    if isinstance(source_weights, Mapping):
+        names = F.transform(F.lit(list(source_weights)), _source_id)
+        values = _array([F.lit(value) for value in source_weights.values()])
+        weight = F.try_element_at(F.map_from_arrays(names, values), F.col("source"))
     else:
-        wanted = [size**weights if size else 0 for size in supply]
-    if min(wanted, default=0) < 0 or (any(supply) and not any(wanted)):
+        weight = F.pow("tokens", float(source_weights))
+    weight = or_zero(F.when(F.col("tokens") > 0, weight))
+    sums = [or_zero(total) for total in (F.sum("tokens"), F.min(weight), F.sum(weight))]
+    tokens, least, total, sizes = supply.agg(*sums, _domain_totals(len(domains))).first()
+    per_weight = _tokens_per_weight(tokens, least, total)
+    sources = supply.select(
+        "source", F.col("tokens").alias("supply"), (volume * per_weight * weight).alias("target")
+    )
+
+    if isinstance(domain_weights, Mapping):
+        weights = [domain_weights.get(name, 0) if size else 0 for name, size in zip(domains, sizes)]
+    else:
+        weights = [size**domain_weights if size else 0 for size in sizes]
+    per_weight = _tokens_per_weight(sum(sizes), min(weights, default=0), sum(weights))
+    wanted = [volume * per_weight * own for own in weights]
+    return _Targets(list(zip(sizes, wanted)), sources)
+
+
+def _tokens_per_weight(tokens: float, least_weight: float, total_weight: float) -> float:
+    if least_weight < 0 or (tokens and not total_weight):
         raise ValueError("weights must not be negative, and must name some group with tokens")
-    return [weight / (sum(wanted) or 1) for weight in wanted]
+    return tokens / (total_weight or 1)
 
 
-def _array(numbers: Sequence[Column]) -> Column:
-    return F.array(*numbers).cast("array<double>")
+def _descend(
+    members: DataFrame,
+    targets: _Targets,
+    start: float,
+    max_rate: float,
+    tolerance: float,
+    max_steps: int,
+    step: Step,
+) -> DataFrame:
+    """The members with the `rate` that minimises the sum of (total - target)**2 / supply.
 
+    Per token of a document, the slope of half that sum is the relative excess of its source plus
+    those of its domains, by their posteriors. The sources remember their last few excesses, so a
+    step writes only the sources, and the documents' rates are written once in several steps.
+    """
+    n_domains, rate = len(targets.domains), F.col("rate")
+    rated = members = members.withColumn("rate", F.lit(start))
+    sources = targets.sources.withColumn("tokens", start * F.col("supply"))
+    totals = [start * supply for supply, _ in targets.domains]
+    for number in range(1, max_steps + 1):
+        remembered = f"excess_{number % _STEPS_PER_WRITE}"
+        excess = (F.col("tokens") - F.col("target")) / F.greatest("supply", F.lit(1.0))
+        sources = sources.withColumns({remembered: excess, "before": F.col("tokens")})
+        sources = sources.drop("tokens", "by_domain")
+        slope = F.col(remembered)
+        for domain, (supply, target) in enumerate(targets.domains):
+            slope += F.col("posteriors")[domain] * ((totals[domain] - target) / (supply or 1))
+        rate = F.least(F.greatest(rate - _STEP * slope, F.lit(0.0)), F.lit(float(max_rate)))
+        rated = balanced_join(members, sources, "source").withColumn("rate", rate)
+        if number % _STEPS_PER_WRITE == 0:
+            rated, rate = step(rated), F.col("rate")
+            members = rated.select(*members.columns)
+
+        sources, before = step(_totals(rated, n_domains, sources.drop("source").columns)), totals
+        move = F.abs(F.col("tokens") - F.col("before")) / F.greatest("tokens", F.lit(1.0))
+        largest_move, totals = sources.agg(or_zero(F.max(move)), _domain_totals(n_domains)).first()
+        moves = [abs(now - then) / max(now, 1) for now, then in zip(totals, before)]
+        if max([largest_move, *moves]) <= tolerance:
+            logger.info("the totals have settled after %d steps", number)
+            return rated
+    logger.warning("the totals have not settled after %d steps", max_steps)
+    return rated
 
-def _largest_sources(docs: DataFrame, count: int) -> list[str]:
-    sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count().dropna()
-    return [row.source for row in sizes.orderBy(F.desc("count"), "source").take(count)]
+
+def _array(numbers: Sequence[Column]) -> Column:
+    return F.array(*numbers).cast("array<double>")
 
 
 def _words(texts: DataFrame) -> DataFrame:
@@ -210,5 +266,5 @@ def _posteriors(docs: DataFrame, key: Column, model: DomainModel) -> DataFrame:
         summed.withColumn("logs", log_posteriors)
         .withColumn("odds", F.transform("logs", lambda own: F.exp(own - F.array_max("logs"))))
         .withColumn("posteriors", F.transform("odds", lambda odds: odds / total))
-        .select(F.struct(*parts).alias("key"), "rows", "n_tokens", "posteriors")
+        .select(F.struct(*parts).alias("key"), "source", "rows", "n_tokens", "posteriors")
     )
