@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from tests.shops import tuples
-from tillroll.models import unstored
 from tillroll.models.catalog import MARTS
 from tillroll.models.history import product_versions
 from tillroll.models.staging import Staging
@@ -161,13 +160,13 @@ def test_refreshes_from_a_growing_log_end_where_a_rebuild_would(spark, shop, war
 
 def test_a_backfill_can_be_rerun_and_empties_months_that_lost_their_units(shop, warehouse, stop_at):
     table = backfill.monthly_item_table(warehouse)
-    backfill.backfill(table, unstored.order_items(shop()), backfill.Months())
+    backfill.backfill(table, shop(), backfill.Months())
 
     moved = shop(raw_orders=[order("a", "ann", 1), order("b", "bo", 3), order("c", "cy", 3)])
     spring = backfill.Months(date(2024, 2, 1), date(2024, 4, 1))
     with stop_at("order_items_by_month"):
-        backfill.backfill(table, unstored.order_items(moved), spring)
-    backfill.backfill(table, unstored.order_items(moved), spring)
+        backfill.backfill(table, moved, spring)
+    backfill.backfill(table, moved, spring)
     assert tuples(backfill.month_summary(table), "order_month", "written_in_run", "row_count") == [
         (date(2024, 1, 1), 1, 1),
         (date(2024, 3, 1), 2, 2),

@@ -1,7 +1,7 @@
 """What keeps the jobs fast on a cluster: even tasks, narrow scans and few shuffles."""
 
 import re
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from hashlib import md5
 
 import pytest
@@ -158,14 +158,29 @@ def test_spark_can_split_the_hot_key_of_an_upserted_table(spark, warehouse, conf
 
 def test_readers_skip_the_files_of_backfilled_months(spark, messy_shop, warehouse, plan_of):
     table = backfill.monthly_item_table(warehouse)
-    order_items = unstored.order_items(Staging(spark, messy_shop))
-    for months in (backfill.Months(), backfill.Months(first=datetime(2024, 1, 1).date())):
-        backfill.backfill(table, order_items, months)
+    for months in (backfill.Months(), backfill.Months(first=date(2024, 1, 1))):
+        backfill.backfill(table, Staging(spark, messy_shop), months)
     plan = plan_of(table.read())
     assert "PartitionFilters" in plan
     assert not re.search(r"^\(\d+\) Filter", plan, re.MULTILINE)
 
 
+@pytest.mark.usefixtures("as_if_large", "far_time_zone")
+def test_the_range_of_a_backfill_reaches_the_scan_of_a_salted_join(spark, make_shop, plan_of):
+    first, stop, instant = datetime(2024, 2, 1), datetime(2024, 3, 1), timedelta(microseconds=1)
+    times = [None, first - instant, *[first] * 10, stop - instant, stop]
+    source = make_shop(
+        raw_orders=[{"id": "o", "ordered_at": time} for time in times],
+        raw_items=[{"order_id": "o"}, {"order_id": "unknown"}],
+    )
+    february = backfill.Months(first.date(), stop.date())
+    units = backfill.monthly_items(Staging(spark, source), february)
+    assert tuples(units, "order_date") == [(first.date(),)] * 10 + [(date(2024, 2, 29),)]
+    plan = plan_of(units)
+    assert "_salt" in plan
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ordered_at.*LessThan\(ordered_at", plan)
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The DataFrames that are written from now on, to a table or to the scratch space."""

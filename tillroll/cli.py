@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillroll.jobs import JOBS, OptionError, options_of, read_options
-from tillroll.models import unstored
 from tillroll.models.staging import DEFAULT_RULES, Staging, StagingRules
 from tillroll.plans import backfill, build, gate, publish, refresh
 from tillroll.quality import declared, suite
@@ -119,7 +118,7 @@ def _backfill(options: argparse.Namespace) -> None:
     except ValueError as error:
         raise OptionError(error) from error
     table = backfill.monthly_item_table(_warehouse(options))
-    backfill.backfill(table, unstored.order_items(_staging(options)), months)
+    backfill.backfill(table, _staging(options), months)
     _deliver(backfill.month_summary(table).orderBy("order_month"))
 
 

@@ -82,6 +82,8 @@ def balanced_join(
 
     A lookup within the session's broadcast threshold is left for Spark to broadcast, and beyond it
     the hot keys are salted. Pass `hot_keys` where finding them would repeat costly work.
+
+    Select and filter `rows` first: the salt reads all their columns, and no filter can pass it.
     """
     if fits_broadcast(lookup):
         return rows.join(lookup, key, how)

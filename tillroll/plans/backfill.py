@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
 from tillroll.functions.money import dollar_sum
+from tillroll.models.order_items import build_order_items
+from tillroll.models.staging import Staging
 from tillroll.storage.tables import Layout, StoredTable, Warehouse
 
 
@@ -39,14 +41,26 @@ def monthly_item_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("order_items_by_month", Layout(partition_by=["order_month"]))
 
 
-def backfill(table: StoredTable, order_items: DataFrame, months: Months) -> StoredTable:
-    """Replace a range of months in one commit, also those that have no units any more.
+def monthly_items(staging: Staging, months: Months) -> DataFrame:
+    """The item mart's rows of some months, with their `order_month`.
 
-    Spark pushes the range down to the orders, so only the orders of those months are joined.
+    The orders are cut to the range where they are read, since Spark cannot push a filter through a
+    salted join. A range without a start needs them all, to tell which units have no order.
     """
+    orders = staging.timed_orders
+    if months.first:
+        orders = orders.where(F.col("ordered_at") >= F.lit(months.first).cast("timestamp_ntz"))
+    if months.first and months.stop:
+        orders = orders.where(F.col("ordered_at") < F.lit(months.stop).cast("timestamp_ntz"))
+    units = build_order_items(staging.order_items, orders, staging.products, staging.supplies)
+    return units.withColumn("order_month", month_of("order_date")).where(months.condition())
+
+
+def backfill(table: StoredTable, staging: Staging, months: Months) -> StoredTable:
+    """Replace a range of months in one commit, also those that have no units any more."""
     run = table.notes().get("run", 0) + 1
-    stamps = {"order_month": month_of("order_date"), "written_in_run": F.lit(run)}
-    return table.replace_where(months.condition(), order_items.withColumns(stamps), {"run": run})
+    units = monthly_items(staging, months).withColumn("written_in_run", F.lit(run))
+    return table.replace_where(months.condition(), units, {"run": run})
 
 
 def month_summary(table: StoredTable) -> DataFrame:

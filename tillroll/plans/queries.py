@@ -222,9 +222,9 @@ def backfill_order_items(
     its units, its revenue and the run that last wrote it.
     """
     table = backfill.monthly_item_table(open_warehouse(spark, target))
-    order_items = unstored.order_items(Staging(spark, source, rules))
+    staging = Staging(spark, source, rules)
     for months in ranges:
-        backfill.backfill(table, order_items, months)
+        backfill.backfill(table, staging, months)
     return backfill.month_summary(table)
 
 
