@@ -16,8 +16,9 @@ from tillroll.jobs import JOBS
 from tillroll.models import unstored
 from tillroll.models.staging import Staging
 from tillroll.operators import itemsets, skew
-from tillroll.plans import backfill
+from tillroll.plans import backfill, build
 from tillroll.quality import suite
+from tillroll.quality.declared import REPORT_TABLE
 from tillroll.streaming import items
 from tillroll.streaming.copies import merge_copies
 
@@ -211,6 +212,15 @@ def test_the_checks_compute_each_mart_once(
     assert 0 < plans.count("raw_items.parquet") <= item_scans
 
 
+def test_a_build_reads_amounts_once_for_its_figures_and_its_checks(
+    spark, messy_shop, warehouse, written, plan_of
+):
+    figures = build.build_warehouse(Staging(spark, messy_shop), warehouse)
+    assert "ReadSchema" not in plan_of(figures)
+    assert not re.search(r"ReadSchema: .*(order_total|lifetime_spend)", plan_of(written[-1]))
+    assert_matches_definition(warehouse.table(REPORT_TABLE).read(), "quality_report", messy_shop)
+
+
 def test_restating_days_opens_only_the_files_of_their_months(spark, make_shop, written, plan_of):
     orders = [{"id": f"o{month}", "ordered_at": datetime(2024, month, 9)} for month in (1, 2, 3)]
     removal = {"change_id": 1, "op": "delete", "changed_at": datetime(2025, 1, 1), "id": "o2"}

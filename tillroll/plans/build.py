@@ -1,12 +1,12 @@
 """Building the whole warehouse, from scratch or from where an earlier run stopped."""
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import side_by_side
@@ -16,13 +16,16 @@ from tillroll.models.staging import STAGING_VIEWS, Staging, StagingRules
 from tillroll.operators.frames import stack
 from tillroll.plans.publication import Publication
 from tillroll.quality.declared import REPORT_TABLE, WAREHOUSE_CHECKS
-from tillroll.quality.suite import Check, run_checks
+from tillroll.quality.suite import Check, Holds, row_results, run_checks
 from tillroll.sources.raw import absolute_source
 from tillroll.storage.files import Journal
 from tillroll.storage.tables import StoredTable, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Gives the aggregate that measures something in the model of a given name.
+Figure = Callable[[str], Column]
+
 
 class BuildRun:
     """One attempt at building the marts. Starting it publishes the staging views.
@@ -89,29 +92,43 @@ def build_warehouse(
     warehouse: Warehouse,
     resume: bool = False,
     checks: Sequence[Check] = WAREHOUSE_CHECKS,
+    **further: Figure,
 ) -> DataFrame:
     """Build all models, store the check report and return each model's control figures.
 
-    Failed checks stop nothing here; `tillroll.plans.gate` is the build in which they do.
+    One aggregate over each model gives its control figures, its expression checks and any `further`
+    figures. Failed checks stop nothing here; `tillroll.plans.gate` is the build in which they do.
     """
     models = build_marts(staging, warehouse, resume)
-    warehouse.table(REPORT_TABLE).overwrite(run_checks(models, checks))
-    return model_figures(models)
-
-
-def model_figures(models: Mapping[str, DataFrame]) -> DataFrame:
+    expressions = [check for check in checks if isinstance(check, Holds)]
+    measured = model_figures(models, results=partial(row_results, declared=expressions), **further)
+    # There is one row for each model.
+    figures = warehouse.spark.createDataFrame(measured.toArrow(), measured.schema)
+    report = figures.select(F.inline("results"))
+    if others := [check for check in checks if check not in expressions]:
+        report = run_checks(models, others).unionByName(report)
+    warehouse.table(REPORT_TABLE).overwrite(report)
+    return figures.drop("results")
+
+
+def model_figures(models: Mapping[str, DataFrame], **further: Figure) -> DataFrame:
     """The control figures, with each model's `kind`: view or table."""
     kind = F.when(F.col("model").isin(*STAGING_VIEWS), "view").otherwise("table")
-    return control_figures(models).select("model", kind.alias("kind"), "row_count", "control_total")
+    figures = control_figures(models, **further)
+    return figures.select("model", kind.alias("kind"), "row_count", "control_total", *further)
 
 
-def control_figures(models: Mapping[str, DataFrame]) -> DataFrame:
-    """Each model's `row_count`, and its `control_total` if it holds money."""
+def control_figures(models: Mapping[str, DataFrame], **further: Figure) -> DataFrame:
+    """Each model's `row_count`, its `control_total` if it holds money, and any further figures."""
     figures = {}
     for name, rows in models.items():
         amount = CONTROL_AMOUNTS.get(name)
         total = dollar_sum(amount) if amount else F.lit(None).cast(DOLLAR_TOTAL)
-        figures[name] = rows.agg(F.count("*").alias("row_count"), total.alias("control_total"))
+        figures[name] = rows.agg(
+            F.count("*").alias("row_count"),
+            total.alias("control_total"),
+            *[figure(name).alias(column) for column, figure in further.items()],
+        )
     return stack(figures, "model")
 
 

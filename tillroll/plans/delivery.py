@@ -1,14 +1,14 @@
 """From a delivery of CSV records to checked marts, in one run."""
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import or_zero
 from tillroll.models.staging import RAW_TABLES, Staging, StagingRules
-from tillroll.operators.frames import stack
-from tillroll.plans.build import build_warehouse, stored_models
+from tillroll.plans.build import build_warehouse
 from tillroll.plans.publication import raw_area_of
 from tillroll.quality.declared import REPORT_TABLE
 from tillroll.sources.csv_delivery import load_records, rejected_records
@@ -33,7 +33,12 @@ def build_delivery(
     """
     raw_area = raw_area_of(warehouse)
     load_records(records, raw_area, standing=standing)
-    figures = build_warehouse(Staging(warehouse.spark, raw_area.location, rules), warehouse)
+    figures = build_warehouse(
+        Staging(warehouse.spark, raw_area.location, rules),
+        warehouse,
+        food_rows=partial(_flag_count, "food"),
+        drink_rows=partial(_flag_count, "drink"),
+    )
 
     view_of = F.map_from_arrays(F.lit(list(RAW_TABLES.values())), F.lit(list(RAW_TABLES)))
     view = view_of[F.col("table_name")].alias("model")
@@ -43,9 +48,10 @@ def build_delivery(
     return (
         figures.join(rejects, "model", "left")
         .join(failures, "model", "left")
-        .join(_flag_counts(stored_models(warehouse)), "model", "left")
         .select(
-            *figures.drop("kind").columns,
+            "model",
+            "row_count",
+            "control_total",
             F.when(F.col("kind") == "view", or_zero("count")).alias("rejected_rows"),
             or_zero("failures").alias("failures"),
             "food_rows",
@@ -54,11 +60,8 @@ def build_delivery(
     )
 
 
-def _flag_counts(models: Mapping[str, DataFrame]) -> DataFrame:
-    counts = {
-        name: models[name].agg(
-            *[F.count_if(f"is_{kind}_{row}").alias(f"{kind}_rows") for kind in ("food", "drink")]
-        )
-        for name, row in _FLAGGED.items()
-    }
-    return stack(counts, "model")
+def _flag_count(kind: str, model: str) -> Column:
+    """Aggregate: a model's rows of food or of drink, null if it does not flag them."""
+    if model not in _FLAGGED:
+        return F.lit(None).cast("bigint")
+    return F.count_if(f"is_{kind}_{_FLAGGED[model]}")

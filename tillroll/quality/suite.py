@@ -18,6 +18,8 @@ Models = Mapping[str, DataFrame]
 # The name of a model and of one of its columns.
 ModelColumn = tuple[str, str]
 
+_RESULTS = "array<struct<model: string, check_name: string, target: string, failures: bigint>>"
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -163,6 +165,12 @@ def run_checks(models: Models, declared: Sequence[Check]) -> DataFrame:
     return union_all([*reports, *(_run_key_checks(models, group) for group in by_key.values())])
 
 
+def row_results(model: str, declared: Sequence[RowCheck]) -> Column:
+    """Aggregate over a model: an array of what `run_checks` reports for its checks among these."""
+    own = [check for check in declared if check.model == model]
+    return _results([(check, F.count_if(check.is_broken())) for check in own]).cast(_RESULTS)
+
+
 def list_failures(models: Models, declared: Sequence[Check]) -> DataFrame:
     """One row for each failure of every check, with the offending row or value as JSON."""
     failure = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("failure")
@@ -194,8 +202,12 @@ def _run_key_checks(models: Models, declared: Sequence[KeyCheck]) -> DataFrame:
 
 def _report(rows: DataFrame, counts: Sequence[tuple[Check, Column]]) -> DataFrame:
     """A row for each check, from one aggregation of `rows` with the aggregate of each."""
+    return rows.agg(_results(counts).alias("results")).select(F.inline("results"))
+
+
+def _results(counts: Sequence[tuple[Check, Column]]) -> Column:
     results = [F.struct(*_labels(check), or_zero(n).alias("failures")) for check, n in counts]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return F.array(*results)
 
 
 def _labels(check: Check) -> list[Column]:
