@@ -1,8 +1,10 @@
 """The checks, mostly on tables that have nothing to do with the shop."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.shops import tuples
+from tillroll.operators import key_filter
 from tillroll.operators.frames import small_table
 from tillroll.quality import checks, queries, suite
 from tillroll.sources.raw import read_raw
@@ -74,6 +76,31 @@ def test_a_failure_is_listed_with_its_row_or_value(pets):
     ]
 
 
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_large_models_list_the_same_failures(spark, configure, monkeypatch, hashes_collide):
+    rows = [(1, 2), (1, 2), (2, None), (3, 9), (3, 9), (4, 1), (None, 4), (None, 8), (5, 4)]
+    models = {
+        "staff": small_table(spark, rows, "id int, boss int"),
+        "desks": small_table(spark, [(5,), (7,)], "id bigint"),
+    }
+    declared = [
+        suite.Unique("staff", "id"),
+        suite.Unique("desks", "id"),
+        suite.References("staff", "boss", parent="staff", field="id"),
+        suite.References("desks", "id", parent="staff"),
+    ]
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    if hashes_collide:
+        monkeypatch.setattr(key_filter, "key_hash", lambda name: F.length(name).alias("key_hash"))
+    assert tuples(suite.list_failures(models, declared), "model", "failure") == [
+        ("desks", '{"id":7}'),
+        *[("staff", '{"id":3,"boss":9}')] * 2,
+        ("staff", '{"id":null,"boss":8}'),
+        ("staff", '{"value":1,"n_records":2}'),
+        ("staff", '{"value":3,"n_records":2}'),
+    ]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_shop_has_as_many_listed_failures_as_reported_ones(spark, messy_shop):
     listed = queries.check_failures(spark, messy_shop).groupBy("model", "check_name", "target")

@@ -17,7 +17,7 @@ from tillroll.models import unstored
 from tillroll.models.staging import Staging
 from tillroll.operators import itemsets, skew
 from tillroll.plans import backfill, build
-from tillroll.quality import suite
+from tillroll.quality import checks, suite
 from tillroll.quality.declared import REPORT_TABLE
 from tillroll.streaming import items
 from tillroll.streaming.copies import merge_copies
@@ -194,7 +194,7 @@ def written(monkeypatch):
 
         return record
 
-    for method in ("save", "parquet"):
+    for method in ("save", "parquet", "saveAsTable"):
         monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
     return frames
 
@@ -212,6 +212,36 @@ def test_the_checks_compute_each_mart_once(
     assert 0 < plans.count("raw_items.parquet") <= item_scans
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_only_suspect_rows_are_joined_to_list_orphans(spark, make_shop, monkeypatch):
+    joined, orphan_rows = [], checks.orphan_rows
+
+    def counting(child, column, parent, field):
+        joined.append(child.count() + parent.count())
+        return orphan_rows(child, column, parent, field)
+
+    monkeypatch.setattr(checks, "orphan_rows", counting)
+    source = make_shop(
+        raw_customers=[{"id": f"c{number}"} for number in range(700)],
+        raw_orders=list(map(order, range(ROWS))),
+        raw_items=list(map(item, range(ROWS + 1))),
+    )
+    failures = tuples(JOBS["check_failures"](spark, source), "model", "check_name")
+    assert failures == [("order_items", "relationships"), ("stg_order_items", "relationships")]
+    assert len(joined) == 3 and max(joined) < 10
+
+
+def test_listing_failures_shuffles_the_units_by_order_only_once(
+    spark, messy_shop, configure, written, plan_of
+):
+    expected = tuples(JOBS["check_failures"](spark, messy_shop))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    written.clear()
+    assert tuples(JOBS["check_failures"](spark, messy_shop)) == expected
+    plan = plan_of(next(rows for rows in written if "order_cost" in rows.columns))
+    assert "Bucketed: true" in plan and "raw_items" not in plan
+
+
 def test_a_build_reads_amounts_once_for_its_figures_and_its_checks(
     spark, messy_shop, warehouse, written, plan_of
 ):

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillroll.models.customers import build_customers
+from tillroll.models.customers import build_customers, stored_order_summary
 from tillroll.models.daily_sales import build_daily_sales
 from tillroll.models.order_items import build_order_items
 from tillroll.models.orders import build_orders, item_summary
@@ -13,11 +13,15 @@ from tillroll.models.orders import build_orders, item_summary
 
 @dataclass(frozen=True)
 class Mart:
-    """A stored model: `build` takes the models named in `reads`, in that order."""
+    """A stored model: `build` takes the models named in `reads`, in that order.
+
+    `bucket_by` is its order id, if both its own join and the marts that read it go by that.
+    """
 
     name: str
     reads: tuple[str, ...]
     build: Callable[..., DataFrame] = lambda staged: staged
+    bucket_by: str | None = None
 
     def rows(self, models: Mapping[str, DataFrame]) -> DataFrame:
         """The mart's rows, given the models built so far."""
@@ -34,6 +38,7 @@ WAVES = (
             "order_items",
             ("stg_order_items", "stg_orders", "stg_products", "stg_supplies"),
             build_order_items,
+            bucket_by="order_id",
         ),
     ),
     (
@@ -44,7 +49,13 @@ WAVES = (
         ),
         Mart("daily_sales", ("order_items",), build_daily_sales),
     ),
-    (Mart("customers", ("stg_customers", "orders"), build_customers),),
+    (
+        Mart(
+            "customers",
+            ("stg_customers", "orders"),
+            lambda customers, orders: build_customers(customers, orders, stored_order_summary),
+        ),
+    ),
 )
 MARTS = tuple(mart for wave in WAVES for mart in wave)
 

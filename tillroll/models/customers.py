@@ -1,11 +1,15 @@
 """The customer mart: each account's lifetime orders and spend."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import customer_type
 from tillroll.functions.money import cents_sum
-from tillroll.operators.skew import balanced_join
+from tillroll.operators.skew import balanced_join, find_hot_keys, is_hot
+
+Summariser = Callable[[DataFrame], DataFrame]
 
 
 def order_summary(orders: DataFrame) -> DataFrame:
@@ -20,9 +24,22 @@ def order_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def stored_order_summary(orders: DataFrame) -> DataFrame:
+    """The `order_summary` of the stored order mart, with half the bytes shuffled.
+
+    A customer's rows lie together there. Sent to one task they compress well and need one shuffle,
+    where a distinct count takes two. Only hot customers go that longer way.
+    """
+    hot = is_hot("customer_id", find_hot_keys(orders, "customer_id"))
+    usual = order_summary(orders.where(~hot).repartition("customer_id"))
+    return usual.unionByName(order_summary(orders.where(hot)))
+
+
+def with_order_summary(
+    customers: DataFrame, orders: DataFrame, summarise: Summariser = order_summary
+) -> DataFrame:
     """Add the order summary; all of it, the count too, is null for an account without orders."""
-    return balanced_join(customers, order_summary(orders), "customer_id", "left")
+    return balanced_join(customers, summarise(orders), "customer_id", "left")
 
 
 def with_test_column(customers: DataFrame) -> DataFrame:
@@ -30,8 +47,10 @@ def with_test_column(customers: DataFrame) -> DataFrame:
     return customers.withColumn("test_column", F.lit("testing"))
 
 
-def build_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def build_customers(
+    customers: DataFrame, orders: DataFrame, summarise: Summariser = order_summary
+) -> DataFrame:
     """The customer mart. `orders` may be the staged orders or the order mart."""
-    return with_test_column(with_order_summary(customers, orders)).withColumn(
+    return with_test_column(with_order_summary(customers, orders, summarise)).withColumn(
         "customer_type", customer_type("count_lifetime_orders")
     )

@@ -2,11 +2,12 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import dollar_sum
+from tillroll.functions.money import cents_to_dollars, dollar_sum
 from tillroll.models.order_items import with_product_details
+from tillroll.models.staging import ORDER_AMOUNTS
 from tillroll.operators import windows
 from tillroll.operators.skew import (
     HotKeys,
@@ -69,12 +70,7 @@ def with_item_summary(
     orders: DataFrame, summary: DataFrame, hot_order_ids: HotKeys | None = None
 ) -> DataFrame:
     """Add the item summary and the food and drink flags; all are null for an empty order."""
-    return balanced_join(orders, summary, "order_id", "left", hot_order_ids).withColumns(
-        {
-            "is_food_order": F.col("count_food_items") > 0,
-            "is_drink_order": F.col("count_drink_items") > 0,
-        }
-    )
+    return balanced_join(orders, summary, "order_id", "left", hot_order_ids).withColumns(_flags())
 
 
 def with_customer_order_number(
@@ -104,7 +100,16 @@ def with_customer_order_number(
 
 
 def build_orders(orders: DataFrame, summary: DataFrame, newest_first: bool = True) -> DataFrame:
-    """The order mart, from the staged orders and the summary of their items."""
+    """The order mart, from the staged orders and the summary of their items.
+
+    Columns that follow from others are worked out after the shuffles, and not carried through them.
+    """
     skew = find_order_skew(orders)
     summarised = with_item_summary(orders, summary, skew.order_ids)
-    return with_customer_order_number(summarised, skew, newest_first)
+    derived = {amount: cents_to_dollars(f"{amount}_cents") for amount in ORDER_AMOUNTS} | _flags()
+    numbered = with_customer_order_number(summarised.drop(*derived), skew, newest_first)
+    return numbered.withColumns(derived).select(*summarised.columns, ORDER_NUMBER)
+
+
+def _flags() -> dict[str, Column]:
+    return {f"is_{kind}_order": F.col(f"count_{kind}_items") > 0 for kind in ("food", "drink")}

@@ -14,6 +14,7 @@ from tillroll.functions.dates import month_of
 from tillroll.functions.labels import NEW_CUSTOMER, RETURNING_CUSTOMER
 from tillroll.functions.money import DOLLAR_TOTAL, dollar_sum
 from tillroll.models import unstored
+from tillroll.models.catalog import MARTS
 from tillroll.models.order_items import sales, with_order_columns, with_product_columns
 from tillroll.models.orders import for_each_order_row
 from tillroll.models.staging import (
@@ -28,9 +29,12 @@ from tillroll.operators.skew import balanced_join
 from tillroll.plans.changes import changed_orders, replaced_and_written
 from tillroll.quality import audits, checks, cleaning, declared, drift, suite
 from tillroll.quality.profile import profile_columns
+from tillroll.sources.buckets import order_buckets
 from tillroll.sources.raw import read_raw
 from tillroll.sources.schemas import LOAD_TIME_COLUMNS, SHOP_SCHEMAS
-from tillroll.storage.scratch import materialize, open_warehouse
+from tillroll.storage.buckets import Buckets
+from tillroll.storage.scratch import materialize, materialize_in_buckets, open_warehouse
+from tillroll.storage.tables import COMPRESSION
 
 REPORTING_TIME = datetime(2025, 1, 2)
 
@@ -49,7 +53,7 @@ def quality_report(spark: SparkSession, source: str, target: str | None = None)
     Each check of `tillroll.quality.declared` has a row, with 0 if it passes. Run this on a new load
     to learn what a build from it would report.
     """
-    models = _checked_models(Staging(spark, source), whole_rows=False)
+    models = _checked_columns(Staging(spark, source))
     report = suite.run_checks(models, declared.WAREHOUSE_CHECKS)
     return open_warehouse(spark, target).table(declared.REPORT_TABLE).overwrite(report).read()
 
@@ -58,7 +62,7 @@ def check_failures(
     spark: SparkSession, source: str, target: str | None = None, rules: StagingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Store the row or value behind every failure in the check report, for whoever mends them."""
-    models = _checked_models(Staging(spark, source, rules), whole_rows=True)
+    models = _checked_models(Staging(spark, source, rules))
     failures = suite.list_failures(models, declared.WAREHOUSE_CHECKS)
     return open_warehouse(spark, target).table(declared.FAILURES_TABLE).overwrite(failures).read()
 
@@ -288,15 +292,32 @@ def dedupe_raw_tables(spark: SparkSession, source: str, target: str | None = Non
     return stack(counts, "table_name")
 
 
-def _checked_models(staging: Staging, whole_rows: bool) -> dict[str, DataFrame]:
-    """The models that the declared checks read, with each mart computed once for all of them."""
+def _checked_models(staging: Staging) -> dict[str, DataFrame]:
+    """The models that the declared checks read. As in a build, a mart reads those before it."""
+    needed = {name for check in declared.WAREHOUSE_CHECKS for name in check.models()}
+    for mart in reversed(MARTS):
+        if mart.name in needed:
+            needed.update(mart.reads)
+    models = unstored.models(staging, [view for view in STAGING_VIEWS if view in needed])
+    buckets = order_buckets(staging.raw("raw_items"), staging.raw("raw_orders"))
+    for mart in (mart for mart in MARTS if mart.name in needed):
+        rows = mart.rows(models)
+        if buckets and mart.bucket_by:
+            models[mart.name] = materialize_in_buckets(rows, Buckets(mart.bucket_by, buckets))
+        else:
+            models[mart.name] = materialize(rows, COMPRESSION)
+    return models
+
+
+def _checked_columns(staging: Staging) -> dict[str, DataFrame]:
+    """The same models, with each mart cut to the columns that its failure counts depend on."""
     due = declared.WAREHOUSE_CHECKS
     models = unstored.models(staging, sorted({name for check in due for name in check.models()}))
 
     def compute(name: str) -> DataFrame:
         columns = models[name].columns
         checked = [own for own in columns if any(check.may_read((name, own)) for check in due)]
-        return materialize(models[name].select(columns if whole_rows else checked))
+        return materialize(models[name].select(checked), COMPRESSION)
 
     marts = [name for name in models if name not in STAGING_VIEWS]
     computed = side_by_side(staging.spark, [partial(compute, name) for name in marts])

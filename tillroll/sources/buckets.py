@@ -6,12 +6,31 @@ bucketed by order id, that shuffle is paid once, and not by any job that reads t
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.concurrency import side_by_side
+from tillroll.operators.frames import estimated_bytes
+from tillroll.operators.skew import find_hot_keys, fits_broadcast
 from tillroll.sources.raw import CATALOG_PREFIX, raw_table_names, read_raw
 
 _ORDER_ID_COLUMNS = {"raw_orders": "id", "raw_items": "order_id"}
+_BYTES_PER_BUCKET = 16 * 2**20
+# Also keeps the number sane for a source whose size Spark does not know.
+_MAX_BUCKETS = 4_096
+
+
+def order_buckets(raw_items: DataFrame, raw_orders: DataFrame) -> int | None:
+    """How many buckets by order id suit these tables: a power of two, so it seldom changes.
+
+    None if the orders are few enough to broadcast, or if one id would overload its bucket.
+    """
+    if fits_broadcast(raw_orders):
+        return None
+    if find_hot_keys(raw_items, "order_id") or find_hot_keys(raw_orders, "id"):
+        return None
+    cores = raw_items.sparkSession.sparkContext.defaultParallelism
+    needed = max(cores, max(map(estimated_bytes, (raw_items, raw_orders))) // _BYTES_PER_BUCKET)
+    return min(2 ** (needed - 1).bit_length(), _MAX_BUCKETS)
 
 
 def copy_bucketed(spark: SparkSession, source: str, database: str, buckets: int) -> str:
