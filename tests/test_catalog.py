@@ -6,9 +6,12 @@ from decimal import Decimal
 import pytest
 
 from tests.shops import tuples
+from tests.sql_check import assert_matches_definition
+from tillroll.models.catalog import MARTS
 from tillroll.models.staging import STAGING_VIEWS, Staging, StagingRules
-from tillroll.plans import build, refresh
+from tillroll.plans import build, queries, refresh
 from tillroll.plans.publication import Publication
+from tillroll.storage.buckets import Buckets
 
 
 def test_the_lasting_views_equal_the_staged_tables(spark, messy_shop, warehouse):
@@ -38,6 +41,39 @@ def test_later_builds_and_refreshes_reach_the_catalog_by_themselves(spark, make_
     assert order_ids("orders") == []
 
 
+def test_a_published_build_shuffles_no_mart_by_order_id(
+    spark, messy_shop, warehouse, configure, capsys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    Publication.start(warehouse, "diner")
+    models = build.build_marts(Staging(spark, messy_shop), warehouse)
+    for mart in MARTS:
+        mart.rows(models).explain()
+        assert "hashpartitioning(order_id" not in capsys.readouterr().out, mart.name
+    for name in ("order_items", "orders", "customers"):
+        published = spark.newSession().table(f"diner.{name}")
+        assert_matches_definition(published, f"mart_{name}", messy_shop)
+
+
+def test_changed_orders_stay_in_their_buckets(spark, messy_shop, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    figures = queries.publish_catalog(spark, messy_shop, schema="grill")
+    assert_matches_definition(figures, "publish_catalog", messy_shop)
+    columns = spark.catalog.listColumns("grill_raw.raw_orders")
+    assert [column.name for column in columns if column.isBucket] == ["id"]
+
+
+def test_the_catalog_follows_a_table_whose_buckets_change(spark, warehouse):
+    spark.sql("CREATE SCHEMA kiosk")
+    publication, table = Publication.start(warehouse, "kiosk"), warehouse.table("orders")
+    for buckets in (None, Buckets("id", 2), Buckets("id", 8), None):
+        table.overwrite(spark.range(30), buckets=buckets).append(spark.range(30, 40))
+        publication.show_mart("orders")
+        assert table.buckets() == buckets
+        published = spark.newSession().table("kiosk.orders")
+        assert [published.where(f"id = {key}").count() for key in (1, 2, 3, 35)] == [1] * 4
+
+
 def test_a_table_of_someone_else_is_not_taken_over(spark, warehouse):
     spark.sql("CREATE SCHEMA canteen")
     spark.range(3).write.saveAsTable("canteen.orders")

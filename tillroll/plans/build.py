@@ -33,7 +33,8 @@ class BuildRun:
     Runs are numbered in the warehouse, and each mart is committed with the number of the run that
     wrote it. With `resume`, a run carries on the latest build and keeps the marts which that
     build has finished, but not those left by older builds or made from another source. If the
-    warehouse has a `Publication`, the views and each finished mart appear in the catalog too.
+    warehouse has a `Publication`, the views and each finished mart appear in the catalog too, and
+    the marts are built from the published copies of the raw tables.
     """
 
     def __init__(self, staging: Staging, warehouse: Warehouse, resume: bool = False):
@@ -54,6 +55,8 @@ class BuildRun:
         self._publication = Publication.of(warehouse)
         if self._publication:
             self._publication.show_staging(staging)
+            published = Staging(staging.spark, self._publication.source, staging.rules)
+            self.models = {view: published.model(view) for view in STAGING_VIEWS}
 
     def complete(self, marts: Iterable[Mart]) -> None:
         """Store the marts of a wave, unless this build has; later waves read the stored rows."""
@@ -69,12 +72,14 @@ class BuildRun:
             table.discard_own_leftovers()
 
     def _complete(self, mart: Mart) -> None:
+        buckets = self._publication.buckets_for(mart) if self._publication else None
         with self.writing(mart.name) as table:
             if table.notes().get("run", 0) < self._first_run:
-                table.overwrite(mart.rows(self.models), {"run": self.number})
+                table.overwrite(mart.rows(self.models), {"run": self.number}, buckets)
         self.models[mart.name] = table.read()
         if self._publication:
             self._publication.show_mart(mart.name)
+            self.models[mart.name] = self._publication.read_mart(mart.name)
 
 
 def build_marts(

@@ -1,15 +1,24 @@
 """A warehouse in Spark's catalog, where any session finds it by name without this library.
 
 The marts and raw tables are external tables. A new version is written to a new folder and the
-table is then pointed at it, so readers never meet a missing or half-written table.
+table is then pointed at it, so readers never meet a half-written table.
+
+Large copies of the items and orders lie in buckets by order id, as does the item mart, so no build
+has to shuffle them by it again. Spark cannot alter the buckets of a table. When they change, as the
+data doubles, the table is declared anew and is missing for that moment.
 """
 
 import re
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+from tillroll.models.catalog import Mart
 from tillroll.models.staging import RAW_TABLES, Staging
 from tillroll.models.staging_sql import CENTS_TO_DOLLARS, string_literal, view_query
+from tillroll.sources.buckets import ORDER_ID_COLUMNS, order_buckets
 from tillroll.sources.raw import CATALOG_PREFIX, absolute_source
+from tillroll.storage.buckets import Buckets
 from tillroll.storage.files import Journal, SharedPath
 from tillroll.storage.tables import StoredTable, Warehouse
 
@@ -54,7 +63,7 @@ class Publication:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} {location}")
         if staging.source != self.source:
             if absolute_source(spark, staging.source) != absolute_source(spark, raw_area.location):
-                raw_area.overwrite({name: staging.raw(name) for name in RAW_TABLES.values()})
+                _copy_raw_tables(staging, raw_area)
             for name in RAW_TABLES.values():
                 self.show_raw_table(name)
 
@@ -72,20 +81,47 @@ class Publication:
         """Publish the rows that a mart has now."""
         self._point(f"{self.schema}.{name}", self.warehouse.table(name))
 
+    def read_mart(self, name: str) -> DataFrame:
+        """A published mart. Only through the catalog does Spark know of its buckets."""
+        return self.warehouse.spark.table(f"{self.schema}.{name}")
+
+    def buckets_for(self, mart: Mart) -> Buckets | None:
+        """The buckets in which a mart lies beside the published items and orders."""
+        of_items = raw_area_of(self.warehouse).table("raw_items").buckets()
+        return Buckets(mart.bucket_by, of_items.number) if of_items and mart.bucket_by else None
+
     def _point(self, name: str, table: StoredTable) -> None:
         spark = table.spark
         (folder,) = table.compact().folders()
-        if not spark.catalog.tableExists(name):
-            columns = table.read().schema.toDDL()
-            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {self._at(folder)}")
-        elif spark.catalog.getTable(name).tableType == "EXTERNAL":
-            spark.sql(f"ALTER TABLE {name} SET {self._at(folder)}")
-        else:
-            raise FileExistsError(f"{name} is taken by something that was not published here")
+        buckets = table.buckets()
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise FileExistsError(f"{name} is taken by something that was not published here")
+            if self._declared_buckets(name) == buckets:
+                spark.sql(f"ALTER TABLE {name} SET {self._at(folder)}")
+                return
+        columns = table.read().schema.toDDL()
+        dealt = f"CLUSTERED BY ({buckets.column}) INTO {buckets.number} BUCKETS" if buckets else ""
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {dealt} {self._at(folder)}")
+
+    def _declared_buckets(self, name: str) -> Buckets | None:
+        described = self.warehouse.spark.sql(f"DESCRIBE EXTENDED {name}").collect()
+        details = {label: value for label, value, _ in described}
+        if "Num Buckets" not in details:
+            return None
+        return Buckets(details["Bucket Columns"].strip("[`]"), int(details["Num Buckets"]))
 
     def _at(self, folder: str) -> str:
         return f"LOCATION {string_literal(SharedPath(self.warehouse.spark, folder).url())}"
 
 
+def _copy_raw_tables(staging: Staging, raw_area: Warehouse) -> None:
+    tables = {name: staging.raw(name) for name in RAW_TABLES.values()}
+    number = order_buckets(tables["raw_items"], tables["raw_orders"])
+    buckets = {name: Buckets(key, number) for name, key in ORDER_ID_COLUMNS.items() if number}
+    raw_area.overwrite(tables, buckets)
+
+
 def _journal(warehouse: Warehouse) -> Journal:
     return Journal(warehouse.spark, f"{warehouse.location}/publications")

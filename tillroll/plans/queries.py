@@ -19,6 +19,7 @@ from tillroll.operators.frames import stack
 from tillroll.plans import backfill, build, changes, delivery, erasure, gate, history, refresh
 from tillroll.plans.publication import Publication, raw_area_of
 from tillroll.plans.publish import published_figures
+from tillroll.session import with_settings
 from tillroll.sources import csv_delivery
 from tillroll.sources.raw import has_raw, read_raw
 from tillroll.storage.scratch import open_warehouse
@@ -119,7 +120,12 @@ def publish_catalog(
     seen = {"built": published_figures(publication)}
 
     orders = raw_area_of(warehouse).table("raw_orders")
-    orders.overwrite(changes.changed_orders(orders.read(), staging.raw("raw_order_changes")))
+    published, buckets = read_raw(spark, publication.source, "raw_orders"), orders.buckets()
+    # With a shuffle partition for each bucket, only the changes have to move.
+    settings = {"spark.sql.shuffle.partitions": str(buckets.number)} if buckets else {}
+    with with_settings(spark, settings):
+        changed = changes.changed_orders(published, staging.raw("raw_order_changes"))
+        orders.overwrite(changed, buckets=buckets)
     publication.show_raw_table("raw_orders")
     seen["changed"] = published_figures(publication)
 

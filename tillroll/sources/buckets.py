@@ -13,7 +13,7 @@ from tillroll.operators.frames import estimated_bytes
 from tillroll.operators.skew import find_hot_keys, fits_broadcast
 from tillroll.sources.raw import CATALOG_PREFIX, raw_table_names, read_raw
 
-_ORDER_ID_COLUMNS = {"raw_orders": "id", "raw_items": "order_id"}
+ORDER_ID_COLUMNS = {"raw_orders": "id", "raw_items": "order_id"}
 _BYTES_PER_BUCKET = 16 * 2**20
 # Also keeps the number sane for a source whose size Spark does not know.
 _MAX_BUCKETS = 4_096
@@ -40,7 +40,7 @@ def copy_bucketed(spark: SparkSession, source: str, database: str, buckets: int)
     def copy(name: str) -> None:
         rows = read_raw(spark, source, name)
         writer = rows.write
-        if key := _ORDER_ID_COLUMNS.get(name):
+        if key := ORDER_ID_COLUMNS.get(name):
             # Gives a bucket one file, and several if a huge order makes it too much for one task.
             writer = rows.hint("rebalance", buckets, key).write.bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(f"{database}.{name}", format="parquet")
