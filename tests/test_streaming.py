@@ -14,6 +14,7 @@ from tests.shops import tuples
 from tillroll.models.staging import Staging
 from tillroll.sources.schemas import RAW_SCHEMAS
 from tillroll.storage.files import Journal
+from tillroll.streaming import sinks
 from tillroll.streaming.catalog import LIVE_TABLES
 from tillroll.streaming.runner import catch_up, keep_running
 
@@ -147,6 +148,37 @@ def test_items_and_orders_wait_for_each_other_across_restarts(spark, start):
     assert tuples(matched, "order_id", "product_price") == [("a", Decimal("9.00")), ("b", None)]
 
 
+def test_matching_keeps_no_rows_in_a_state_store(start):
+    feed = start("matched_items")
+    feed.deliver(raw_items=[{"id": "i", "order_id": "a"}], raw_orders=[order("a"), order("b")])
+    query = feed.job().trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [len(progress.stateOperators) for progress in query.recentProgress] == [0]
+    assert tuples(feed.live.read(feed.warehouse)) == [("i", "a", None, "quay", NOON, None)]
+
+
+@pytest.mark.parametrize("writes", [1, 2])
+def test_a_crash_while_matching_neither_loses_nor_doubles_a_pair(start, monkeypatch, writes):
+    add_batch, written = sinks.add_batch, []
+
+    def add_and_crash(*arguments):
+        written.append(add_batch(*arguments))
+        if len(written) == writes:
+            raise InterruptedError
+        return written[-1]
+
+    feed = start("matched_items")
+    feed(raw_items=[{"id": "early", "order_id": "a"}], raw_orders=[order("a")])
+    monkeypatch.setattr(sinks, "add_batch", add_and_crash)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        feed(raw_items=[{"id": "late", "order_id": "a"}], raw_orders=[order("a", 1)])
+    feed(raw_orders=[order("a", 2)])
+    feed()
+    times = [NOON + timedelta(minutes=minutes) for minutes in range(3)]
+    matched = tuples(feed.live.read(feed.warehouse), "order_item_id", "ordered_at")
+    assert matched == [(unit, time) for unit in ("early", "late") for time in times]
+
+
 def test_an_order_that_turns_out_huge_in_a_later_batch_is_shared_by_tasks(spark, start, configure):
     configure({"spark.sql.shuffle.partitions": "8"})
     feed = start("matched_items")

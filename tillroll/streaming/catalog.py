@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.models.staging import Staging
 from tillroll.storage.tables import StoredTable, Warehouse
-from tillroll.streaming import customers, items, orders
+from tillroll.streaming import customers, items, orders, sinks
 from tillroll.streaming.runner import read_raw_stream
 
 
@@ -37,7 +37,9 @@ class LiveTable:
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The rows as of the last finished batch."""
         table = warehouse.table(self.name)
-        return table.spark.read.parquet(table.location) if self.is_file_sink else table.read()
+        if self.is_file_sink:
+            return table.spark.read.parquet(table.location).drop(sinks.BATCH)
+        return table.read()
 
 
 def _staged_orders(raw_orders: DataFrame, _: Staging, table: StoredTable) -> DataStreamWriter:

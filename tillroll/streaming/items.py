@@ -11,7 +11,7 @@ from tillroll.models import daily_sales
 from tillroll.models.staging import stage_order_items, stage_timed_orders
 from tillroll.models.staging_sql import string_literal
 from tillroll.operators.frames import estimated_bytes, shuffle_partitions
-from tillroll.operators.skew import balanced_join
+from tillroll.operators.skew import balanced_join, find_hot_keys, fits_broadcast, is_hot
 from tillroll.storage.files import NewFolder, SharedPath
 from tillroll.storage.scratch import materialized
 from tillroll.storage.tables import Notes, StoredTable
@@ -19,6 +19,7 @@ from tillroll.streaming import sinks
 from tillroll.streaming.copies import merge_copies
 
 SALTS = 4
+_ORDER_COLUMNS = ("order_id", "location_id", "ordered_at")
 
 
 def drop_redeliveries(raw_items: DataFrame, table: StoredTable) -> DataStreamWriter:
@@ -49,29 +50,63 @@ def match_with_orders(
 ) -> DataStreamWriter:
     """Append each item with its order and price to a Parquet folder, once both have arrived.
 
-    The number of `salts` shapes the state, so that of the job's first start is used ever after.
+    Rows wait in Parquet files beside the matches, and each batch is joined with them in bulk. The
+    state store of a join of two streams would read and write them one at a time, many times slower.
     """
-    salting = SharedPath(raw_items.sparkSession, f"{folder}/_salting.json")
-    if not salting.exists():
-        salting.create_json({"salts": salts})
+    spark, waiting = raw_items.sparkSession, f"{folder}/_waiting/rows"
+    if SharedPath(spark, f"{folder}/_spark_metadata").exists():
+        raise FileExistsError(f"the rows of {folder} wait in a state store; use another target")
     items = stage_order_items(raw_items)
-    matched = pair_with_orders(items, stage_timed_orders(raw_orders), salting.read_json()["salts"])
-    priced = matched.join(products, "product_id", "left").select(*matched.columns, "product_price")
-    return sinks.to_files(priced, folder)
+    orders = stage_timed_orders(raw_orders).select(*_ORDER_COLUMNS)
+    arriving = items.withColumn("is_order", F.lit(False)).unionByName(
+        orders.withColumn("is_order", F.lit(True)), allowMissingColumns=True
+    )
+
+    def pairs(with_items: DataFrame, with_orders: DataFrame) -> DataFrame:
+        units = with_items.where(~F.col("is_order")).select(*items.columns)
+        return pair_with_orders(units, with_orders.where("is_order"), salts)
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        reader = spark.read.schema(arriving.schema)
+        new = reader.parquet(sinks.add_batch(batch, waiting, batch_id))
+        seen = reader.parquet(waiting)
+        # A pair belongs to the batch that brought the later of its two rows.
+        matched = pairs(new, seen.where(F.col(sinks.BATCH) <= batch_id))
+        if batch_id:
+            matched = matched.unionByName(pairs(seen.where(F.col(sinks.BATCH) < batch_id), new))
+        priced = matched.join(products, "product_id", "left")
+        sinks.add_batch(priced.select(*matched.columns, "product_price"), folder, batch_id)
+
+    writer = arriving.dropna(subset="order_id").writeStream.foreachBatch(commit)
+    return writer.option("checkpointLocation", f"{folder}/_checkpoint")
 
 
 def pair_with_orders(items: DataFrame, timed_orders: DataFrame, salts: int) -> DataFrame:
     """Each item with the store and time of every row of its order.
 
-    Nobody knows which order will turn out huge, so the items of each are dealt over `salts` keys,
-    and the order waits under all of them. Copies of a row pass the join as one.
+    Salting copies the orders. A few are all salted, and of many only those that are hot.
     """
-    orders = timed_orders.select("order_id", "location_id", "ordered_at")
+    orders = timed_orders.select(*_ORDER_COLUMNS)
+    if fits_broadcast(orders):
+        wanted = items.join(orders, "order_id", "left_semi").select(*items.columns)
+        return _pair_salted(wanted, orders, salts)
+    hot_keys = [*find_hot_keys(items, "order_id"), *find_hot_keys(orders, "order_id")]
+    hot = is_hot("order_id", hot_keys)
+    usual = items.where(~hot).join(orders.where(~hot), "order_id")
+    paired = usual.select(*items.columns, "location_id", "ordered_at")
+    if hot_keys:
+        return paired.unionByName(_pair_salted(items.where(hot), orders.where(hot), salts))
+    return paired
+
+
+def _pair_salted(items: DataFrame, orders: DataFrame, salts: int) -> DataFrame:
+    """Deal the items of each order over `salts` keys. Copies of a row pass the join as one."""
     units, heads = (merge_copies(rows.dropna(subset="order_id")) for rows in (items, orders))
     units = units.withColumn("salt", F.pmod(F.hash(*items.columns), salts))
     heads = heads.withColumn("salt", F.explode(F.lit(list(range(salts)))))
     return (
-        units.join(heads.withColumnRenamed("copies", "order_copies"), ["order_id", "salt"])
+        units.repartition(shuffle_partitions(items.sparkSession), "order_id", "salt")
+        .join(heads.withColumnRenamed("copies", "order_copies"), ["order_id", "salt"])
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .withColumn("order_copy", F.explode(F.sequence(F.lit(1), "order_copies")))
         .select(*items.columns, "location_id", "ordered_at")

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.operators.frames import rows_with_keys
-from tillroll.storage.tables import Notes, StoredTable
+from tillroll.storage.files import NewFolder, SharedPath
+from tillroll.storage.tables import COMPRESSION, Notes, StoredTable
 
 _BATCH_NOTE = "batch"
+# The partition column of a folder that `add_batch` fills.
+BATCH = "batch"
 
 
 def to_files(rows: DataFrame, folder: str) -> DataStreamWriter:
@@ -17,6 +20,22 @@ def to_files(rows: DataFrame, folder: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").options(**options)
 
 
+def add_batch(rows: DataFrame, folder: str, batch_id: int) -> str:
+    """Add a batch to a Parquet folder as a partition, unless it is there, and return its path.
+
+    The rows are written under a name that readers skip and then renamed, so none see half of them.
+    """
+    partition = SharedPath(rows.sparkSession, f"{folder}/{BATCH}={batch_id}")
+    if not partition.exists():
+        draft = NewFolder(rows.sparkSession, str(folder), "_draft-")
+        try:
+            rows.write.parquet(str(draft), compression=COMPRESSION)
+            draft.move_to(partition)
+        finally:
+            draft.remove()
+    return str(partition)
+
+
 def to_table(
     rows: DataFrame, table: StoredTable, commit: Callable[[DataFrame, Notes], object]
 ) -> DataStreamWriter:
