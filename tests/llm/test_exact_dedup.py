@@ -20,6 +20,13 @@ from tillroll.llm.queries import exact_duplicate_groups
 from tillroll.llm.statements import EXACT_DUPLICATE_GROUPS
 
 
+def joined_rows(plan):
+    """How many rows all joins of an executed plan have produced."""
+    own = plan.metrics().apply("numOutputRows").value() if "Join" in plan.nodeName() else 0
+    children = plan.children()
+    return own + sum(joined_rows(children.apply(n)) for n in range(children.size()))
+
+
 def test_groups_match_their_statement(spark, corpus):
     groups = exact_duplicate_groups(spark, corpus)
     assert_matches_statement(groups, EXACT_DUPLICATE_GROUPS, corpus, "documents")
@@ -52,6 +59,19 @@ def test_a_third_of_the_rows_in_one_group_are_shared_by_many_tasks(spark):
     assert dict(groups.groupBy("group_size").count().collect()) == {1: 2_000, 1_000: 1_000}
 
 
+@pytest.mark.usefixtures("as_if_large", "many_tasks")
+@pytest.mark.parametrize("copies", [1_000, 5_000])
+def test_naming_joins_two_rows_of_a_batch_however_large_a_group_is(spark, copies):
+    text = "if(id % 3 = 0, 'same', hex(id)) AS text"
+    docs = spark.range(0, 3 * copies, 1, 24).selectExpr("id AS doc_id", text)
+    with steps() as step:
+        names = exact_dedup._name(exact_dedup._blocks(docs, 16), step).select("name")
+        blocks_by_name = Counter(names.collect())
+    assert Counter(blocks_by_name.values()) == {1: 2 * copies, copies: 1}
+    # Each of the 24 tasks sorts one batch.
+    assert 0 < joined_rows(names._jdf.queryExecution().executedPlan()) <= 2 * 24
+
+
 def test_one_unchanged_row_of_each_text_stays(odd_docs):
     kept = drop_exact_duplicates(odd_docs, block_bytes=2**18)
     assert kept.columns == odd_docs.columns

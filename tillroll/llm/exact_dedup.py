@@ -22,7 +22,8 @@ BLOCK_BYTES = 2048
 
 # Every run of ASCII white space but a single space, which is already as it should be.
 _WHITE_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
-_NAMED = "doc_id bigint, digest binary, position int, width int, place bigint, name bigint"
+_BLOCK = "doc_id: bigint, digest: binary, position: int, width: int, place: bigint"
+_RUN = f"name bigint, edge binary, blocks array<struct<{_BLOCK}>>"
 
 
 def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -111,30 +112,40 @@ def _name(blocks: DataFrame, step: Step) -> DataFrame:
 
     The copies of a very common block spread over as many ranges as they fill. Each sorted batch is
     named by itself, and the few contents at the ends of batches then agree on their least name.
+    Only their runs are joined, each as one row however many copies it holds.
     """
-    named = step(
+    runs = step(
         blocks.withColumns({"prefix": _sort_prefix(), "origin": F.spark_partition_id()})
         .repartitionByRange("prefix", "origin", "position")
         .sortWithinPartitions("prefix", "content")
         .withColumn("place", F.monotonically_increasing_id())
-        .mapInArrow(_name_runs, f"{_NAMED}, edge binary")
+        .mapInArrow(_name_runs, _RUN)
     )
-    edges = named.where(F.col("edge").isNotNull()).select("edge", "name")
+    at_edge = F.col("edge").isNotNull()
+    edges = runs.where(at_edge).select("edge", "name")
     least = edges.groupBy("edge").agg(F.min("name").alias("least"))
-    renamed = step(balanced_join(edges, least, "edge").where("name != least").drop("edge"))
-    # So far no name reaches beyond one batch, so this join has no hot key.
-    joined = named.drop("edge").join(renamed, "name", "left")
-    return joined.withColumn("name", F.coalesce("least", "name"))
+    agreed = step(balanced_join(edges, least, "edge").drop("edge"))
+    # So far every run has a name of its own, so this join is one to one.
+    outer = runs.where(at_edge).join(agreed, "name").select("blocks", F.col("least").alias("name"))
+    inner = runs.where(~at_edge).select("blocks", "name")
+    return inner.unionByName(outer).select(F.inline("blocks"), "name")
 
 
 def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of equal blocks in a batch, so none holds more than a batch does.
+
+    `edge` is the content of a run that may go on in another batch, and null for all others.
+    """
     for batch in filter(len, batches):
-        contents, prefixes = batch["content"], batch["prefix"].to_numpy()
-        starts_run = np.concatenate([[True], pc.not_equal(contents[1:], contents[:-1])])
-        names = np.maximum.accumulate(batch["place"].to_numpy() * starts_run)
-        at_edge = starts_run & ((prefixes == prefixes[0]) | (prefixes == prefixes[-1]))
-        yield (
-            batch.select(["doc_id", "digest", "position", "width", "place"])
-            .append_column("name", pa.array(names))
-            .append_column("edge", pc.if_else(at_edge, contents, None))
+        contents = batch["content"]
+        starts = np.flatnonzero(np.append(True, pc.not_equal(contents[1:], contents[:-1])))
+        prefixes = batch["prefix"].to_numpy()[starts]
+        at_edge = (prefixes == prefixes[0]) | (prefixes == prefixes[-1])
+        blocks = batch.select(["doc_id", "digest", "position", "width", "place"]).to_struct_array()
+        yield pa.record_batch(
+            {
+                "name": batch["place"].take(starts),
+                "edge": contents.take(pa.array(starts, mask=~at_edge)),
+                "blocks": pa.ListArray.from_arrays(np.append(starts, len(batch)), blocks),
+            }
         )
